@@ -1,0 +1,164 @@
+"""Looking ahead: which items will be hot, and which a user may want to see."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shopwatch.functions.time import (
+    DAY_MS,
+    HOUR_MS,
+    MINUTE_MS,
+    floor_div,
+    seconds_to_millis,
+    time_of_day_waves,
+    to_seconds,
+)
+from shopwatch.operators.models import fit_value
+from shopwatch.operators.ordering import following, previous, scan, sum_before
+from shopwatch.operators.ranking import check_places, top_n
+from shopwatch.operators.skew import look_up, with_group_totals
+from shopwatch.operators.windows import Measure
+from shopwatch.plans.items.views import read_views
+from shopwatch.session import materialize
+from shopwatch.sources.feeds import present
+
+_HOURS_PER_DAY = DAY_MS // HOUR_MS
+
+# Items are ranked in one list per category and in one of all items. These lie outside the category ids.
+_NO_CATEGORY, _ALL_ITEMS = 2**32, 2**32 + 1
+# A user's own taste outweighs general popularity once it rests on about this many items.
+_PRIOR_ITEMS = 10.0
+
+
+def forecast_views(views: DataFrame, test_hours: int = _HOURS_PER_DAY) -> DataFrame:
+    """Forecast the next hour's views of each item that was just viewed, for the last ``test_hours``.
+
+    The model is a regression on the logarithms of the item's earlier counts and on the time of day.
+    It learns only from the hours before the test hours.
+    """
+    time = seconds_to_millis("event_time")
+    hourly = materialize(
+        views.groupBy("item_id", floor_div(time, HOUR_MS).alias("hour")).agg(
+            F.count("*").alias("previous_count"),
+            F.count_distinct("user_id").alias("viewers"),
+            F.count_if(F.pmod(time, F.lit(HOUR_MS)) >= 45 * MINUTE_MS).alias("last_quarter"),
+        )
+    )
+    latest_hour = hourly.agg(F.max("hour")).first()[0] or 0
+    in_order = Window.partitionBy("item_id").orderBy("hour")
+
+    def views_between(first: int, last: int) -> Column:
+        return F.coalesce(F.sum("previous_count").over(in_order.rangeBetween(first, last)), F.lit(0))
+
+    history = {
+        "hour_before": views_between(-1, -1),
+        "hours_before": views_between(-5, -2),
+        "day_before": views_between(1 - _HOURS_PER_DAY, -6),
+        "same_hour_yesterday": views_between(1 - _HOURS_PER_DAY, 1 - _HOURS_PER_DAY),
+    }
+    cases = materialize(
+        hourly.withColumns({**history, "view_count": views_between(1, 1), "hour_end": (F.col("hour") + 2) * HOUR_MS})
+        .where(F.col("hour") < latest_hour)
+        .withColumn("is_test", F.col("hour") >= latest_hour - test_hours)
+    )
+    levels = [F.log1p(name) for name in ("previous_count", "viewers", "last_quarter", *history)]
+    waves = time_of_day_waves(F.col("hour_end"))
+    features = [*levels, *[level * levels[1] for level in levels], *waves, *[wave * levels[1] for wave in waves]]
+    predicted = fit_value(cases.where(~F.col("is_test")), features, F.log1p("view_count"), fallback=levels[0])
+    # No count exceeds 64 bits, which keeps the forecast finite whatever the model says.
+    forecast = F.expm1(F.least(F.greatest(predicted, F.lit(0.0)), F.log(F.lit(2.0**63))))
+    return cases.where("is_test").select(
+        "item_id", "hour_end", "previous_count", "view_count", forecast.alias("forecast")
+    )
+
+
+def recommend_items(views: DataFrame, top: int = 10) -> DataFrame:
+    """For each viewer, the ``top`` items by ``score`` among all viewed items that are new to them.
+
+    A score is an item's popularity, raised in the categories that the user keeps returning to. Within
+    a category the order is thus the same for everyone, and the exact best items are among the first
+    unseen ones of the user's categories and of the overall list. No other pair is ever scored.
+    """
+    check_places(top)
+    views = materialize(
+        views.select(
+            "user_id",
+            "item_id",
+            F.coalesce(F.col("category_id").cast("bigint"), F.lit(_NO_CATEGORY)).alias("category"),
+            floor_div(seconds_to_millis("event_time"), 6 * HOUR_MS).alias("period"),
+        ).distinct()
+    )
+    lists = materialize(_popularity_lists(views))
+    ranks_by_item = lists.groupBy("item_id").agg(F.collect_list(F.struct("list", "rank")).alias("ranks"))
+    seen = look_up(
+        views.select("user_id", "item_id").distinct(), ranks_by_item, ["item_id"], "user_id"
+    ).select("user_id", F.inline("ranks"))
+    candidates = look_up(materialize(_first_unseen(materialize(seen), top)), lists, ["list", "rank"], "user_id")
+
+    # One item of a category may be chance, so the first few count for less than one each.
+    taste = F.when(F.col("list") == _ALL_ITEMS, 0.0).otherwise(F.col("seen") ** 2 / (F.col("seen") + 1.5))
+    score = F.col("popularity") * (taste / F.col("list_total") + _PRIOR_ITEMS / F.col("all_total"))
+    scored = candidates.groupBy("user_id", "item_id").agg(F.max(score).alias("score"))
+    return top_n(scored, ["user_id"], "item_id", "score", top).select("user_id", "place", "item_id", "score")
+
+
+def item_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active item's forecast and actual views for each of the last 24 hours."""
+    return forecast_views(read_views(spark, data_dir))
+
+
+def item_recommendations(spark: SparkSession, data_dir: str, hold_out: str = "1 day") -> DataFrame:
+    """10 new items per user, learned without the last day, against which they can be measured."""
+    views = present(read_views(spark, data_dir), "user_id")
+    latest = views.agg(F.max("event_time")).first()[0] or 0
+    return recommend_items(views.where(F.col("event_time") <= latest - to_seconds(hold_out)))
+
+
+def _popularity_lists(views: DataFrame) -> DataFrame:
+    """Every item with its ``rank`` from 1 in its main category's ``list`` and in that of all items."""
+    # Adding the roots of the viewers per period favours steady interest over a short sale.
+    steady = (
+        views.groupBy("item_id", "period", "category")
+        .agg(F.count("*").alias("viewers"))
+        .groupBy("item_id", "category")
+        .agg(F.sum(F.round(F.sqrt("viewers") * 100).cast("bigint")).alias("roots"))
+    )
+    items = materialize(
+        steady.groupBy("item_id").agg(
+            (F.sum("roots") * F.sum("roots")).alias("popularity"),
+            F.max(F.struct("roots", "category"))["category"].alias("category"),
+        )
+    )
+    total = F.sum(F.col("popularity").cast("double"))
+    entries = items.select(
+        "item_id",
+        "popularity",
+        (-F.col("popularity")).alias("descending"),
+        F.explode(F.array("category", F.lit(_ALL_ITEMS))).alias("list"),
+    )
+    entries = materialize(with_group_totals(entries, ["list"], "item_id", list_total=Measure(total, F.sum)))
+    ranked = scan(entries, ["list"], ["descending", "item_id"], {"ahead": sum_before(F.lit(1))})
+    return ranked.select(
+        "list",
+        (F.col("ahead") + 1).alias("rank"),
+        "item_id",
+        "popularity",
+        "list_total",
+        F.lit(items.agg(total).first()[0]).cast("double").alias("all_total"),
+    )
+
+
+def _first_unseen(seen: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` ranks per user and list that are not in ``seen``, with the number that are.
+
+    They lie in the gaps between seen ranks, so a user who has seen most of the shop needs no special case.
+    """
+    key, rank = ["user_id", "list"], F.col("rank")
+    heads = seen.groupBy(*key).agg(F.lit(0).cast("bigint").alias("rank"), F.count("*").alias("seen"))
+    neighbours = {
+        "next_seen": following(rank), "seen_so_far": sum_before(F.lit(1)), "seen_in_list": previous(F.col("seen"))
+    }
+    gaps = scan(seen.unionByName(heads, allowMissingColumns=True), key, ["rank"], neighbours)
+    last = F.least(F.col("next_seen") - 1, F.col("seen_so_far") + top)
+    return gaps.where(rank < last).select(
+        *key, F.coalesce("seen", "seen_in_list").alias("seen"), F.explode(F.sequence(rank + 1, last)).alias("rank")
+    )

@@ -1,0 +1,100 @@
+"""Learning what normal traffic looks like, for clients and for URLs."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shopwatch.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, floor_to
+from shopwatch.operators.models import fit_clusters
+from shopwatch.plans.traffic.requests import read_requests
+from shopwatch.session import materialize
+
+_HOURS_PER_DAY = DAY_MS // HOUR_MS
+# The median absolute deviation of normal noise, in standard deviations.
+_NORMAL_MAD = 0.6745
+
+
+def client_traffic_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
+    """Client addresses grouped by how they use the site, to set robots apart from shoppers.
+
+    Groups are numbered from the quietest. Clustering runs on the different count profiles, weighted
+    by their number of addresses, since most addresses share theirs with many others.
+    """
+    counts = {
+        "hit_count": F.count("*"),
+        "url_count": F.count_distinct("url"),
+        "post_count": F.count_if(F.col("http_method") == "POST"),
+        "active_slots": F.count_distinct(floor_to(F.col("event_time_ms"), 5 * MINUTE_MS)),
+    }
+    clients = materialize(
+        read_requests(spark, data_dir, key="ip")
+        .groupBy("ip")
+        .agg(*[value.alias(name) for name, value in counts.items()])
+    )
+    profiles = clients.groupBy(*counts).agg(F.count("*").alias("addresses"))
+    return clients.withColumn(
+        "cluster_no", fit_clusters(profiles, [F.log1p(name) for name in counts], F.col("addresses"), clusters)
+    )
+
+
+def find_anomalies(requests: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """The clock hours in which a URL's traffic is at least ``threshold`` deviations from its normal.
+
+    Normal is the mean of two medians, so that an anomaly does not shift its own baseline: the URL's
+    hits at that hour of the day, and its usual level scaled by the whole site's daily rhythm. Counts
+    are compared by their square roots, which evens out their noise, and a URL that always swings
+    more than chance explains gets more room. Hours without a request count as 0.
+    """
+    hour, hits = F.col("hour"), F.col("hit_count")
+    counted = materialize(
+        requests.groupBy("url", floor_div(F.col("event_time_ms"), HOUR_MS).alias("hour")).agg(
+            F.count("*").alias("hit_count")
+        )
+    )
+    # One row for the whole site: its days with traffic, its first and last hour, and its rhythm.
+    site = counted.groupBy("hour").agg(F.sum(hits).alias("hits"))
+    days, first_hour, last_hour = site.agg(
+        F.collect_set(floor_to(hour, _HOURS_PER_DAY)), F.min(hour), F.max(hour)
+    ).first()
+    usual = dict(site.groupBy(F.pmod(hour, F.lit(_HOURS_PER_DAY))).agg(F.median("hits")).collect())
+    rhythm = F.lit([usual.get(hour_of_day, 1.0) for hour_of_day in range(_HOURS_PER_DAY)])[
+        F.pmod(hour, F.lit(_HOURS_PER_DAY)).cast("int")
+    ]
+
+    # A URL whose busiest hour would not stand out even against no traffic at all has no anomaly.
+    watched = (
+        counted.groupBy("url").agg(F.max(hits).alias("peak")).where(_root(F.col("peak")) - _root(F.lit(0)) >= threshold)
+    )
+    grid = (
+        watched.select("url", F.explode(F.lit(sorted(days)).cast("array<bigint>")).alias("day"))
+        .select("url", F.explode(F.sequence("day", F.col("day") + _HOURS_PER_DAY - 1)).alias("hour"))
+        .where(hour.between(first_hour, last_hour))
+    )
+    of_url, at_hour_of_day = Window.partitionBy("url"), Window.partitionBy("url", F.pmod(hour, F.lit(_HOURS_PER_DAY)))
+    excess = F.col("excess")
+    return (
+        grid.join(counted, ["url", "hour"], "left")
+        .fillna(0, ["hit_count"])
+        .withColumn("level", F.median(hits / rhythm).over(of_url))
+        .withColumn("expected_count", (F.median(hits).over(at_hour_of_day) + F.col("level") * rhythm) / 2)
+        .withColumn("excess", _root(hits) - _root(F.col("expected_count")))
+        .withColumn("deviation", excess / F.greatest(F.median(F.abs(excess)).over(of_url) / _NORMAL_MAD, F.lit(1.0)))
+        .where(F.abs("deviation") >= threshold)
+        .select(
+            "url",
+            ((hour + 1) * HOUR_MS).alias("window_end"),
+            "hit_count",
+            "expected_count",
+            "deviation",
+            F.when(excess > 0, "surge").otherwise("drop").alias("direction"),
+        )
+    )
+
+
+def url_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a URL's traffic surges above or drops below its learned daily pattern."""
+    return find_anomalies(read_requests(spark, data_dir))
+
+
+def _root(count: Column) -> Column:
+    """The Anscombe transform, under which the noise of a count has a standard deviation of about 1."""
+    return 2 * F.sqrt(count + 3 / 8)
