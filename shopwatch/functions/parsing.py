@@ -43,11 +43,8 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
     for name in numbers:
         bad_number |= F.col(name).isNull()
     reason = F.when(F.get("_fields", 4).isNull(), _blank_or_short()).when(bad_number, "bad_number")
-    return (
-        _split(lines, ",", 5)
-        .withColumns({**numbers, "behavior": _field(3)})
-        .select(*lines.columns, *BEHAVIOR_FIELDS, reason.alias("reason"))
-    )
+    parsed = _once(_split(lines, ",", 5), **numbers, behavior=_field(3))
+    return parsed.select(*lines.columns, *BEHAVIOR_FIELDS, reason.alias("reason"))
 
 
 def parse_access_lines(lines: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -56,19 +53,13 @@ def parse_access_lines(lines: DataFrame, time_zone: str = "UTC") -> DataFrame:
     The time must exist in the calendar and is read in ``time_zone``; the line's offset is ignored.
     """
     _check_time_zone(time_zone)
-    fields = {
-        "ip": _field(0),
-        "user_name": _field(1),
-        "event_time_ms": _strict_time_ms(F.col("_time"), time_zone),
-        "http_method": _field(5),
-        "url": _field(6),
-    }
     reason = F.when(F.coalesce("url", F.lit("")) == "", _blank_or_short()).when(
         F.col("event_time_ms").isNull(), "bad_time"
     )
+    fields = _once(_split(lines, " ", 7), _time=_field(3), url=_field(6))
     return (
-        _once(_split(lines, " ", 7), "_time", _field(3))
-        .withColumns(fields)
+        _once(fields, event_time_ms=_strict_time_ms(F.col("_time"), time_zone))
+        .withColumns({"ip": _field(0), "user_name": _field(1), "http_method": _field(5)})
         .select(*lines.columns, *ACCESS_FIELDS, reason.alias("reason"))
     )
 
@@ -95,7 +86,7 @@ def access_time_readings(lines: DataFrame) -> DataFrame:
         * (_digits(offset, 2, 2) * HOUR_MS + _digits(offset, 4, 2) * MINUTE_MS),
     )
     return (
-        _once(_split(lines, " ", 5), "_time", _field(3))
+        _once(_split(lines, " ", 5), _time=_field(3))
         .where(time.rlike(_TIME_SHAPE))
         .select(
             *lines.columns,
@@ -135,14 +126,14 @@ def refuse_rejected(rows: DataFrame) -> None:
         raise RejectedRowError(f"rejected input row: {example.asDict()}")
 
 
-def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def _once(rows: DataFrame, **values: Column) -> DataFrame:
     # Catalyst copies a projected expression into every later filter that uses it, but not a
-    # generator's. Exploding a one-element array therefore keeps `value` to one evaluation per row.
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    # generator's. Inlining a one-element array therefore keeps `values` to one evaluation per row.
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
 
 
 def _split(lines: DataFrame, separator: str, fields: int) -> DataFrame:
-    return _once(lines, "_fields", F.split("line", separator, fields + 1))
+    return _once(lines, _fields=F.split("line", separator, fields + 1))
 
 
 def _trim(text: Column) -> Column:

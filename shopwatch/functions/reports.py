@@ -1,6 +1,7 @@
 """Text reports for rankings: one block of lines per window."""
 
 from dataclasses import dataclass
+from string import Formatter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from shopwatch.functions.time import utc_clock_text
 
 @dataclass(frozen=True)
 class ReportStyle:
-    """The layout of a report. ``entry`` is a printf pattern for place, key and count."""
+    """The layout of a report. ``entry`` has the placeholders ``{place}``, ``{key}`` and ``{count}``."""
 
     top_rule: str
     heading: str
@@ -19,13 +20,17 @@ class ReportStyle:
 
 
 # The two published layouts. The labels read "time", "item id", "views" and "traffic".
-ITEM_REPORT = ReportStyle("=" * 20, "时间: ", "No.%d: 商品ID=%s浏览量=%d", "=" * 30)
-URL_REPORT = ReportStyle("=" * 23, "时间: ", "No%d:  URL=%s  流量=%d", "=" * 36)
+ITEM_REPORT = ReportStyle("=" * 20, "时间: ", "No.{place}: 商品ID={key}浏览量={count}", "=" * 30)
+URL_REPORT = ReportStyle("=" * 23, "时间: ", "No{place}:  URL={key}  流量={count}", "=" * 36)
 
 
 def format_reports(ranking: DataFrame, key: str, count: str, style: ReportStyle) -> DataFrame:
     """One ``report`` per ``window_end`` of a top-N ranking; every line ends in a line feed."""
-    entry = F.struct("place", F.format_string(style.entry, "place", key, count).alias("text"))
+    columns = {"place": "place", "key": key, "count": count}
+    pieces = []
+    for text, placeholder, _, _ in Formatter().parse(style.entry):
+        pieces += [F.lit(text), F.col(columns[placeholder]).cast("string")] if placeholder else [F.lit(text)]
+    entry = F.struct("place", F.concat(*pieces).alias("text"))
     report = F.concat_ws(
         "\n",
         F.lit(style.top_rule),

@@ -48,26 +48,29 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
+    value, has_edges = F.col("value"), F.col("salts") > 0
     with _flow_graph(edges) as (nodes, salted_edges):
-        has_edges = F.col("salts") > 0
         size, senders = nodes.agg(F.count("*"), F.count_if(has_edges)).first()
         if not size:
             return nodes.select("node", F.lit(0.0).alias("value"))
-        state, sent = nodes.withColumn("value", F.lit(1 / size)), senders / size
+        state, total, sent = nodes.withColumn("value", F.lit(1.0)), size, senders
         # The total error shrinks by `damping` per iteration, which bounds their number on any graph.
-        for _ in range(math.ceil(math.log(tolerance * (1 - damping) / (2 * size), damping))):
-            jump = (1 - damping * sent) / size
-            value, progress = jump + damping * F.col("inflow"), Observation()
+        for _ in range(math.ceil(math.log(tolerance * (1 - damping) ** 2 / (2 * size), damping))):
+            jump = (total - damping * sent) / size
+            residual = jump + damping * F.col("inflow") - value
+            # Solving for a node's own loop at once, instead of walking it, halves the iterations.
+            improved, progress = value + residual / (1 - damping * F.col("loop")), Observation()
             watched = _flow(state, salted_edges).observe(
                 progress,
-                F.sum(F.when(has_edges, value)).alias("sent"),
-                F.max(F.abs(value - F.col("value"))).alias("change"),
+                F.sum(improved).alias("total"),
+                F.sum(F.when(has_edges, improved)).alias("sent"),
+                F.max(F.abs(residual)).alias("residual"),
             )
-            state, sent = _next_state(watched, value), progress.get["sent"]
-            # A change below some fraction of the jump share bounds each relative error by twice that.
-            if progress.get["change"] <= jump * tolerance / 3:
+            state, total, sent = _next_state(watched, improved), progress.get["total"], progress.get["sent"]
+            # Residuals below some fraction of the jump share bound each relative error by twice that.
+            if progress.get["residual"] <= jump * tolerance / 3:
                 break
-        return state.select("node", "value")
+        return state.select("node", (value / total).alias("value"))
 
 
 def reach_probability(edges: DataFrame, goal: object, moves: int) -> DataFrame:
@@ -117,11 +120,13 @@ def _to_stars(edges: DataFrame) -> DataFrame:
 
 @contextmanager
 def _flow_graph(edges: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The nodes with their number of ``salts``, and the edges cached by source and ``salt``."""
+    """The nodes with their number of ``salts`` and ``loop`` weight, and the edges cached by source and salt."""
     with_degree = with_group_totals(edges, ["source"], "target", degree=Measure(F.count("*"), F.sum))
     edges = materialize(with_degree.withColumn("salts", F.ceil(F.col("degree") / _EDGES_PER_SALT)).drop("degree"))
-    ends = edges.select(F.col("source").alias("node"), "salts").union(edges.select("target", F.lit(0)))
-    nodes = materialize(ends.groupBy("node").agg(F.max("salts").alias("salts")))
+    loop = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0.0)
+    ends = edges.select(F.col("source").alias("node"), "salts", loop.alias("loop"))
+    ends = ends.union(edges.select("target", F.lit(0), F.lit(0.0)))
+    nodes = materialize(ends.groupBy("node").agg(F.max("salts").alias("salts"), F.max("loop").alias("loop")))
     salt = F.pmod(F.xxhash64("target"), F.col("salts"))
     salted = edges.select("source", salt.alias("salt"), "target", "weight").repartition("source", "salt").persist()
     try:
@@ -142,9 +147,9 @@ def _flow(state: DataFrame, edges: DataFrame) -> DataFrame:
         state.withColumn("inflow", F.lit(0.0))
         .unionByName(arriving, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.max("salts").alias("salts"), F.max("value").alias("value"), F.sum("inflow").alias("inflow"))
+        .agg(*[F.max(name).alias(name) for name in ("salts", "loop", "value")], F.sum("inflow").alias("inflow"))
     )
 
 
 def _next_state(flowed: DataFrame, value: Column) -> DataFrame:
-    return materialize(flowed.select("node", "salts", value.alias("value")))
+    return materialize(flowed.select("node", "salts", "loop", value.alias("value")))

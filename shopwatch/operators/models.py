@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwatch.session import run_together
+
 _REGULARIZATION = 0.01
 _CLUSTER_SEEDS = (1, 2, 3)
 
@@ -39,10 +41,8 @@ def fit_clusters(points: DataFrame, features: Sequence[Column], weight: Column,
     try:
         if vectors.isEmpty():
             return F.lit(0)
-        runs = [
-            KMeans(k=clusters, seed=seed, weightCol="label", maxIter=100, tol=1e-3).fit(vectors)
-            for seed in _CLUSTER_SEEDS
-        ]
+        starts = [KMeans(k=clusters, seed=seed, weightCol="label", maxIter=100, tol=1e-3) for seed in _CLUSTER_SEEDS]
+        runs = run_together(points.sparkSession, lambda start: start.fit(vectors), starts)
     finally:
         vectors.unpersist()
     centres = min(runs, key=lambda model: model.summary.trainingCost).clusterCenters()

@@ -30,7 +30,7 @@ def top_n_per_window(
     """Rank keys in every window, and group, from their spans.
 
     Only spans that can reach the ranking are expanded to windows. If ``n`` keys score at least some
-    bar in every window of a block, a span below that bar is in none of the block's rankings.
+    bar in every window of a block, a span that ranks below that bar is in none of its rankings.
     """
     per_block = [*groups, "block"]
     length = F.col("last_end") - F.col("first_end") + window.slide_ms
@@ -39,8 +39,14 @@ def top_n_per_window(
         .agg(F.min(score).alias("bar"), F.sum(length).alias("covered"))
         .where(F.col("covered") == window.block_ms)
     )
-    bars = top_n(ever_present, per_block, key, "bar", n).where(F.col("place") == n).select(*per_block, "bar")
-    contenders = spans.join(bars, per_block, "left").where(F.col(score) >= F.coalesce("bar", score)).drop("bar")
+    bars = top_n(ever_present, per_block, key, "bar", n).where(F.col("place") == n)
+    bar = F.col("bar")
+    beaten = (F.col(score) < bar) | ((F.col(score) == bar) & (F.col(key) > F.col("bar_key")))
+    contenders = (
+        spans.join(bars.select(*per_block, "bar", F.col(key).alias("bar_key")), per_block, "left")
+        .where(~F.coalesce(beaten, F.lit(False)))
+        .select(*spans.columns)
+    )
     ranking = top_n(each_window(contenders, window), ["window_end", *groups], key, score, n)
     leading = ["window_end", *groups, "place", key]
     return ranking.select(*leading, *[name for name in ranking.columns if name not in leading])

@@ -13,7 +13,8 @@ from shopwatch.operators.windows import Share, SlidingWindow, sum_spans
 from shopwatch.session import materialize, new_run_folder
 from shopwatch.sources.tables import Table
 from shopwatch.streaming.buffers import Panes
-from shopwatch.streaming.jobs import EventTimeJob, JobInput
+from shopwatch.streaming.inputs import JobInput
+from shopwatch.streaming.jobs import EventTimeJob
 from shopwatch.streaming.steps import Step, closing_panes
 
 SLIDING_HOUR = SlidingWindow.of("1 hour", "5 minutes")

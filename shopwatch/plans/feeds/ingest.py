@@ -17,15 +17,15 @@ from shopwatch.functions.parsing import (
 )
 from shopwatch.session import new_run_folder
 from shopwatch.sources.feeds import read_stream
-from shopwatch.streaming.jobs import JobFolder
-from shopwatch.streaming.queries import start_query
+from shopwatch.sources.tables import JobFolder
+from shopwatch.streaming.queries import await_all, start_query
 from shopwatch.streaming.upserts import start_distinct
 
-RECORDS, QUARANTINE = "records", "quarantine"
+RECORDS, QUARANTINE = "records", "quarantine/input"
 
 
 def ingested(spark: SparkSession, folder: str) -> JobFolder:
-    """The tables ``records`` and ``quarantine`` that a load has written to ``folder``."""
+    """The tables ``records`` and ``quarantine/input`` that a load has written to ``folder``."""
     return JobFolder(spark, folder, [RECORDS])
 
 
@@ -95,6 +95,5 @@ def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def behavior_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behavior stream without the records that were sent again."""
     folder = new_run_folder(spark, "behavior_dedup")
-    for query in start_behavior_dedup(read_stream(spark, data_dir, "behavior_events"), folder):
-        query.awaitTermination()
+    await_all(*start_behavior_dedup(read_stream(spark, data_dir, "behavior_events"), folder))
     return ingested(spark, folder).read()

@@ -10,9 +10,9 @@ from shopwatch.functions.parsing import access_time_readings, parse_access_lines
 from shopwatch.functions.time import SECOND_MS, to_millis
 from shopwatch.operators.lateness import with_lag
 from shopwatch.plans.common import DISORDER, time_column, time_ms
-from shopwatch.session import new_run_folder
+from shopwatch.session import new_run_folder, run_together
 from shopwatch.sources.feeds import read_table
-from shopwatch.streaming.jobs import JobFolder
+from shopwatch.sources.tables import JobFolder
 
 # The column by which each typed feed's main job groups its rows.
 FEED_KEYS = {
@@ -116,9 +116,12 @@ def store_late_rows(feeds: Mapping[str, DataFrame], folder: str) -> JobFolder:
     Each feed gets a table of its own, from which its rows can be replayed.
     """
     written = JobFolder(next(iter(feeds.values())).sparkSession, folder, list(feeds))
-    for feed, rows in feeds.items():
-        late = with_lag(rows, time_ms(feed)).where(F.col("lag_ms") > to_millis(DISORDER[feed]))
+
+    def store(feed: str) -> None:
+        late = with_lag(feeds[feed], time_ms(feed)).where(F.col("lag_ms") > to_millis(DISORDER[feed]))
         written.table(feed).replace(late.drop("clock_ms"))
+
+    run_together(written.spark, store, feeds)
     return written
 
 

@@ -15,7 +15,8 @@ from shopwatch.session import new_run_folder
 from shopwatch.sources.feeds import present, read_stream
 from shopwatch.sources.tables import Table
 from shopwatch.streaming.buffers import Panes, Rows
-from shopwatch.streaming.jobs import EventTimeJob, JobInput
+from shopwatch.streaming.inputs import JobInput
+from shopwatch.streaming.jobs import EventTimeJob
 from shopwatch.streaming.steps import Step, closing_panes, decided_starts
 from shopwatch.streaming.upserts import start_upserts
 

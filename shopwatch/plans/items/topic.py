@@ -15,9 +15,10 @@ from shopwatch.plans.items.jobs import hot_items
 from shopwatch.session import new_run_folder
 from shopwatch.sources.feeds import feed_path, from_records, read_feed, read_table
 from shopwatch.sources.files import Files
-from shopwatch.sources.tables import Table
+from shopwatch.sources.tables import JobFolder, Table
 from shopwatch.sources.topics import Topic, publish_lines, read_topic
-from shopwatch.streaming.jobs import EventTimeJob, JobFolder
+from shopwatch.streaming.jobs import EventTimeJob
+from shopwatch.streaming.queries import await_all
 from shopwatch.streaming.upserts import start_distinct
 
 # Messages are remembered for as long as a broker keeps them by default.
@@ -38,12 +39,8 @@ class LiveRanking:
         self.ranking.processAllAvailable()
 
     def wait(self) -> None:
-        """Block until a stage ends, stop the other, and raise the error if there was one."""
-        try:
-            while not any(stage.awaitTermination(1) for stage in (self.intake, self.ranking)):
-                continue
-        finally:
-            self.stop()
+        """Block until the job is stopped. If a stage fails, stop the other and raise its error."""
+        await_all(self.intake, self.ranking)
 
     def stop(self) -> None:
         """Stop both stages. Starting again in the same folder resumes them."""

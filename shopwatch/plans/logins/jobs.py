@@ -10,7 +10,8 @@ from shopwatch.plans.common import DISORDER, run_to_end, typed_input
 from shopwatch.plans.logins.failures import FAILURE_BOUND, failed
 from shopwatch.sources.feeds import read_stream
 from shopwatch.streaming.buffers import Panes, Rows
-from shopwatch.streaming.jobs import EventTimeJob, JobInput
+from shopwatch.streaming.inputs import JobInput
+from shopwatch.streaming.jobs import EventTimeJob
 from shopwatch.streaming.steps import Step, closing_panes, new_pairs
 
 # The text that consumers of the warnings expect: "2 failed logins in a row within 2 s".

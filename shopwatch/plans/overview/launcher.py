@@ -12,9 +12,10 @@ from shopwatch.plans.logins.jobs import login_failures, login_lockouts, password
 from shopwatch.plans.orders.jobs import order_timeouts, timeout_rates
 from shopwatch.plans.payments.jobs import payment_matches
 from shopwatch.plans.traffic.jobs import hot_urls, rate_alerts, visitor_sessions
-from shopwatch.session import new_run_folder
+from shopwatch.session import new_run_folder, run_together
 from shopwatch.sources.feeds import feed_path, read_feed
-from shopwatch.streaming.jobs import EventTimeJob, JobFolder
+from shopwatch.sources.tables import JobFolder
+from shopwatch.streaming.jobs import EventTimeJob
 
 # A job's positional parameters are named after the feeds that it reads; the others are its settings.
 MAIN_JOBS: dict[str, Callable[..., EventTimeJob]] = {
@@ -86,7 +87,8 @@ def run_main_jobs(
         )
         for name in MAIN_JOBS
     }
-    return {name: job.run(f"{folder}/{name}", finish=True, echo=echo) for name, job in jobs.items()}
+    written = run_together(spark, lambda name: jobs[name].run(f"{folder}/{name}", finish=True, echo=echo), jobs)
+    return dict(zip(jobs, written))
 
 
 def output_counts(written: Mapping[str, JobFolder]) -> DataFrame:

@@ -24,7 +24,7 @@ from shopwatch.plans.common import DISORDER, SLIDING_HOUR
 from shopwatch.plans.orders.lifecycle import creates_with_pay, read_order_events
 from shopwatch.session import materialize, new_run_folder
 from shopwatch.sources.feeds import present, read_table
-from shopwatch.streaming.jobs import JobFolder
+from shopwatch.sources.tables import JobFolder
 
 MATCH_BOUND = "3 seconds"
 MATCH_BOUND_SECONDS = to_seconds(MATCH_BOUND)

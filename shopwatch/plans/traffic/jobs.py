@@ -11,7 +11,8 @@ from shopwatch.plans.common import DISORDER, closed_counts, ranking_job, run_to_
 from shopwatch.plans.traffic.requests import TOP_URLS, VISIT_GAP, is_page
 from shopwatch.sources.feeds import read_stream
 from shopwatch.streaming.buffers import Panes, Sessions
-from shopwatch.streaming.jobs import EventTimeJob, JobInput
+from shopwatch.streaming.inputs import JobInput
+from shopwatch.streaming.jobs import EventTimeJob
 from shopwatch.streaming.steps import Step
 
 

@@ -9,7 +9,7 @@ class Files:
     """Paths are strings, as for Spark's readers: local, ``hdfs://``, ``s3a://`` and so on."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
@@ -67,5 +67,5 @@ class Files:
         self.rename(draft, path)
 
     def _resolve(self, path: str):
-        location = self._jvm.org.apache.hadoop.fs.Path(path)
+        location = self._path_class(path)
         return location.getFileSystem(self._hadoop_conf), location

@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -132,5 +133,29 @@ class Table:
         return True
 
 
+@dataclass(frozen=True)
+class JobFolder:
+    """The tables that a job has written: its ``outputs``, and the rows that it set aside."""
+
+    spark: SparkSession
+    path: str
+    outputs: Sequence[str]
+
+    def table(self, name: str) -> Table:
+        """An output, or ``quarantine/<feed>`` or ``late/<feed>``."""
+        return Table(self.spark, f"{self.path}/{name}")
+
+    def read(self) -> DataFrame:
+        """The rows of all outputs."""
+        return reduce(DataFrame.unionByName, [self.table(name).read() for name in self.outputs])
+
+    def counts(self) -> dict[str, int]:
+        """The number of stored rows per output, and per feed that had rejected or late rows."""
+        names = list(self.outputs)
+        for kind in ("quarantine", "late"):
+            names += [f"{kind}/{feed}" for feed in Files(self.spark).list_names(f"{self.path}/{kind}")]
+        return {name: self.table(name).count() for name in names}
+
+
 def _last_full(commits: Sequence[Commit]) -> int:
     return max((index for index, commit in enumerate(commits) if commit.full), default=0)

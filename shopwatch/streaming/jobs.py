@@ -12,8 +12,6 @@ its own number, so a restart neither loses nor repeats output. A job's folder ho
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,80 +21,24 @@ from shopwatch.functions.parsing import check_error_policy, refuse_rejected
 from shopwatch.functions.time import DAY_MS, to_millis
 from shopwatch.sources.console import print_labelled
 from shopwatch.sources.files import Files
-from shopwatch.sources.tables import Table
+from shopwatch.sources.tables import JobFolder
 from shopwatch.streaming.buffers import Buffer
-from shopwatch.streaming.queries import claim_folder, start_query, watermark_of
+from shopwatch.streaming.inputs import JobInput, rejected_sources, stack, usable_events, without_waiting
+from shopwatch.streaming.microbatches import MicroBatchWriter
+from shopwatch.streaming.queries import claim_folder, start_query
 from shopwatch.streaming.steps import END_MS, Step
 
 # The end of input is one marker row at this time, which moves the watermark past every deadline.
 _END_MARKER_MS = END_MS + 10**6 * DAY_MS
 
 
-@dataclass(frozen=True)
-class JobInput:
-    """A feed as a job sees it.
-
-    ``checked`` has the feed's own ``source_columns``, any parsed ones, and a ``reason`` on rows that
-    cannot be used. Every usable row moves the watermark, which stays ``disorder`` behind the latest
-    time; only the ``wanted`` ones reach the rules, with the given ``columns``.
-    """
-
-    name: str
-    checked: DataFrame
-    source_columns: Sequence[str]
-    time_ms: Column
-    disorder: str
-    wanted: Column
-    columns: Mapping[str, Column]
-
-    def __post_init__(self) -> None:
-        to_millis(self.disorder)
-
-    def rows(self) -> DataFrame:
-        """Each row as ``source``, ``reason``, ``time_ms`` and ``event``."""
-        in_range = (self.time_ms > -END_MS) & (self.time_ms < END_MS)
-        reason = F.coalesce("reason", F.when(in_range, None).otherwise("time_out_of_range"))
-        wanted = F.coalesce(self.wanted, F.lit(False))
-        columns = [F.when(wanted, value).alias(name) for name, value in self.columns.items()]
-        return self.checked.select(
-            F.struct(*self.source_columns).alias("source"),
-            reason.alias("reason"),
-            self.time_ms.alias("time_ms"),
-            F.struct(wanted.alias("wanted"), *columns).alias("event"),
-        )
-
-
-@dataclass(frozen=True)
-class JobFolder:
-    """What a job has written."""
-
-    spark: SparkSession
-    path: str
-    outputs: Sequence[str]
-
-    def table(self, name: str) -> Table:
-        """An output, or ``quarantine/<feed>`` or ``late/<feed>``."""
-        return Table(self.spark, f"{self.path}/{name}")
-
-    def read(self) -> DataFrame:
-        """The rows of all outputs."""
-        return reduce(DataFrame.unionByName, [self.table(name).read() for name in self.outputs])
-
-    def counts(self) -> dict[str, int]:
-        """The number of stored rows per output, and per feed that had rejected or late rows."""
-        files = Files(self.spark)
-        aside = [
-            f"{kind}/{feed}" for kind in ("quarantine", "late") for feed in files.list_names(f"{self.path}/{kind}")
-        ]
-        return {name: self.table(name).count() for name in (*self.outputs, *aside)}
-
-
 @dataclass(frozen=True)
 class EventTimeJob:
     """Inputs, the buffer that orders them, the ``rules`` that turn them into results, and outputs.
 
     ``outputs`` names each output and the results that belong in it. ``settings`` are the parameters
-    that saved state depends on. The job is a stream if its inputs are.
+    that saved state depends on. ``on_error`` says whether an unusable row makes the job ``fail`` or
+    goes to the ``quarantine``. The job is a stream if its inputs are.
     """
 
     name: str
@@ -123,19 +65,13 @@ class EventTimeJob:
         return self.inputs[0].checked.isStreaming
 
     def results(self) -> DataFrame:
-        """The results over stored inputs, without writing anything. Unusable rows are skipped."""
+        """The results over stored inputs, without writing anything."""
         if self.is_streaming:
             raise ValueError("a stream's results are written by run() or start()")
-        return self.rules(self.complete([feed.rows() for feed in self.inputs]), Step())
-
-    def split(self, results: DataFrame) -> dict[str, DataFrame]:
-        """The results that belong in each output."""
-        return {name: results.where(belongs) for name, belongs in self.outputs.items()}
-
-    def complete(self, inputs: Sequence[DataFrame]) -> DataFrame:
-        """Stored rows of the inputs in the shape in which the buffer releases them."""
-        events = _union([_events(rows).where("wanted") for rows in inputs])
-        return self.buffer.hold(events).drop("wanted")
+        if self.on_error == "fail":
+            for feed in self.inputs:
+                refuse_rejected(rejected_sources(feed.rows))
+        return self.rules(without_waiting([feed.rows for feed in self.inputs], self.buffer), Step())
 
     def run(self, folder: str, *, finish: bool = False, echo: bool = False) -> JobFolder:
         """Process the input that exists now and write to ``folder``.
@@ -156,160 +92,53 @@ class EventTimeJob:
         """Start the stream and return at once. With ``every`` it runs until it is stopped."""
         if not self.is_streaming:
             raise ValueError("only a job on streams can be started; use run()")
-        files, target = Files(self.spark), self.written(folder)
-        claim_folder(files, target.path, {"job": self.name, "mode": "stream", **self.settings})
+        target = self.written(folder)
+        claim_folder(Files(self.spark), target.path, {"job": self.name, "mode": "stream", **self.settings})
         checkpoint = f"{target.path}/_checkpoint"
-        marker_folder = f"{checkpoint}/end_of_input"
-        files.make_folder(marker_folder)
-        if finish and not files.exists(f"{marker_folder}/marker"):
-            files.write_text(f"{marker_folder}/marker", "end\n")
-        marker = self.spark.readStream.text(marker_folder).select(
-            F.timestamp_millis(F.lit(_END_MARKER_MS)).alias("ts"), F.lit(False).alias("wanted")
-        )
-
-        def watermarked(feed: JobInput) -> DataFrame:
-            return _union([_events(feed.rows()), marker]).withWatermark(
-                "ts", f"{to_millis(feed.disorder)} milliseconds"
-            )
-
+        marker = self._end_marker(f"{checkpoint}/end_of_input", finish)
+        watermarked = [
+            stack([usable_events(feed.rows), marker]).withWatermark("ts", f"{to_millis(feed.disorder)} milliseconds")
+            for feed in self.inputs
+        ]
         # The rows also pass by the buffer, so that those it rejects or drops can be stored in full.
-        parts = {"released": self.buffer.hold(_union([watermarked(feed) for feed in self.inputs]))}
-        parts |= {feed.name: feed.rows() for feed in self.inputs}
-        stream = _union([rows.select(F.struct("*").alias(name)) for name, rows in parts.items()])
-        writer = _MicroBatchWriter(self, target, checkpoint, echo)
+        parts = {"released": self.buffer.hold(stack(watermarked))} | {feed.name: feed.rows for feed in self.inputs}
+        writer = MicroBatchWriter(
+            feeds=[feed.name for feed in self.inputs],
+            buffer=self.buffer,
+            rules=self.rules,
+            outputs=self.outputs,
+            target=target,
+            checkpoint=checkpoint,
+            strict=self.on_error == "fail",
+            echo=echo,
+        )
+        stream = stack([rows.select(F.struct("*").alias(name)) for name, rows in parts.items()])
         return start_query(stream, writer.write, f"{checkpoint}/query", every=every)
 
     def written(self, folder: str) -> JobFolder:
         """The job's tables in ``folder``."""
         return JobFolder(self.spark, folder.rstrip("/"), list(self.outputs))
 
+    def _end_marker(self, folder: str, finish: bool) -> DataFrame:
+        """A stream that is silent until a run is told to ``finish``, and then has one row."""
+        files = Files(self.spark)
+        files.make_folder(folder)
+        if finish and not files.exists(f"{folder}/marker"):
+            files.write_text(f"{folder}/marker", "end\n")
+        end = F.timestamp_millis(F.lit(_END_MARKER_MS))
+        return self.spark.readStream.text(folder).select(end.alias("ts"), F.lit(False).alias("wanted"))
+
     def _run_batch(self, target: JobFolder, echo: bool) -> None:
-        rejects = {feed.name: _rejected(feed.rows()) for feed in self.inputs}
-        if self.on_error == "fail":
-            for rows in rejects.values():
-                refuse_rejected(rows)
-        claim_folder(Files(self.spark), target.path, {"job": self.name, "mode": "batch"})
-        for name, rows in rejects.items():
-            target.table(f"quarantine/{name}").replace(rows)
         results = self.results()
+        claim_folder(Files(self.spark), target.path, {"job": self.name, "mode": "batch"})
+        for feed in self.inputs:
+            target.table(f"quarantine/{feed.name}").replace(rejected_sources(feed.rows))
         if len(self.outputs) > 1:
             results.persist()
         try:
-            for name, rows in self.split(results).items():
-                target.table(name).replace(rows)
+            for name, belongs in self.outputs.items():
+                target.table(name).replace(results.where(belongs))
                 if echo:
                     print_labelled(target.table(name).read(), name)
         finally:
             results.unpersist()
-
-
-class _StreamStep(Step):
-    """A step of a stream. Carried rows are tables in the checkpoint, one commit per micro-batch."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, batch_id: int, since_ms: int, until_ms: int, own: set[str]
-    ) -> None:
-        self.since_ms, self.until_ms = since_ms, until_ms
-        self._spark, self._folder, self._batch_id, self._own = spark, folder, batch_id, own
-        self._cached: list[DataFrame] = []
-
-    def resume(self, name: str, rows: DataFrame) -> DataFrame:
-        table = Table(self._spark, f"{self._folder}/{name}")
-        earlier = [table.location(commit) for commit in table.commits() if commit.version < self._batch_id]
-        if not earlier:
-            return rows
-        for spent in self._own.intersection(earlier[:-1]):
-            Files(self._spark).discard(spent)
-            self._own.remove(spent)
-        return rows.unionByName(self._spark.read.schema(rows.schema).parquet(earlier[-1]))
-
-    def carry(self, name: str, rows: DataFrame) -> None:
-        table = Table(self._spark, f"{self._folder}/{name}")
-        if self.until_ms < END_MS and table.append(rows, self._batch_id):
-            self._own.add(table.location(table.commits()[-1]))
-
-    def reuse(self, rows: DataFrame) -> DataFrame:
-        return self.cache(rows) if self.until_ms < END_MS else rows
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` until the step is released."""
-        self._cached.append(rows.persist())
-        return rows
-
-    def release(self) -> None:
-        """Drop what the step has cached."""
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
-
-class _MicroBatchWriter:
-    """Turns the micro-batches of one run into steps and stores their results."""
-
-    def __init__(self, job: EventTimeJob, target: JobFolder, checkpoint: str, echo: bool) -> None:
-        self._job, self._target, self._checkpoint, self._echo = job, target, checkpoint, echo
-        self._files = Files(job.spark)
-        self._carried_in_this_run: set[str] = set()
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch. Running it again stores only what is still missing."""
-        query = f"{self._checkpoint}/query"
-        since = watermark_of(self._files, query, batch_id - 1) if batch_id else Step.since_ms
-        until = watermark_of(self._files, query, batch_id)
-        step = _StreamStep(
-            self._job.spark, f"{self._checkpoint}/carry", batch_id, since, until, self._carried_in_this_run
-        )
-        try:
-            self._write(batch, batch_id, step)
-        finally:
-            step.release()
-
-    def _write(self, batch: DataFrame, batch_id: int, step: _StreamStep) -> None:
-        job = self._job
-        # Spark drops rows by the previous batch's watermark, which starts at the epoch. In the first
-        # batch that only hits rows from before 1970; they are not late, and join the step directly.
-        kinds = {"released": F.coalesce("released.wanted", F.lit(False))}
-        for feed in job.inputs:
-            row = F.col(feed.name)
-            kinds[f"quarantine/{feed.name}"] = row["reason"].isNotNull()
-            kinds[f"late/{feed.name}"] = F.when(
-                row["reason"].isNull(), job.buffer.closes_at(row["time_ms"])
-            ) <= max(step.since_ms, 0)
-        batch = step.cache(batch.where(reduce(or_, kinds.values())))
-        found = batch.agg(*[F.count_if(kind).alias(name) for name, kind in kinds.items()]).first().asDict()
-
-        def rows_of(kind: str, feed: JobInput) -> DataFrame:
-            return batch.where(kinds[f"{kind}/{feed.name}"]).select(f"{feed.name}.*")
-
-        for feed in job.inputs:
-            if found[f"quarantine/{feed.name}"]:
-                rejects = _rejected(rows_of("quarantine", feed))
-                if job.on_error == "fail":
-                    refuse_rejected(rejects)
-                self._target.table(f"quarantine/{feed.name}").append(rejects, batch_id)
-            if found[f"late/{feed.name}"] and batch_id:
-                self._target.table(f"late/{feed.name}").append(rows_of("late", feed).select("source.*"), batch_id)
-
-        complete = batch.where(kinds["released"]).select("released.*").drop("wanted")
-        bypassed = (
-            (job.buffer.takes_late_rows or not batch_id) and any(found[f"late/{feed.name}"] for feed in job.inputs)
-        )
-        if bypassed:
-            complete = complete.unionByName(job.complete([rows_of("late", feed) for feed in job.inputs]))
-        if step.since_ms >= END_MS or not (bypassed or step.until_ms > max(step.since_ms, 0)):
-            return
-        results = job.rules(complete, step)
-        for name, rows in job.split(step.cache(results) if len(job.outputs) > 1 else results).items():
-            if self._target.table(name).append(rows, batch_id) and self._echo:
-                print_labelled(rows, name)
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def _events(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("reason").isNull()).select(F.timestamp_millis("time_ms").alias("ts"), "event.*")
-
-
-def _rejected(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("reason").isNotNull()).select("source.*", "reason")

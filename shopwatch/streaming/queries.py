@@ -1,6 +1,7 @@
 """Starting streaming queries with the settings that the jobs rely on."""
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,6 +27,7 @@ _REQUIRED = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     "spark.sql.streaming.statefulOperator.allowMultiple": "true",
 }
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 def start_query(
@@ -51,10 +53,20 @@ def start_query(
 
     trigger = {"processingTime": f"{to_millis(every)} milliseconds"} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_in_own_session).trigger(**trigger)
-    with _streaming_settings(spark):
+    with _ONE_START_AT_A_TIME, _streaming_settings(spark):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def empty_like(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """A batch frame without rows that has the columns of ``rows``."""
     return (
