@@ -11,7 +11,7 @@ import zoneinfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_div
+from shopwatch.functions.time import DAY_MS, END_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_div
 
 BEHAVIOR_FIELDS = ("user_id", "item_id", "category_id", "behavior", "event_time")
 ACCESS_FIELDS = ("ip", "user_name", "event_time_ms", "http_method", "url")
@@ -103,6 +103,12 @@ def with_missing_reason(rows: DataFrame, *required: str) -> DataFrame:
     return rows.withColumn("reason", F.coalesce(*missing))
 
 
+def with_time_reason(checked: DataFrame, time_ms: Column) -> DataFrame:
+    """Also give a ``reason`` to rows whose time is too far from the epoch to calculate with."""
+    in_range = (time_ms > -END_MS) & (time_ms < END_MS)
+    return checked.withColumn("reason", F.coalesce("reason", F.when(in_range, None).otherwise("time_out_of_range")))
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows without a ``reason``."""
     return checked.where(F.col("reason").isNull()).drop("reason")

@@ -11,6 +11,9 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+# Event times lie strictly between -END_MS and END_MS, some 250,000 years from the epoch.
+END_MS = 8 * 10**15
+
 _UNIT_MS = {
     "millisecond": 1,
     "second": SECOND_MS,

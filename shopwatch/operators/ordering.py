@@ -14,10 +14,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from shopwatch.session import shuffle_partitions
+
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 16
 
+# The session setting for the fewest rows that are worth a slice of their own, and its default.
+MIN_SLICE_ROWS = "spark.shopwatch.minSliceRows"
+_DEFAULT_MIN_SLICE_ROWS = "20000"
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -115,20 +121,24 @@ def _position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list
 
 def _find_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, ...]]:
     """Sorted positions, at most ``_MAX_SLICES``, that cut the keys too large for one slice."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+    slices = min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
     # Hashing rows into a fixed number of lots and keeping one row of each draws a uniform sample of
     # bounded size in a single pass, without knowing the number of rows.
     draw = F.xxhash64(*position)
-    drawn = (
-        rows.groupBy(F.pmod(draw, F.lit(slices * _SAMPLES_PER_SLICE)).alias("lot"))
-        .agg(*[F.min_by(part, draw).alias(f"part{index}") for index, part in enumerate(position)])
-        .drop("lot")
+    lots = (
+        rows.groupBy(F.pmod(draw, F.lit(slices * _SAMPLES_PER_SLICE)))
+        .agg(F.count("*"), *[F.min_by(part, draw) for part in position])
+        .collect()
     )
-    sample = sorted(tuple(row) for row in drawn.dropna().collect())
+    sample = sorted(tuple(point) for _, _, *point in lots if None not in point)
+    if not sample:
+        return []
+    total = sum(size for _, size, *_ in lots)
+    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS))
+    stride = max(_SAMPLES_PER_SLICE, min_rows * len(sample) // total)
     sampled = Counter(point[0] for point in sample)
-    hot = [point for point in sample if sampled[point[0]] > _SAMPLES_PER_SLICE]
-    return hot[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    hot = [point for point in sample if sampled[point[0]] > stride]
+    return hot[stride::stride]
 
 
 def _with_slice(rows: DataFrame, position: Sequence[Column], cuts: Sequence[tuple[int, ...]]) -> DataFrame:

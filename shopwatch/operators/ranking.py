@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.operators.windows import SlidingWindow, count_spans, each_window
+from shopwatch.session import shuffle_partitions
 
 # Spark trims each task's rows to the best N before the shuffle only for N up to this size.
 MAX_PLACES = 1000
+# The spans of one block meet its bar in up to this many tasks.
+_MAX_BAR_COPIES = 64
 
 
 def check_places(n: int) -> None:
@@ -33,17 +36,14 @@ def top_n_per_window(
     bar in every window of a block, a span that ranks below that bar is in none of its rankings.
     """
     per_block = [*groups, "block"]
-    length = F.col("last_end") - F.col("first_end") + window.slide_ms
-    ever_present = (
-        spans.groupBy(*per_block, key)
-        .agg(F.min(score).alias("bar"), F.sum(length).alias("covered"))
-        .where(F.col("covered") == window.block_ms)
-    )
-    bars = top_n(ever_present, per_block, key, "bar", n).where(F.col("place") == n)
+    copies = min(shuffle_partitions(spans.sparkSession), _MAX_BAR_COPIES)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    bars = _bars(spans, per_block, key, score, n, window).withColumn("salt", salts)
     bar = F.col("bar")
     beaten = (F.col(score) < bar) | ((F.col(score) == bar) & (F.col(key) > F.col("bar_key")))
     contenders = (
-        spans.join(bars.select(*per_block, "bar", F.col(key).alias("bar_key")), per_block, "left")
+        spans.withColumn("salt", F.pmod(F.hash(key), F.lit(copies)))
+        .join(bars, [*per_block, "salt"], "left")
         .where(~F.coalesce(beaten, F.lit(False)))
         .select(*spans.columns)
     )
@@ -63,3 +63,14 @@ def sliding_top_n(
 ) -> DataFrame:
     """The ``n`` keys with most events in every window and group."""
     return top_n_per_window(count_spans(events, [*groups, key], time_ms, window, name), key, name, n, window, groups)
+
+
+def _bars(spans: DataFrame, per_block: Sequence[str], key: str, score: str, n: int, window: SlidingWindow) -> DataFrame:
+    """Per block, the ``n``-th best key by its lowest score there, as ``bar_key``, and that score as ``bar``."""
+    length = F.col("last_end") - F.col("first_end") + window.slide_ms
+    ever_present = (
+        spans.groupBy(*per_block, F.col(key).alias("bar_key"))
+        .agg(F.min(score).alias("bar"), F.sum(length).alias("covered"))
+        .where(F.col("covered") == window.block_ms)
+    )
+    return top_n(ever_present, per_block, "bar_key", "bar", n).where(F.col("place") == n).drop("covered", "place")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.operators.windows import Measure
+from shopwatch.session import shuffle_partitions
 
 
 def with_group_totals(rows: DataFrame, key: Sequence[str], spread: str, **totals: Measure) -> DataFrame:
@@ -33,5 +34,4 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: str)
 
 
 def _with_salt(rows: DataFrame, spread: str) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows.sparkSession))))

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwatch.functions.parsing import accepted, parse_behavior_lines, rejected
+from shopwatch.functions.parsing import accepted, parse_behavior_lines, rejected, with_time_reason
 from shopwatch.functions.time import seconds_to_millis
-from shopwatch.operators.windows import sliding_count
-from shopwatch.plans.common import SLIDING_HOUR
+from shopwatch.operators.windows import count_spans, each_window
+from shopwatch.plans.common import SLIDING_HOUR, time_ms
 from shopwatch.plans.items.views import is_view, rank_items
-from shopwatch.session import materialize, new_run_folder
+from shopwatch.session import broadcast_if_small, materialize, new_run_folder
 from shopwatch.sources.feeds import read_table
 from shopwatch.sources.tables import Table
 
-_COUNT_KEY = ["item_id", "window_end"]
-
 
 def backfill_ranking(behavior_events: DataFrame, folder: str) -> Table:
     """Rank the events and store the result, replacing the windows they touch and keeping the others.
@@ -28,33 +26,35 @@ def backfill_ranking(behavior_events: DataFrame, folder: str) -> Table:
 def store_item_counts(behavior_events: DataFrame, folder: str) -> Table:
     """Start a table of views per item and sliding hour, into which deliveries can be merged."""
     counts = _counts_table(behavior_events.sparkSession, folder)
-    counts.replace(_count_views(behavior_events).withColumn("merge_action", F.lit("kept")))
+    views = each_window(_view_spans(behavior_events, "view_count"), SLIDING_HOUR)
+    counts.replace(views.select("item_id", "window_end", "view_count", F.lit("kept").alias("merge_action")))
     return counts
 
 
 def merge_item_counts(behavior_lines: DataFrame, folder: str, delivery: str) -> Table:
     """Add the views in a delivery of raw lines to the stored counts.
 
-    ``delivery`` names it, and a name that was merged before is skipped. The changed rows become
-    visible together, marked ``inserted`` or ``updated``. Rejected lines go to ``quarantine``.
+    ``delivery`` names it, and a name that was merged before is skipped. Only the windows that the
+    delivery touches are rewritten, and they become visible together. Changed rows are marked
+    ``inserted`` or ``updated``. Rejected lines go to ``quarantine``.
     """
     spark = behavior_lines.sparkSession
     counts = _counts_table(spark, folder)
     if counts.has(delivery):
         return counts
     stored = counts.read()
-    parsed = parse_behavior_lines(behavior_lines)
+    parsed = with_time_reason(parse_behavior_lines(behavior_lines), time_ms("behavior_events"))
     Table(spark, f"{folder}/quarantine").upsert(rejected(parsed, *behavior_lines.columns), delivery)
 
-    added = materialize(_count_views(accepted(parsed)))
-    first_end, last_end = added.agg(F.min("window_end"), F.max("window_end")).first()
-    touched = stored.where(F.col("window_end").between(first_end, last_end))
-    touched = touched.select(*_COUNT_KEY, F.col("view_count").alias("stored_count"))
-    before = F.col("stored_count")
-    merged = added.join(touched, _COUNT_KEY, "left").select(
-        *_COUNT_KEY,
-        (F.col("view_count") + F.coalesce(before, F.lit(0))).alias("view_count"),
-        F.when(before.isNull(), "inserted").otherwise("updated").alias("merge_action"),
+    added = each_window(materialize(_view_spans(accepted(parsed), "new_views")), SLIDING_HOUR)
+    touched = stored.join(broadcast_if_small(added.select("window_end").distinct()), "window_end", "left_semi")
+    old, new = F.col("view_count"), F.col("new_views")
+    action = F.when(new.isNull(), F.col("merge_action")).when(old.isNull(), "inserted").otherwise("updated")
+    merged = touched.join(added.hint("merge"), ["item_id", "window_end"], "full").select(
+        "item_id",
+        "window_end",
+        F.coalesce(old + new, old, new).alias("view_count"),
+        action.alias("merge_action"),
     )
     counts.upsert(merged, delivery)
     return counts
@@ -62,9 +62,8 @@ def merge_item_counts(behavior_lines: DataFrame, folder: str, delivery: str) ->
 
 def hot_items_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot item ranking of the stored history, rebuilt in one batch run and stored as a table."""
-    return backfill_ranking(
-        read_table(spark, data_dir, "behavior_events"), new_run_folder(spark, "hot_items_backfill")
-    ).read()
+    events = read_table(spark, data_dir, "behavior_events")
+    return backfill_ranking(events, new_run_folder(spark, "hot_items_backfill")).read()
 
 
 def item_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +74,8 @@ def item_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/counts", key=_COUNT_KEY)
+    return Table(spark, f"{folder}/counts", key=["window_end"])
 
 
-def _count_views(events: DataFrame) -> DataFrame:
-    return sliding_count(
-        events.where(is_view()), ["item_id"], seconds_to_millis("event_time"), SLIDING_HOUR, "view_count"
-    )
+def _view_spans(events: DataFrame, name: str) -> DataFrame:
+    return count_spans(events.where(is_view()), ["item_id"], seconds_to_millis("event_time"), SLIDING_HOUR, name)

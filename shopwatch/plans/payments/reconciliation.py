@@ -78,12 +78,9 @@ def reconcile_all_pairs(
     Repeated records multiply: two pays near two receipts give four matches.
     """
     sides = pays_and_receipts(order_events, receipt_events)
-    outcomes = materialize(
-        describe_matches(match_all_pairs(sides, "tx_id", "event_time", to_seconds(bound, at_least=0), tie=["seq"]))
-    )
+    outcomes = match_all_pairs(sides, "tx_id", "event_time", to_seconds(bound, at_least=0), tie=["seq"])
     written = JobFolder(order_events.sparkSession, folder, OUTCOMES)
-    for outcome in OUTCOMES:
-        written.table(outcome).replace(outcomes.where(F.col("outcome") == outcome))
+    written.replace_outputs(describe_matches(outcomes), {name: F.col("outcome") == name for name in OUTCOMES})
     return written
 
 

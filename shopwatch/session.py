@@ -1,4 +1,4 @@
-"""The Spark session and the shared folder in which jobs keep intermediate data."""
+"""The Spark session, the shared folder for intermediate data, and choices about how work is run."""
 
 import tempfile
 import uuid
@@ -7,6 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+# What a value takes in a hash table on top of its text.
+_BYTES_PER_VALUE = 32
 
 
 def build_session(app_name: str = "shopwatch") -> SparkSession:
@@ -41,6 +46,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds, and so the most over which a hot key can be spread."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a join side, and mark it for a broadcast if it is small and for a sort-merge join if not.
+
+    Spark's own estimate is the size on disk, which for well compressed files is far too low.
+    """
+    text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
+    size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns))).first()[0]
+    return rows.hint("broadcast" if (size or 0) <= max_bytes else "merge")
+
+
 def run_together[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

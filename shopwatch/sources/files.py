@@ -22,6 +22,11 @@ class Files:
         system, location = self._resolve(path)
         return system.isFile(location)
 
+    def is_mounted(self, path: str) -> bool:
+        """Whether ``path`` is in the machine's own folder tree rather than on HDFS or an object store."""
+        system, _ = self._resolve(path)
+        return system.getUri().getScheme() == "file"
+
     def list_names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, location = self._resolve(folder)

@@ -7,13 +7,14 @@ A reader therefore sees all of a write or none of it. Commits are never changed
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shopwatch.session import broadcast_if_small, run_together
 from shopwatch.sources.files import Files
 
 _COMMIT_NAME = re.compile(r"commit=v(\d{12})(-full)?(?:\+([\w.-]+))?", re.ASCII)
@@ -61,16 +62,19 @@ class Table:
         return [self.location(commit) for commit in commits[: _last_full(commits)]]
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. While few keys have changed, the bulk of a keyed table is not shuffled."""
         commits = self.commits()
-        folders = [self.location(commit) for commit in commits[_last_full(commits) :]]
-        if not folders:
+        live = commits[_last_full(commits) :]
+        if not live:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows = self._spark.read.format(self._format).option("basePath", self.path).load(folders)
-        if self._key and len(folders) > 1:
-            newest = F.max("commit").over(Window.partitionBy(*self._key))
-            rows = rows.withColumn("_newest", newest).where(F.col("commit") == F.col("_newest"))
-        return rows.drop("commit", "_newest")
+        rows = self._load(live)
+        if self._key and len(live) > 1:
+            key, newest = F.struct(*self._key), F.col("_newest")
+            version = F.substring("commit", 2, 12).cast("bigint")
+            changed = self._load(live[1:]).groupBy(key.alias("_key")).agg(F.max(version).alias("_newest"))
+            rows = rows.join(broadcast_if_small(changed), key == F.col("_key"), "left")
+            rows = rows.where(newest.isNull() | (version == newest))
+        return rows.drop("commit", "_key", "_newest")
 
     def count(self) -> int:
         """The number of current rows, 0 before the first write."""
@@ -110,6 +114,10 @@ class Table:
         self._commit(self._stage(rows), full=False, label=label)
         return True
 
+    def _load(self, commits: Sequence[Commit]) -> DataFrame:
+        folders = [self.location(commit) for commit in commits]
+        return self._spark.read.format(self._format).option("basePath", self.path).load(folders)
+
     def _stage(self, rows: DataFrame) -> str:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         rows.write.format(self._format).save(staging)
@@ -121,11 +129,8 @@ class Table:
 
     def _commit_if_changed(self, rows: DataFrame, full: bool) -> bool:
         content = Observation()
-        row_hash = F.xxhash64(*[part for name in rows.columns for part in (F.col(name), F.isnull(name))])
-        staging = self._stage(
-            rows.observe(content, F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(38)")).alias("hash"))
-        )
-        label = f"rows{content.get['rows']}.{int(content.get['hash'] or 0) % 2**64:016x}"
+        staging = self._stage(_with_fingerprint(rows, content))
+        label = "rows" + ".".join(str(part or 0) for part in content.get.values())
         if [(commit.full, commit.label) for commit in self.commits()[-1:]] == [(full, label)]:
             self._files.discard(staging)
             return False
@@ -149,6 +154,15 @@ class JobFolder:
         """The rows of all outputs."""
         return reduce(DataFrame.unionByName, [self.table(name).read() for name in self.outputs])
 
+    def replace_outputs(self, results: DataFrame, belongs: Mapping[str, Column]) -> None:
+        """Replace each output by the ``results`` that meet its condition, computing them only once."""
+        if len(belongs) > 1:
+            results.persist()
+        try:
+            run_together(self.spark, lambda name: self.table(name).replace(results.where(belongs[name])), belongs)
+        finally:
+            results.unpersist()
+
     def counts(self) -> dict[str, int]:
         """The number of stored rows per output, and per feed that had rejected or late rows."""
         names = list(self.outputs)
@@ -157,5 +171,14 @@ class JobFolder:
         return {name: self.table(name).count() for name in names}
 
 
+def _with_fingerprint(rows: DataFrame, content: Observation) -> DataFrame:
+    """Have ``content`` measure figures that identify ``rows`` whatever their order."""
+    row_hash = F.xxhash64(*[part for name in rows.columns for part in (F.col(name), F.isnull(name))])
+    # Equal rows cancel out in the XOR but not in the sum, whose terms are too short to overflow.
+    figures = {"rows": F.count("*"), "xor": F.bit_xor("_hash"), "sum": F.sum(F.shiftright("_hash", 44))}
+    observed = [value.alias(name) for name, value in figures.items()]
+    return rows.withColumn("_hash", row_hash).observe(content, *observed).drop("_hash")
+
+
 def _last_full(commits: Sequence[Commit]) -> int:
     return max((index for index, commit in enumerate(commits) if commit.full), default=0)

@@ -7,9 +7,9 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwatch.functions.parsing import with_time_reason
 from shopwatch.functions.time import to_millis
 from shopwatch.streaming.buffers import Buffer
-from shopwatch.streaming.steps import END_MS
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,11 @@ class JobInput:
         A row that is not wanted is blanked rather than filtered out, because Spark would move such
         a filter ahead of the watermark, and the row would no longer advance time.
         """
-        in_range = (self.time_ms > -END_MS) & (self.time_ms < END_MS)
-        reason = F.coalesce("reason", F.when(in_range, None).otherwise("time_out_of_range"))
         wanted = F.coalesce(self.wanted, F.lit(False))
         columns = [F.when(wanted, value).alias(name) for name, value in self.columns.items()]
-        return self.checked.select(
+        return with_time_reason(self.checked, self.time_ms).select(
             F.struct(*self.source_columns).alias("source"),
-            reason.alias("reason"),
+            "reason",
             self.time_ms.alias("time_ms"),
             F.struct(wanted.alias("wanted"), *columns).alias("event"),
         )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.functions.parsing import check_error_policy, refuse_rejected
-from shopwatch.functions.time import DAY_MS, to_millis
+from shopwatch.functions.time import DAY_MS, END_MS, to_millis
 from shopwatch.sources.console import print_labelled
 from shopwatch.sources.files import Files
 from shopwatch.sources.tables import JobFolder
@@ -26,7 +26,7 @@ from shopwatch.streaming.buffers import Buffer
 from shopwatch.streaming.inputs import JobInput, rejected_sources, stack, usable_events, without_waiting
 from shopwatch.streaming.microbatches import MicroBatchWriter
 from shopwatch.streaming.queries import claim_folder, start_query
-from shopwatch.streaming.steps import END_MS, Step
+from shopwatch.streaming.steps import Step
 
 # The end of input is one marker row at this time, which moves the watermark past every deadline.
 _END_MARKER_MS = END_MS + 10**6 * DAY_MS
@@ -133,12 +133,7 @@ class EventTimeJob:
         claim_folder(Files(self.spark), target.path, {"job": self.name, "mode": "batch"})
         for feed in self.inputs:
             target.table(f"quarantine/{feed.name}").replace(rejected_sources(feed.rows))
-        if len(self.outputs) > 1:
-            results.persist()
-        try:
-            for name, belongs in self.outputs.items():
-                target.table(name).replace(results.where(belongs))
-                if echo:
-                    print_labelled(target.table(name).read(), name)
-        finally:
-            results.unpersist()
+        target.replace_outputs(results, self.outputs)
+        if echo:
+            for name in self.outputs:
+                print_labelled(target.table(name).read(), name)

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwatch.functions.parsing import refuse_rejected
+from shopwatch.functions.time import END_MS
+from shopwatch.session import run_together
 from shopwatch.sources.console import print_labelled
 from shopwatch.sources.files import Files
 from shopwatch.sources.tables import Commit, JobFolder, Table
 from shopwatch.streaming.buffers import Buffer
 from shopwatch.streaming.inputs import rejected_sources, without_waiting
 from shopwatch.streaming.queries import watermark_of
-from shopwatch.streaming.steps import END_MS, Step
+from shopwatch.streaming.steps import Step
 
 
 @dataclass
@@ -133,7 +135,11 @@ class MicroBatchWriter:
     def _publish(self, results: DataFrame, step: StreamStep) -> None:
         if len(self.outputs) > 1 or self.echo:
             step.cache(results)
-        for name, belongs in self.outputs.items():
-            rows = results.where(belongs)
-            if self.target.table(name).append(rows, step.batch_id) and self.echo:
-                print_labelled(rows, name)
+        parts = {name: results.where(belongs) for name, belongs in self.outputs.items()}
+
+        def store(name: str) -> bool:
+            return self.target.table(name).append(parts[name], step.batch_id)
+
+        for name, is_new in zip(parts, run_together(self.target.spark, store, parts)):
+            if is_new and self.echo:
+                print_labelled(parts[name], name)

@@ -12,15 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 from shopwatch.functions.time import to_millis
 from shopwatch.sources.files import Files
 
-# Applied unless the session says otherwise: state on disk rather than on the heap, and sessions
-# merged before the shuffle so that one busy key does not fill a task.
+# Applied unless the session says otherwise: state on disk rather than on the heap, no read before
+# each write to it, and sessions merged before the shuffle so that one busy key does not fill a task.
 _PREFERRED = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted folder the default manager starts several processes for each file that it renames.
+_PREFERRED_WHEN_MOUNTED = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 # Spark's defaults, on which the results depend.
 _REQUIRED = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
@@ -53,7 +60,8 @@ def start_query(
 
     trigger = {"processingTime": f"{to_millis(every)} milliseconds"} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_in_own_session).trigger(**trigger)
-    with _ONE_START_AT_A_TIME, _streaming_settings(spark):
+    preferred = _PREFERRED | (_PREFERRED_WHEN_MOUNTED if Files(spark).is_mounted(checkpoint) else {})
+    with _ONE_START_AT_A_TIME, _streaming_settings(spark, preferred):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -97,10 +105,10 @@ def claim_folder(files: Files, folder: str, settings: Mapping[str, object]) -> N
 
 
 @contextmanager
-def _streaming_settings(spark: SparkSession) -> Iterator[None]:
+def _streaming_settings(spark: SparkSession, preferred: Mapping[str, str]) -> Iterator[None]:
     """Change the session only while a query starts; the query keeps its own copy."""
-    before = {name: spark.conf.get(name, None) for name in (*_PREFERRED, *_REQUIRED)}
-    changes = {name: value for name, value in _PREFERRED.items() if before[name] is None} | _REQUIRED
+    before = {name: spark.conf.get(name, None) for name in (*preferred, *_REQUIRED)}
+    changes = {name: value for name, value in preferred.items() if before[name] is None} | _REQUIRED
     for name, value in changes.items():
         spark.conf.set(name, value)
     try:

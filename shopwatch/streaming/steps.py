@@ -10,13 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwatch.functions.time import END_MS
 from shopwatch.operators.matching import MATCH, match_one_to_one
 from shopwatch.operators.patterns import followed_by, strict_sequence
 from shopwatch.operators.windows import SlidingWindow
 
-# Event times lie strictly between -END_MS and END_MS, some 250,000 years from the epoch.
-END_MS = 8 * 10**15
-
 _ORDER = ("time_ms", "seq")
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shopwatch.operators.ordering import MIN_SLICE_ROWS
 from shopwatch.sources.feeds import SCHEMAS
 from tests.odd_data import odd_feeds
 from tests.support import write_feed
@@ -23,6 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
+        # Small as the test data is, its hot keys are then cut into slices.
+        .config(MIN_SLICE_ROWS, "1")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()

@@ -1,10 +1,13 @@
 """Writing test feeds and comparing results."""
 
+import contextlib
+import io
 import itertools
 import math
 from pathlib import Path
 
 import duckdb
+import numpy
 import pyarrow
 import pyarrow.parquet
 
@@ -66,6 +69,18 @@ def rows_of(frame, *columns):
     return in_order(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def stored_rows(table, *columns):
+    """The rows of a table, which may not have been written yet."""
+    return rows_of(table.read(), *columns) if table.commits() else []
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def in_order(rows):
     def sort_key(row):
         return [(value is not None, value) for value in row if not isinstance(value, float)]
@@ -87,6 +102,16 @@ def assert_matches_sql(frame, statement, data_dir):
     return len(expected)
 
 
+def exact_page_rank(edges, damping):
+    """The long-run shares of a random walk, by solving its linear system."""
+    nodes = {node: index for index, node in enumerate({node for edge in edges for node in edge[:2]})}
+    system = numpy.eye(len(nodes))
+    for source, target, weight in edges:
+        system[nodes[target], nodes[source]] -= damping * weight
+    values = numpy.linalg.solve(system, numpy.ones(len(nodes)))
+    return dict(zip(nodes, values / values.sum()))
+
+
 def forget_last_batch(checkpoint):
     """Make a checkpoint look as if its query had died just before finishing its last micro-batch."""
     commits = Path(checkpoint) / "commits"
