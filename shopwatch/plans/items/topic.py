@@ -18,7 +18,7 @@ from shopwatch.sources.files import Files
 from shopwatch.sources.tables import JobFolder, Table
 from shopwatch.sources.topics import Topic, publish_lines, read_topic
 from shopwatch.streaming.jobs import EventTimeJob
-from shopwatch.streaming.queries import await_all
+from shopwatch.streaming.queries import await_all, check_interval
 from shopwatch.streaming.upserts import start_distinct
 
 # Messages are remembered for as long as a broker keeps them by default.
@@ -61,6 +61,7 @@ def start_live_ranking(
     spark: SparkSession, topic: Topic, folder: str, *, every: str = "5 seconds", echo: bool = False, **settings: object
 ) -> LiveRanking:
     """Keep the ranking running on a live topic. Late views are set aside in ``late/`` as they come."""
+    check_interval(every)
     job = _ranking_stage(spark, folder, settings)
     ranking = job.start(folder, every=every, echo=echo)
     try:

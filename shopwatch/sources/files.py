@@ -45,9 +45,9 @@ class Files:
         if self.exists(target) or not system.rename(location, self._resolve(target)[1]):
             raise OSError(f"cannot rename {source} to {target}")
 
-    def discard(self, folder: str) -> None:
-        """Remove a working folder. Only for folders that the caller created in this run."""
-        system, location = self._resolve(folder)
+    def discard(self, path: str) -> None:
+        """Remove a working file or folder. Only for those that the caller created in this run."""
+        system, location = self._resolve(path)
         system.delete(location, True)
 
     def read_text(self, path: str) -> str:

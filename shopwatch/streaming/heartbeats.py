@@ -1,0 +1,52 @@
+"""Heartbeats: rows that move a feed's watermark without being events.
+
+Spark moves a watermark only when rows arrive, which falls short in two cases. At the end of input
+nothing closes the last windows. And at a restart Spark keeps the combined watermark of several feeds
+but forgets each feed's own, so a feed that was ahead and is now quiet would hold up the others.
+"""
+
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopwatch.functions.time import DAY_MS, END_MS
+from shopwatch.sources.files import Files
+
+# The last heartbeat of a feed, which moves its watermark past every deadline.
+_END_OF_INPUT_MS = END_MS + 10**6 * DAY_MS
+
+
+class Heartbeats:
+    """The heartbeats of one run of a job, and the latest time of each feed, kept in ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, feeds: Sequence[str]) -> None:
+        self._spark, self._files, self._feeds = spark, Files(spark), feeds
+        self._sent, self._noted = f"{folder}/sent", f"{folder}/latest"
+        notes = [int(name) for name in self._files.list_names(self._noted) if name.isdigit()]
+        self._latest = json.loads(self._files.read_text(f"{self._noted}/{max(notes)}")) if notes else {}
+        self._own_note = None
+
+    def streams(self, finish: bool) -> dict[str, DataFrame]:
+        """One stream per feed, which repeats its latest time or, with ``finish``, ends it."""
+        self._files.make_folder(self._sent)
+        times = dict.fromkeys(self._feeds, _END_OF_INPUT_MS) if finish else self._latest
+        if times:
+            lines = "".join(f"{feed},{time_ms}\n" for feed, time_ms in times.items())
+            self._files.write_text(f"{self._sent}/{uuid.uuid4().hex}", lines)
+        sent, fields = self._spark.readStream.text(self._sent), F.split("value", ",")
+        beat = [F.timestamp_millis(fields[1].cast("bigint")).alias("ts"), F.lit(False).alias("wanted")]
+        return {feed: sent.where(fields[0] == feed).select(*beat) for feed in self._feeds}
+
+    def note(self, batch_id: int, times: Mapping[str, int | None]) -> None:
+        """Remember the greatest time that each feed has shown in a micro-batch, for the next run."""
+        newer = {feed: time_ms for feed, time_ms in times.items() if (time_ms or 0) > self._latest.get(feed, 0)}
+        if len(self._feeds) == 1 or not newer:
+            return
+        self._latest |= newer
+        spent, self._own_note = self._own_note, f"{self._noted}/{batch_id}"
+        self._files.write_text(self._own_note, json.dumps(self._latest))
+        if spent:
+            self._files.discard(spent)

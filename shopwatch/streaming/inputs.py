@@ -48,6 +48,11 @@ class JobInput:
             F.struct(wanted.alias("wanted"), *columns).alias("event"),
         )
 
+    def watermarked(self, heartbeats: DataFrame) -> DataFrame:
+        """The stream of the feed's usable events and its heartbeats, with the watermark on ``ts``."""
+        delay = f"{to_millis(self.disorder)} milliseconds"
+        return stack([usable_events(self.rows), heartbeats]).withWatermark("ts", delay)
+
 
 def usable_events(rows: DataFrame) -> DataFrame:
     """The events among an input's rows, with their time as the timestamp ``ts``."""

@@ -7,7 +7,7 @@ its own number, so a restart neither loses nor repeats output. A job's folder ho
     <output name>/       one table per output
     quarantine/<feed>/   rows that could not be used, unchanged, with the reason
     late/<feed>/         rows that came after their time was closed, unchanged
-    _checkpoint/         offsets, state and carried rows
+    _checkpoint/         offsets, state, heartbeats and carried rows
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,19 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.functions.parsing import check_error_policy, refuse_rejected
-from shopwatch.functions.time import DAY_MS, END_MS, to_millis
 from shopwatch.sources.console import print_labelled
 from shopwatch.sources.files import Files
 from shopwatch.sources.tables import JobFolder
 from shopwatch.streaming.buffers import Buffer
-from shopwatch.streaming.inputs import JobInput, rejected_sources, stack, usable_events, without_waiting
+from shopwatch.streaming.heartbeats import Heartbeats
+from shopwatch.streaming.inputs import JobInput, rejected_sources, stack, without_waiting
 from shopwatch.streaming.microbatches import MicroBatchWriter
-from shopwatch.streaming.queries import claim_folder, start_query
+from shopwatch.streaming.queries import check_interval, claim_folder, start_query
 from shopwatch.streaming.steps import Step
 
-# The end of input is one marker row at this time, which moves the watermark past every deadline.
-_END_MARKER_MS = END_MS + 10**6 * DAY_MS
-
 
 @dataclass(frozen=True)
 class EventTimeJob:
@@ -92,18 +89,19 @@ class EventTimeJob:
         """Start the stream and return at once. With ``every`` it runs until it is stopped."""
         if not self.is_streaming:
             raise ValueError("only a job on streams can be started; use run()")
+        check_interval(every)
         target = self.written(folder)
         claim_folder(Files(self.spark), target.path, {"job": self.name, "mode": "stream", **self.settings})
         checkpoint = f"{target.path}/_checkpoint"
-        marker = self._end_marker(f"{checkpoint}/end_of_input", finish)
-        watermarked = [
-            stack([usable_events(feed.rows), marker]).withWatermark("ts", f"{to_millis(feed.disorder)} milliseconds")
-            for feed in self.inputs
-        ]
+        feeds = [feed.name for feed in self.inputs]
+        heartbeats = Heartbeats(self.spark, f"{checkpoint}/heartbeats", feeds)
+        beats = heartbeats.streams(finish)
+        watermarked = [feed.watermarked(beats[feed.name]) for feed in self.inputs]
         # The rows also pass by the buffer, so that those it rejects or drops can be stored in full.
         parts = {"released": self.buffer.hold(stack(watermarked))} | {feed.name: feed.rows for feed in self.inputs}
         writer = MicroBatchWriter(
-            feeds=[feed.name for feed in self.inputs],
+            feeds=feeds,
+            heartbeats=heartbeats,
             buffer=self.buffer,
             rules=self.rules,
             outputs=self.outputs,
@@ -119,15 +117,6 @@ class EventTimeJob:
         """The job's tables in ``folder``."""
         return JobFolder(self.spark, folder.rstrip("/"), list(self.outputs))
 
-    def _end_marker(self, folder: str, finish: bool) -> DataFrame:
-        """A stream that is silent until a run is told to ``finish``, and then has one row."""
-        files = Files(self.spark)
-        files.make_folder(folder)
-        if finish and not files.exists(f"{folder}/marker"):
-            files.write_text(f"{folder}/marker", "end\n")
-        end = F.timestamp_millis(F.lit(_END_MARKER_MS))
-        return self.spark.readStream.text(folder).select(end.alias("ts"), F.lit(False).alias("wanted"))
-
     def _run_batch(self, target: JobFolder, echo: bool) -> None:
         results = self.results()
         claim_folder(Files(self.spark), target.path, {"job": self.name, "mode": "batch"})

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopwatch.functions.parsing import refuse_rejected
@@ -15,6 +15,7 @@ from shopwatch.sources.console import print_labelled
 from shopwatch.sources.files import Files
 from shopwatch.sources.tables import Commit, JobFolder, Table
 from shopwatch.streaming.buffers import Buffer
+from shopwatch.streaming.heartbeats import Heartbeats
 from shopwatch.streaming.inputs import rejected_sources, without_waiting
 from shopwatch.streaming.queries import watermark_of
 from shopwatch.streaming.steps import Step
@@ -74,6 +75,7 @@ class MicroBatchWriter:
     """
 
     feeds: Sequence[str]
+    heartbeats: Heartbeats
     buffer: Buffer
     rules: Callable[[DataFrame, Step], DataFrame]
     outputs: Mapping[str, Column]
@@ -106,21 +108,26 @@ class MicroBatchWriter:
         self, batch: DataFrame, step: StreamStep
     ) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
         """The released rows and, per feed that has any, the rejected rows and those the buffer dropped."""
-        kinds = {("released", "released"): F.col("released.wanted")}
+        kinds, latest = {"released": F.col("released.wanted")}, []
         for feed in self.feeds:
             usable = F.col(f"{feed}.reason").isNull()
-            closes_at = F.when(usable, self.buffer.closes_at(F.col(f"{feed}.time_ms")))
-            kinds["rejected", feed] = ~usable
-            kinds["overdue", feed] = closes_at <= max(step.since_ms, 0)
-        batch = step.cache(batch.where(reduce(or_, kinds.values())))
-        counts = dict(zip(kinds, batch.agg(*map(F.count_if, kinds.values())).first()))
+            time_ms = F.when(usable, F.col(f"{feed}.time_ms"))
+            kinds[f"rejected_{feed}"] = ~usable
+            kinds[f"overdue_{feed}"] = self.buffer.closes_at(time_ms) <= max(step.since_ms, 0)
+            latest.append(F.max(time_ms).alias(f"latest_{feed}"))
+        seen = Observation()
+        watched = batch.observe(seen, *latest, *[F.count_if(kind).alias(name) for name, kind in kinds.items()])
+        # This is the one pass over the micro-batch, in which Spark also saves its state.
+        kept = step.cache(watched.where(reduce(or_, kinds.values())))
+        kept.count()
+        figures = seen.get
+        self.heartbeats.note(step.batch_id, {feed: figures[f"latest_{feed}"] for feed in self.feeds})
 
         def per_feed(kind: str) -> dict[str, DataFrame]:
-            return {
-                feed: batch.where(kinds[kind, feed]).select(f"{feed}.*") for feed in self.feeds if counts[kind, feed]
-            }
+            found = [feed for feed in self.feeds if figures[f"{kind}_{feed}"]]
+            return {feed: kept.where(kinds[f"{kind}_{feed}"]).select(f"{feed}.*") for feed in found}
 
-        released = batch.where("released.wanted").select("released.*").drop("wanted")
+        released = kept.where(kinds["released"]).select("released.*").drop("wanted")
         return released, per_feed("rejected"), per_feed("overdue")
 
     def _set_aside(self, rejects: Mapping[str, DataFrame], overdue: Mapping[str, DataFrame], batch_id: int) -> None:

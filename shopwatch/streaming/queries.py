@@ -65,6 +65,12 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def check_interval(every: str | None) -> None:
+    """Refuse a trigger interval that is no duration, before a job has created its folder."""
+    if every is not None:
+        to_millis(every)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -134,16 +134,16 @@ def odd_feeds(seed=7, size=700):
         for offsets in [[-86401, -86400, -4, -3, -1, 0, 0, 1, 3, 4, 50, 86400]]
         if draw.random() < 0.7
     ]
+    flood = [(10**6 + n, "192.0.2.1", "-", START * 1000, "GET", "/") for n in range(50)]
+    spray = [(10**6 + n, 100 + n % 12, "203.0.113.9", "fail", START + 200 * n) for n in range(20)]
     days = [day * 86400 for day in (-400, -1, 0, 1, 365, 366)]
     return {
         "behavior_events": arriving(behavior),
         "behavior_lines": behavior_lines,
         "behavior_topic": messages + messages[:5] * 60,
-        "access_events": arriving(request, 2 * size) + [
-            (10**6 + n, "192.0.2.1", "-", START * 1000, "GET", "/") for n in range(50)
-        ],
+        "access_events": arriving(request, 2 * size) + flood,
         "access_lines": with_oddities(arriving(log_line), ACCESS_ODDITIES),
-        "login_events": arriving(login, 2 * size),
+        "login_events": arriving(login, 2 * size) + spray,
         "account_reviews": [
             (seq, draw.randrange(35), pick(["attacked", "benign", "Benign"]), START + draw.choice(days[1:4]))
             for seq in range(45)
