@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.operators.ordering import max_before, scan
-from shopwatch.operators.windows import SlidingWindow
+from shopwatch.operators.ranking import top_n_per_window
+from shopwatch.operators.windows import Share, SlidingWindow, aggregate_panes, sum_spans
+from shopwatch.session import materialize
 
 
 def with_lag(rows: DataFrame, time_ms: Column, arrival: str = "seq", feed: Sequence[str] = ()) -> DataFrame:
@@ -28,3 +30,24 @@ def first_open_end(time_ms: Column, watermark_ms: Column, window: SlidingWindow)
     """
     first_open = F.greatest(window.first_end(time_ms), window.first_end(watermark_ms))
     return F.least(first_open, window.last_end(time_ms) + window.slide_ms)
+
+
+def ranking_corrections(
+    arrivals: DataFrame, key: str, time_ms: Column, watermark_ms: Column, window: SlidingWindow, n: int
+) -> DataFrame:
+    """The places in which a live top ``n`` differs from the one that counts every row.
+
+    The live ranking counts a row only in the windows that were open at its ``watermark_ms``. The result
+    has the ``live_`` and ``full_`` key and count per window and place; the live ones may be null.
+    """
+    arrivals = arrivals.withColumn("first_open", first_open_end(time_ms, watermark_ms, window))
+    panes = materialize(aggregate_panes(arrivals, [key, "first_open"], time_ms, window, rows=F.count("*")))
+
+    def ranking(name: str, first_end: str) -> DataFrame:
+        spans = sum_spans(panes, [key], window, count=Share.of("rows", first_end))
+        ranked = top_n_per_window(spans, key, "count", n, window)
+        return ranked.toDF("window_end", "place", f"{name}_{key}", f"{name}_count")
+
+    both = ranking("live", "first_open").join(ranking("full", "first_end"), ["window_end", "place"], "right")
+    same_key, same_count = (F.col(f"live_{name}").eqNullSafe(F.col(f"full_{name}")) for name in (key, "count"))
+    return both.where(~(same_key & same_count))

@@ -61,8 +61,8 @@ def match_one_to_one(
     )
 
 
-def with_match_flag(sides: DataFrame, key: str, time: str, bound: int, tie: Sequence[str] = ()) -> DataFrame:
-    """Add ``matched``: whether the other side has any event of the key within the bound.
+def with_partner_distance(sides: DataFrame, key: str, time: str, tie: Sequence[str] = ()) -> DataFrame:
+    """Add ``distance``: the time to the key's nearest event of the other side, null if it has none.
 
     Only the nearest event in each direction is looked at, so no pairs are formed.
     """
@@ -76,8 +76,14 @@ def with_match_flag(sides: DataFrame, key: str, time: str, bound: int, tie: Sequ
         return F.least(F.col(time) - F.col(f"_{name}_before"), F.col(f"_{name}_after") - F.col(time))
 
     distance = F.when(F.col("side") == LEFT, distance_to("right")).otherwise(distance_to("left"))
-    matched = F.coalesce(F.col(key).isNotNull() & (distance <= bound), F.lit(False))
-    return scan(sides, [key], [time, "side", *tie], neighbours).select(*sides.columns, matched.alias("matched"))
+    scanned = scan(sides, [key], [time, "side", *tie], neighbours)
+    return scanned.select(*sides.columns, F.when(F.col(key).isNotNull(), distance).alias("distance"))
+
+
+def with_match_flag(sides: DataFrame, key: str, time: str, bound: int, tie: Sequence[str] = ()) -> DataFrame:
+    """Add ``matched``: whether the other side has any event of the key within the bound."""
+    matched = F.coalesce(F.col("distance") <= bound, F.lit(False))
+    return with_partner_distance(sides, key, time, tie).select(*sides.columns, matched.alias("matched"))
 
 
 def match_all_pairs(sides: DataFrame, key: str, time: str, bound: int, tie: Sequence[str] = ()) -> DataFrame:

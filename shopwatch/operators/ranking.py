@@ -12,6 +12,8 @@ from shopwatch.session import shuffle_partitions
 MAX_PLACES = 1000
 # The spans of one block meet its bar in up to this many tasks.
 _MAX_BAR_COPIES = 64
+# Up to this many windows per event, expanding all spans is cheaper than finding the contenders.
+_FEW_WINDOWS = 16
 
 
 def check_places(n: int) -> None:
@@ -30,24 +32,10 @@ def top_n(rows: DataFrame, groups: Sequence[str], key: str, score: str, n: int)
 def top_n_per_window(
     spans: DataFrame, key: str, score: str, n: int, window: SlidingWindow, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Rank keys in every window, and group, from their spans.
-
-    Only spans that can reach the ranking are expanded to windows. If ``n`` keys score at least some
-    bar in every window of a block, a span that ranks below that bar is in none of its rankings.
-    """
-    per_block = [*groups, "block"]
-    copies = min(shuffle_partitions(spans.sparkSession), _MAX_BAR_COPIES)
-    salts = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-    bars = _bars(spans, per_block, key, score, n, window).withColumn("salt", salts)
-    bar = F.col("bar")
-    beaten = (F.col(score) < bar) | ((F.col(score) == bar) & (F.col(key) > F.col("bar_key")))
-    contenders = (
-        spans.withColumn("salt", F.pmod(F.hash(key), F.lit(copies)))
-        .join(bars, [*per_block, "salt"], "left")
-        .where(~F.coalesce(beaten, F.lit(False)))
-        .select(*spans.columns)
-    )
-    ranking = top_n(each_window(contenders, window), ["window_end", *groups], key, score, n)
+    """Rank keys in every window, and group, from their spans."""
+    if window.block_ms > _FEW_WINDOWS * window.slide_ms:
+        spans = _contenders(spans, [*groups, "block"], key, score, n, window)
+    ranking = top_n(each_window(spans, window), ["window_end", *groups], key, score, n)
     leading = ["window_end", *groups, "place", key]
     return ranking.select(*leading, *[name for name in ranking.columns if name not in leading])
 
@@ -65,6 +53,27 @@ def sliding_top_n(
     return top_n_per_window(count_spans(events, [*groups, key], time_ms, window, name), key, name, n, window, groups)
 
 
+def _contenders(
+    spans: DataFrame, per_block: Sequence[str], key: str, score: str, n: int, window: SlidingWindow
+) -> DataFrame:
+    """The spans that can reach a ranking.
+
+    If ``n`` keys score at least some bar in every window of a block, a span that ranks below that
+    bar is in none of its rankings.
+    """
+    copies = min(shuffle_partitions(spans.sparkSession), _MAX_BAR_COPIES)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    bars = _bars(spans, per_block, key, score, n, window).withColumn("salt", salts)
+    bar = F.col("bar")
+    beaten = (F.col(score) < bar) | ((F.col(score) == bar) & (F.col(key) > F.col("bar_key")))
+    return (
+        spans.withColumn("salt", F.pmod(F.hash(key), F.lit(copies)))
+        .join(bars, [*per_block, "salt"], "left")
+        .where(~F.coalesce(beaten, F.lit(False)))
+        .select(*spans.columns)
+    )
+
+
 def _bars(spans: DataFrame, per_block: Sequence[str], key: str, score: str, n: int, window: SlidingWindow) -> DataFrame:
     """Per block, the ``n``-th best key by its lowest score there, as ``bar_key``, and that score as ``bar``."""
     length = F.col("last_end") - F.col("first_end") + window.slide_ms

@@ -234,3 +234,9 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], window: SlidingWindow, **
         .groupBy(*keys, "first_window_end")
         .agg(F.max("last_end").alias("last_window_end"), *[value.alias(name) for name, value in aggregates.items()])
     )
+
+
+def merge_windows(rows: DataFrame, keys: Sequence[str], window: SlidingWindow, **aggregates: Column) -> DataFrame:
+    """Like :func:`merge_spans`, for rows that each stand for one ``window_end``."""
+    end = F.col("window_end")
+    return merge_spans(rows.withColumns({"first_end": end, "last_end": end}), keys, window, **aggregates)

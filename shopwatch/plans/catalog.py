@@ -14,8 +14,8 @@ from shopwatch.plans.logins import jobs as login_jobs
 from shopwatch.plans.orders import jobs as order_jobs
 from shopwatch.plans.orders import lifecycle, risk
 from shopwatch.plans.overview import alerts, launcher
+from shopwatch.plans.payments import channels, reconciliation
 from shopwatch.plans.payments import jobs as payment_jobs
-from shopwatch.plans.payments import reconciliation
 from shopwatch.plans.traffic import jobs as traffic_jobs
 from shopwatch.plans.traffic import models as traffic_models
 from shopwatch.plans.traffic import paths, urls
@@ -56,6 +56,7 @@ SUBJECTS: dict[str, list[Query]] = {
         urls.hot_urls_report,
         urls.url_traffic_spikes,
         urls.url_window_late_drops,
+        urls.hot_urls_late_corrections,
         urls.approx_hot_urls,
         paths.page_transitions,
         paths.page_importance,
@@ -76,12 +77,14 @@ SUBJECTS: dict[str, list[Query]] = {
         failures.warning_ip_traffic,
         failures.login_attack_rings,
         scoring.login_attack_score,
+        scoring.login_bound_sweep,
     ],
     "orders": [
         order_jobs.order_timeout_job,
         order_jobs.order_timeout_rate_stream,
         order_jobs.order_status_upsert,
         lifecycle.order_timeout_as_of,
+        lifecycle.order_timeout_late_corrections,
         lifecycle.order_sequence_faults,
         lifecycle.open_orders_timeline,
         lifecycle.approx_pay_delay_quantiles,
@@ -93,9 +96,12 @@ SUBJECTS: dict[str, list[Query]] = {
         reconciliation.payment_match_all_pairs,
         reconciliation.payment_unmatched_as_of,
         reconciliation.unmatched_second_pass,
-        reconciliation.channel_match_health,
+        reconciliation.payment_match_late_corrections,
         reconciliation.order_settlement,
         reconciliation.payment_tangles,
+        channels.channel_match_health,
+        channels.channel_outages,
+        channels.match_bound_sweep,
     ],
     "feeds": [
         ingest.behavior_ingest,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopwatch.functions.parsing import with_missing_reason
 from shopwatch.functions.reports import ReportStyle, format_reports
-from shopwatch.functions.time import SECOND_MS
+from shopwatch.functions.time import SECOND_MS, to_millis
+from shopwatch.operators.lateness import with_lag
 from shopwatch.operators.ranking import check_places, top_n_per_window
 from shopwatch.operators.windows import Share, SlidingWindow, sum_spans
 from shopwatch.session import materialize, new_run_folder
@@ -41,6 +42,12 @@ def time_ms(feed: str) -> Column:
     return time if feed == "access_events" else F.try_multiply(time, F.lit(SECOND_MS))
 
 
+def with_on_time(feed: str, rows: DataFrame, disorder: str | None = None) -> DataFrame:
+    """A typed feed's rows that have a time, with their ``lag_ms`` and whether they arrived ``on_time``."""
+    arrivals = with_lag(rows, time_ms(feed)).drop("clock_ms")
+    return arrivals.withColumn("on_time", F.col("lag_ms") <= to_millis(disorder or DISORDER[feed]))
+
+
 def typed_input(
     feed: str,
     rows: DataFrame,

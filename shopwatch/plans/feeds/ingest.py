@@ -15,7 +15,7 @@ from shopwatch.functions.parsing import (
     rejected,
     with_missing_reason,
 )
-from shopwatch.session import new_run_folder
+from shopwatch.session import new_run_folder, run_together
 from shopwatch.sources.feeds import read_stream
 from shopwatch.sources.tables import JobFolder
 from shopwatch.streaming.queries import await_all, start_query
@@ -47,11 +47,10 @@ def start_line_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse(batch)
-        rejects = rejected(parsed, *lines.columns)
+        parts = {QUARANTINE: rejected(parsed, *lines.columns), RECORDS: accepted(parsed).drop("line")}
         if on_error == "fail":
-            refuse_rejected(rejects)
-        target.table(QUARANTINE).append(rejects, batch_id)
-        target.table(RECORDS).append(accepted(parsed).drop("line"), batch_id)
+            refuse_rejected(parts[QUARANTINE])
+        run_together(target.spark, lambda name: target.table(name).append(parts[name], batch_id), parts)
 
     return start_query(lines, write_batch, f"{folder}/_checkpoint", every=every)
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwatch.functions.parsing import access_time_readings, parse_access_lines, parse_behavior_lines
-from shopwatch.functions.time import SECOND_MS, to_millis
+from shopwatch.functions.time import SECOND_MS
 from shopwatch.operators.lateness import with_lag
-from shopwatch.plans.common import DISORDER, time_column, time_ms
+from shopwatch.plans.common import time_column, time_ms, with_on_time
 from shopwatch.session import new_run_folder, run_together
 from shopwatch.sources.feeds import read_table
 from shopwatch.sources.tables import JobFolder
@@ -54,11 +54,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def report(feed: str) -> DataFrame:
         rows, key, copies = read_table(spark, data_dir, feed), F.col(FEED_KEYS[feed]), F.col("copies")
-        records = (
-            rows.drop("seq")
-            .groupBy(*[name for name in rows.columns if name != "seq"])
-            .agg(F.count("*").alias("copies"))
-        )
+        records = rows.groupBy(*rows.drop("seq").columns).agg(F.count("*").alias("copies"))
         per_key = records.groupBy(key).agg(
             F.sum(copies).alias("rows"),
             F.sum(F.when(F.col(time_column(feed)).isNull(), copies)).alias("without_time"),
@@ -118,8 +114,7 @@ def store_late_rows(feeds: Mapping[str, DataFrame], folder: str) -> JobFolder:
     written = JobFolder(next(iter(feeds.values())).sparkSession, folder, list(feeds))
 
     def store(feed: str) -> None:
-        late = with_lag(feeds[feed], time_ms(feed)).where(F.col("lag_ms") > to_millis(DISORDER[feed]))
-        written.table(feed).replace(late.drop("clock_ms"))
+        written.table(feed).replace(with_on_time(feed, feeds[feed]).where(~F.col("on_time")).drop("on_time"))
 
     run_together(written.spark, store, feeds)
     return written

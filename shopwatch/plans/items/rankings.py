@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shopwatch.functions.reports import ITEM_REPORT, format_reports
 from shopwatch.functions.time import seconds_to_millis, to_millis
-from shopwatch.operators.lateness import first_open_end, with_lag
+from shopwatch.operators.lateness import ranking_corrections, with_lag
 from shopwatch.operators.ranking import sliding_top_n, top_n_per_window
-from shopwatch.operators.windows import Share, aggregate_panes, count_members, merge_spans, sum_spans
+from shopwatch.operators.windows import Share, aggregate_panes, count_members, merge_windows, sum_spans
 from shopwatch.plans.common import DISORDER, SLIDING_HOUR, publish_reports
 from shopwatch.plans.items.views import BUY, TOP_ITEMS, VIEW, is_view, rank_items, read_views
 from shopwatch.session import materialize
@@ -71,11 +71,8 @@ def hot_items_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_item_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken stay of an item in the top 3, with its best place and its peak."""
-    places = rank_items(read_views(spark, data_dir)).withColumns(
-        {"first_end": F.col("window_end"), "last_end": F.col("window_end")}
-    )
-    return merge_spans(
-        places,
+    return merge_windows(
+        rank_items(read_views(spark, data_dir)),
         ["item_id"],
         SLIDING_HOUR,
         window_count=F.count("*"),
@@ -126,22 +123,4 @@ def hot_items_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     time = seconds_to_millis("event_time")
     arrivals = with_lag(read_table(spark, data_dir, "behavior_events"), time).where(is_view())
     watermark = F.col("clock_ms") - to_millis(DISORDER["behavior_events"])
-    panes = materialize(
-        aggregate_panes(
-            arrivals.withColumn("first_open", first_open_end(time, watermark, SLIDING_HOUR)),
-            ["item_id", "first_open"],
-            time,
-            SLIDING_HOUR,
-            views=F.count("*"),
-        )
-    )
-
-    def ranking(name: str, first_end: str) -> DataFrame:
-        spans = sum_spans(panes, ["item_id"], SLIDING_HOUR, count=Share.of("views", first_end))
-        ranked = top_n_per_window(spans, "item_id", "count", TOP_ITEMS, SLIDING_HOUR)
-        return ranked.toDF("window_end", "place", f"{name}_item_id", f"{name}_count")
-
-    same = F.col("live_item_id").eqNullSafe(F.col("full_item_id")) & F.col("live_count").eqNullSafe(F.col("full_count"))
-    return (
-        ranking("live", "first_open").join(ranking("full", "first_end"), ["window_end", "place"], "right").where(~same)
-    )
+    return ranking_corrections(arrivals, "item_id", time, watermark, SLIDING_HOUR, TOP_ITEMS)

@@ -6,13 +6,12 @@ A warning is two directly consecutive attempts of one user that both failed, und
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import SECOND_MS, floor_div, seconds_to_millis, to_millis, to_seconds
+from shopwatch.functions.time import SECOND_MS, floor_div, to_millis, to_seconds
 from shopwatch.operators.graphs import linked_groups
-from shopwatch.operators.lateness import with_lag
 from shopwatch.operators.matching import with_lookback_totals
 from shopwatch.operators.ordering import previous, scan
 from shopwatch.operators.patterns import strict_sequence, unbroken_runs
-from shopwatch.plans.common import DISORDER
+from shopwatch.plans.common import with_on_time
 from shopwatch.plans.items.views import BUY
 from shopwatch.plans.traffic.requests import BY_TIME_MS, LOGIN_URL, read_requests
 from shopwatch.session import materialize
@@ -110,11 +109,8 @@ def login_post_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_warning_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings that the live job misses, or raises wrongly, because it drops late attempts."""
-    arrivals = with_lag(read_table(spark, data_dir, "login_events"), seconds_to_millis("event_time"))
-    on_time = F.col("lag_ms") <= to_millis(DISORDER["login_events"])
-    attempts = materialize(
-        present(arrivals, "user_id").select("user_id", *BY_TIME, failed().alias("failed"), on_time.alias("on_time"))
-    )
+    arrivals = present(with_on_time("login_events", read_table(spark, data_dir, "login_events")), "user_id")
+    attempts = materialize(arrivals.select("user_id", *BY_TIME, failed().alias("failed"), "on_time"))
     attempt = F.struct(*BY_TIME, "failed")
     neighbours = {"in_full": previous(attempt), "in_live": previous(F.when(F.col("on_time"), attempt))}
 
@@ -172,9 +168,8 @@ def warning_ip_traffic(spark: SparkSession, data_dir: str, before: str = "10 min
         "second", floor_div(F.col("event_time_ms"), SECOND_MS)
     )
     totals = {"hit_count": F.count("*"), "login_hit_count": F.count_if(F.col("url") == LOGIN_URL)}
-    return with_lookback_totals(
-        probes, requests, "ip", "second", to_seconds(before), "last_seq", totals
-    ).select(*warnings.columns, *totals)
+    counted = with_lookback_totals(probes, requests, "ip", "second", to_seconds(before), "last_seq", totals)
+    return counted.select(*warnings.columns, *totals)
 
 
 def login_attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Telling attacked accounts from those whose owners merely mistype."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,23 @@ from shopwatch.functions.time import to_seconds
 from shopwatch.operators.models import fit_probability
 from shopwatch.operators.skew import with_group_totals
 from shopwatch.operators.windows import Measure
-from shopwatch.plans.logins.failures import failed, succeeded
+from shopwatch.plans.logins.failures import failed, find_warnings, read_attempts, succeeded
 from shopwatch.session import materialize
 from shopwatch.sources.feeds import present, read_table
 
 ATTACKED, BENIGN = "attacked", "benign"
 
 
+def latest_verdicts(account_reviews: DataFrame) -> DataFrame:
+    """Each user's latest ``verdict`` among those that say attacked or benign, and its ``review_time``."""
+    return (
+        account_reviews.where(F.col("verdict").isin(ATTACKED, BENIGN))
+        .groupBy("user_id")
+        .agg(F.max(F.struct("review_time", "seq", "verdict")).alias("latest"))
+        .select("user_id", "latest.review_time", "latest.verdict")
+    )
+
+
 def account_features(login_events: DataFrame) -> DataFrame:
     """Non-negative figures per user about their failures and the addresses that these came from.
 
@@ -60,19 +72,44 @@ def login_attack_score(spark: SparkSession, data_dir: str, test_period: str = "1
     """
     verdicts = read_table(spark, data_dir, "account_reviews")
     latest_time = verdicts.agg(F.max("review_time")).first()[0] or 0
-    latest = (
-        verdicts.where(F.col("verdict").isin(ATTACKED, BENIGN))
-        .groupBy("user_id")
-        .agg(F.max(F.struct("review_time", "seq", "verdict")).alias("latest"))
-        .select("user_id", "latest.review_time", "latest.verdict")
-    )
     role = (
         F.when(F.col("verdict").isNull(), "unlabelled")
         .when(F.col("review_time") > latest_time - to_seconds(test_period), "test")
         .otherwise("train")
     )
     figures = account_features(read_table(spark, data_dir, "login_events"))
-    accounts = materialize(figures.join(latest, "user_id", "left").withColumn("data_role", role))
+    accounts = materialize(figures.join(latest_verdicts(verdicts), "user_id", "left").withColumn("data_role", role))
     features = [F.log1p(name) for name in figures.columns if name != "user_id"]
     score = fit_probability(accounts.where(F.col("data_role") == "train"), features, F.col("verdict") == ATTACKED)
     return accounts.select("user_id", "verdict", "data_role", score.alias("score"))
+
+
+def login_bound_sweep(spark: SparkSession, data_dir: str, bounds: Sequence[int] = (1, 2, 5, 10, 30, 60)) -> DataFrame:
+    """The warnings that the double failure rule gives under several bounds, to choose its bound.
+
+    Per bound in seconds, the warned users are split by the analysts' verdict. ``attacked_share`` is
+    the share of attacked accounts among those with a verdict.
+    """
+    gap = F.col("last_fail_time") - F.col("first_fail_time")
+    warned = (
+        find_warnings(read_attempts(spark, data_dir), f"{max(bounds)} seconds")
+        .groupBy("user_id")
+        .agg(F.array(*[F.count_if(gap < bound) for bound in bounds]).alias("warnings"))
+        .join(latest_verdicts(read_table(spark, data_dir, "account_reviews")), "user_id", "left")
+    )
+    warnings, verdict = F.col("warnings"), F.col("verdict")
+    per_bound = [
+        F.struct(
+            F.lit(bound).alias("bound_seconds"),
+            F.coalesce(F.sum(warnings[index]), F.lit(0)).alias("warning_count"),
+            F.count_if(warnings[index] > 0).alias("warned_users"),
+            F.count_if((warnings[index] > 0) & (verdict == ATTACKED)).alias("attacked_users"),
+            F.count_if((warnings[index] > 0) & (verdict == BENIGN)).alias("benign_users"),
+        )
+        for index, bound in enumerate(bounds)
+    ]
+    return (
+        warned.agg(F.array(*per_bound).alias("per_bound"))
+        .select(F.inline("per_bound"))
+        .withColumn("attacked_share", F.try_divide("attacked_users", F.col("attacked_users") + F.col("benign_users")))
+    )

@@ -1,6 +1,6 @@
 """The login queries as plain DuckDB SQL."""
 
-from shopwatch.plans.sql import HOUR, clocked, in_windows, linked_groups
+from shopwatch.plans.sql import HOUR, in_windows, linked_groups, on_time
 
 
 def _attempts(rows: str) -> str:
@@ -10,12 +10,12 @@ def _attempts(rows: str) -> str:
     )"""
 
 
-def _warnings(rows: str) -> str:
+def _warnings(rows: str, bound: int = 10) -> str:
     return f"""
         SELECT a.user_id, a.seq AS first_seq, b.seq AS last_seq, a.event_time AS first_fail_time,
                b.event_time AS last_fail_time, a.ip AS first_ip, b.ip AS last_ip
         FROM {_attempts(rows)} a JOIN {_attempts(rows)} b ON b.user_id = a.user_id AND b.position = a.position + 1
-        WHERE a.event_type = 'fail' AND b.event_type = 'fail' AND b.event_time - a.event_time < 10
+        WHERE a.event_type = 'fail' AND b.event_type = 'fail' AND b.event_time - a.event_time < {bound}
     """
 
 
@@ -83,17 +83,28 @@ POST_RETRIES = """
 """
 
 WARNING_CORRECTIONS = f"""
-    WITH on_time AS (
-        SELECT * FROM {clocked("login_events", "event_time * 1000")}
-        WHERE clock_ms IS NULL OR clock_ms - time_ms <= 1000
-    ),
-    whole AS (SELECT user_id, first_seq, last_seq FROM ({WARNINGS_WITH_ADDRESSES})),
-    live AS (SELECT user_id, first_seq, last_seq FROM ({_warnings("on_time")}))
+    WITH whole AS (SELECT user_id, first_seq, last_seq FROM ({WARNINGS_WITH_ADDRESSES})),
+    live AS (SELECT user_id, first_seq, last_seq FROM ({_warnings(on_time("login_events", 1))}))
     SELECT *, 'missed' AS correction FROM (FROM whole EXCEPT FROM live)
     UNION ALL
     SELECT *, 'spurious' FROM (FROM live EXCEPT FROM whole)
 """
 
+_LATEST_VERDICTS = """(
+    SELECT * FROM account_reviews WHERE verdict IN ('attacked', 'benign')
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY review_time DESC, seq DESC) = 1
+)"""
+WARNINGS_PER_BOUND = " UNION ALL ".join(
+    f"""
+    SELECT {bound} AS bound_seconds, count(*) AS warning_count, count(DISTINCT user_id) AS warned_users,
+           count(DISTINCT user_id) FILTER (verdict = 'attacked') AS attacked_users,
+           count(DISTINCT user_id) FILTER (verdict = 'benign') AS benign_users,
+           attacked_users / nullif(attacked_users + benign_users, 0) AS attacked_share
+    FROM ({_warnings("login_events", bound)}) LEFT JOIN {_LATEST_VERDICTS} USING (user_id)
+    """
+    for bound in (1, 2, 5, 10, 30, 60)
+)
+
 HELD_PURCHASES = f"""
     SELECT seq AS buy_seq, user_id, item_id, event_time AS buy_time, max(last_fail_time) AS last_warning_time,
            count(*) AS warning_count
@@ -121,14 +132,10 @@ RINGS = f"""
 """
 
 # The columns of the attack score that do not depend on the model.
-ACCOUNT_ROLES = """
-    WITH latest AS (
-        SELECT * FROM account_reviews WHERE verdict IN ('attacked', 'benign')
-        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY review_time DESC, seq DESC) = 1
-    )
+ACCOUNT_ROLES = f"""
     SELECT user_id, verdict,
            CASE WHEN verdict IS NULL THEN 'unlabelled'
                 WHEN (SELECT max(review_time) FROM account_reviews) - review_time < 86400 THEN 'test'
                 ELSE 'train' END AS data_role
-    FROM (SELECT DISTINCT user_id FROM login_events WHERE user_id IS NOT NULL) LEFT JOIN latest USING (user_id)
+    FROM (SELECT DISTINCT user_id FROM login_events WHERE user_id IS NOT NULL) LEFT JOIN {_LATEST_VERDICTS} USING (user_id)
 """

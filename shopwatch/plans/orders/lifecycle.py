@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwatch.functions.time import SECOND_MS, floor_to, seconds_to_millis, to_seconds, utc_date
-from shopwatch.operators.ordering import previous, scan
+from shopwatch.operators.ordering import following, previous, scan
 from shopwatch.operators.patterns import followed_by
+from shopwatch.plans.common import with_on_time
+from shopwatch.session import materialize
 from shopwatch.sources.feeds import BY_TIME, present, read_table
 
 PAY_BOUND = "15 minutes"
@@ -53,6 +55,31 @@ def order_timeout_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return creates_with_pay(events).select("order_id", "create_seq", "create_time", "pay_time", status.alias("status"))
 
 
+def order_timeout_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creates that the live job misjudges because it drops late events, with their true outcome.
+
+    A ``false_timeout`` was paid in time, but its pay arrived late. An ``unreported`` create arrived
+    late itself; its ``pay_time`` is null if it timed out.
+    """
+    arrivals = present(with_on_time("order_events", read_table(spark, data_dir, "order_events")), "order_id")
+    events = materialize(arrivals.where(is_create() | is_pay()).select("order_id", *BY_TIME, "event_type", "on_time"))
+    time, on_time = F.col("event_time"), F.col("on_time")
+    pays = {"any_pay": following(F.when(is_pay(), time)), "live_pay": following(F.when(is_pay() & on_time, time))}
+    paid, paid_live = (F.when(F.col(name) - time < PAY_BOUND_SECONDS, F.col(name)) for name in pays)
+    correction = F.when(~on_time, "unreported").when(paid.isNotNull() & paid_live.isNull(), "false_timeout")
+    return (
+        scan(events, ["order_id"], BY_TIME, pays)
+        .where(is_create() & correction.isNotNull())
+        .select(
+            "order_id",
+            F.col("seq").alias("create_seq"),
+            time.alias("create_time"),
+            paid.alias("pay_time"),
+            correction.alias("correction"),
+        )
+    )
+
+
 def order_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the timeout job passes over: repeated creates and pays, and pays that are too early or late."""
     time, created, paid = F.col("event_time"), F.col("last_create"), F.col("last_pay")

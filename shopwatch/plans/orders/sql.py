@@ -1,23 +1,31 @@
 """The order queries as plain DuckDB SQL."""
 
-from shopwatch.plans.sql import HOUR, floor_to, in_windows, utc_date
+from shopwatch.plans.sql import HOUR, floor_to, in_windows, on_time, utc_date
 
-_EVENTS = """(
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_time, seq) AS position
-    FROM order_events WHERE order_id IS NOT NULL AND event_time IS NOT NULL
-)"""
 
-# Every create with the first pay after it: `first_pay_time` without a limit, the rest within it.
-CREATES = f"""(
-    SELECT created.order_id, created.seq AS create_seq, created.event_time AS create_time,
-           pay.event_time AS first_pay_time,
-           CASE WHEN pay.event_time - created.event_time < 900 THEN pay.event_time END AS pay_time,
-           CASE WHEN pay.event_time - created.event_time < 900 THEN pay.tx_id END AS tx_id
-    FROM (SELECT * FROM {_EVENTS} WHERE event_type = 'create') created
-    ASOF LEFT JOIN (SELECT * FROM {_EVENTS} WHERE event_type = 'pay') pay
-        ON pay.order_id = created.order_id AND created.position < pay.position
-)"""
+def _events(rows: str) -> str:
+    return f"""(
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_time, seq) AS position
+        FROM {rows} WHERE order_id IS NOT NULL AND event_time IS NOT NULL
+    )"""
+
+
+def _creates(rows: str) -> str:
+    """Every create with the first pay after it: ``first_pay_time`` without a limit, the rest within it."""
+    return f"""(
+        SELECT created.order_id, created.seq AS create_seq, created.event_time AS create_time,
+               pay.event_time AS first_pay_time,
+               CASE WHEN pay.event_time - created.event_time < 900 THEN pay.event_time END AS pay_time,
+               CASE WHEN pay.event_time - created.event_time < 900 THEN pay.tx_id END AS tx_id
+        FROM (SELECT * FROM {_events(rows)} WHERE event_type = 'create') created
+        ASOF LEFT JOIN (SELECT * FROM {_events(rows)} WHERE event_type = 'pay') pay
+            ON pay.order_id = created.order_id AND created.position < pay.position
+    )"""
+
+
+_EVENTS = _events("order_events")
 _NOW = f"(SELECT max(event_time) FROM {_EVENTS})"
+CREATES = _creates("order_events")
 
 TIMEOUTS = f"""
     SELECT order_id, create_seq, create_time, pay_time,
@@ -44,6 +52,13 @@ OPEN_ORDERS = f"""
     WHERE mark >= create_time AND mark < coalesce(pay_time, create_time + 900) GROUP BY mark
 """
 
+TIMEOUT_CORRECTIONS = f"""
+    SELECT whole.order_id, whole.create_seq, whole.create_time, whole.pay_time,
+           CASE WHEN live.create_seq IS NULL THEN 'unreported' ELSE 'false_timeout' END AS correction
+    FROM {CREATES} whole LEFT JOIN {_creates(on_time("order_events", 0))} live ON live.create_seq = whole.create_seq
+    WHERE live.create_seq IS NULL OR (live.pay_time IS NULL) <> (whole.pay_time IS NULL)
+"""
+
 SEQUENCE_FAULTS = f"""
     WITH history AS (
         SELECT *, max(event_time) FILTER (event_type = 'create') OVER earlier AS last_create,

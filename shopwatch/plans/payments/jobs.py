@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.functions.time import SECOND_MS, to_seconds
 from shopwatch.operators.matching import LEFT, RIGHT
-from shopwatch.plans.common import DISORDER, run_to_end, typed_input
+from shopwatch.plans.common import run_to_end, typed_input
 from shopwatch.plans.payments.reconciliation import (
     MATCH_BOUND,
     MATCH_BOUND_SECONDS,
+    MATCH_DISORDER,
     OUTCOMES,
     describe_matches,
     has_transaction,
@@ -29,7 +30,7 @@ def payment_matches(
     receipt_events: DataFrame,
     *,
     bound: str = MATCH_BOUND,
-    disorder: str = DISORDER["receipt_events"],
+    disorder: str = MATCH_DISORDER,
     on_error: str = "quarantine",
 ) -> EventTimeJob:
     """Pair payments one to one with receipts of their transaction, and report both unmatched sides.

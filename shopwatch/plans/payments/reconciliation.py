@@ -7,7 +7,7 @@ that is at most 3 seconds away, before or after.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import seconds_to_millis, to_seconds
+from shopwatch.functions.time import to_seconds
 from shopwatch.operators.graphs import linked_groups
 from shopwatch.operators.matching import (
     LEFT,
@@ -15,12 +15,12 @@ from shopwatch.operators.matching import (
     RIGHT,
     UNMATCHED_LEFT,
     match_all_pairs,
+    match_one_to_one,
     stack_sides,
     with_match_flag,
     with_nearest_right,
 )
-from shopwatch.operators.windows import Measure, sliding_aggregate
-from shopwatch.plans.common import DISORDER, SLIDING_HOUR
+from shopwatch.plans.common import DISORDER, with_on_time
 from shopwatch.plans.orders.lifecycle import creates_with_pay, read_order_events
 from shopwatch.session import materialize, new_run_folder
 from shopwatch.sources.feeds import present, read_table
@@ -28,6 +28,9 @@ from shopwatch.sources.tables import JobFolder
 
 MATCH_BOUND = "3 seconds"
 MATCH_BOUND_SECONDS = to_seconds(MATCH_BOUND)
+# The matching job allows both of its feeds the same disorder.
+MATCH_DISORDER = DISORDER["receipt_events"]
+FEEDS = ("order_events", "receipt_events")
 OUTCOMES = ("match", "unmatched_pay", "unmatched_receipt")
 
 
@@ -38,7 +41,7 @@ def has_transaction() -> Column:
 
 def pays_and_receipts(order_events: DataFrame, receipt_events: DataFrame) -> DataFrame:
     """The pays on the left side and the receipts on the right, where they have a time."""
-    pays = order_events.where(has_transaction()).select("tx_id", "event_time", "seq", "order_id")
+    pays = order_events.where(has_transaction()).drop("event_type")
     return present(stack_sides(pays, receipt_events), "event_time")
 
 
@@ -56,10 +59,9 @@ def describe_matches(outcomes: DataFrame) -> DataFrame:
     """The result of a matching operator in the words of payments."""
     match, unmatched_pay, unmatched_receipt = OUTCOMES
     outcome = F.col("outcome")
+    named = F.when(outcome == MATCH, match).when(outcome == UNMATCHED_LEFT, unmatched_pay).otherwise(unmatched_receipt)
     return outcomes.select(
-        F.when(outcome == MATCH, match).when(
-            outcome == UNMATCHED_LEFT, unmatched_pay
-        ).otherwise(unmatched_receipt).alias("outcome"),
+        named.alias("outcome"),
         "tx_id",
         F.col("left.seq").alias("pay_seq"),
         "left.order_id",
@@ -93,7 +95,7 @@ def payment_match_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_unmatched_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched pays and receipts: ``final`` if both feeds have passed their deadline, else ``waiting``."""
     orders, receipts = read_table(spark, data_dir, "order_events"), read_table(spark, data_dir, "receipt_events")
-    deadline = F.col("event_time") + MATCH_BOUND_SECONDS + to_seconds(DISORDER["receipt_events"])
+    deadline = F.col("event_time") + MATCH_BOUND_SECONDS + to_seconds(MATCH_DISORDER)
     orders_passed, receipts_passed = (deadline <= feed.agg(F.max("event_time")).scalar() for feed in (orders, receipts))
     return (
         flag_matches(pays_and_receipts(orders, receipts))
@@ -108,14 +110,23 @@ def payment_unmatched_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def channel_match_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per payment channel and sliding hour, the share of receipts without a pay: a sign of outages."""
-    receipts = flag_matches(read_pays_and_receipts(spark, data_dir)).where(F.col("side") == RIGHT)
-    measures = {
-        "receipt_count": Measure(F.count("*"), F.sum), "unmatched_count": Measure(F.count_if(~F.col("matched")), F.sum)
-    }
-    health = sliding_aggregate(receipts, ["pay_channel"], seconds_to_millis("event_time"), SLIDING_HOUR, measures)
-    return health.withColumn("unmatched_share", F.col("unmatched_count") / F.col("receipt_count"))
+def payment_match_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-to-one matches that the live job misses, or makes wrongly, because it drops late rows.
+
+    A ``missed`` pair exists only once late rows are counted. A ``spurious`` one exists only without
+    them, because a late row takes one of its two places.
+    """
+    feeds = [with_on_time(feed, read_table(spark, data_dir, feed), MATCH_DISORDER) for feed in FEEDS]
+    sides = materialize(pays_and_receipts(*feeds).select("tx_id", "event_time", "side", "seq", "on_time"))
+
+    def pairs(rows: DataFrame, weight: int) -> DataFrame:
+        outcomes = match_one_to_one(rows, "tx_id", "event_time", MATCH_BOUND_SECONDS, tie=["seq"])
+        matches = outcomes.where(F.col("outcome") == MATCH).select("tx_id", "left.seq", "right.seq", F.lit(weight))
+        return matches.toDF("tx_id", "pay_seq", "receipt_seq", "weight")
+
+    both = pairs(sides, 1).union(pairs(sides.where("on_time"), -1)).groupBy("tx_id", "pay_seq", "receipt_seq")
+    correction = F.when(F.sum("weight") > 0, "missed").when(F.sum("weight") < 0, "spurious")
+    return present(both.agg(correction.alias("correction")), "correction")
 
 
 def unmatched_second_pass(spark: SparkSession, data_dir: str, bound: str = "1 day") -> DataFrame:
@@ -126,9 +137,8 @@ def unmatched_second_pass(spark: SparkSession, data_dir: str, bound: str = "1 da
         .select("tx_id", "event_time", "side", "seq", "order_id")
     )
     time, before, after = F.col("event_time"), F.col("before"), F.col("after")
-    nearest = F.when(
-        after["event_time"] - time < time - before["event_time"], after
-    ).otherwise(F.coalesce(before, after))
+    after_is_nearer = after["event_time"] - time < time - before["event_time"]
+    nearest = F.when(after_is_nearer, after).otherwise(F.coalesce(before, after))
     receipt = F.when(F.abs(nearest["event_time"] - time) <= to_seconds(bound), nearest)
     return with_nearest_right(leftovers, "tx_id", "event_time", "seq").select(
         F.col("seq").alias("pay_seq"),

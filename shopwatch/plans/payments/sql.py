@@ -1,7 +1,7 @@
 """The payment queries as plain DuckDB SQL."""
 
 from shopwatch.plans.orders.sql import CREATES
-from shopwatch.plans.sql import HOUR, in_windows, linked_groups
+from shopwatch.plans.sql import HOUR, in_windows, linked_groups, on_time
 
 _PAYS = "(SELECT * FROM order_events WHERE event_time IS NOT NULL AND tx_id <> '')"
 _RECEIPTS = "(SELECT * FROM receipt_events WHERE event_time IS NOT NULL)"
@@ -17,27 +17,41 @@ ALL_PAIRS = f"""
     FULL JOIN {_RECEIPTS} receipt ON receipt.tx_id = pay.tx_id AND abs(receipt.event_time - pay.event_time) <= 3
 """
 
-# Neighbours that could pair form chains, in which every second link becomes a pair.
-ONE_TO_ONE = f"""
-    WITH events AS (
-        SELECT tx_id, event_time, 0 AS side, seq FROM {_PAYS}
-        UNION ALL SELECT tx_id, event_time, 1, seq FROM {_RECEIPTS} WHERE tx_id IS NOT NULL
-    ),
-    linked AS (
-        SELECT *, row_number() OVER in_order AS position, lag(seq) OVER in_order AS seq_before,
-               coalesce(lag(side) OVER in_order <> side
-                        AND event_time - lag(event_time) OVER in_order <= 3, false) AS link
-        FROM events WINDOW in_order AS (PARTITION BY tx_id ORDER BY event_time, side, seq)
-    ),
-    pairs AS (
-        SELECT CASE WHEN side = 0 THEN seq ELSE seq_before END AS pay_seq,
-               CASE WHEN side = 1 THEN seq ELSE seq_before END AS receipt_seq
-        FROM linked
-        QUALIFY (position - max(position) FILTER (NOT link) OVER (PARTITION BY tx_id ORDER BY position)) % 2 = 1
-    )
-    SELECT {_OUTCOME} FROM {_PAYS} pay
-    LEFT JOIN pairs ON pairs.pay_seq = pay.seq
-    FULL JOIN {_RECEIPTS} receipt ON receipt.seq = pairs.receipt_seq
+
+def _one_to_one(pays: str, receipts: str) -> str:
+    """Neighbours that could pair form chains, in which every second link becomes a pair."""
+    return f"""
+        WITH events AS (
+            SELECT tx_id, event_time, 0 AS side, seq FROM {pays}
+            UNION ALL SELECT tx_id, event_time, 1, seq FROM {receipts} WHERE tx_id IS NOT NULL
+        ),
+        linked AS (
+            SELECT *, row_number() OVER in_order AS position, lag(seq) OVER in_order AS seq_before,
+                   coalesce(lag(side) OVER in_order <> side
+                            AND event_time - lag(event_time) OVER in_order <= 3, false) AS link
+            FROM events WINDOW in_order AS (PARTITION BY tx_id ORDER BY event_time, side, seq)
+        ),
+        pairs AS (
+            SELECT CASE WHEN side = 0 THEN seq ELSE seq_before END AS pay_seq,
+                   CASE WHEN side = 1 THEN seq ELSE seq_before END AS receipt_seq
+            FROM linked
+            QUALIFY (position - max(position) FILTER (NOT link) OVER (PARTITION BY tx_id ORDER BY position)) % 2 = 1
+        )
+        SELECT {_OUTCOME} FROM {pays} pay
+        LEFT JOIN pairs ON pairs.pay_seq = pay.seq
+        FULL JOIN {receipts} receipt ON receipt.seq = pairs.receipt_seq
+    """
+
+
+ONE_TO_ONE = _one_to_one(_PAYS, _RECEIPTS)
+
+_LIVE_MATCHES = _one_to_one(f"(FROM {on_time('order_events', 1)} WHERE tx_id <> '')", on_time("receipt_events", 1))
+MATCH_CORRECTIONS = f"""
+    WITH whole AS (SELECT tx_id, pay_seq, receipt_seq FROM ({ONE_TO_ONE}) WHERE outcome = 'match'),
+    live AS (SELECT tx_id, pay_seq, receipt_seq FROM ({_LIVE_MATCHES}) WHERE outcome = 'match')
+    SELECT *, 'missed' AS correction FROM (FROM whole EXCEPT FROM live)
+    UNION ALL
+    SELECT *, 'spurious' FROM (FROM live EXCEPT FROM whole)
 """
 
 UNMATCHED_SO_FAR = f"""
@@ -58,6 +72,26 @@ CHANNEL_HEALTH = f"""
     FROM {in_windows(_JUDGED_RECEIPTS, "receipt_time * 1000", **HOUR)} GROUP BY pay_channel, window_end
 """
 
+CHANNEL_OUTAGES = f"""
+    WITH failing AS (
+        SELECT *, window_end - 300000 * row_number() OVER (PARTITION BY pay_channel ORDER BY window_end) AS outage
+        FROM ({CHANNEL_HEALTH}) WHERE unmatched_count >= 5 AND unmatched_share >= 0.5
+    )
+    SELECT pay_channel, min(window_end) AS first_window_end, max(window_end) AS last_window_end,
+           max(unmatched_count) AS peak_unmatched, max(unmatched_share) AS peak_share
+    FROM failing GROUP BY pay_channel, outage
+"""
+
+MATCHES_PER_BOUND = f"""
+    WITH distances AS (
+        SELECT receipt.seq, pay_channel, min(abs(receipt.event_time - pay.event_time)) AS distance
+        FROM {_RECEIPTS} receipt LEFT JOIN {_PAYS} pay USING (tx_id) GROUP BY ALL
+    )
+    SELECT pay_channel, bound_seconds, count(*) AS receipt_count,
+           count(*) FILTER (distance <= bound_seconds) AS matched_count, matched_count / receipt_count AS matched_share
+    FROM (SELECT *, unnest([0, 1, 3, 10, 60, 3600]) AS bound_seconds FROM distances) GROUP BY pay_channel, bound_seconds
+"""
+
 SECOND_PASS = f"""
     WITH outcomes AS ({ALL_PAIRS})
     SELECT pay.pay_seq, pay.order_id, pay.tx_id, pay.pay_time,

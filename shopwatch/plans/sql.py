@@ -59,6 +59,14 @@ def clocked(rows: str, time_ms: str) -> str:
     )"""
 
 
+def on_time(feed: str, disorder_seconds: int) -> str:
+    """A subquery with the rows of a feed that arrived at most ``disorder_seconds`` behind its clock."""
+    return f"""(
+        SELECT * EXCLUDE (time_ms, clock_ms) FROM {clocked(feed, "event_time * 1000")}
+        WHERE clock_ms IS NULL OR clock_ms - time_ms <= {disorder_seconds * 1000}
+    )"""
+
+
 def linked_groups(links: str) -> str:
     """A subquery with each ``member`` of ``links``, its ``group_id``, and the group's sizes."""
     return f"""(

@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwatch.functions.reports import URL_REPORT, format_reports
 from shopwatch.functions.time import to_millis, utc_date
-from shopwatch.operators.lateness import first_open_end, with_lag
+from shopwatch.operators.lateness import first_open_end, ranking_corrections, with_lag
 from shopwatch.operators.ranking import sliding_top_n
 from shopwatch.operators.windows import Share, aggregate_panes, each_window, merge_spans, sliding_count, sum_spans
 from shopwatch.plans.common import DISORDER, SLIDING_TEN_MINUTES, publish_reports
@@ -51,17 +51,21 @@ def url_traffic_spikes(spark: SparkSession, data_dir: str, min_hits: int = 10, f
 def url_window_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, the requests that the live ranking counts and those that came after it closed."""
     window, time = SLIDING_TEN_MINUTES, F.col("event_time_ms")
-    # A window is closed as soon as the clock reaches its last millisecond.
-    watermark = F.col("clock_ms") - to_millis(DISORDER["access_events"]) + 1
-    arrivals = with_lag(read_requests(spark, data_dir), time).withColumn(
-        "first_open", first_open_end(time, watermark, window)
-    )
+    first_open = first_open_end(time, _watermark_on_arrival(), window)
+    arrivals = with_lag(read_requests(spark, data_dir), time).withColumn("first_open", first_open)
     panes = aggregate_panes(arrivals, ["first_open"], time, window, hits=F.count("*"))
     missed = Share(F.col("hits"), F.col("first_end"), F.col("first_open") - window.slide_ms)
     spans = sum_spans(panes, [], window, kept_count=Share.of("hits", "first_open"), dropped_count=missed)
     return each_window(spans, window).select("window_end", "kept_count", "dropped_count")
 
 
+def hot_urls_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places in which the live URL ranking, which misses late requests, differs from the full one."""
+    time = F.col("event_time_ms")
+    arrivals = with_lag(read_requests(spark, data_dir), time)
+    return ranking_corrections(arrivals, "url", time, _watermark_on_arrival(), SLIDING_TEN_MINUTES, TOP_URLS)
+
+
 def approx_hot_urls(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Each UTC day's URLs with at least ``share`` of its requests, found with bounded memory.
 
@@ -79,3 +83,8 @@ def approx_hot_urls(spark: SparkSession, data_dir: str, share: float = 0.01) ->
         .select("event_date", F.inline("leaders").alias("url", "hit_estimate"), "day_hits")
         .where(F.col("hit_estimate") >= 0.75 * share * F.col("day_hits"))
     )
+
+
+def _watermark_on_arrival() -> Column:
+    # A window is closed as soon as the clock reaches its last millisecond.
+    return F.col("clock_ms") - to_millis(DISORDER["access_events"]) + 1

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwatch.session import broadcast_if_small, run_together
@@ -69,12 +69,13 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         rows = self._load(live)
         if self._key and len(live) > 1:
-            key, newest = F.struct(*self._key), F.col("_newest")
-            version = F.substring("commit", 2, 12).cast("bigint")
-            changed = self._load(live[1:]).groupBy(key.alias("_key")).agg(F.max(version).alias("_newest"))
-            rows = rows.join(broadcast_if_small(changed), key == F.col("_key"), "left")
-            rows = rows.where(newest.isNull() | (version == newest))
-        return rows.drop("commit", "_key", "_newest")
+            version, newest = F.substring("commit", 2, 12).cast("bigint"), F.col("_newest")
+            keys = [F.col(name).alias(f"_{name}") for name in self._key]
+            changed = self._load(live[1:]).groupBy(*keys).agg(F.max(version).alias("_newest"))
+            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self._key]
+            marked = rows.join(broadcast_if_small(changed), same_key, "left")
+            rows = marked.where(newest.isNull() | (version == newest)).select(*rows.columns)
+        return rows.drop("commit")
 
     def count(self) -> int:
         """The number of current rows, 0 before the first write."""
@@ -128,13 +129,13 @@ class Table:
         self._files.rename(staging, self.location(Commit(version, full, label)))
 
     def _commit_if_changed(self, rows: DataFrame, full: bool) -> bool:
-        content = Observation()
-        staging = self._stage(_with_fingerprint(rows, content))
-        label = "rows" + ".".join(str(part or 0) for part in content.get.values())
-        if [(commit.full, commit.label) for commit in self.commits()[-1:]] == [(full, label)]:
-            self._files.discard(staging)
-            return False
-        self._commit(staging, full, label)
+        staging, commits = self._stage(rows), self.commits()
+        if commits and commits[-1].full == full:
+            load = self._spark.read.format(self._format).load
+            if _same_rows(load(staging), load(self.location(commits[-1]))):
+                self._files.discard(staging)
+                return False
+        self._commit(staging, full, label=None)
         return True
 
 
@@ -171,13 +172,8 @@ class JobFolder:
         return {name: self.table(name).count() for name in names}
 
 
-def _with_fingerprint(rows: DataFrame, content: Observation) -> DataFrame:
-    """Have ``content`` measure figures that identify ``rows`` whatever their order."""
-    row_hash = F.xxhash64(*[part for name in rows.columns for part in (F.col(name), F.isnull(name))])
-    # Equal rows cancel out in the XOR but not in the sum, whose terms are too short to overflow.
-    figures = {"rows": F.count("*"), "xor": F.bit_xor("_hash"), "sum": F.sum(F.shiftright("_hash", 44))}
-    observed = [value.alias(name) for name, value in figures.items()]
-    return rows.withColumn("_hash", row_hash).observe(content, *observed).drop("_hash")
+def _same_rows(new: DataFrame, old: DataFrame) -> bool:
+    return new.schema == old.schema and new.count() == old.count() and new.exceptAll(old).isEmpty()
 
 
 def _last_full(commits: Sequence[Commit]) -> int:

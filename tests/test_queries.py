@@ -82,6 +82,12 @@ STATEMENTS = {
     "login_attack_rings": logins.RINGS,
     "payment_tangles": payments.TANGLES,
     "checkout_reach_probability": traffic.CHECKOUT_REACH,
+    "hot_urls_late_corrections": traffic.RANKING_CORRECTIONS,
+    "order_timeout_late_corrections": orders.TIMEOUT_CORRECTIONS,
+    "payment_match_late_corrections": payments.MATCH_CORRECTIONS,
+    "login_bound_sweep": logins.WARNINGS_PER_BOUND,
+    "match_bound_sweep": payments.MATCHES_PER_BOUND,
+    "channel_outages": payments.CHANNEL_OUTAGES,
 }
 
 

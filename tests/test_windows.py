@@ -11,7 +11,7 @@ from shopwatch.operators.ranking import sliding_top_n, top_n
 from shopwatch.operators.windows import Measure, SlidingWindow, sliding_aggregate, sliding_count
 from tests.support import assert_same_rows, rows_of
 
-SHAPES = [SlidingWindow(60, 5), SlidingWindow(50, 15), SlidingWindow(20, 20), SlidingWindow(7, 3)]
+SHAPES = [SlidingWindow(size, slide) for size, slide in [(60, 5), (50, 15), (20, 20), (7, 3), (60, 2), (70, 3)]]
 each_shape = pytest.mark.parametrize("window", SHAPES, ids=str)
 
 
