@@ -37,7 +37,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by name: the given samples, feeds full of odd rows, and feeds without rows."""
-    folders = {scale: Path(os.environ["TEST_DATA_DIR"]) / scale for scale in ("sf0.001", "sf0.01")}
+    folders = {scale: Path(os.environ["TEST_DATA_DIR"]) / scale for scale in ("sf0.001", "sf0.01", "sf0.1")}
     for name, feeds in {"odd": odd_feeds(), "empty": dict.fromkeys(SCHEMAS, [])}.items():
         folders[name] = tmp_path_factory.mktemp(name)
         for feed, rows in feeds.items():

@@ -63,6 +63,11 @@ def run_sql(statement, data_dir):
         return result.columns, result.fetchall()
 
 
+def read_rows(data_dir, feed):
+    """A stored feed's rows as dictionaries."""
+    return pyarrow.parquet.read_table(Path(data_dir) / f"{feed}.parquet").to_pylist()
+
+
 def rows_of(frame, *columns):
     """A frame's rows as tuples in a fixed order."""
     table = (frame.select(*columns) if columns else frame).toArrow()
