@@ -8,34 +8,62 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.functions.parsing import parse_access_lines, parse_behavior_lines
 from shopwatch.plans.catalog import QUERIES, SUBJECTS
+from shopwatch.plans.common import DISORDER
 from shopwatch.plans.feeds.ingest import ingested, start_behavior_dedup, start_line_ingest
+from shopwatch.plans.feeds.quality import store_late_rows
 from shopwatch.plans.items.history import backfill_ranking, merge_item_counts, store_item_counts
 from shopwatch.plans.items.jobs import start_daily_leaderboard
+from shopwatch.plans.items.shoppers import store_reach_summaries
 from shopwatch.plans.items.topic import run_topic_ranking, start_live_ranking
 from shopwatch.plans.orders.jobs import start_order_status
 from shopwatch.plans.overview.launcher import JOBS, MODES, build_job, job_feeds, job_settings
 from shopwatch.plans.payments.jobs import start_payment_ledger
+from shopwatch.plans.payments.reconciliation import reconcile_all_pairs
 from shopwatch.session import build_session
 from shopwatch.sources.console import print_labelled
 from shopwatch.sources.feeds import FORMATS, read_feed
-from shopwatch.sources.tables import Table
+from shopwatch.sources.tables import JobFolder, Table
 from shopwatch.sources.topics import DEFAULT_GROUP, DEFAULT_TOPIC, Topic, publish_lines
 from shopwatch.streaming.queries import await_all
 
 Arguments = argparse.Namespace
 
-# Streams that keep one table current. Their positional parameters name their feeds, then the folder.
-_TABLE_STREAMS: dict[str, Callable[..., StreamingQuery | Sequence[StreamingQuery]]] = {
+# Jobs that keep tables current. Their parameters are their feeds, `folder`, and then their settings.
+# Those that take `every` read their feeds as streams.
+_TABLE_JOBS: dict[str, Callable] = {
     "behavior_dedup": start_behavior_dedup,
     "daily_leaderboard": start_daily_leaderboard,
     "order_status": start_order_status,
     "payment_ledger": start_payment_ledger,
+    "backfill_hot_items": backfill_ranking,
+    "store_item_counts": store_item_counts,
+    "merge_item_counts": merge_item_counts,
+    "store_reach_summaries": store_reach_summaries,
+    "reconcile_payments": reconcile_all_pairs,
 }
 _LINE_PARSERS = {"behavior_lines": parse_behavior_lines, "access_lines": parse_access_lines}
+_SETTING_HELP = {
+    "window": "length of a window",
+    "slide": "time from one window to the next",
+    "top": "places in a ranking",
+    "report": "write one text report per window instead of one row per place",
+    "url_pattern": "rank only the URLs in which this regular expression is found",
+    "time_zone": "zone in which the log's times are written",
+    "bound": "time limit between the two events",
+    "limit": "count from which an alert is raised",
+    "gap": "pause that ends a visit",
+    "lock": "how long an account stays locked",
+    "message": "text of a warning",
+    "disorder": "how far a row may be behind the latest one before it is late",
+    "on_error": "what an unusable row does: 'fail' or 'quarantine'",
+    "every": "keep running, and look for new input at this interval",
+    "since": "first window end to recompute, as an ISO time",
+    "until": "last window end to recompute, as an ISO time",
+    "delivery": "name of the delivery; a known name is skipped",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -61,7 +89,7 @@ def _run_job(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.every:
         job.start(arguments.output, every=arguments.every, echo=arguments.print).awaitTermination()
     else:
-        print(json.dumps(job.run(arguments.output, finish=arguments.finish, echo=arguments.print).counts()))
+        _print_counts(job.run(arguments.output, finish=arguments.finish, echo=arguments.print))
 
 
 def _run_topic_job(spark: SparkSession, arguments: Arguments) -> None:
@@ -72,9 +100,7 @@ def _run_topic_job(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.every:
         start_live_ranking(spark, topic, arguments.output, every=arguments.every, **options).wait()
     else:
-        print(
-            json.dumps(run_topic_ranking(spark, topic, arguments.output, finish=arguments.finish, **options).counts())
-        )
+        _print_counts(run_topic_ranking(spark, topic, arguments.output, finish=arguments.finish, **options))
 
 
 def _load_topic(spark: SparkSession, arguments: Arguments) -> None:
@@ -86,28 +112,25 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     lines = read_feed(spark, arguments.feed, arguments.input, streaming=True, file_format=arguments.format)
     parse = _LINE_PARSERS[arguments.feed]
     await_all(start_line_ingest(lines, parse, arguments.output, on_error=arguments.on_error, every=arguments.every))
-    print(json.dumps(ingested(spark, arguments.output).counts()))
+    _print_counts(ingested(spark, arguments.output))
 
 
-def _keep_table(spark: SparkSession, arguments: Arguments) -> None:
-    start = _TABLE_STREAMS[arguments.command]
-    streams = [
-        read_feed(spark, feed, path, streaming=True, file_format=arguments.format)
-        for feed, path in _picked(arguments, _table_feeds(start)).items()
+def _run_table_job(spark: SparkSession, arguments: Arguments) -> None:
+    job = _TABLE_JOBS[arguments.command]
+    feeds, settings = _feeds_and_settings(job)
+    streaming = "every" in settings
+    inputs = [
+        read_feed(spark, feed, path, streaming=streaming, file_format=arguments.format)
+        for feed, path in _picked(arguments, feeds).items()
     ]
-    started = start(*streams, arguments.output, every=arguments.every)
-    await_all(*(started if isinstance(started, Sequence) else [started]))
-
+    result = job(*inputs, arguments.output, **_picked(arguments, settings))
+    if streaming:
+        await_all(*(result if isinstance(result, Sequence) else [result]))
 
-def _backfill(spark: SparkSession, arguments: Arguments) -> None:
-    events = read_feed(spark, "behavior_events", arguments.behavior_events, file_format=arguments.format)
-    store = backfill_ranking if arguments.command == "backfill_hot_items" else store_item_counts
-    store(events, arguments.output)
 
-
-def _merge_counts(spark: SparkSession, arguments: Arguments) -> None:
-    lines = read_feed(spark, "behavior_lines", arguments.behavior_lines, file_format=arguments.format)
-    merge_item_counts(lines, arguments.output, arguments.delivery)
+def _store_late_rows(spark: SparkSession, arguments: Arguments) -> None:
+    rows = read_feed(spark, arguments.feed, arguments.input, file_format=arguments.format)
+    _print_counts(store_late_rows({arguments.feed: rows}, arguments.output))
 
 
 def _run_query(spark: SparkSession, arguments: Arguments) -> None:
@@ -118,6 +141,10 @@ def _run_query(spark: SparkSession, arguments: Arguments) -> None:
         print_labelled(result, arguments.name)
 
 
+def _print_counts(written: JobFolder) -> None:
+    print(json.dumps(written.counts()))
+
+
 def _print_queries() -> None:
     for subject, queries in SUBJECTS.items():
         print(subject)
@@ -153,15 +180,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", "Load raw lines into a typed table and set the bad lines aside.", _ingest, ["input"])
     ingest.add_argument("feed", choices=_LINE_PARSERS)
     ingest.add_argument("--on-error", choices=("fail", "quarantine"), default="quarantine")
-    _add_output(ingest, continuous=True)
-    for name, start in _TABLE_STREAMS.items():
-        _add_output(command(name, _summary(start), _keep_table, _table_feeds(start)), continuous=True)
-
-    _add_output(command("backfill_hot_items", _summary(backfill_ranking), _backfill, ["behavior_events"]))
-    _add_output(command("store_item_counts", _summary(store_item_counts), _backfill, ["behavior_events"]))
-    merge = command("merge_item_counts", _summary(merge_item_counts), _merge_counts, ["behavior_lines"])
-    merge.add_argument("--delivery", required=True, help="name of the delivery; a known name is skipped")
-    _add_output(merge)
+    _add_settings(ingest, {"every": None})
+    late = command("late_rows", "Keep the rows of a feed that arrived too late.", _store_late_rows, ["input"])
+    late.add_argument("feed", choices=DISORDER)
+    _add_settings(late, {})
+    for name, table_job in _TABLE_JOBS.items():
+        feeds, settings = _feeds_and_settings(table_job)
+        _add_settings(command(name, _summary(table_job), _run_table_job, feeds), settings)
 
     query = command("query", "Run an analysis on a data folder.", _run_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
@@ -171,21 +196,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_output(parser: argparse.ArgumentParser, continuous: bool = False) -> None:
+def _add_settings(parser: argparse.ArgumentParser, defaults: Mapping[str, object]) -> None:
+    """Add ``--output`` and one option per setting, which takes the type of its default."""
     parser.add_argument("--output", required=True, metavar="FOLDER", help="where results and state are kept")
-    if continuous:
-        parser.add_argument("--every", metavar="DURATION", help="keep running, and look for new input at this interval")
+    for name, default in defaults.items():
+        flag, meaning = _flag(name), _SETTING_HELP[name]
+        if default is None or default is inspect.Parameter.empty:
+            parser.add_argument(flag, required=default is not None, help=meaning)
+        elif isinstance(default, bool):
+            parser.add_argument(flag, action="store_true", help=meaning)
+        else:
+            parser.add_argument(flag, type=type(default), default=default, help=f"{meaning} (default: %(default)r)")
 
 
 def _add_job_options(parser: argparse.ArgumentParser, settings: Mapping[str, object]) -> None:
-    _add_output(parser, continuous=True)
+    _add_settings(parser, {**settings, "every": None})
     parser.add_argument("--finish", action="store_true", help="the stream has ended: close all that is still open")
     parser.add_argument("--print", action="store_true", help="also print the results as labelled lines")
-    for name, default in settings.items():
-        if isinstance(default, bool):
-            parser.add_argument(_flag(name), action="store_true")
-        else:
-            parser.add_argument(_flag(name), type=type(default), default=default, help="default: %(default)r")
 
 
 def _add_topic(parser: argparse.ArgumentParser) -> None:
@@ -195,9 +222,11 @@ def _add_topic(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
 
 
-def _table_feeds(start: Callable) -> list[str]:
-    names = list(inspect.signature(start).parameters)
-    return names[: names.index("folder")]
+def _feeds_and_settings(table_job: Callable) -> tuple[list[str], dict[str, object]]:
+    parameters = inspect.signature(table_job).parameters
+    names = list(parameters)
+    folder = names.index("folder")
+    return names[:folder], {name: parameters[name].default for name in names[folder + 1 :]}
 
 
 def _picked(arguments: Arguments, names: Sequence[str] | Mapping[str, object]) -> dict[str, object]:

@@ -2,6 +2,7 @@
 
 import math
 import re
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def to_seconds(duration: str, *, at_least: int = 1) -> int:
     return seconds
 
 
+def to_epoch_seconds(moment: str) -> int:
+    """An ISO date or time such as ``"2025-03-04T12:00"`` in epoch seconds; without an offset it is UTC."""
+    parsed = datetime.fromisoformat(moment)
+    return math.floor(parsed.replace(tzinfo=parsed.tzinfo or UTC).timestamp())
+
+
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` at or below ``value``, also for negative values."""
     return value - F.pmod(value, F.lit(step))

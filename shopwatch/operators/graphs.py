@@ -54,6 +54,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         if not size:
             return nodes.select("node", F.lit(0.0).alias("value"))
         state, total, sent = nodes.withColumn("value", F.lit(1.0)), size, senders
+        # Whatever the graph, the walks that end at a node have on average fewer moves than this.
+        longest_walk = math.log((1 - damping) ** 2 / size, damping) + 2
         # The total error shrinks by `damping` per iteration, which bounds their number on any graph.
         for _ in range(math.ceil(math.log(tolerance * (1 - damping) ** 2 / (2 * size), damping))):
             jump = (total - damping * sent) / size
@@ -64,11 +66,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
                 progress,
                 F.sum(improved).alias("total"),
                 F.sum(F.when(has_edges, improved)).alias("sent"),
-                F.max(F.abs(residual)).alias("residual"),
+                F.max(F.abs(residual) / (jump + value / longest_walk)).alias("residual"),
             )
             state, total, sent = _next_state(watched, improved), progress.get["total"], progress.get["sent"]
-            # Residuals below some fraction of the jump share bound each relative error by twice that.
-            if progress.get["residual"] <= jump * tolerance / 3:
+            # Every relative error is at most twice this scaled residual, and normalizing may double it.
+            if progress.get["residual"] <= tolerance / 4:
                 break
         return state.select("node", (value / total).alias("value"))
 
@@ -105,9 +107,8 @@ def _to_stars(edges: DataFrame) -> DataFrame:
         edges = materialize(edges.distinct())
         both_ways = edges.union(edges.select(peer, node))
         # In a star, a node with a smaller peer has no other peer.
-        if both_ways.groupBy(node).agg(F.count("*").alias("peers"), F.min(peer).alias("lowest")).where(
-            (F.col("peers") > 1) & (lowest < node)
-        ).isEmpty():
+        unsettled = (F.min(peer) < node) & (F.count("*") > 1)
+        if both_ways.groupBy(node).agg(unsettled.alias("unsettled")).where("unsettled").isEmpty():
             return edges
         large = (
             with_lowest_peer(both_ways)

@@ -85,8 +85,10 @@ def events_signup_purchase(spark: SparkSession, data_dir: str, within: str = "24
 
 def orders_returns_match(spark: SparkSession, data_dir: str, bound: str = "365 days") -> DataFrame:
     """Unfinished orders matched with their first returned shipment, and both unmatched sides."""
-    orders = read_table(spark, data_dir, "orders").where(F.col("o_orderstatus") != "F").select(
-        F.col("o_orderkey").alias("order_key"), F.col("o_orderdate").alias("ts")
+    orders = (
+        read_table(spark, data_dir, "orders")
+        .where(F.col("o_orderstatus") != "F")
+        .select(F.col("o_orderkey").alias("order_key"), F.col("o_orderdate").alias("ts"))
     )
     returns = (
         read_table(spark, data_dir, "lineitem")

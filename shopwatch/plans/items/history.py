@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwatch.functions.parsing import accepted, parse_behavior_lines, rejected, with_time_reason
-from shopwatch.functions.time import seconds_to_millis
+from shopwatch.functions.time import SECOND_MS, seconds_to_millis, to_epoch_seconds
 from shopwatch.operators.windows import count_spans, each_window
 from shopwatch.plans.common import SLIDING_HOUR, time_ms
 from shopwatch.plans.items.views import is_view, rank_items
@@ -13,20 +13,31 @@ from shopwatch.sources.feeds import read_table
 from shopwatch.sources.tables import Table
 
 
-def backfill_ranking(behavior_events: DataFrame, folder: str) -> Table:
-    """Rank the events and store the result, replacing the windows they touch and keeping the others.
+def backfill_ranking(
+    behavior_events: DataFrame, folder: str, *, since: str | None = None, until: str | None = None
+) -> Table:
+    """Rank the events and store the result, replacing the windows that have views and keeping the others.
 
-    The events must be complete for those windows. Running it again with the same events writes nothing.
+    ``since`` and ``until``, two ISO times, limit the run to the windows that end between them, both
+    included. Only the events of those windows are read. Running it again writes nothing.
     """
+    time, end, recomputed = F.col("event_time"), F.col("window_end"), F.lit(True)
+    if since:
+        behavior_events = behavior_events.where(time >= to_epoch_seconds(since) - SLIDING_HOUR.size_ms // SECOND_MS)
+        recomputed &= end >= to_epoch_seconds(since) * SECOND_MS
+    if until:
+        behavior_events = behavior_events.where(time < to_epoch_seconds(until))
+        recomputed &= end <= to_epoch_seconds(until) * SECOND_MS
     ranking = Table(behavior_events.sparkSession, folder, key=["window_end"])
-    ranking.upsert(rank_items(behavior_events))
+    ranking.upsert(rank_items(behavior_events).where(recomputed))
     return ranking
 
 
 def store_item_counts(behavior_events: DataFrame, folder: str) -> Table:
     """Start a table of views per item and sliding hour, into which deliveries can be merged."""
     counts = _counts_table(behavior_events.sparkSession, folder)
-    views = each_window(_view_spans(behavior_events, "view_count"), SLIDING_HOUR)
+    # In files that are ordered by time, a merge can skip the history that its delivery does not reach.
+    views = each_window(_view_spans(behavior_events, "view_count").sortWithinPartitions("first_end"), SLIDING_HOUR)
     counts.replace(views.select("item_id", "window_end", "view_count", F.lit("kept").alias("merge_action")))
     return counts
 
@@ -46,11 +57,13 @@ def merge_item_counts(behavior_lines: DataFrame, folder: str, delivery: str) ->
     parsed = with_time_reason(parse_behavior_lines(behavior_lines), time_ms("behavior_events"))
     Table(spark, f"{folder}/quarantine").upsert(rejected(parsed, *behavior_lines.columns), delivery)
 
-    added = each_window(materialize(_view_spans(accepted(parsed), "new_views")), SLIDING_HOUR)
-    touched = stored.join(broadcast_if_small(added.select("window_end").distinct()), "window_end", "left_semi")
+    spans = materialize(_view_spans(accepted(parsed), "new_views"))
+    added = each_window(spans, SLIDING_HOUR)
+    in_reach = stored.where(F.col("window_end").between(*spans.agg(F.min("first_end"), F.max("last_end")).first()))
+    touched = in_reach.join(broadcast_if_small(added.select("window_end").distinct()), "window_end", "left_semi")
     old, new = F.col("view_count"), F.col("new_views")
     action = F.when(new.isNull(), F.col("merge_action")).when(old.isNull(), "inserted").otherwise("updated")
-    merged = touched.join(added.hint("merge"), ["item_id", "window_end"], "full").select(
+    merged = touched.join(added.hint("merge"), ["window_end", "item_id"], "full").select(
         "item_id",
         "window_end",
         F.coalesce(old + new, old, new).alias("view_count"),

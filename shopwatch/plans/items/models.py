@@ -89,9 +89,8 @@ def recommend_items(views: DataFrame, top: int = 10) -> DataFrame:
     )
     lists = materialize(_popularity_lists(views))
     ranks_by_item = lists.groupBy("item_id").agg(F.collect_list(F.struct("list", "rank")).alias("ranks"))
-    seen = look_up(
-        views.select("user_id", "item_id").distinct(), ranks_by_item, ["item_id"], "user_id"
-    ).select("user_id", F.inline("ranks"))
+    viewed = views.select("user_id", "item_id").distinct()
+    seen = look_up(viewed, ranks_by_item, ["item_id"], "user_id").select("user_id", F.inline("ranks"))
     candidates = look_up(materialize(_first_unseen(materialize(seen), top)), lists, ["list", "rank"], "user_id")
 
     # One item of a category may be chance, so the first few count for less than one each.
@@ -155,7 +154,9 @@ def _first_unseen(seen: DataFrame, top: int) -> DataFrame:
     key, rank = ["user_id", "list"], F.col("rank")
     heads = seen.groupBy(*key).agg(F.lit(0).cast("bigint").alias("rank"), F.count("*").alias("seen"))
     neighbours = {
-        "next_seen": following(rank), "seen_so_far": sum_before(F.lit(1)), "seen_in_list": previous(F.col("seen"))
+        "next_seen": following(rank),
+        "seen_so_far": sum_before(F.lit(1)),
+        "seen_in_list": previous(F.col("seen")),
     }
     gaps = scan(seen.unionByName(heads, allowMissingColumns=True), key, ["rank"], neighbours)
     last = F.least(F.col("next_seen") - 1, F.col("seen_so_far") + top)

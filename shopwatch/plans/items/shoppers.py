@@ -34,11 +34,9 @@ def category_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_cart_buy_funnel(spark: SparkSession, data_dir: str, within: str = "1 hour") -> DataFrame:
     """Per item, the users who viewed it, then put it in the cart, then bought it, all ``within``."""
-    key, steps = ["user_id", "item_id"], (VIEW, CART, BUY)
-    events = present(
-        read_table(spark, data_dir, "behavior_events"), *key, "event_time"
-    ).where(F.col("behavior").isin(*steps))
-    progress = funnel_progress(events, key, BY_TIME, [F.col("behavior") == step for step in steps], to_seconds(within))
+    key, behavior, steps = ["user_id", "item_id"], F.col("behavior"), (VIEW, CART, BUY)
+    events = present(read_table(spark, data_dir, "behavior_events"), *key, "event_time").where(behavior.isin(*steps))
+    progress = funnel_progress(events, key, BY_TIME, [behavior == step for step in steps], to_seconds(within))
     reached = [
         F.count_if(F.col("step") >= number).alias(name)
         for number, name in enumerate(("view_users", "cart_users", "buy_users"), start=1)

@@ -137,5 +137,6 @@ ACCOUNT_ROLES = f"""
            CASE WHEN verdict IS NULL THEN 'unlabelled'
                 WHEN (SELECT max(review_time) FROM account_reviews) - review_time < 86400 THEN 'test'
                 ELSE 'train' END AS data_role
-    FROM (SELECT DISTINCT user_id FROM login_events WHERE user_id IS NOT NULL) LEFT JOIN {_LATEST_VERDICTS} USING (user_id)
+    FROM (SELECT DISTINCT user_id FROM login_events WHERE user_id IS NOT NULL)
+    LEFT JOIN {_LATEST_VERDICTS} USING (user_id)
 """

@@ -115,7 +115,7 @@ def open_orders_timeline(spark: SparkSession, data_dir: str, every: str = "5 min
 def approx_pay_delay_quantiles(
     spark: SparkSession, data_dir: str, percentiles: tuple[int, ...] = (50, 90, 99)
 ) -> DataFrame:
-    """How long customers take to pay, per UTC day of creation and without any limit, to judge the bound.
+    """How long customers take to pay, per UTC day of creation and without any limit, to choose the bound.
 
     The percentiles come from a mergeable summary with a rank error of a hundredth of a point.
     """

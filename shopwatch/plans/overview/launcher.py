@@ -94,13 +94,11 @@ def run_main_jobs(
 def output_counts(written: Mapping[str, JobFolder]) -> DataFrame:
     """The number of rows read back from each output of each job."""
     counts = [
-        folder.table(output).read().agg(
-            F.lit(job).alias("job"), F.lit(output).alias("output_name"), F.count("*").alias("row_count")
-        )
+        folder.table(output).read().agg(F.lit(job), F.lit(output), F.count("*"))
         for job, folder in written.items()
         for output in folder.outputs
     ]
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, counts).toDF("job", "output_name", "row_count")
 
 
 def all_jobs_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,7 @@ def channel_outages(spark: SparkSession, data_dir: str, min_unmatched: int = 5,
     )
 
 
-def match_bound_sweep(
-    spark: SparkSession, data_dir: str, bounds: Sequence[int] = (0, 1, 3, 10, 60, 3600)
-) -> DataFrame:
+def match_bound_sweep(spark: SparkSession, data_dir: str, bounds: Sequence[int] = (0, 1, 3, 10, 60, 3600)) -> DataFrame:
     """Per channel, the share of receipts that have a pay within several bounds, to choose the bound."""
     sides = with_partner_distance(read_pays_and_receipts(spark, data_dir), "tx_id", "event_time", tie=["seq"])
     per_bound = [

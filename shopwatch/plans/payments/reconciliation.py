@@ -12,7 +12,6 @@ from shopwatch.operators.graphs import linked_groups
 from shopwatch.operators.matching import (
     LEFT,
     MATCH,
-    RIGHT,
     UNMATCHED_LEFT,
     match_all_pairs,
     match_one_to_one,

@@ -9,6 +9,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark removes its checkpoints of intermediate results once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams build a plan per micro-batch, and noting the Python line of every column slows that down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 # What a value takes in a hash table on top of its text.
 _BYTES_PER_VALUE = 32
@@ -16,7 +24,7 @@ _BYTES_PER_VALUE = 32
 
 def build_session(app_name: str = "shopwatch") -> SparkSession:
     """Get or create a session. Master, memory and partitions are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

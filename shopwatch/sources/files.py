@@ -34,6 +34,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless it exists."""
         system, location = self._resolve(folder)

@@ -2,7 +2,7 @@
 
 Each write goes to a hidden folder and becomes visible by one rename, as ``commit=v<version>...``.
 A reader therefore sees all of a write or none of it. Commits are never changed or removed;
-:meth:`Table.superseded` names those that a retention job may drop. A table has one writer at a time.
+:meth:`Table.superseded` names those that a retention job may empty. A table has one writer at a time.
 """
 
 import re
@@ -19,8 +19,10 @@ from shopwatch.sources.files import Files
 
 _COMMIT_NAME = re.compile(r"commit=v(\d{12})(-full)?(?:\+([\w.-]+))?", re.ASCII)
 
-# An upsert that finds this many commits to read folds them into one.
+# After this many commits an upsert folds them into one, if the changes have reached this share of the
+# table. A large table is thus not rewritten for the sake of a few rows.
 _COMPACT_AFTER = 32
+_COMPACT_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -57,14 +59,16 @@ class Table:
         return f"{self.path}/{commit.folder_name}"
 
     def superseded(self) -> list[str]:
-        """The folders that a later full commit has made unnecessary for reading."""
+        """The folders whose files a later full commit has made unnecessary.
+
+        Their names must stay for as long as :meth:`has` is to know their labels.
+        """
         commits = self.commits()
         return [self.location(commit) for commit in commits[: _last_full(commits)]]
 
     def read(self) -> DataFrame:
         """The current rows. While few keys have changed, the bulk of a keyed table is not shuffled."""
-        commits = self.commits()
-        live = commits[_last_full(commits) :]
+        live = self._live_commits()
         if not live:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         rows = self._load(live)
@@ -107,14 +111,24 @@ class Table:
             raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', got {label!r}")
         if label is not None and self.has(label):
             return False
-        commits = self.commits()
-        if len(commits) - _last_full(commits) >= _COMPACT_AFTER:
+        if self._needs_compaction():
             self._commit(self._stage(self.read()), full=True, label=None)
         if label is None:
             return self._commit_if_changed(rows, full=False)
         self._commit(self._stage(rows), full=False, label=label)
         return True
 
+    def _live_commits(self) -> list[Commit]:
+        commits = self.commits()
+        return commits[_last_full(commits) :]
+
+    def _needs_compaction(self) -> bool:
+        live = self._live_commits()
+        if not live or len(live) % _COMPACT_AFTER:
+            return False
+        base, *changes = [self._files.size(self.location(commit)) for commit in live]
+        return sum(changes) >= _COMPACT_SHARE * base
+
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         folders = [self.location(commit) for commit in commits]
         return self._spark.read.format(self._format).option("basePath", self.path).load(folders)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwatch.session import broadcast_if_small
 from shopwatch.sources.feeds import read_feed
 from shopwatch.sources.tables import Table
 
@@ -63,7 +64,8 @@ def read_topic(spark: SparkSession, topic: Topic, checkpoint: str) -> DataFrame:
     stored = spark.read.schema(messages.schema).parquet(topic.folder)
     skipped.append(stored.groupBy("partition_no").agg(F.max("msg_offset").alias("last_skipped")), version=0)
     after_start = F.coalesce(F.col("msg_offset") > F.col("last_skipped"), F.lit(True))
-    return messages.join(skipped.read(), "partition_no", "left").where(after_start).drop("last_skipped")
+    marked = messages.join(broadcast_if_small(skipped.read()), "partition_no", "left")
+    return marked.where(after_start).drop("last_skipped")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -32,10 +32,8 @@ class Rows:
         if not events.isStreaming:
             return events.select(*columns, F.unix_millis("ts").alias("time_ms"))
         held = events.groupBy(F.window("ts", "1 millisecond"), *columns).count()
-        copies = F.explode(
-            F.array_repeat(F.unix_millis("window.start"), F.when(F.col("wanted"), F.col("count")).cast("int"))
-        )
-        return held.select(*columns, copies.alias("time_ms"))
+        copies = F.when(F.col("wanted"), F.col("count")).cast("int")
+        return held.select(*columns, F.explode(F.array_repeat(F.unix_millis("window.start"), copies)).alias("time_ms"))
 
 
 @dataclass(frozen=True)
@@ -57,12 +55,12 @@ class Panes:
     def hold(self, events: DataFrame) -> DataFrame:
         """The aggregates per key and pane, with the range of the pane's windows."""
         aggregates = [value.alias(name) for name, value in self.aggregates.items()]
-        panes = events.groupBy(
-            F.window("ts", f"{self.window.pane_ms} milliseconds"), "wanted", *self.keys
-        ).agg(*aggregates)
-        return with_window_range(
-            panes.withColumn("pane_start", F.unix_millis("window.start")).drop("window"), self.window
+        panes = (
+            events.groupBy(F.window("ts", f"{self.window.pane_ms} milliseconds"), "wanted", *self.keys)
+            .agg(*aggregates)
+            .withColumn("pane_start", F.unix_millis("window.start"))
         )
+        return with_window_range(panes.drop("window"), self.window)
 
 
 @dataclass(frozen=True)

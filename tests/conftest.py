@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shopwatch.operators.ordering import MIN_SLICE_ROWS
+from shopwatch.session import SESSION_SETTINGS
 from shopwatch.sources.feeds import SCHEMAS
 from tests.odd_data import odd_feeds
 from tests.support import write_feed
@@ -15,12 +16,11 @@ from tests.support import write_feed
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        SparkSession.builder.master("local[*,2]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))

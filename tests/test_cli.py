@@ -48,7 +48,8 @@ def test_a_job_prints_labelled_lines_and_a_second_run_doubles_nothing(run, order
 
 
 def test_settings_reach_the_job(spark, run, lines, tmp_path):
-    run("hot_items_job", *lines, "--output", tmp_path / "out", "--window", "1 minute", "--slide", "1 minute", "--top", 1)
+    settings = ["--window", "1 minute", "--slide", "1 minute", "--top", 1]
+    run("hot_items_job", *lines, "--output", tmp_path / "out", *settings)
     assert rows_of(Table(spark, f"{tmp_path}/out/ranking").read()) == [((START + 60) * 1000, 1, 7, 2)]
 
 
@@ -87,6 +88,16 @@ def test_lines_are_ingested_and_a_table_is_kept_current(spark, run, lines, order
     assert rows_of(Table(spark, f"{tmp_path}/status").read(), "order_id", "event_count") == [(1, 2), (2, 1)]
 
 
+def test_batch_table_jobs_take_their_settings(spark, run, orders, tmp_path):
+    receipts = Inbox(tmp_path, "receipt_events")
+    receipts.add(("a", "card", START + 70), ("b", "card", START))
+    feeds = ["--order-events", orders, "--receipt-events", receipts.path]
+    run("reconcile_payments", *feeds, "--bound", "10 seconds", "--output", tmp_path / "pairs")
+    assert rows_of(Table(spark, f"{tmp_path}/pairs/match").read(), "tx_id") == [("a",)]
+    (counts,) = run("late_rows", "receipt_events", "--input", receipts.path, "--output", tmp_path / "late")
+    assert json.loads(counts) == {"receipt_events": 1}
+
+
 def test_analyses_are_listed_and_run_by_name(run, orders):
     assert set(QUERIES) <= {line.split()[0] for line in run("list")}
     assert sorted(line.split("=")[-1] for line in run("query", "order_timeout_as_of", "--data", orders.parent)) == [

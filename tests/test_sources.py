@@ -58,6 +58,15 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_is_compacted_in_time(spark,
     assert len(table.superseded()) == 2
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_COMPACT_AFTER", 2)
+    table = Table(spark, str(tmp_path), key=["id"])
+    for label, rows in {"load": 100_000, "first": 1, "second": 2}.items():
+        table.upsert(spark.range(rows).withColumn("label", F.lit(label)), label)
+    assert rows_of(table.read().groupBy("label").count()) == [("load", 99_998), ("second", 2)]
+    assert not table.superseded()
+
+
 def test_a_write_that_fails_half_way_leaves_the_old_table(spark, tmp_path):
     table = Table(spark, str(tmp_path), key=["id"])
     table.upsert(spark.range(2), "good")

@@ -105,6 +105,12 @@ def test_a_backfill_replaces_whole_windows_and_keeps_the_others(spark, tmp_path)
     assert len(ranking.commits()) == 2
 
 
+def test_a_backfill_of_a_period_counts_the_whole_of_its_windows_and_no_others(spark, tmp_path):
+    events = views(spark, (1, START - 3301), (1, START - 3300), (1, START + 599), (1, START + 600))
+    ranking = backfill_ranking(events, str(tmp_path), since="2025-03-04T00:05", until="2025-03-04T01:10+01:00")
+    assert rows_of(ranking.read()) == [((START + 300) * 1000, 1, 1, 1), ((START + 600) * 1000, 1, 1, 1)]
+
+
 def test_reports_are_written_as_text_in_the_order_of_their_windows(spark, tmp_path):
     reports = format_reports(rank_items(views(spark, (7, START))), "item_id", "view_count", ITEM_REPORT)
     write_reports(reports, str(tmp_path))
