@@ -94,11 +94,17 @@ def scan(
     """
     position = _position(rows, key, order)
     cuts = _find_cuts(rows, position) if split_hot_keys else []
-    rows = _with_slice(rows, position, cuts)
-    hot_hashes = sorted({cut[0] for cut in cuts})
+    hot = _key_hash(key).isin(sorted({cut[0] for cut in cuts}))
+    known = _with_slice(rows, position, cuts)
+    together = [*key, "_slice"] if cuts or not key else key
+    # Sorting first keeps the scans' inputs, which mostly repeat the row's columns, out of the shuffle.
+    ordered = known.repartition(*together).sortWithinPartitions(*together, *order)
     for scans in passes:
-        rows = _apply(rows, key, order, scans, hot_hashes)
-    return rows.drop("_slice")
+        ordered = _within_slices(ordered, Window.partitionBy(*together).orderBy(*order), scans)
+        if cuts:
+            ordered = _across_slices(ordered, known.where(hot), key, order, scans)
+        known = ordered
+    return ordered.drop("_slice")
 
 
 def _earlier(order: WindowSpec) -> WindowSpec:
@@ -154,30 +160,25 @@ def _with_slice(rows: DataFrame, position: Sequence[Column], cuts: Sequence[tupl
     return rows.drop("_cuts", "_position")
 
 
-def _apply(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan], hot_hashes: Sequence[int]
+def _within_slices(rows: DataFrame, in_slice: WindowSpec, scans: Mapping[str, Scan]) -> DataFrame:
+    inputs = {f"_in_{name}": item.value for name, item in scans.items()}
+    values = {name: item.over(f"_in_{name}", in_slice) for name, item in scans.items()}
+    return rows.withColumns(inputs).withColumns(values).drop(*inputs)
+
+
+def _across_slices(
+    scanned: DataFrame, hot_rows: DataFrame, key: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    inputs = {name: f"_input{index}" for index, name in enumerate(scans)}
-    rows = rows.withColumns({inputs[name]: item.value for name, item in scans.items()})
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
-    near = rows.withColumns({name: item.over(inputs[name], in_slice) for name, item in scans.items()})
-    near = near.drop(*inputs.values())
-    if not hot_hashes:
-        return near
-
-    summaries = (
-        rows.where(_key_hash(key).isin(hot_hashes))
-        .groupBy(*key, "_slice")
-        .agg(
-            *[item.summarize(F.col(inputs[name]), F.struct(*order)).alias(inputs[name]) for name, item in scans.items()]
-        )
+    """Complete the values found within each slice with those from the key's other slices."""
+    summaries = hot_rows.groupBy(*key, "_slice").agg(
+        *[item.summarize(item.value, F.struct(*order)).alias(f"_in_{name}") for name, item in scans.items()]
     )
-    across_slices = Window.partitionBy(_key_hash(key), *key).orderBy("_slice")
+    slice_by_slice = Window.partitionBy(_key_hash(key), *key).orderBy("_slice")
     far = summaries.select(
         F.struct(*key, "_slice").alias("_group"),
-        *[item.over(inputs[name], across_slices).alias(inputs[name]) for name, item in scans.items()],
+        *[item.over(f"_in_{name}", slice_by_slice).alias(f"_far_{name}") for name, item in scans.items()],
     )
     # One row per slice of a hot key: at most twice _MAX_SLICES, whatever the size of the input.
-    joined = near.join(F.broadcast(far), F.struct(*key, "_slice") == F.col("_group"), "left")
-    combined = {name: item.combine(F.col(name), F.col(inputs[name])) for name, item in scans.items()}
-    return joined.withColumns(combined).drop("_group", *inputs.values())
+    joined = scanned.join(F.broadcast(far), F.struct(*key, "_slice") == F.col("_group"), "left")
+    combined = {name: item.combine(F.col(name), F.col(f"_far_{name}")) for name, item in scans.items()}
+    return joined.withColumns(combined).drop(*far.columns)

@@ -139,6 +139,7 @@ def sum_spans(rows: DataFrame, keys: Sequence[str], window: SlidingWindow, **tot
         rows.select(*keys, F.inline(F.array(*shares)))
         .where(first <= last)
         .withColumn("block", F.explode(blocks))
+        .repartition(*keys, "block")
         .select("*", F.inline(F.array(up, down)))
         .where(F.col("at") < block + window.block_ms)
         .select(*keys, "block", "at", *[(F.col(name) * F.col("sign")).alias(name) for name in totals])

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shopwatch.operators.patterns import strict_sequence
 from shopwatch.plans.catalog import QUERIES
 from shopwatch.plans.items.views import rank_items
 from shopwatch.sources.feeds import read_table
@@ -36,6 +37,13 @@ def test_the_item_ranking_shuffles_neither_raw_events_nor_whole_windows(cluster_
     assert len(before_shuffles) == 3
 
 
+def test_a_pattern_without_hot_keys_takes_one_shuffle_and_one_sort(cluster_like):
+    events = cluster_like.range(9000).selectExpr("id % 3000 AS key", "id AS time", "id % 7 > 1 AS failed")
+    steps = dict.fromkeys(("first", "second", "third"), events.failed)
+    operators = steps_of(strict_sequence(events, ["key"], ["time"], steps, within=5000))
+    assert (operators.count("Exchange"), operators.count("Sort")) == (1, 1)
+
+
 @pytest.mark.parametrize(
     "name",
     [
