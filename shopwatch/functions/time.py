@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
-DAY_MS = 24 * HOUR_MS
+HOURS_PER_DAY = 24
+DAY_MS = HOURS_PER_DAY * HOUR_MS
 
 # Event times lie strictly between -END_MS and END_MS, some 250,000 years from the epoch.
 END_MS = 8 * 10**15

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwatch.plans.feeds import ingest, quality
 from shopwatch.plans.generic import analyses
-from shopwatch.plans.items import history, rankings, shoppers, topic
+from shopwatch.plans.items import forecast, history, rankings, recommendations, shoppers, topic
 from shopwatch.plans.items import jobs as item_jobs
-from shopwatch.plans.items import models as item_models
 from shopwatch.plans.logins import failures, scoring
 from shopwatch.plans.logins import jobs as login_jobs
 from shopwatch.plans.orders import jobs as order_jobs
@@ -16,9 +15,8 @@ from shopwatch.plans.orders import lifecycle, risk
 from shopwatch.plans.overview import alerts, launcher
 from shopwatch.plans.payments import channels, reconciliation
 from shopwatch.plans.payments import jobs as payment_jobs
+from shopwatch.plans.traffic import anomalies, clients, paths, urls
 from shopwatch.plans.traffic import jobs as traffic_jobs
-from shopwatch.plans.traffic import models as traffic_models
-from shopwatch.plans.traffic import paths, urls
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -44,8 +42,8 @@ SUBJECTS: dict[str, list[Query]] = {
         shoppers.category_window_stats,
         shoppers.view_cart_buy_funnel,
         shoppers.approx_category_reach,
-        item_models.item_view_forecast,
-        item_models.item_recommendations,
+        forecast.item_view_forecast,
+        recommendations.item_recommendations,
     ],
     "traffic": [
         traffic_jobs.hot_urls_job,
@@ -61,8 +59,8 @@ SUBJECTS: dict[str, list[Query]] = {
         paths.page_transitions,
         paths.page_importance,
         paths.checkout_reach_probability,
-        traffic_models.client_traffic_clusters,
-        traffic_models.url_traffic_anomalies,
+        clients.client_traffic_clusters,
+        anomalies.url_traffic_anomalies,
     ],
     "logins": [
         login_jobs.login_fail_job,

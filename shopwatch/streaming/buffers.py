@@ -21,6 +21,7 @@ class Rows:
     """Every row on its own, released once no earlier row can come. For patterns and matching."""
 
     takes_late_rows: ClassVar[bool] = False
+    grain_ms: ClassVar[int] = 1
 
     def closes_at(self, time_ms: Column) -> Column:
         """The watermark from which a row of this time is late."""
@@ -48,6 +49,11 @@ class Panes:
     aggregates: Mapping[str, Column]
     takes_late_rows: ClassVar[bool] = True
 
+    @property
+    def grain_ms(self) -> int:
+        """Panes and windows close only when the watermark reaches a multiple of this."""
+        return self.window.pane_ms
+
     def closes_at(self, time_ms: Column) -> Column:
         """The watermark from which a row of this time is late."""
         return floor_to(time_ms, self.window.pane_ms) + self.window.pane_ms
@@ -71,6 +77,7 @@ class Sessions:
     keys: Sequence[str]
     aggregates: Mapping[str, Column]
     takes_late_rows: ClassVar[bool] = False
+    grain_ms: ClassVar[int] = 1
 
     def closes_at(self, time_ms: Column) -> Column:
         """The watermark from which a row of this time is late."""

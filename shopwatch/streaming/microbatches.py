@@ -99,7 +99,8 @@ class MicroBatchWriter:
             bypassing = list(overdue.values()) if self.buffer.takes_late_rows or not batch_id else []
             if bypassing:
                 released = released.unionByName(without_waiting(bypassing, self.buffer), allowMissingColumns=True)
-            if since < END_MS and (bypassing or until > max(since, 0)):
+            may_close = until // self.buffer.grain_ms > max(since, 0) // self.buffer.grain_ms
+            if since < END_MS and (bypassing or may_close):
                 self._publish(self.rules(released, step), step)
         finally:
             step.release()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shopwatch.operators.ordering import MIN_SLICE_ROWS
-from shopwatch.session import SESSION_SETTINGS
+from shopwatch.session import SESSION_SETTINGS, materialize
 from shopwatch.sources.feeds import SCHEMAS
 from tests.odd_data import odd_feeds
 from tests.support import write_feed
@@ -67,3 +67,18 @@ def side_by_side(request, started_cases):
         return started[request.node.nodeid].result()
 
     return call
+
+
+@pytest.fixture(scope="session")
+def start_queries(spark, data_dirs, started_cases):
+    """Start some queries on some data folders at once, and return a function that waits for a result."""
+    pool, _ = started_cases
+
+    def compute(query, data):
+        return materialize(query(spark, data_dirs[data]))
+
+    def start(queries, folders):
+        started = {(query, data): pool.submit(compute, query, data) for query in queries for data in folders}
+        return lambda query, data: started[query, data].result()
+
+    return start

@@ -17,9 +17,7 @@ from tests.support import Inbox, assert_same_rows, forget_last_batch, rows_of, s
 
 def deliveries_in_time_order(job, count):
     """The rows of a batch job's inputs, divided by time so that none of them is late."""
-    timed = {
-        feed.name: [(row.time_ms or 0, tuple(row.source)) for row in feed.rows.collect()] for feed in job.inputs
-    }
+    timed = {feed.name: [(row.time_ms or 0, tuple(row.source)) for row in feed.rows.collect()] for feed in job.inputs}
     times = sorted(time for rows in timed.values() for time, _ in rows)
     borders = [-(2**63), *[times[len(times) * part // count] for part in range(1, count)], 2**63]
     return [
@@ -62,6 +60,18 @@ def test_any_behavior_closes_windows_and_a_late_view_counts_only_in_open_ones(sp
     assert written.counts() == {"ranking": 2, "late/behavior_lines": 2}
 
 
+def test_nothing_is_written_while_time_stays_within_one_slide(spark, tmp_path):
+    inbox = Inbox(tmp_path, "behavior_lines")
+    job = hot_items(inbox.stream(spark))
+    commits = []
+    for seconds in (10, 300, 301):
+        inbox.add((f"1,7,1,pv,{START + seconds}",))
+        ranking = job.run(f"{tmp_path}/out").table("ranking")
+        commits.append(len(ranking.commits()))
+    assert commits == [1, 1, 2]
+    assert stored_rows(ranking) == [((START + 300) * 1000, 1, 7, 1)]
+
+
 def test_login_pairs_span_a_restart_and_disorder_is_allowed_up_to_its_bound(spark, tmp_path):
     inbox = Inbox(tmp_path, "login_events")
     job = login_failures(inbox.stream(spark), message="twice")

@@ -9,20 +9,35 @@ import numpy
 import pandas
 import pytest
 
-from shopwatch.plans.items.models import forecast_views, item_recommendations, item_view_forecast
+from shopwatch.plans.items.forecast import forecast_views, item_view_forecast
+from shopwatch.plans.items.recommendations import item_recommendations
 from shopwatch.plans.items.views import read_views
 from shopwatch.plans.logins import sql as logins
 from shopwatch.plans.logins.scoring import login_attack_score
 from shopwatch.plans.orders import sql as orders
 from shopwatch.plans.orders.risk import order_timeout_risk
 from shopwatch.plans.traffic import sql as traffic
-from shopwatch.plans.traffic.models import client_traffic_clusters, find_anomalies, url_traffic_anomalies
+from shopwatch.plans.traffic.anomalies import find_anomalies, url_traffic_anomalies
+from shopwatch.plans.traffic.clients import client_traffic_clusters
 from tests.odd_data import START
 from tests.support import assert_matches_sql, read_rows, rows_of, write_feed
 
-# The odd feeds are random, so only the large sample has anything to learn.
-LARGE = "sf0.1"
-each_size = pytest.mark.parametrize("data", ["odd", LARGE])
+# The odd feeds are random, so only the samples have anything to learn.
+SAMPLES = ("sf0.01", "sf0.1")
+each_size = pytest.mark.parametrize("data", ["odd", *SAMPLES])
+
+
+@pytest.fixture(scope="module")
+def result_of(start_queries):
+    queries = [
+        item_view_forecast,
+        item_recommendations,
+        order_timeout_risk,
+        login_attack_score,
+        client_traffic_clusters,
+        url_traffic_anomalies,
+    ]
+    return start_queries(queries, ["odd", *SAMPLES])
 
 
 def stored_views(data_dir):
@@ -37,17 +52,17 @@ def area_under_curve(scores, labels):
 
 
 @each_size
-def test_the_forecast_beats_the_last_hour_and_any_constant(spark, data_dirs, data):
+def test_the_forecast_beats_the_last_hour_and_any_constant(result_of, data_dirs, data):
     hourly = Counter((item, time // 3600) for _, item, time in stored_views(data_dirs[data]))
     latest = max(hour for _, hour in hourly)
-    rows = rows_of(item_view_forecast(spark, data_dirs[data]))
+    rows = rows_of(result_of(item_view_forecast, data))
     assert [row[:4] for row in rows] == sorted(
         (item, (hour + 2) * 3_600_000, count, hourly[item, hour + 1])
         for (item, hour), count in hourly.items()
         if latest - 24 <= hour < latest
     )
     assert all(0 <= row[4] < math.inf for row in rows)
-    if data == LARGE:
+    if data in SAMPLES:
         previous, actual, forecast = numpy.log1p([row[2:] for row in rows]).T
         error = numpy.mean((forecast - actual) ** 2)
         assert error <= 0.8 * numpy.mean((previous - actual) ** 2)
@@ -63,7 +78,7 @@ def test_no_forecast_depends_on_its_own_hour(spark, data_dirs):
 
 
 @each_size
-def test_recommendations_are_new_to_the_user_and_beat_popularity(spark, data_dirs, data):
+def test_recommendations_are_new_to_the_user_and_beat_popularity(result_of, data_dirs, data):
     views = [view for view in stored_views(data_dirs[data]) if view[0] is not None]
     cut = max(time for *_, time in views) - 86400
     seen = {(user, item) for user, item, time in views if time <= cut}
@@ -76,38 +91,40 @@ def test_recommendations_are_new_to_the_user_and_beat_popularity(spark, data_dir
     }
 
     lists = defaultdict(list)
-    for user, place, item, score in rows_of(item_recommendations(spark, data_dirs[data])):
+    for user, place, item, score in rows_of(result_of(item_recommendations, data)):
         lists[user].append((-score, item))
         assert place == len(lists[user]) and math.isfinite(score)
         assert item in viewers and (user, item) not in seen
     for user, items in baseline.items():
         assert lists[user] == sorted(lists[user])
         assert len({item for _, item in lists[user]}) == len(lists[user]) == len(items)
-    if data == LARGE:
+    if data in SAMPLES:
         hits = sum((user, item) in held_out for user in lists for _, item in lists[user])
         assert hits > sum((user, item) in held_out for user in baseline for item in baseline[user])
 
 
 @each_size
-def test_timeout_risks_rank_orders_and_are_calibrated(spark, data_dirs, data):
-    result = order_timeout_risk(spark, data_dirs[data])
+def test_timeout_risks_rank_orders_and_are_calibrated(result_of, data_dirs, data):
+    result = result_of(order_timeout_risk, data)
     assert_matches_sql(result.drop("risk"), orders.RISK_CASES, data_dirs[data])
     cases = result.toArrow().to_pandas()
     assert cases.risk.between(0, 1).all()
-    if data == LARGE:
+    if data in SAMPLES:
         assert area_under_curve(cases.risk, cases.timed_out) >= 0.58
         assert cases.risk.mean() == pytest.approx(cases.timed_out.mean(), abs=0.1)
 
 
 @each_size
-def test_attack_scores_tell_held_out_verdicts_apart(spark, data_dirs, data):
-    result = login_attack_score(spark, data_dirs[data])
+def test_attack_scores_tell_held_out_verdicts_apart(result_of, data_dirs, data):
+    result = result_of(login_attack_score, data)
     assert_matches_sql(result.drop("score"), logins.ACCOUNT_ROLES, data_dirs[data])
     accounts = result.toArrow().to_pandas()
     assert accounts.score.between(0, 1).all()
-    if data == LARGE:
+    if data in SAMPLES:
         held_out = accounts[accounts.data_role == "test"]
-        assert area_under_curve(held_out.score, held_out.verdict == "attacked") >= 0.9
+        # The promise depends on how many accounts of each verdict there are to learn from and to measure.
+        promised = 0.9 if held_out.verdict.value_counts().min() >= 100 else 0.7
+        assert area_under_curve(held_out.score, held_out.verdict == "attacked") >= promised
 
 
 def test_held_out_verdicts_change_no_attack_score(spark, data_dirs, tmp_path):
@@ -126,8 +143,8 @@ def test_held_out_verdicts_change_no_attack_score(spark, data_dirs, tmp_path):
 
 
 @each_size
-def test_clients_lie_near_the_centre_of_their_cluster(spark, data_dirs, data):
-    result = client_traffic_clusters(spark, data_dirs[data])
+def test_clients_lie_near_the_centre_of_their_cluster(result_of, data_dirs, data):
+    result = result_of(client_traffic_clusters, data)
     assert_matches_sql(result.drop("cluster_no"), traffic.CLIENT_PROFILES, data_dirs[data])
     clients = result.drop("ip").toArrow().to_pandas()
     assert set(clients.cluster_no) <= set(range(5))
@@ -136,7 +153,7 @@ def test_clients_lie_near_the_centre_of_their_cluster(spark, data_dirs, data):
     own = ((points.values - centres.loc[clients.cluster_no].values) ** 2).sum(axis=1)
     nearest = ((points.values[:, None] - centres.values) ** 2).sum(axis=2).min(axis=1)
     assert numpy.mean(own <= nearest + 1e-9) >= 0.95
-    if data == LARGE:
+    if data in SAMPLES:
         assert own.sum() <= 0.3 * ((points - points.mean()).values ** 2).sum()
 
 
@@ -157,10 +174,10 @@ def test_a_surge_and_a_drop_stand_out_from_the_daily_rhythm(spark):
 
 
 @each_size
-def test_anomalies_report_the_true_traffic_of_their_hour(spark, data_dirs, data):
+def test_anomalies_report_the_true_traffic_of_their_hour(result_of, data_dirs, data):
     requests = [row for row in read_rows(data_dirs[data], "access_events") if row["event_time_ms"] is not None]
     hourly = Counter((row["url"], (row["event_time_ms"] // 3_600_000 + 1) * 3_600_000) for row in requests)
-    found = rows_of(url_traffic_anomalies(spark, data_dirs[data]))
+    found = rows_of(result_of(url_traffic_anomalies, data))
     assert found
     for url, window_end, hits, expected, _, direction in found:
         assert hits == hourly[url, window_end]
