@@ -89,17 +89,19 @@ def with_match_flag(sides: DataFrame, key: str, time: str, bound: int, tie: Sequ
 def match_all_pairs(sides: DataFrame, key: str, time: str, bound: int, tie: Sequence[str] = ()) -> DataFrame:
     """Every left and right event of one key within the bound, and the events in no pair.
 
-    The result has the key, an ``outcome`` and the structs ``left`` and ``right``. Events are joined
-    on key and time slot, so a busy key is spread over time and the work follows the number of
-    matches rather than the square of the key's events.
+    The result has the key, an ``outcome`` and the structs ``left`` and ``right``. A left event first
+    finds the different times of right events in the time slots around it, and then joins the events of
+    the times within the bound. A busy key is thus spread over time, and only true matches are formed.
     """
     event, side, width = F.struct(*sides.columns), F.col("side"), 2 * bound + 1
     reach = F.sequence(floor_div(F.col(time) - bound, width), floor_div(F.col(time) + bound, width))
     left = sides.where(side == LEFT).select(key, event.alias("left"), F.explode(reach).alias("slot"))
-    right = sides.where(side == RIGHT).select(key, event.alias("right"), floor_div(F.col(time), width).alias("slot"))
+    right = sides.where(side == RIGHT).select(key, time, event.alias("right"))
+    right_times = right.select(key, time, floor_div(F.col(time), width).alias("slot")).distinct()
     pairs = (
-        left.join(right, [key, "slot"])
-        .where(F.abs(F.col("left")[time] - F.col("right")[time]) <= bound)
+        left.join(right_times, [key, "slot"])
+        .where(F.abs(F.col("left")[time] - F.col(time)) <= bound)
+        .join(right, [key, time])
         .select(key, F.lit(MATCH).alias("outcome"), "left", "right")
     )
     alone = (

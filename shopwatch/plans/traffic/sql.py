@@ -37,7 +37,7 @@ SPIKES = f"""
     FROM spiking GROUP BY url, episode
 """
 
-_ARRIVALS = f"(SELECT url, time_ms, clock_ms FROM {clocked(_REQUESTS, 'event_time_ms')})"
+_ARRIVALS = f"(SELECT seq, time_ms, clock_ms FROM {clocked(_REQUESTS, 'event_time_ms')})"
 LATE_DROPS = f"""
     SELECT window_end, count(*) FILTER (clock_ms IS NULL OR window_end - 1 > clock_ms - 60000) AS kept_count,
            count(*) - kept_count AS dropped_count
@@ -47,13 +47,15 @@ LATE_DROPS = f"""
 
 RANKING_CORRECTIONS = f"""
     WITH live_counts AS (
-        SELECT window_end, url, count(*) AS hit_count FROM {in_windows(_ARRIVALS, "time_ms", **TEN_MINUTES)}
+        SELECT window_end, url, count(*) AS hit_count
+        FROM {in_windows(_ARRIVALS, "time_ms", **TEN_MINUTES)} LEFT JOIN access_events USING (seq)
         WHERE clock_ms IS NULL OR window_end - 1 > clock_ms - 60000 GROUP BY ALL
-    )
+    ),
+    live AS MATERIALIZED {ranked("live_counts", "url", "hit_count", 5)},
+    whole AS MATERIALIZED ({_ranking(_REQUESTS)})
     SELECT window_end, place, live.url AS live_url, live.hit_count AS live_count,
            whole.url AS full_url, whole.hit_count AS full_count
-    FROM ({_ranking(_REQUESTS)}) whole
-    LEFT JOIN {ranked("live_counts", "url", "hit_count", 5)} live USING (window_end, place)
+    FROM whole LEFT JOIN live USING (window_end, place)
     WHERE live_url IS DISTINCT FROM full_url OR live_count IS DISTINCT FROM full_count
 """
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.functions.time import to_millis
+from shopwatch.session import is_local
 from shopwatch.sources.files import Files
 
 # Applied unless the session says otherwise: state on disk rather than on the heap, no read before
@@ -60,8 +61,7 @@ def start_query(
 
     trigger = {"processingTime": f"{to_millis(every)} milliseconds"} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_in_own_session).trigger(**trigger)
-    preferred = _PREFERRED | (_PREFERRED_WHEN_MOUNTED if Files(spark).is_mounted(checkpoint) else {})
-    with _ONE_START_AT_A_TIME, _streaming_settings(spark, preferred):
+    with _ONE_START_AT_A_TIME, _streaming_settings(spark, _preferred_settings(spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -110,6 +110,14 @@ def claim_folder(files: Files, folder: str, settings: Mapping[str, object]) -> N
         raise ValueError(f"{folder} holds a run with the settings {found}; use a new folder for {wanted}")
 
 
+def _preferred_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    preferred = _PREFERRED | (_PREFERRED_WHEN_MOUNTED if Files(spark).is_mounted(checkpoint) else {})
+    if is_local(spark):
+        # Each partition has a state store of its own, and Spark's default of 200 is meant for a cluster.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return preferred
+
+
 @contextmanager
 def _streaming_settings(spark: SparkSession, preferred: Mapping[str, str]) -> Iterator[None]:
     """Change the session only while a query starts; the query keeps its own copy."""

@@ -159,3 +159,15 @@ def test_a_stream_does_not_resume_with_other_settings(spark, tmp_path):
     login_failures(logins).run(f"{tmp_path}/out")
     with pytest.raises(ValueError, match="use a new folder"):
         login_failures(logins, bound="2 seconds").run(f"{tmp_path}/out")
+
+
+def test_a_local_stream_has_one_state_store_per_core_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    settings = session.conf.getAll
+    inbox = Inbox(tmp_path, "login_events")
+    inbox.add((1, "", "fail", START))
+    query = login_failures(inbox.stream(session)).start(f"{tmp_path}/out")
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.getAll == settings

@@ -126,6 +126,12 @@ def test_all_pairs_within_an_inclusive_bound(records, events, bound):
     assert_same_rows(outcomes_of(found), with_unmatched(pairs, records))
 
 
+def test_two_floods_just_beyond_the_bound_are_not_compared_row_by_row(spark):
+    sides = spark.range(400_000).selectExpr("0 AS key", "int(id % 2) AS side", "id % 2 * 4 AS time", "id AS seq")
+    outcomes = match_all_pairs(sides, "key", "time", 3, tie=["seq"]).groupBy("outcome").count()
+    assert rows_of(outcomes) == [("unmatched_left", 200_000), ("unmatched_right", 200_000)]
+
+
 def test_lookback_totals(records, events):
     probes, others = events.where("side = 0").drop("side"), events.where("side = 1")
     found = with_lookback_totals(probes, others, "key", "time", 10, "seq", {"recent": F.count("*")})
