@@ -19,7 +19,7 @@ from shopwatch.plans.items.jobs import start_daily_leaderboard
 from shopwatch.plans.items.shoppers import store_reach_summaries
 from shopwatch.plans.items.topic import run_topic_ranking, start_live_ranking
 from shopwatch.plans.orders.jobs import start_order_status
-from shopwatch.plans.overview.launcher import JOBS, MODES, build_job, job_feeds, job_settings
+from shopwatch.plans.overview.launcher import JOBS, MODES, build_job, job_feeds, job_settings, run_main_jobs
 from shopwatch.plans.payments.jobs import start_payment_ledger
 from shopwatch.plans.payments.reconciliation import reconcile_all_pairs
 from shopwatch.session import build_session
@@ -60,6 +60,8 @@ _SETTING_HELP = {
     "disorder": "how far a row may be behind the latest one before it is late",
     "on_error": "what an unusable row does: 'fail' or 'quarantine'",
     "every": "keep running, and look for new input at this interval",
+    "finish": "the stream has ended: close all that is still open",
+    "print": "also print the results as labelled lines",
     "since": "first window end to recompute, as an ISO time",
     "until": "last window end to recompute, as an ISO time",
     "delivery": "name of the delivery; a known name is skipped",
@@ -92,6 +94,11 @@ def _run_job(spark: SparkSession, arguments: Arguments) -> None:
         _print_counts(job.run(arguments.output, finish=arguments.finish, echo=arguments.print))
 
 
+def _run_all_jobs(spark: SparkSession, arguments: Arguments) -> None:
+    written = run_main_jobs(spark, arguments.data, arguments.output, mode=arguments.mode, echo=arguments.print)
+    print(json.dumps({job: folder.counts() for job, folder in written.items()}))
+
+
 def _run_topic_job(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.every and arguments.finish:
         raise ValueError("--every excludes --finish")
@@ -170,6 +177,11 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--mode", choices=MODES, default="batch")
         _add_job_options(job, job_settings(name))
 
+    all_jobs = command("all_jobs", _summary(run_main_jobs), _run_all_jobs)
+    all_jobs.add_argument("--mode", choices=MODES, default="batch")
+    _add_data(all_jobs)
+    _add_settings(all_jobs, {"print": False})
+
     on_topic = command("hot_items_topic_job", "Rank the most viewed items from a message topic.", _run_topic_job)
     _add_topic(on_topic)
     on_topic.add_argument("--group", default=DEFAULT_GROUP, help="consumer group")
@@ -190,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", "Run an analysis on a data folder.", _run_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
-    query.add_argument("--data", required=True, metavar="FOLDER", help="folder with one <feed>.parquet per feed")
+    _add_data(query)
     query.add_argument("--output", metavar="FOLDER", help="table to write; without it the rows are printed")
     command("list", "List the analyses.", None)
     return parser
@@ -210,9 +222,11 @@ def _add_settings(parser: argparse.ArgumentParser, defaults: Mapping[str, object
 
 
 def _add_job_options(parser: argparse.ArgumentParser, settings: Mapping[str, object]) -> None:
-    _add_settings(parser, {**settings, "every": None})
-    parser.add_argument("--finish", action="store_true", help="the stream has ended: close all that is still open")
-    parser.add_argument("--print", action="store_true", help="also print the results as labelled lines")
+    _add_settings(parser, {**settings, "every": None, "finish": False, "print": False})
+
+
+def _add_data(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="folder with one <feed>.parquet per feed")
 
 
 def _add_topic(parser: argparse.ArgumentParser) -> None:

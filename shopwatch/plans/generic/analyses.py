@@ -12,9 +12,7 @@ from shopwatch.plans.common import SLIDING_HOUR
 from shopwatch.sources.feeds import present, read_table
 
 _MICROS_PER_MILLI = 1000
-
-# Event ids repeat, so the type breaks the remaining ties, with a missing type last.
-_EVENT_ORDER = ("time_us", "event_id", "untyped", "event_type")
+_EVENT_ORDER = ("time_us", "event_id", "type_rank", "copy")
 
 
 def events_top_users(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
@@ -50,10 +48,8 @@ def events_value_windows(
 
 def events_error_pairs(spark: SparkSession, data_dir: str, within: str = "12 hours") -> DataFrame:
     """Two errors in a row of one user."""
-    error = F.col("event_type") == "error"
-    pairs = strict_sequence(
-        _user_events(spark, data_dir), ["user_id"], _EVENT_ORDER, {"first": error, "second": error}, _to_micros(within)
-    )
+    events, error = _user_events(spark, data_dir, "error"), F.col("event_type") == "error"
+    pairs = strict_sequence(events, ["user_id"], _EVENT_ORDER, {"first": error, "second": error}, _to_micros(within))
     return pairs.select(
         "user_id",
         F.col("first.event_id").alias("first_event_id"),
@@ -65,15 +61,8 @@ def events_error_pairs(spark: SparkSession, data_dir: str, within: str = "12 hou
 
 def events_signup_purchase(spark: SparkSession, data_dir: str, within: str = "24 hours") -> DataFrame:
     """Signups that are followed by a purchase in time, and those that are not."""
-    kind = F.col("event_type")
-    signups = followed_by(
-        _user_events(spark, data_dir),
-        ["user_id"],
-        _EVENT_ORDER,
-        kind == "signup",
-        kind == "purchase",
-        _to_micros(within),
-    )
+    events, kind = _user_events(spark, data_dir, "signup", "purchase"), F.col("event_type")
+    signups = followed_by(events, ["user_id"], _EVENT_ORDER, kind == "signup", kind == "purchase", _to_micros(within))
     return signups.select(
         "user_id",
         F.col("event_id").alias("signup_event_id"),
@@ -104,9 +93,19 @@ def orders_returns_match(spark: SparkSession, data_dir: str, bound: str = "365 d
     )
 
 
-def _user_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = present(read_table(spark, data_dir, "events"), "user_id", "ts")
-    return events.withColumns({"time_us": F.unix_micros("ts"), "untyped": F.isnull("event_type")})
+def _user_events(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
+    """The events with the integer columns that order them for a pattern of ``types``.
+
+    Ids repeat, so ``type_rank`` breaks ties: it sorts like the type as far as the pattern can tell, with a
+    missing type last. ``copy`` tells equal rows apart, so that a flood of them can be cut into slices.
+    """
+    kind = F.col("event_type")
+    order = {
+        "time_us": F.unix_micros("ts"),
+        "type_rank": sum(F.when(kind < name, 0).when(kind == name, 1).otherwise(2) for name in types),
+        "copy": F.col("_metadata.row_index"),
+    }
+    return present(read_table(spark, data_dir, "events").withColumns(order), "user_id", "ts")
 
 
 def _to_micros(duration: str) -> int:

@@ -6,9 +6,10 @@ import pytest
 
 from shopwatch.cli import main
 from shopwatch.plans.catalog import QUERIES
+from shopwatch.plans.overview.sql import OUTPUT_COUNTS
 from shopwatch.sources.tables import Table
 from tests.odd_data import START
-from tests.support import Inbox, rows_of
+from tests.support import Inbox, rows_of, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,6 +48,13 @@ def test_a_job_prints_labelled_lines_and_a_second_run_doubles_nothing(run, order
     assert run(*command) == [counts]
 
 
+def test_all_five_jobs_run_together_as_streams(run, data_dirs, tmp_path):
+    (printed,) = run("all_jobs", "--mode", "stream", "--data", data_dirs["odd"], "--output", tmp_path)
+    counts = json.loads(printed)
+    for job, output, rows in run_sql(OUTPUT_COUNTS, data_dirs["odd"])[1]:
+        assert counts[job][output] == rows
+
+
 def test_settings_reach_the_job(spark, run, lines, tmp_path):
     settings = ["--window", "1 minute", "--slide", "1 minute", "--top", 1]
     run("hot_items_job", *lines, "--output", tmp_path / "out", *settings)

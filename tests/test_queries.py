@@ -1,5 +1,7 @@
 """Every query with a fixed result against its plain SQL statement."""
 
+from datetime import datetime
+
 import pytest
 
 from shopwatch.plans.catalog import QUERIES
@@ -11,7 +13,7 @@ from shopwatch.plans.orders import sql as orders
 from shopwatch.plans.overview import sql as overview
 from shopwatch.plans.payments import sql as payments
 from shopwatch.plans.traffic import sql as traffic
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of, write_feed
 
 STATEMENTS = {
     "hot_items_job": items.RANKING_FROM_LINES,
@@ -111,3 +113,12 @@ def test_query_copes_with_empty_feeds(spark, data_dirs, side_by_side, name):
             assert result.isEmpty()
 
     side_by_side(check)
+
+
+@pytest.mark.parametrize("name", ["events_error_pairs", "events_signup_purchase"])
+def test_a_flood_of_equal_events_is_cut_into_slices_and_still_ordered_by_type(spark, tmp_path, name):
+    kinds = [None, "view", "signup", "rating", "purchase", "error", "click"]
+    write_feed(tmp_path / "events.parquet", "events", [(1, datetime(2025, 3, 4), 1, kind, 0.0) for kind in kinds] * 300)
+    result = QUERIES[name](spark, str(tmp_path))
+    assert "BroadcastHashJoin" in plan_of(result), "only slices need summaries joined to them"
+    assert assert_matches_sql(result, STATEMENTS[name], tmp_path) >= 299
