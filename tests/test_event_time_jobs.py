@@ -1,16 +1,20 @@
 """The event-time jobs on streams: restarts, watermarks, late rows and rejected rows."""
 
+import math
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopwatch.functions.parsing import RejectedRowError
+from shopwatch.functions.time import to_millis
 from shopwatch.plans.items.jobs import hot_items
 from shopwatch.plans.logins.jobs import login_failures
 from shopwatch.plans.orders.jobs import order_timeouts
 from shopwatch.plans.overview.launcher import JOBS, MAIN_JOBS, job_feeds
 from shopwatch.plans.payments.jobs import payment_matches
 from shopwatch.plans.traffic.jobs import visitor_sessions
-from shopwatch.sources.feeds import from_records, read_table
+from shopwatch.sources.feeds import SCHEMAS, from_records, read_table
 from tests.odd_data import START
 from tests.support import Inbox, assert_same_rows, forget_last_batch, rows_of, stored_rows
 
@@ -46,6 +50,32 @@ def test_a_stream_that_is_stopped_and_crashes_gives_the_batch_result(spark, data
     side_by_side(compare)
 
 
+@pytest.mark.parametrize("name", ["login_fail_job", "order_timeout_job", "payment_match_job"])
+def test_a_disordered_stream_gives_the_batch_result_without_late_rows(spark, data_dirs, tmp_path, side_by_side, name):
+    def compare(name):
+        stored = JOBS[name](*[read_table(spark, data_dirs["odd"], feed) for feed in job_feeds(name)])
+        arrivals = {feed.name: feed.rows.where("reason IS NULL").sort("source.seq").collect() for feed in stored.inputs}
+        inboxes = {feed: Inbox(tmp_path / name, feed) for feed in arrivals}
+        stream = JOBS[name](*[inbox.stream(spark) for inbox in inboxes.values()])
+        kept, late, clocks, watermark = defaultdict(list), defaultdict(list), defaultdict(int), -math.inf
+        for number in range(3):
+            for feed, rows in arrivals.items():
+                delivery = rows[len(rows) * number // 3 : len(rows) * (number + 1) // 3]
+                inboxes[feed].deliver([row.source for row in delivery])
+                for row in delivery:
+                    (late if row.time_ms < watermark else kept)[feed].append(row.source)
+                    clocks[feed] = max(clocks[feed], row.time_ms)
+            written = stream.run(f"{tmp_path}/{name}/output", finish=number == 2)
+            watermark = min(clocks.values()) - to_millis(stored.inputs[0].disorder)
+        for feed in arrivals:
+            assert late[feed]
+            assert_same_rows(stored_rows(written.table(f"late/{feed}")), late[feed])
+        batch = JOBS[name](*[spark.createDataFrame(kept[feed], SCHEMAS[feed]) for feed in arrivals])
+        assert_same_rows(rows_of(written.read()), rows_of(batch.results()))
+
+    side_by_side(compare)
+
+
 def test_any_behavior_closes_windows_and_a_late_view_counts_only_in_open_ones(spark, tmp_path):
     inbox = Inbox(tmp_path, "behavior_lines")
     job = hot_items(inbox.stream(spark), window="10 minutes", slide="5 minutes")
