@@ -8,14 +8,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwatch.llm.alignment import remove_shared_blocks
 from shopwatch.llm.bpe import encode_documents
-from shopwatch.llm.documents import text_bytes
+from shopwatch.llm.documents import WHITE_SPACE, text_bytes
+from shopwatch.llm.embeddings import find_similar_vectors
 from shopwatch.llm.language import fit_languages, identify_languages
 from shopwatch.llm.license_rules import BASE_RULES, RULES
 from shopwatch.llm.licenses import labels_of, scan_licenses
+from shopwatch.llm.minhash import find_near_duplicates
 from shopwatch.llm.packing import pack_documents
 from shopwatch.llm.quality import STATISTICS, apply_quality_rules
 from shopwatch.llm.sharding import shuffle_into_shards, write_shards
+from shopwatch.llm.substrings import remove_repeated_passages
 from shopwatch.session import new_run_folder
 from shopwatch.sources.feeds import feed_path
 
@@ -40,6 +44,19 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.93 or more within its label, and the group that they form."""
+    vectors = spark.read.parquet(feed_path(data_dir, "embeddings"))
+    return find_similar_vectors(vectors, min_cosine=0.93).select("vec_id", "n_links", "component_id", "kept")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier runs of 20 equal words, and a digest of those it keeps."""
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
+    shortened = remove_repeated_passages(read_documents(spark, data_dir), min_words=20)
+    return shortened.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus written as 16 shuffled shards of equal row counts, and the index of what the files hold."""
     sharded = shuffle_into_shards(read_documents(spark, data_dir), shards=16)
@@ -54,6 +71,18 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that it shares with earlier ones, and where they came from."""
+    return remove_shared_blocks(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_lines",
+        "n_removed_lines",
+        F.size("removed_blocks").cast("bigint").alias("n_blocks"),
+        F.array_min("removed_blocks.source_id").alias("first_source_id"),
+        "text",
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels, and the places of the four plainest mentions, suppressed or not."""
     base_rules = [RULES.index(rule) for rule in BASE_RULES]
@@ -80,6 +109,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where 85% of their five-word shingles are shared."""
+    grouped = find_near_duplicates(read_documents(spark, data_dir), min_percent=85)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4096 tokens."""
     pieces = pack_documents(read_documents(spark, data_dir), tokenizer_path(tokenizer_dir), END_OF_DOCUMENT)
