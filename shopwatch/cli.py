@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from shopwatch.functions.parsing import parse_access_lines, parse_behavior_lines
 from shopwatch.plans.catalog import QUERIES, SUBJECTS
 from shopwatch.plans.common import DISORDER
+from shopwatch.plans.feeds.archive import start_topic_archive
 from shopwatch.plans.feeds.ingest import ingested, start_behavior_dedup, start_line_ingest
 from shopwatch.plans.feeds.quality import store_late_rows
 from shopwatch.plans.items.history import backfill_ranking, merge_item_counts, store_item_counts
@@ -22,6 +23,7 @@ from shopwatch.plans.orders.jobs import start_order_status
 from shopwatch.plans.overview.launcher import JOBS, MODES, build_job, job_feeds, job_settings, run_main_jobs
 from shopwatch.plans.payments.jobs import start_payment_ledger
 from shopwatch.plans.payments.reconciliation import reconcile_all_pairs
+from shopwatch.plans.traffic.replay import replay_quarantine
 from shopwatch.session import build_session
 from shopwatch.sources.console import print_labelled
 from shopwatch.sources.feeds import FORMATS, read_feed
@@ -43,6 +45,7 @@ _TABLE_JOBS: dict[str, Callable] = {
     "merge_item_counts": merge_item_counts,
     "store_reach_summaries": store_reach_summaries,
     "reconcile_payments": reconcile_all_pairs,
+    "replay_log_quarantine": replay_quarantine,
 }
 _LINE_PARSERS = {"behavior_lines": parse_behavior_lines, "access_lines": parse_access_lines}
 _SETTING_HELP = {
@@ -52,6 +55,7 @@ _SETTING_HELP = {
     "report": "write one text report per window instead of one row per place",
     "url_pattern": "rank only the URLs in which this regular expression is found",
     "time_zone": "zone in which the log's times are written",
+    "lenient_times": "carry over parts of a log time that are out of range, instead of rejecting the line",
     "bound": "time limit between the two events",
     "limit": "count from which an alert is raised",
     "gap": "pause that ends a visit",
@@ -62,6 +66,7 @@ _SETTING_HELP = {
     "every": "keep running, and look for new input at this interval",
     "finish": "the stream has ended: close all that is still open",
     "print": "also print the results as labelled lines",
+    "print_input": "print the input records as labelled lines, to the 'console' or the output 'folder'",
     "since": "first window end to recompute, as an ISO time",
     "until": "last window end to recompute, as an ISO time",
     "delivery": "name of the delivery; a known name is skipped",
@@ -88,10 +93,11 @@ def _run_job(spark: SparkSession, arguments: Arguments) -> None:
         raise ValueError("--every needs --mode stream and excludes --finish")
     inputs, settings = _picked(arguments, job_feeds(name)), _picked(arguments, job_settings(name))
     job = build_job(spark, name, inputs, mode=arguments.mode, file_format=arguments.format, **settings)
+    printing = {"echo": arguments.print, "trace": arguments.print_input}
     if arguments.every:
-        job.start(arguments.output, every=arguments.every, echo=arguments.print).awaitTermination()
+        job.start(arguments.output, every=arguments.every, **printing).awaitTermination()
     else:
-        _print_counts(job.run(arguments.output, finish=arguments.finish, echo=arguments.print))
+        _print_counts(job.run(arguments.output, finish=arguments.finish, **printing))
 
 
 def _run_all_jobs(spark: SparkSession, arguments: Arguments) -> None:
@@ -102,7 +108,7 @@ def _run_all_jobs(spark: SparkSession, arguments: Arguments) -> None:
 def _run_topic_job(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.every and arguments.finish:
         raise ValueError("--every excludes --finish")
-    topic = Topic(arguments.topic, arguments.servers, arguments.topic_folder, arguments.group, arguments.start)
+    topic = _topic(arguments, group=arguments.group, start=arguments.start)
     options = {"echo": arguments.print, **_picked(arguments, job_settings("hot_items_job"))}
     if arguments.every:
         start_live_ranking(spark, topic, arguments.output, every=arguments.every, **options).wait()
@@ -111,10 +117,22 @@ def _run_topic_job(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _load_topic(spark: SparkSession, arguments: Arguments) -> None:
-    topic = Topic(arguments.topic, arguments.servers, arguments.topic_folder)
+    topic = _topic(arguments)
     publish_lines(read_feed(spark, "behavior_lines", arguments.behavior_lines, file_format=arguments.format), topic)
 
 
+def _archive_topic(spark: SparkSession, arguments: Arguments) -> None:
+    topic = _topic(arguments, group=arguments.group, start=arguments.start)
+    await_all(start_topic_archive(spark, topic, arguments.output, every=arguments.every))
+
+
+def _topic(arguments: Arguments, **consumer: str) -> Topic:
+    if not all("=" in setting for setting in arguments.client):
+        raise ValueError("--client takes NAME=VALUE")
+    options = dict(setting.split("=", 1) for setting in arguments.client)
+    return Topic(arguments.topic, arguments.servers, arguments.topic_folder, options=options, **consumer)
+
+
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     lines = read_feed(spark, arguments.feed, arguments.input, streaming=True, file_format=arguments.format)
     parse = _LINE_PARSERS[arguments.feed]
@@ -145,7 +163,7 @@ def _run_query(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.output:
         Table(spark, arguments.output).replace(result)
     else:
-        print_labelled(result, arguments.name)
+        print_labelled(result.limit(arguments.preview), arguments.name)
 
 
 def _print_counts(written: JobFolder) -> None:
@@ -175,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, build in JOBS.items():
         job = command(name, _summary(build), _run_job, job_feeds(name))
         job.add_argument("--mode", choices=MODES, default="batch")
-        _add_job_options(job, job_settings(name))
+        _add_job_options(job, {**job_settings(name), "print_input": None})
 
     all_jobs = command("all_jobs", _summary(run_main_jobs), _run_all_jobs)
     all_jobs.add_argument("--mode", choices=MODES, default="batch")
@@ -183,9 +201,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_settings(all_jobs, {"print": False})
 
     on_topic = command("hot_items_topic_job", "Rank the most viewed items from a message topic.", _run_topic_job)
-    _add_topic(on_topic)
-    on_topic.add_argument("--group", default=DEFAULT_GROUP, help="consumer group")
-    on_topic.add_argument("--start", choices=("earliest", "latest"), default="latest", help="where a new job begins")
+    archive = command("topic_archive_job", _summary(start_topic_archive), _archive_topic)
+    for consumer, start in ((on_topic, "latest"), (archive, "earliest")):
+        _add_topic(consumer)
+        consumer.add_argument("--group", default=DEFAULT_GROUP, help="consumer group")
+        consumer.add_argument("--start", choices=("earliest", "latest"), default=start, help="where a new job begins")
+    _add_settings(archive, {"every": None})
     _add_job_options(on_topic, job_settings("hot_items_job"))
     _add_topic(command("topic_load_job", _summary(publish_lines), _load_topic, ["behavior_lines"]))
 
@@ -203,7 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", "Run an analysis on a data folder.", _run_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
     _add_data(query)
-    query.add_argument("--output", metavar="FOLDER", help="table to write; without it the rows are printed")
+    query.add_argument("--output", metavar="FOLDER", help="table to write; without it a preview is printed")
+    query.add_argument("--preview", type=int, default=20, metavar="ROWS", help="rows in the preview (default: 20)")
     command("list", "List the analyses.", None)
     return parser
 
@@ -234,6 +256,7 @@ def _add_topic(parser: argparse.ArgumentParser) -> None:
     where.add_argument("--servers", metavar="HOST:PORT", help="Kafka bootstrap servers")
     where.add_argument("--topic-folder", metavar="FOLDER", help="folder that stands in for a broker")
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
+    parser.add_argument("--client", action="append", default=[], metavar="NAME=VALUE", help="a further client setting")
 
 
 def _feeds_and_settings(table_job: Callable) -> tuple[list[str], dict[str, object]]:

@@ -11,7 +11,7 @@ import zoneinfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import DAY_MS, END_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_div
+from shopwatch.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_div
 
 BEHAVIOR_FIELDS = ("user_id", "item_id", "category_id", "behavior", "event_time")
 ACCESS_FIELDS = ("ip", "user_name", "event_time_ms", "http_method", "url")
@@ -47,18 +47,20 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, *BEHAVIOR_FIELDS, reason.alias("reason"))
 
 
-def parse_access_lines(lines: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def parse_access_lines(lines: DataFrame, time_zone: str = "UTC", lenient: bool = False) -> DataFrame:
     """Parse ``ip user - dd/MM/yyyy:HH:mm:ss offset method url`` from column ``line``.
 
-    The time must exist in the calendar and is read in ``time_zone``; the line's offset is ignored.
+    The time is read in ``time_zone``; the line's offset is ignored. It must exist in the calendar, unless
+    ``lenient`` lets parts that are out of range carry over, so that 32 January is 1 February.
     """
     _check_time_zone(time_zone)
     reason = F.when(F.coalesce("url", F.lit("")) == "", _blank_or_short()).when(
         F.col("event_time_ms").isNull(), "bad_time"
     )
     fields = _once(_split(lines, " ", 7), _time=_field(3), url=_field(6))
+    read_time = _lenient_time_ms if lenient else _strict_time_ms
     return (
-        _once(fields, event_time_ms=_strict_time_ms(F.col("_time"), time_zone))
+        _once(fields, event_time_ms=read_time(F.col("_time"), time_zone))
         .withColumns({"ip": _field(0), "user_name": _field(1), "http_method": _field(5)})
         .select(*lines.columns, *ACCESS_FIELDS, reason.alias("reason"))
     )
@@ -71,15 +73,7 @@ def access_time_readings(lines: DataFrame) -> DataFrame:
     that 32 January is 1 February. ``zoned_ms`` also applies the line's offset, if it has one.
     """
     time, offset = F.col("_time"), _field(4)
-    year, month, day, hour, minute, second = _time_parts(time)
-    months = year * 12 + month - 1
-    month_start = F.make_date(floor_div(months, 12).cast("int"), F.pmod(months, F.lit(12)) + 1, F.lit(1))
-    lenient = (
-        (F.unix_date(month_start).cast("bigint") + day - 1) * DAY_MS
-        + hour * HOUR_MS
-        + minute * MINUTE_MS
-        + second * SECOND_MS
-    )
+    lenient = _lenient_time_ms(time, "UTC")
     offset_ms = F.when(
         offset.rlike(_OFFSET_SHAPE),
         F.when(offset.startswith("-"), -1).otherwise(1)
@@ -97,16 +91,19 @@ def access_time_readings(lines: DataFrame) -> DataFrame:
     )
 
 
+def missing_reason(*required: str) -> Column:
+    """The reason to reject a typed row: the first ``required`` column that is null."""
+    return F.coalesce(*[F.when(F.col(name).isNull(), f"no_{name}") for name in required])
+
+
 def with_missing_reason(rows: DataFrame, *required: str) -> DataFrame:
-    """Add ``reason`` to typed rows, naming the first ``required`` column that is null."""
-    missing = [F.when(F.col(name).isNull(), f"no_{name}") for name in required]
-    return rows.withColumn("reason", F.coalesce(*missing))
+    """Add the :func:`missing_reason` to typed rows."""
+    return rows.withColumn("reason", missing_reason(*required))
 
 
-def with_time_reason(checked: DataFrame, time_ms: Column) -> DataFrame:
-    """Also give a ``reason`` to rows whose time is too far from the epoch to calculate with."""
-    in_range = (time_ms > -END_MS) & (time_ms < END_MS)
-    return checked.withColumn("reason", F.coalesce("reason", F.when(in_range, None).otherwise("time_out_of_range")))
+def time_reason(reason: Column, fits: Column) -> Column:
+    """An earlier ``reason``, or else one for a row whose time gives results that 64 bits cannot hold."""
+    return F.coalesce(reason, F.when(fits, None).otherwise("time_out_of_range"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -175,6 +172,15 @@ def _strict_time_ms(time: Column, time_zone: str) -> Column:
     return F.when(time.rlike(_TIME_WITH_REAL_CLOCK), F.unix_millis(instant))
 
 
+def _lenient_time_ms(time: Column, time_zone: str) -> Column:
+    year, month, day, hour, minute, second = _time_parts(time)
+    months = year * 12 + month - 1
+    month_start = F.make_date(floor_div(months, 12).cast("int"), F.pmod(months, F.lit(12)) + 1, F.lit(1))
+    days = F.unix_date(month_start).cast("bigint") + day - 1
+    local_ms = days * DAY_MS + hour * HOUR_MS + minute * MINUTE_MS + second * SECOND_MS
+    return F.when(time.rlike(_TIME_SHAPE), F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(local_ms), time_zone)))
+
+
 def _check_time_zone(time_zone: str) -> None:
     if time_zone == "UTC" or re.fullmatch(r"[+-](0\d|1[0-7]):[0-5]\d", time_zone):
         return

@@ -13,8 +13,8 @@ HOUR_MS = 60 * MINUTE_MS
 HOURS_PER_DAY = 24
 DAY_MS = HOURS_PER_DAY * HOUR_MS
 
-# Event times lie strictly between -END_MS and END_MS, some 250,000 years from the epoch.
-END_MS = 8 * 10**15
+# Times are 64-bit integers.
+MIN_TIME, MAX_TIME = -(2**63), 2**63 - 1
 
 _UNIT_MS = {
     "millisecond": 1,
@@ -55,17 +55,22 @@ def floor_to(value: Column, step: int) -> Column:
 
 def floor_div(value: Column, step: int) -> Column:
     """Integer division towards minus infinity, exact over the whole 64-bit range."""
-    return F.call_function("div", floor_to(value, step), F.lit(step))
+    return F.call_function("div", value, F.lit(step)) - (value % step < 0).cast("int")
+
+
+def time_between(earlier: Column, later: Column) -> Column:
+    """The difference of two times. One that 64 bits cannot hold is cut to the largest that they can."""
+    return F.coalesce(F.try_subtract(later, earlier), F.when(later > earlier, MAX_TIME).when(later < earlier, -MAX_TIME))
 
 
 def seconds_to_millis(column: str) -> Column:
-    """A column of epoch seconds in epoch milliseconds."""
-    return F.col(column) * SECOND_MS
+    """A column of epoch seconds in epoch milliseconds; null if 64 bits cannot hold that."""
+    return F.try_multiply(F.col(column), F.lit(SECOND_MS))
 
 
 def utc_date(time_ms: Column) -> Column:
-    """The UTC date of a time in epoch milliseconds."""
-    return F.date_from_unix_date(floor_div(time_ms, DAY_MS).cast("int"))
+    """The UTC date of a time in epoch milliseconds; null if a date cannot hold it."""
+    return F.date_from_unix_date(floor_div(time_ms, DAY_MS).try_cast("int"))
 
 
 def utc_clock_text(time_ms: Column) -> Column:

@@ -5,21 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwatch.functions.time import time_between
 from shopwatch.operators.ordering import max_before, scan
 from shopwatch.operators.ranking import top_n_per_window
 from shopwatch.operators.windows import Share, SlidingWindow, aggregate_panes, sum_spans
 from shopwatch.session import materialize
 
 
-def with_lag(rows: DataFrame, time_ms: Column, arrival: str = "seq", feed: Sequence[str] = ()) -> DataFrame:
-    """The rows that have a time, with ``clock_ms`` and ``lag_ms``.
+def with_lag(rows: DataFrame, time: Column, arrival: str = "seq", feed: Sequence[str] = ()) -> DataFrame:
+    """The rows that have a time, with ``clock`` and ``lag`` in the unit of that time.
 
     The clock is the greatest time among the rows that arrived earlier, null for the first. The lag
     is how far the row's own time is behind it, 0 for the first. ``feed`` names the columns that tell
     feeds with separate clocks apart.
     """
-    clocked = scan(rows.where(time_ms.isNotNull()), feed, [arrival], {"clock_ms": max_before(time_ms)})
-    return clocked.withColumn("lag_ms", F.coalesce(F.col("clock_ms") - time_ms, F.lit(0)))
+    clocked = scan(rows.where(time.isNotNull()), feed, [arrival], {"clock": max_before(time)})
+    return clocked.withColumn("lag", F.coalesce(time_between(time, F.col("clock")), F.lit(0)))
 
 
 def first_open_end(time_ms: Column, watermark_ms: Column, window: SlidingWindow) -> Column:

@@ -10,9 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import floor_div
+from shopwatch.functions.time import floor_div, time_between
 from shopwatch.operators.ordering import following, previous, scan, sum_before
-from shopwatch.session import materialize
+from shopwatch.operators.skew import look_up
+from shopwatch.session import materialize, shuffle_partitions
 
 LEFT, RIGHT = 0, 1
 MATCH, UNMATCHED_LEFT, UNMATCHED_RIGHT = "match", "unmatched_left", "unmatched_right"
@@ -38,7 +39,7 @@ def match_one_to_one(
     before, after = F.col("_before"), F.col("_after")
 
     def links_to(other: Column) -> Column:
-        near = F.abs(F.col(time) - other[time]) <= bound
+        near = time_between(other[time], F.col(time)).between(-bound, bound)
         return F.coalesce(F.col(key).isNotNull() & (other["side"] != side) & near, F.lit(False))
 
     scanned = scan(
@@ -89,30 +90,29 @@ def with_match_flag(sides: DataFrame, key: str, time: str, bound: int, tie: Sequ
 def match_all_pairs(sides: DataFrame, key: str, time: str, bound: int, tie: Sequence[str] = ()) -> DataFrame:
     """Every left and right event of one key within the bound, and the events in no pair.
 
-    The result has the key, an ``outcome`` and the structs ``left`` and ``right``. A left event first
-    finds the different times of right events in the time slots around it, and then joins the events of
-    the times within the bound. A busy key is thus spread over time, and only true matches are formed.
+    The result has the key, an ``outcome`` and the structs ``left`` and ``right``. One pass over neighbours
+    tells which events have any partner. Of those, the left ones are dealt to salts, and each right one
+    is copied to the times and salts within its reach. A flood on either side is thus spread over the
+    tasks, and only true matches are formed.
     """
     event, side, width = F.struct(*sides.columns), F.col("side"), 2 * bound + 1
+    flagged = materialize(with_match_flag(sides, key, time, bound, tie))
+    salt = F.pmod(F.xxhash64(event), F.lit(shuffle_partitions(sides.sparkSession)))
+    left = flagged.where(F.col("matched") & (side == LEFT)).select(key, time, salt.alias("salt"), event.alias("left"))
+    right = flagged.where(F.col("matched") & (side == RIGHT))
     reach = F.sequence(floor_div(F.col(time) - bound, width), floor_div(F.col(time) + bound, width))
-    left = sides.where(side == LEFT).select(key, event.alias("left"), F.explode(reach).alias("slot"))
-    right = sides.where(side == RIGHT).select(key, time, event.alias("right"))
-    right_times = right.select(key, time, floor_div(F.col(time), width).alias("slot")).distinct()
+    wanted = left.drop("left").distinct().withColumn("slot", F.explode(reach))
     pairs = (
-        left.join(right_times, [key, "slot"])
-        .where(F.abs(F.col("left")[time] - F.col(time)) <= bound)
-        .join(right, [key, time])
+        look_up(right.select(key, floor_div(F.col(time), width).alias("slot"), event.alias("right")), wanted, [key, "slot"], "right")
+        .where(F.abs(F.col("right")[time] - F.col(time)) <= bound)
+        .join(left, [key, time, "salt"])
         .select(key, F.lit(MATCH).alias("outcome"), "left", "right")
     )
-    alone = (
-        with_match_flag(sides, key, time, bound, tie)
-        .where(~F.col("matched"))
-        .select(
-            key,
-            _unmatched_outcome().alias("outcome"),
-            F.when(side == LEFT, event).alias("left"),
-            F.when(side == RIGHT, event).alias("right"),
-        )
+    alone = flagged.where(~F.col("matched")).select(
+        key,
+        _unmatched_outcome().alias("outcome"),
+        F.when(side == LEFT, event).alias("left"),
+        F.when(side == RIGHT, event).alias("right"),
     )
     return pairs.unionByName(alone)
 

@@ -1,4 +1,4 @@
-"""Fitting Spark ML models on named feature expressions, with a plain answer when there is too little data."""
+"""Fitting Spark ML models on named feature expressions, with a plain answer when there is nothing to learn from."""
 
 from collections.abc import Sequence
 
@@ -28,8 +28,8 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: Colu
 
 
 def fit_value(training: DataFrame, features: Sequence[Column], label: Column, fallback: Column) -> Column:
-    """An expression for ``label``, from a ridge regression; ``fallback`` if there are too few examples."""
-    if training.count() <= 2 * len(features):
+    """An expression for ``label``, from a ridge regression; ``fallback`` if there is no example."""
+    if training.isEmpty():
         return fallback
     model = LinearRegression(regParam=_REGULARIZATION / 10, solver="normal").fit(_vectors(training, features, label))
     return _linear(model.intercept, model.coefficients, features)

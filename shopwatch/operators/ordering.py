@@ -10,11 +10,11 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shopwatch.session import shuffle_partitions
+from shopwatch.session import materialize, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 8192
@@ -75,6 +75,11 @@ def sum_before(value: Column) -> Scan:
     )
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth a slice of their own."""
+    return int(spark.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS))
+
+
 def scan(
     rows: DataFrame,
     key: Sequence[str],
@@ -88,22 +93,28 @@ def scan(
     with integer columns that are never null, and rows that tie in it must be interchangeable. An
     empty ``key`` orders the whole table.
 
-    The sample is taken at once and the hot keys are read once more for their summaries, so
-    materialize ``rows`` first if they are costly. Pass ``split_hot_keys=False`` where every key is
-    known to have few rows.
+    The sample is taken at once and the hot keys are read once more for the summaries of all
+    passes, so materialize ``rows`` first if they are costly. Pass ``split_hot_keys=False`` where every
+    key is known to have few rows.
     """
     position = _position(rows, key, order)
     cuts = _find_cuts(rows, position) if split_hot_keys else []
     hot = _key_hash(key).isin(sorted({cut[0] for cut in cuts}))
     known = _with_slice(rows, position, cuts)
     together = [*key, "_slice"] if cuts or not key else key
+    in_slice = Window.partitionBy(*together).orderBy(*order)
     # Sorting first keeps the scans' inputs, which mostly repeat the row's columns, out of the shuffle.
-    ordered = known.repartition(*together).sortWithinPartitions(*together, *order)
+    ordered, hot_rows = known.repartition(*together).sortWithinPartitions(*together, *order), known.where(hot)
+    if cuts and len(passes) > 1:
+        hot_rows = materialize(hot_rows)
     for scans in passes:
-        ordered = _within_slices(ordered, Window.partitionBy(*together).orderBy(*order), scans)
+        ordered = _within_slices(ordered, in_slice, scans)
         if cuts:
-            ordered = _across_slices(ordered, known.where(hot), key, order, scans)
-        known = ordered
+            far = _from_other_slices(hot_rows, key, order, scans)
+            if scans is not passes[-1]:
+                far = materialize(far)
+                hot_rows = _across_slices(_within_slices(hot_rows, in_slice, scans), far, key, scans)
+            ordered = _across_slices(ordered, far, key, scans)
     return ordered.drop("_slice")
 
 
@@ -166,18 +177,20 @@ def _within_slices(rows: DataFrame, in_slice: WindowSpec, scans: Mapping[str, Sc
     return rows.withColumns(inputs).withColumns(values).drop(*inputs)
 
 
-def _across_slices(
-    scanned: DataFrame, hot_rows: DataFrame, key: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
-) -> DataFrame:
-    """Complete the values found within each slice with those from the key's other slices."""
+def _from_other_slices(hot_rows: DataFrame, key: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """For each slice of a hot key, the values that the key's other slices give."""
     summaries = hot_rows.groupBy(*key, "_slice").agg(
         *[item.summarize(item.value, F.struct(*order)).alias(f"_in_{name}") for name, item in scans.items()]
     )
     slice_by_slice = Window.partitionBy(_key_hash(key), *key).orderBy("_slice")
-    far = summaries.select(
+    return summaries.select(
         F.struct(*key, "_slice").alias("_group"),
         *[item.over(f"_in_{name}", slice_by_slice).alias(f"_far_{name}") for name, item in scans.items()],
     )
+
+
+def _across_slices(scanned: DataFrame, far: DataFrame, key: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """Complete the values found within each slice with those from the key's other slices."""
     # One row per slice of a hot key: at most twice _MAX_SLICES, whatever the size of the input.
     joined = scanned.join(F.broadcast(far), F.struct(*key, "_slice") == F.col("_group"), "left")
     combined = {name: item.combine(F.col(name), F.col(f"_far_{name}")) for name, item in scans.items()}

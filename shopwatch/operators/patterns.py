@@ -5,13 +5,14 @@ unit of that time and is strict: events exactly ``within`` apart do not match. C
 boolean columns, combined with ``&``; a condition that is null is not met.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwatch.functions.time import time_between
 from shopwatch.operators.ordering import following, previous, scan
+from shopwatch.session import materialize
 
 
 def strict_sequence(
@@ -21,6 +22,7 @@ def strict_sequence(
     steps: Mapping[str, Column],
     within: int,
     keep: Sequence[str] = (),
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Directly consecutive events that meet ``steps`` in turn, each ``within`` of the one before.
 
@@ -36,9 +38,10 @@ def strict_sequence(
         # The wrapper is never null, so the scan sees the very next row and not the next match.
         passes.append({f"_before_{step}": previous(F.struct(progress.alias("progress")))})
         so_far = F.col(f"_before_{step}.progress")
-        progress = F.when(condition & (F.col(time) - so_far[last_step][time] < within), so_far.withField(step, event))
+        in_time = time_between(so_far[last_step][time], F.col(time)) < within
+        progress = F.when(condition & in_time, so_far.withField(step, event))
         last_step = step
-    matches = scan(events, key, order, *passes).select(*key, progress.alias("_match"))
+    matches = scan(events, key, order, *passes, split_hot_keys=split_hot_keys).select(*key, progress.alias("_match"))
     return matches.where(F.col("_match").isNotNull()).select(*key, "_match.*")
 
 
@@ -50,6 +53,7 @@ def followed_by(
     follow: Column,
     within: int | None,
     keep: Sequence[str] = (),
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Every ``start`` event with the first ``follow`` event after it, whatever lies in between.
 
@@ -58,10 +62,11 @@ def followed_by(
     """
     time = order[0]
     follower = following(F.when(follow, F.struct(time, *keep)))
-    starts = scan(events.where(start | follow), key, order, {"follower": follower}).where(start)
+    scanned = scan(events.where(start | follow), key, order, {"follower": follower}, split_hot_keys=split_hot_keys)
+    starts = scanned.where(start)
     if within is None:
         return starts
-    in_time = F.col("follower")[time] - F.col(time) < within
+    in_time = time_between(F.col(time), F.col("follower")[time]) < within
     return starts.withColumn("follower", F.when(in_time, F.col("follower")))
 
 
@@ -74,7 +79,7 @@ def unbroken_runs(
     ``run_start`` is a struct of the ``order`` columns of its first event.
     """
     time, position = F.col(order[0]), F.struct(*order)
-    continues = condition & (time - F.col("_before.time") < within)
+    continues = condition & (time_between(F.col("_before.time"), time) < within)
     scanned = scan(
         events,
         key,
@@ -102,7 +107,7 @@ def funnel_progress(
         # The latest way to the previous step also began latest, so it leaves the most time.
         passes.append({f"_began{number}": previous(began)})
         earlier = F.col(f"_began{number}")
-        began = F.when(condition & (time - earlier < within), earlier)
+        began = F.when(condition & (time_between(earlier, time) < within), earlier)
         reached.append(F.when(began.isNotNull(), number))
     return scan(events, key, order, *passes).select(*events.columns, F.greatest(F.lit(0), *reached).alias("step"))
 
@@ -111,26 +116,22 @@ def fixed_periods(events: DataFrame, key: str, time: str, weight: str, length: i
     """Sum ``weight`` over periods of a fixed ``length``, each started by the first event outside one.
 
     The result has the key, the period's start as ``time``, and the sum. Where a period starts depends
-    on all before it, which no window function can express, so the starts are found in one sorted
-    pass. That pass sees at most one row per key and time, and remembers only the current period.
+    on all before it, back to the last pause of at least ``length``. So a key is cut at such pauses, and
+    each stretch is folded on its own, with at most one entry per unit of time.
     """
-
-    def with_period_start(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        current_key = start = None
-        for batch in batches:
-            starts = []
-            for row_key, row_time in zip(batch[key].to_pylist(), batch[time].to_pylist()):
-                if start is None or row_key != current_key or row_time >= start + length:
-                    current_key, start = row_key, row_time
-                starts.append(start)
-            yield pyarrow.record_batch(
-                {key: batch[key], time: pyarrow.array(starts, batch[time].type), weight: batch[weight]}
-            )
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key, time).agg(F.sum(weight).alias(weight))
-
-    moments = summed(events)
-    return summed(
-        moments.repartition(key).sortWithinPartitions(key, time).mapInArrow(with_period_start, moments.schema)
-    )
+    moments = materialize(events.groupBy(key, time).agg(F.sum(weight).alias(weight)))
+    stretches = unbroken_runs(moments, [key], [time], F.lit(True), length).groupBy(key, "run_start")
+    entries = stretches.agg(F.sort_array(F.collect_list(F.struct(time, weight))).alias("entries"))
+
+    def state(ended: Column, running: Column) -> Column:
+        return F.struct(ended.alias("ended"), running.alias("running"))
+
+    def add(so_far: Column, entry: Column) -> Column:
+        ended, running = so_far["ended"], so_far["running"]
+        continued = state(ended, running.withField(weight, running[weight] + entry[weight]))
+        inside = time_between(running[time], entry[time]) < length
+        return F.when(inside, continued).otherwise(state(F.array_append(ended, running), entry))
+
+    start = state(F.array().cast(entries.schema["entries"].dataType.simpleString()), F.get("entries", 0))
+    rest = F.slice("entries", 2, F.size("entries"))
+    return entries.select(key, F.inline(F.aggregate(rest, start, add, lambda end: F.array_append(end["ended"], end["running"]))))

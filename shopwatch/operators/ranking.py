@@ -9,7 +9,7 @@ from shopwatch.operators.windows import SlidingWindow, count_spans, each_window
 from shopwatch.session import shuffle_partitions
 
 # Spark trims each task's rows to the best N before the shuffle only for N up to this size.
-MAX_PLACES = 1000
+_TRIMMED_PLACES = 1000
 # The spans of one block meet its bar in up to this many tasks.
 _MAX_BAR_COPIES = 64
 # Up to this many windows per event, expanding all spans is cheaper than finding the contenders.
@@ -17,14 +17,18 @@ _FEW_WINDOWS = 16
 
 
 def check_places(n: int) -> None:
-    """Refuse a ranking length that is not positive, or too long to be trimmed before the shuffle."""
-    if not isinstance(n, int) or not 1 <= n <= MAX_PLACES:
-        raise ValueError(f"a ranking has between 1 and {MAX_PLACES} places, got {n!r}")
+    """Refuse a ranking length that is not a positive whole number."""
+    if not isinstance(n, int) or n < 1:
+        raise ValueError(f"a ranking has at least 1 place, got {n!r}")
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], key: str, score: str, n: int) -> DataFrame:
     """The first ``n`` rows of each group by ``score`` descending, with their ``place`` from 1."""
     check_places(n)
+    if n > _TRIMMED_PLACES:
+        salt = F.pmod(F.hash(key), F.lit(shuffle_partitions(rows.sparkSession)))
+        in_part = F.row_number().over(Window.partitionBy(*groups, salt).orderBy(F.desc(score), key))
+        rows = rows.withColumn("place", in_part).where(F.col("place") <= n)
     best_first = Window.partitionBy(*groups).orderBy(F.desc(score), key)
     return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= n)
 

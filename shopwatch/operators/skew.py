@@ -27,7 +27,7 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], spread: str, **totals
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: str) -> DataFrame:
-    """The inner join of ``rows`` with a ``table`` of any size that has one row per key."""
+    """The inner join of ``rows`` with a ``table`` of any size that has few rows per key."""
     salted = _with_salt(rows, spread)
     copies = salted.select(*key, "_salt").distinct().join(table, list(key))
     return salted.join(copies, [*key, "_salt"]).drop("_salt")

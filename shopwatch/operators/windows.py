@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import floor_to, to_millis
+from shopwatch.functions.time import MAX_TIME, MIN_TIME, floor_to, to_millis
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,20 @@ class SlidingWindow:
         """The length of a block: the window ends whose spans are computed together."""
         return -(-self.size_ms // self.slide_ms) * self.slide_ms
 
+    @property
+    def min_time(self) -> int:
+        """The earliest time whose windows, and the block around them, 64 bits can hold."""
+        return MIN_TIME + self.size_ms + self.block_ms
+
+    @property
+    def max_end(self) -> int:
+        """The latest window end that 64 bits can hold."""
+        return MAX_TIME - (MAX_TIME - self.size_ms) % self.slide_ms
+
+    def fits(self, time_ms: Column) -> Column:
+        """Whether 64 bits can hold all windows of a time. Other times lie in no window."""
+        return time_ms.between(self.min_time, self.max_end - self.size_ms + self.slide_ms - 1)
+
     def first_end(self, time_ms: Column) -> Column:
         """The first window end after ``time_ms``, which is that of its first window."""
         return floor_to(time_ms - self.size_ms, self.slide_ms) + self.slide_ms + self.size_ms
@@ -83,7 +97,7 @@ def aggregate_panes(
 ) -> DataFrame:
     """Aggregate events per key and pane; ``first_end`` and ``last_end`` name the pane's windows."""
     panes = (
-        events.where(time_ms.isNotNull())
+        events.where(window.fits(time_ms))
         .groupBy(*keys, floor_to(time_ms, window.pane_ms).alias("pane_start"))
         .agg(*[value.alias(name) for name, value in aggregates.items()])
     )
@@ -107,7 +121,8 @@ def count_members(
     becomes a sum. ``merges`` aggregate the panes' other columns. Null members are not counted.
     """
     in_order = Window.partitionBy(*keys, member).orderBy("last_end", "first_end")
-    new_from = F.greatest("first_end", F.lag("last_end").over(in_order) + window.slide_ms)
+    reached = F.coalesce(F.lag("last_end").over(in_order), F.lit(MIN_TIME))
+    new_from = F.greatest("first_end", F.least(reached, F.lit(MAX_TIME - window.slide_ms)) + window.slide_ms)
     return (
         panes.withColumn("new_from", new_from)
         .groupBy(*keys, "first_end", "last_end", "new_from")
@@ -134,19 +149,20 @@ def sum_spans(rows: DataFrame, keys: Sequence[str], window: SlidingWindow, **tot
     first, last, block = F.col("first_end"), F.col("last_end"), F.col("block")
     blocks = F.sequence(window.block_of(first), window.block_of(last), F.lit(window.block_ms).cast("bigint"))
     up = F.struct(F.greatest(first, block).alias("at"), F.lit(1).alias("sign"))
-    down = F.struct((last + window.slide_ms).alias("at"), F.lit(-1).alias("sign"))
+    down = F.struct(F.try_add(last, F.lit(window.slide_ms)).alias("at"), F.lit(-1).alias("sign"))
     steps = (
         rows.select(*keys, F.inline(F.array(*shares)))
         .where(first <= last)
         .withColumn("block", F.explode(blocks))
         .repartition(*keys, "block")
         .select("*", F.inline(F.array(up, down)))
-        .where(F.col("at") < block + window.block_ms)
+        .where(F.col("at") - block < window.block_ms)
         .select(*keys, "block", "at", *[(F.col(name) * F.col("sign")).alias(name) for name in totals])
     )
     in_order = Window.partitionBy(*keys, "block").orderBy("at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    next_step = F.coalesce(F.lead("at").over(in_order), block + window.block_ms)
+    reach = window.block_ms - window.slide_ms
+    span_end = F.coalesce(F.lead("at").over(in_order) - window.slide_ms, F.least(block, F.lit(window.max_end - reach)) + reach)
     any_total = F.lit(False)
     for name in totals:
         any_total |= F.col(name) != 0
@@ -154,7 +170,7 @@ def sum_spans(rows: DataFrame, keys: Sequence[str], window: SlidingWindow, **tot
         *keys,
         "block",
         F.col("at").alias("first_end"),
-        (next_step - window.slide_ms).alias("last_end"),
+        span_end.alias("last_end"),
         *[F.sum(name).over(so_far).alias(name) for name in totals],
     ).where((first <= last) & any_total)
 
@@ -197,7 +213,7 @@ def sliding_aggregate(
     if any(measure.merge is None for measure in measures.values()):
         if distinct:
             aggregates[distinct[0]] = F.count_distinct(distinct[1])
-        timed = events.where(time_ms.isNotNull()).withColumn("pane_start", time_ms)
+        timed = events.where(window.fits(time_ms)).withColumn("pane_start", time_ms)
         copies = each_window(with_window_range(timed, window), window)
         return copies.groupBy(*keys, "window_end").agg(*[value.alias(name) for name, value in aggregates.items()])
     pane_keys = [*keys, distinct[1]] if distinct else keys

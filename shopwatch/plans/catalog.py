@@ -15,7 +15,7 @@ from shopwatch.plans.orders import lifecycle, risk
 from shopwatch.plans.overview import alerts, launcher
 from shopwatch.plans.payments import channels, reconciliation
 from shopwatch.plans.payments import jobs as payment_jobs
-from shopwatch.plans.traffic import anomalies, clients, paths, urls
+from shopwatch.plans.traffic import anomalies, clients, paths, replay, urls
 from shopwatch.plans.traffic import jobs as traffic_jobs
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -47,6 +47,7 @@ SUBJECTS: dict[str, list[Query]] = {
     ],
     "traffic": [
         traffic_jobs.hot_urls_job,
+        replay.log_quarantine_replay_job,
         traffic_jobs.ip_rate_alerts,
         traffic_jobs.visitor_sessions_stream,
         urls.url_window_counts,
@@ -111,13 +112,14 @@ SUBJECTS: dict[str, list[Query]] = {
         quality.lateness_bound_sweep,
         quality.late_rows_side_output,
     ],
-    "overview": [launcher.all_jobs_run, alerts.alert_dashboard],
+    "overview": [launcher.all_jobs_run, launcher.job_input_trace, alerts.alert_dashboard],
     "generic": [
         analyses.events_top_users,
         analyses.events_value_windows,
         analyses.events_error_pairs,
         analyses.events_signup_purchase,
         analyses.orders_returns_match,
+        analyses.operators_on_streams,
     ],
 }
 

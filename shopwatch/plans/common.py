@@ -5,18 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.functions.parsing import with_missing_reason
+from shopwatch.functions.parsing import missing_reason, time_reason
 from shopwatch.functions.reports import ReportStyle, format_reports
-from shopwatch.functions.time import SECOND_MS, to_millis
+from shopwatch.functions.time import SECOND_MS, seconds_to_millis, to_millis
 from shopwatch.operators.lateness import with_lag
 from shopwatch.operators.ranking import check_places, top_n_per_window
-from shopwatch.operators.windows import Share, SlidingWindow, sum_spans
+from shopwatch.operators.windows import SlidingWindow
 from shopwatch.session import materialize, new_run_folder
 from shopwatch.sources.tables import Table
 from shopwatch.streaming.buffers import Panes
 from shopwatch.streaming.inputs import JobInput
 from shopwatch.streaming.jobs import EventTimeJob
-from shopwatch.streaming.steps import Step, closing_panes
+from shopwatch.streaming.steps import Step, closed_counts
 
 SLIDING_HOUR = SlidingWindow.of("1 hour", "5 minutes")
 SLIDING_TEN_MINUTES = SlidingWindow.of("10 minutes", "5 seconds")
@@ -36,16 +36,19 @@ def time_column(feed: str) -> str:
     return "event_time_ms" if feed == "access_events" else "event_time"
 
 
-def time_ms(feed: str) -> Column:
-    """A typed feed's event time in epoch milliseconds; null if 64 bits cannot hold it."""
-    time = F.col(time_column(feed))
-    return time if feed == "access_events" else F.try_multiply(time, F.lit(SECOND_MS))
+def time_unit_ms(feed: str) -> int:
+    """The milliseconds in one unit of a typed feed's time."""
+    return 1 if feed == "access_events" else SECOND_MS
 
 
-def with_on_time(feed: str, rows: DataFrame, disorder: str | None = None) -> DataFrame:
-    """A typed feed's rows that have a time, with their ``lag_ms`` and whether they arrived ``on_time``."""
-    arrivals = with_lag(rows, time_ms(feed)).drop("clock_ms")
-    return arrivals.withColumn("on_time", F.col("lag_ms") <= to_millis(disorder or DISORDER[feed]))
+def with_on_time(feed: str, rows: DataFrame) -> DataFrame:
+    """A typed feed's rows that have a time, and whether they arrived ``on_time``.
+
+    ``lag_ms`` says how far behind they were, and is null if 64 bits cannot hold that.
+    """
+    lag, unit = F.col("lag"), time_unit_ms(feed)
+    judged = {"lag_ms": F.try_multiply(lag, F.lit(unit)), "on_time": lag <= to_millis(DISORDER[feed]) // unit}
+    return with_lag(rows, F.col(time_column(feed))).withColumns(judged).drop("clock", "lag")
 
 
 def typed_input(
@@ -55,18 +58,20 @@ def typed_input(
     wanted: Column,
     required: tuple[str, ...] = (),
     disorder: str | None = None,
+    window: SlidingWindow | None = None,
     **derived: Column,
 ) -> JobInput:
-    """A typed feed as a job input. Rows without a time or a ``required`` column are rejected."""
-    return JobInput(
-        name=feed,
-        checked=with_missing_reason(rows, *required, time_column(feed)),
-        source_columns=rows.columns,
-        time_ms=time_ms(feed),
-        disorder=disorder or DISORDER[feed],
-        wanted=wanted,
-        columns={name: F.col(name) for name in columns} | derived,
-    )
+    """A typed feed as a job input. Rows without a time or a ``required`` column are rejected.
+
+    Time stays in the feed's own unit. For a job with a ``window`` it is in milliseconds, and rows
+    whose window ends would not fit 64 bits are rejected too.
+    """
+    time, unit, reason = F.col(time_column(feed)), time_unit_ms(feed), missing_reason(*required, time_column(feed))
+    if window:
+        time, unit = time if unit == 1 else seconds_to_millis(time_column(feed)), 1
+        reason = time_reason(reason, window.fits(time))
+    delay = to_millis(disorder or DISORDER[feed]) // unit
+    return JobInput(feed, rows, rows.columns, reason, time, delay, wanted, {name: F.col(name) for name in columns} | derived)
 
 
 def ranking_job(
@@ -102,11 +107,6 @@ def ranking_job(
     )
 
 
-def closed_counts(panes: DataFrame, key: str, count: str, window: SlidingWindow, step: Step) -> DataFrame:
-    """The spans of ``count`` per key over the windows that close in this step."""
-    return sum_spans(closing_panes(panes, window, step), [key], window, **{count: Share.of(count)})
-
-
 def run_to_end(job: EventTimeJob) -> DataFrame:
     """Run a job over all of its input in a new folder, and read back what it wrote."""
     return job.run(new_run_folder(job.spark, job.name), finish=True).read()

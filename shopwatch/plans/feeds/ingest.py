@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.functions.parsing import (
@@ -15,7 +16,7 @@ from shopwatch.functions.parsing import (
     rejected,
     with_missing_reason,
 )
-from shopwatch.session import new_run_folder, run_together
+from shopwatch.session import new_run_folder
 from shopwatch.sources.feeds import read_stream
 from shopwatch.sources.tables import JobFolder
 from shopwatch.streaming.queries import await_all, start_query
@@ -46,11 +47,15 @@ def start_line_ingest(
     target = ingested(lines.sparkSession, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse(batch)
+        parsed = parse(batch).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist()
         parts = {QUARANTINE: rejected(parsed, *lines.columns), RECORDS: accepted(parsed).drop("line")}
-        if on_error == "fail":
-            refuse_rejected(parts[QUARANTINE])
-        run_together(target.spark, lambda name: target.table(name).append(parts[name], batch_id), parts)
+        try:
+            if on_error == "fail":
+                refuse_rejected(parts[QUARANTINE])
+            for name, rows in parts.items():
+                target.table(name).append(rows, batch_id)
+        finally:
+            parsed.unpersist()
 
     return start_query(lines, write_batch, f"{folder}/_checkpoint", every=every)
 

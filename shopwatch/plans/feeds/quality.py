@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopwatch.functions.parsing import access_time_readings, parse_access_lines, parse_behavior_lines
 from shopwatch.functions.time import SECOND_MS
 from shopwatch.operators.lateness import with_lag
-from shopwatch.plans.common import time_column, time_ms, with_on_time
+from shopwatch.plans.common import time_column, time_unit_ms, with_on_time
 from shopwatch.session import new_run_folder, run_together
 from shopwatch.sources.feeds import read_table
 from shopwatch.sources.tables import JobFolder
@@ -79,22 +79,22 @@ def lateness_bound_sweep(
 ) -> DataFrame:
     """How many rows of each feed would be late under several disorder bounds, given in seconds."""
     times = [
-        read_table(spark, data_dir, feed).select(F.lit(feed).alias("feed"), "seq", time_ms(feed).alias("time_ms"))
+        read_table(spark, data_dir, feed).select(F.lit(feed), F.lit(SECOND_MS // time_unit_ms(feed)), "seq", time_column(feed))
         for feed in FEED_KEYS
     ]
-    lags = with_lag(reduce(DataFrame.union, times), F.col("time_ms"), feed=["feed"]).select("feed", "lag_ms")
+    lags = with_lag(reduce(DataFrame.union, times).toDF("feed", "per_second", "seq", "time"), F.col("time"), feed=["feed"])
     # One row without a lag per feed keeps an empty feed in the report.
     all_feeds = spark.range(1).select(F.explode(F.lit(list(FEED_KEYS))).alias("feed"))
     late = [
         F.struct(
-            F.lit(bound).alias("bound_seconds"), F.count_if(F.col("lag_ms") > bound * SECOND_MS).alias("late_count")
+            F.lit(bound).alias("bound_seconds"), F.count_if(F.col("lag") > bound * F.col("per_second")).alias("late_count")
         )
         for bound in bounds
     ]
     return (
         lags.unionByName(all_feeds, allowMissingColumns=True)
         .groupBy("feed")
-        .agg(F.count("lag_ms").alias("row_count"), F.array(*late).alias("late"))
+        .agg(F.count("lag").alias("row_count"), F.array(*late).alias("late"))
         .select("feed", "row_count", F.inline("late"))
         .select(
             "feed",

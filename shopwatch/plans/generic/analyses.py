@@ -1,24 +1,25 @@
 """Windows, patterns and matching on an application's ``events`` and on wholesale ``orders``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwatch.functions.time import to_millis
 from shopwatch.operators.matching import match_one_to_one, stack_sides
-from shopwatch.operators.patterns import followed_by, strict_sequence
-from shopwatch.operators.ranking import sliding_top_n
 from shopwatch.operators.windows import Measure, SlidingWindow, sliding_aggregate
-from shopwatch.plans.common import SLIDING_HOUR
-from shopwatch.sources.feeds import present, read_table
+from shopwatch.plans.common import SLIDING_HOUR, run_to_end
+from shopwatch.session import run_together
+from shopwatch.sources.feeds import present, read_stream, read_table
+from shopwatch.streaming import operators
+from shopwatch.streaming.inputs import stack
+from shopwatch.streaming.jobs import EventTimeJob
 
 _MICROS_PER_MILLI = 1000
-_EVENT_ORDER = ("time_us", "event_id", "type_rank", "copy")
+_TIE = ("event_id", "type_rank", "copy")
 
 
 def events_top_users(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The users with most views per sliding hour."""
-    views = present(read_table(spark, data_dir, "events"), "user_id").where(F.col("event_type") == "view")
-    return sliding_top_n(views, "user_id", F.unix_millis("ts"), SLIDING_HOUR, top, "view_count")
+    return _top_users(read_table(spark, data_dir, "events"), top).results()
 
 
 def events_value_windows(
@@ -48,26 +49,24 @@ def events_value_windows(
 
 def events_error_pairs(spark: SparkSession, data_dir: str, within: str = "12 hours") -> DataFrame:
     """Two errors in a row of one user."""
-    events, error = _user_events(spark, data_dir, "error"), F.col("event_type") == "error"
-    pairs = strict_sequence(events, ["user_id"], _EVENT_ORDER, {"first": error, "second": error}, _to_micros(within))
+    pairs = _error_pairs(read_table(spark, data_dir, "events"), within).results()
     return pairs.select(
         "user_id",
         F.col("first.event_id").alias("first_event_id"),
         F.col("second.event_id").alias("second_event_id"),
-        F.col("first.time_us").alias("first_us"),
-        F.col("second.time_us").alias("second_us"),
+        F.unix_micros("first.ts").alias("first_us"),
+        F.unix_micros("second.ts").alias("second_us"),
     )
 
 
 def events_signup_purchase(spark: SparkSession, data_dir: str, within: str = "24 hours") -> DataFrame:
     """Signups that are followed by a purchase in time, and those that are not."""
-    events, kind = _user_events(spark, data_dir, "signup", "purchase"), F.col("event_type")
-    signups = followed_by(events, ["user_id"], _EVENT_ORDER, kind == "signup", kind == "purchase", _to_micros(within))
+    signups = _signups(read_table(spark, data_dir, "events"), within).results()
     return signups.select(
         "user_id",
         F.col("event_id").alias("signup_event_id"),
-        F.col("time_us").alias("signup_us"),
-        F.col("follower.time_us").alias("purchase_us"),
+        F.unix_micros("ts").alias("signup_us"),
+        F.unix_micros("follower.ts").alias("purchase_us"),
         F.when(F.col("follower").isNull(), "timeout").otherwise("match").alias("outcome"),
     )
 
@@ -93,7 +92,48 @@ def orders_returns_match(spark: SparkSession, data_dir: str, bound: str = "365 d
     )
 
 
-def _user_events(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
+def operators_on_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top users, error pairs, signups and click-purchase matches from the stream, by the calls that serve tables."""
+
+    def events() -> DataFrame:
+        return read_stream(spark, data_dir, "events")
+
+    def listed(name: str, rows: DataFrame, first: Column | str, second: Column | str, *more: str) -> DataFrame:
+        times = F.unix_micros(first).alias("first_us"), F.unix_micros(second).alias("second_us")
+        return rows.select(F.lit(name).alias("operator_name"), "user_id", *times, *more)
+
+    kind, end = F.col("event_type"), F.col("window_end")
+    clicks = _user_events(events(), "click", "purchase")
+    matching = operators.match_one_to_one(clicks, "user_id", "ts", kind == "click", kind == "purchase", "12 hours", tie=_TIE)
+    jobs = _top_users(events(), 3), _error_pairs(events(), "12 hours"), _signups(events(), "24 hours"), matching
+    ranking, pairs, signups, matches = run_together(spark, run_to_end, jobs)
+    window = F.timestamp_millis(end - SLIDING_HOUR.size_ms), F.timestamp_millis(end)
+    return stack(
+        [
+            listed("top_n", ranking, *window, "place", "view_count"),
+            listed("strict_sequence", pairs, "first.ts", "second.ts"),
+            listed("followed_by", signups, "ts", "follower.ts"),
+            listed("one_to_one", matches, "left.ts", "right.ts"),
+        ]
+    )
+
+
+def _top_users(events: DataFrame, top: int) -> EventTimeJob:
+    known, is_view = present(events, "user_id"), F.col("event_type") == "view"
+    return operators.sliding_top_n(known, "user_id", "ts", SLIDING_HOUR, top, where=is_view, name="view_count")
+
+
+def _error_pairs(events: DataFrame, within: str) -> EventTimeJob:
+    steps = dict.fromkeys(("first", "second"), F.col("event_type") == "error")
+    return operators.strict_sequence(_user_events(events, "error"), ["user_id"], "ts", steps, within, tie=_TIE)
+
+
+def _signups(events: DataFrame, within: str) -> EventTimeJob:
+    ordered, kind = _user_events(events, "signup", "purchase"), F.col("event_type")
+    return operators.followed_by(ordered, ["user_id"], "ts", kind == "signup", kind == "purchase", within, tie=_TIE)
+
+
+def _user_events(events: DataFrame, *types: str) -> DataFrame:
     """The events with the integer columns that order them for a pattern of ``types``.
 
     Ids repeat, so ``type_rank`` breaks ties: it sorts like the type as far as the pattern can tell, with a
@@ -101,11 +141,10 @@ def _user_events(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
     """
     kind = F.col("event_type")
     order = {
-        "time_us": F.unix_micros("ts"),
         "type_rank": sum(F.when(kind < name, 0).when(kind == name, 1).otherwise(2) for name in types),
         "copy": F.col("_metadata.row_index"),
     }
-    return present(read_table(spark, data_dir, "events").withColumns(order), "user_id", "ts")
+    return present(events.withColumns(order), "user_id").drop("value")
 
 
 def _to_micros(duration: str) -> int:

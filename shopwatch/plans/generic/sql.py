@@ -48,6 +48,31 @@ SIGNUP_OUTCOMES = f"""
         ON purchase.user_id = signup.user_id AND signup.position < purchase.position
 """
 
+_CLICK_MATCHES = """
+    WITH RECURSIVE ordered AS MATERIALIZED (
+        SELECT user_id, event_type, epoch_us(ts) AS time_us,
+               row_number() OVER (PARTITION BY user_id ORDER BY ts, event_type) AS position
+        FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IN ('click', 'purchase')
+    ),
+    walked AS (
+        SELECT *, NULL::BIGINT AS partner_us FROM ordered WHERE position = 1
+        UNION ALL
+        SELECT b.*, CASE WHEN a.partner_us IS NULL AND a.event_type <> b.event_type
+                          AND b.time_us - a.time_us <= 43200000000 THEN a.time_us END
+        FROM walked a JOIN ordered b ON b.user_id = a.user_id AND b.position = a.position + 1
+    )
+    SELECT user_id, if(event_type = 'click', time_us, partner_us), if(event_type = 'click', partner_us, time_us)
+    FROM walked QUALIFY lead(partner_us) OVER (PARTITION BY user_id ORDER BY position) IS NULL
+"""
+
+ALL_OPERATORS = f"""
+    SELECT 'top_n' AS operator_name, user_id, (window_end - 3600000) * 1000 AS first_us, window_end * 1000 AS second_us,
+           place, view_count FROM ({TOP_USERS})
+    UNION ALL SELECT 'strict_sequence', user_id, first_us, second_us, NULL, NULL FROM ({ERROR_PAIRS})
+    UNION ALL SELECT 'followed_by', user_id, signup_us, purchase_us, NULL, NULL FROM ({SIGNUP_OUTCOMES})
+    UNION ALL SELECT 'one_to_one', *, NULL, NULL FROM ({_CLICK_MATCHES})
+"""
+
 RETURN_MATCHES = f"""
     SELECT coalesce(o_orderkey, l_orderkey) AS order_key,
            CASE WHEN l_orderkey IS NULL THEN 'unmatched_left' WHEN o_orderkey IS NULL THEN 'unmatched_right'

@@ -1,12 +1,12 @@
 """Stored tables of item rankings and counts, and bringing them up to date in batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwatch.functions.parsing import accepted, parse_behavior_lines, rejected, with_time_reason
+from shopwatch.functions.parsing import accepted, parse_behavior_lines, rejected, time_reason
 from shopwatch.functions.time import SECOND_MS, seconds_to_millis, to_epoch_seconds
 from shopwatch.operators.windows import count_spans, each_window
-from shopwatch.plans.common import SLIDING_HOUR, time_ms
+from shopwatch.plans.common import SLIDING_HOUR
 from shopwatch.plans.items.views import is_view, rank_items
 from shopwatch.session import broadcast_if_small, materialize, new_run_folder
 from shopwatch.sources.feeds import read_table
@@ -19,7 +19,9 @@ def backfill_ranking(
     """Rank the events and store the result, replacing the windows that have views and keeping the others.
 
     ``since`` and ``until``, two ISO times, limit the run to the windows that end between them, both
-    included. Only the events of those windows are read. Running it again writes nothing.
+    included. Only the events of those windows are read, and all of them are replaced, also those that
+    no longer have a view. Running it again writes nothing. Views whose windows 64 bits cannot hold go
+    to ``quarantine``.
     """
     time, end, recomputed = F.col("event_time"), F.col("window_end"), F.lit(True)
     if since:
@@ -29,7 +31,13 @@ def backfill_ranking(
         behavior_events = behavior_events.where(time < to_epoch_seconds(until))
         recomputed &= end <= to_epoch_seconds(until) * SECOND_MS
     ranking = Table(behavior_events.sparkSession, folder, key=["window_end"])
-    ranking.upsert(rank_items(behavior_events).where(recomputed))
+    ranked = rank_items(behavior_events).where(recomputed)
+    if (since or until) and ranking.commits():
+        # The ranking has a few rows per window, so it grows with time but not with traffic.
+        ranking.replace(ranking.read().where(~recomputed).union(ranked))
+    else:
+        ranking.upsert(ranked)
+    _keep_out_of_range(behavior_events, folder)
     return ranking
 
 
@@ -39,6 +47,7 @@ def store_item_counts(behavior_events: DataFrame, folder: str) -> Table:
     # In files that are ordered by time, a merge can skip the history that its delivery does not reach.
     views = each_window(_view_spans(behavior_events, "view_count").sortWithinPartitions("first_end"), SLIDING_HOUR)
     counts.replace(views.select("item_id", "window_end", "view_count", F.lit("kept").alias("merge_action")))
+    _keep_out_of_range(behavior_events, folder)
     return counts
 
 
@@ -54,7 +63,7 @@ def merge_item_counts(behavior_lines: DataFrame, folder: str, delivery: str) ->
     if counts.has(delivery):
         return counts
     stored = counts.read()
-    parsed = with_time_reason(parse_behavior_lines(behavior_lines), time_ms("behavior_events"))
+    parsed = parse_behavior_lines(behavior_lines).withColumn("reason", _or_out_of_range(F.col("reason")))
     Table(spark, f"{folder}/quarantine").upsert(rejected(parsed, *behavior_lines.columns), delivery)
 
     spans = materialize(_view_spans(accepted(parsed), "new_views"))
@@ -90,5 +99,17 @@ def _counts_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/counts", key=["window_end"])
 
 
+def _or_out_of_range(reason: Column) -> Column:
+    return time_reason(reason, SLIDING_HOUR.fits(seconds_to_millis("event_time")))
+
+
+def _keep_out_of_range(events: DataFrame, folder: str) -> None:
+    # The plain comparison lets Parquet's statistics skip all ordinary files.
+    suspects = events.where(is_view() & ~F.col("event_time").between(-(2**52), 2**52))
+    views = rejected(suspects.withColumn("reason", _or_out_of_range(F.lit(None))), *events.columns)
+    if views.count():
+        Table(events.sparkSession, f"{folder}/quarantine/behavior_events").upsert(views)
+
+
 def _view_spans(events: DataFrame, name: str) -> DataFrame:
     return count_spans(events.where(is_view()), ["item_id"], seconds_to_millis("event_time"), SLIDING_HOUR, name)

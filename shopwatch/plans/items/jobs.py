@@ -4,24 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopwatch.functions.parsing import parse_behavior_lines
+from shopwatch.functions.parsing import BEHAVIOR_FIELDS, parse_behavior_lines, time_reason
 from shopwatch.functions.reports import ITEM_REPORT
-from shopwatch.functions.time import SECOND_MS, seconds_to_millis, to_seconds, utc_date
+from shopwatch.functions.time import seconds_to_millis, to_millis, to_seconds, utc_date
 from shopwatch.operators.ranking import check_places, top_n
 from shopwatch.operators.windows import Measure, SlidingWindow, each_window, merge_panes
-from shopwatch.plans.common import DISORDER, closed_counts, ranking_job, run_to_end, time_ms, typed_input
+from shopwatch.plans.common import DISORDER, ranking_job, run_to_end, typed_input
 from shopwatch.plans.items.views import BUY, CART, FAVOURITE, TOP_ITEMS, VIEW, is_view
 from shopwatch.session import new_run_folder
+from shopwatch.sources.console import record_line
 from shopwatch.sources.feeds import present, read_stream
 from shopwatch.sources.tables import Table
 from shopwatch.streaming.buffers import Panes, Rows
 from shopwatch.streaming.inputs import JobInput
 from shopwatch.streaming.jobs import EventTimeJob
-from shopwatch.streaming.steps import Step, closing_panes, decided_starts
+from shopwatch.streaming.steps import Step, closed_counts, closing_panes, decided_starts
 from shopwatch.streaming.upserts import start_upserts
 
 # 2^14 registers: at most 8 kB per sketch, with a standard error under 1%.
 SKETCH_BITS = 14
+# The label and the record name of a view in a trace.
+_TRACED_VIEW = "keyByKS", "UserBehavior"
 
 
 def hot_items(
@@ -38,17 +41,20 @@ def hot_items(
 
     Lines of every behavior move event time, so windows also close while nobody is viewing.
     """
+    windows, time_ms, viewed = SlidingWindow.of(window, slide), seconds_to_millis("event_time"), F.col("behavior") == VIEW
+    reason = time_reason(F.col("reason"), windows.fits(time_ms))
     source = JobInput(
         name="behavior_lines",
-        checked=parse_behavior_lines(behavior_lines),
+        rows=parse_behavior_lines(behavior_lines),
         source_columns=behavior_lines.columns,
-        time_ms=time_ms("behavior_events"),
-        disorder=disorder,
-        wanted=F.col("behavior") == VIEW,
+        reason=reason,
+        time=time_ms,
+        disorder=to_millis(disorder),
+        wanted=viewed,
         columns={"item_id": F.col("item_id")},
+        printed=F.when(reason.isNull() & viewed, record_line(*_TRACED_VIEW, *BEHAVIOR_FIELDS)),
     )
     style = ITEM_REPORT if report else None
-    windows = SlidingWindow.of(window, slide)
     return ranking_job("hot_items", source, "view_count", windows, top, report=style, on_error=on_error, settings={})
 
 
@@ -62,7 +68,7 @@ def item_counts(behavior_events: DataFrame, *, window: str = "1 hour", slide: st
 
     return EventTimeJob(
         name="item_counts",
-        inputs=[typed_input("behavior_events", behavior_events, "item_id", wanted=is_view())],
+        inputs=[typed_input("behavior_events", behavior_events, "item_id", wanted=is_view(), window=windows)],
         buffer=Panes(windows, ["item_id"], {"view_count": F.count("*")}),
         rules=rules,
         outputs={"counts": F.lit(True)},
@@ -85,7 +91,7 @@ def window_viewers(behavior_events: DataFrame, *, window: str = "1 hour", slide:
     known_viewer = is_view() & F.col("user_id").isNotNull()
     return EventTimeJob(
         name="window_viewers",
-        inputs=[typed_input("behavior_events", behavior_events, "user_id", wanted=known_viewer)],
+        inputs=[typed_input("behavior_events", behavior_events, "user_id", wanted=known_viewer, window=windows)],
         buffer=Panes(windows, [], {name: measure.aggregate for name, measure in measures.items()}),
         rules=rules,
         outputs={"viewers": F.lit(True)},
@@ -95,11 +101,11 @@ def window_viewers(behavior_events: DataFrame, *, window: str = "1 hour", slide:
 
 def cart_timeouts(behavior_events: DataFrame, *, bound: str = "15 minutes") -> EventTimeJob:
     """Tell items that are bought within ``bound`` of being put in the cart from abandoned ones."""
-    bound_ms = to_seconds(bound) * SECOND_MS
+    seconds = to_seconds(bound)
     key, behavior = ["user_id", "item_id"], F.col("behavior")
 
     def rules(events: DataFrame, step: Step) -> DataFrame:
-        carts = decided_starts(events, key, behavior == CART, behavior == BUY, bound_ms, step, keep=["event_time"])
+        carts = decided_starts(events, key, behavior == CART, behavior == BUY, seconds, step, keep=["event_time"])
         return carts.select(
             *key,
             F.col("seq").alias("cart_seq"),
@@ -118,7 +124,7 @@ def cart_timeouts(behavior_events: DataFrame, *, bound: str = "15 minutes") -> E
         buffer=Rows(),
         rules=rules,
         outputs={outcome: F.col("outcome") == outcome for outcome in ("bought", "abandoned")},
-        settings={"bound_ms": bound_ms},
+        settings={"bound_seconds": seconds},
     )
 
 
@@ -133,7 +139,8 @@ def start_daily_leaderboard(
     """Keep each UTC day's most viewed, carted, liked and bought items current in ``folder``.
 
     Counts only grow, so a new leader is either a stored leader or an item whose count has just
-    changed. A micro-batch therefore ranks just those and writes the places that differ.
+    changed. A micro-batch therefore ranks just those and writes the places that differ. Times that no
+    date can hold are ranked together under a null date.
     """
     check_places(top)
     board, group = leaderboard_table(behavior_events.sparkSession, folder), ["event_date", "behavior"]

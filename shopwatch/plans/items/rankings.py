@@ -10,7 +10,7 @@ from shopwatch.operators.ranking import sliding_top_n, top_n_per_window
 from shopwatch.operators.windows import Share, aggregate_panes, count_members, merge_windows, sum_spans
 from shopwatch.plans.common import DISORDER, SLIDING_HOUR, publish_reports
 from shopwatch.plans.items.views import BUY, TOP_ITEMS, VIEW, is_view, rank_items, read_views
-from shopwatch.session import materialize
+from shopwatch.session import broadcast_if_small, materialize
 from shopwatch.sources.feeds import present, read_table
 
 
@@ -86,8 +86,9 @@ def hot_item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "behavior_events")
     ranking = materialize(rank_items(events))
     behavior, time = F.col("behavior"), F.col("event_time")
+    ever_ranked = broadcast_if_small(ranking.select("item_id").distinct())
     panes = aggregate_panes(
-        present(events, "user_id").where(behavior.isin(VIEW, BUY)),
+        present(events, "user_id").where(behavior.isin(VIEW, BUY)).join(ever_ranked, "item_id", "left_semi"),
         ["item_id", "user_id"],
         seconds_to_millis("event_time"),
         SLIDING_HOUR,
@@ -121,6 +122,6 @@ def hot_item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places in which the live ranking, which misses late views, differs from the full one."""
     time = seconds_to_millis("event_time")
-    arrivals = with_lag(read_table(spark, data_dir, "behavior_events"), time).where(is_view())
-    watermark = F.col("clock_ms") - to_millis(DISORDER["behavior_events"])
-    return ranking_corrections(arrivals, "item_id", time, watermark, SLIDING_HOUR, TOP_ITEMS)
+    arrivals = with_lag(read_table(spark, data_dir, "behavior_events").where(SLIDING_HOUR.fits(time)), time)
+    watermark = F.col("clock") - to_millis(DISORDER["behavior_events"])
+    return ranking_corrections(arrivals.where(is_view()), "item_id", time, watermark, SLIDING_HOUR, TOP_ITEMS)

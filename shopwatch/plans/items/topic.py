@@ -10,19 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopwatch.functions.time import to_millis
+from shopwatch.plans.feeds.archive import start_topic_archive
 from shopwatch.plans.items.jobs import hot_items
 from shopwatch.session import new_run_folder
 from shopwatch.sources.feeds import feed_path, from_records, read_feed, read_table
 from shopwatch.sources.files import Files
 from shopwatch.sources.tables import JobFolder, Table
-from shopwatch.sources.topics import Topic, publish_lines, read_topic
+from shopwatch.sources.topics import Topic, publish_lines
 from shopwatch.streaming.jobs import EventTimeJob
 from shopwatch.streaming.queries import await_all, check_interval
-from shopwatch.streaming.upserts import start_distinct
-
-# Messages are remembered for as long as a broker keeps them by default.
-REDELIVERY_WINDOW = "7 days"
 
 
 @dataclass(frozen=True)
@@ -53,7 +49,7 @@ def run_topic_ranking(
 ) -> JobFolder:
     """Rank the messages that the topic holds now, and return. ``settings`` go to :func:`hot_items`."""
     job = _ranking_stage(spark, folder, settings)
-    _start_intake(spark, topic, folder, every=None).awaitTermination()
+    start_topic_archive(spark, topic, f"{folder}/messages").awaitTermination()
     return job.run(folder, finish=finish, echo=echo)
 
 
@@ -65,7 +61,8 @@ def start_live_ranking(
     job = _ranking_stage(spark, folder, settings)
     ranking = job.start(folder, every=every, echo=echo)
     try:
-        return LiveRanking(_start_intake(spark, topic, folder, every), ranking, job.written(folder))
+        intake = start_topic_archive(spark, topic, f"{folder}/messages", every=every)
+        return LiveRanking(intake, ranking, job.written(folder))
     except Exception:
         ranking.stop()
         raise
@@ -91,9 +88,3 @@ def _ranking_stage(spark: SparkSession, folder: str, settings: dict[str, object]
     hot_items(from_records(spark, "behavior_topic", []), **settings)
     Files(spark).make_folder(f"{folder}/messages")
     return hot_items(read_feed(spark, "behavior_topic", f"{folder}/messages", streaming=True), **settings)
-
-
-def _start_intake(spark: SparkSession, topic: Topic, folder: str, every: str | None) -> StreamingQuery:
-    messages = read_topic(spark, topic, f"{folder}/_checkpoint")
-    remembered = messages.withWatermark("appended_at", f"{to_millis(REDELIVERY_WINDOW)} milliseconds")
-    return start_distinct(remembered, Table(spark, f"{folder}/messages"), every=every)

@@ -1,22 +1,27 @@
 """Jobs on the stream of login attempts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import SECOND_MS, seconds_to_millis, to_seconds
+from shopwatch.functions.time import to_seconds
 from shopwatch.operators.patterns import fixed_periods
 from shopwatch.operators.windows import Measure, SlidingWindow, merge_panes
 from shopwatch.plans.common import DISORDER, run_to_end, typed_input
 from shopwatch.plans.logins.failures import FAILURE_BOUND, failed
+from shopwatch.sources.console import record_line
 from shopwatch.sources.feeds import read_stream
 from shopwatch.streaming.buffers import Panes, Rows
 from shopwatch.streaming.inputs import JobInput
 from shopwatch.streaming.jobs import EventTimeJob
-from shopwatch.streaming.steps import Step, closing_panes, new_pairs
+from shopwatch.streaming.steps import Step, before, closing_panes, new_sequences
 
 # The text that consumers of the warnings expect: "2 failed logins in a row within 2 s".
 # It is only a label; the bound is a setting of its own.
 WARNING_MESSAGE = "2s内连续登录2次失败"
+# The labels and record names of attempts and warnings in a trace.
+_TRACED_ATTEMPT, _TRACED_WARNING = ("input", "LoginEvent"), ("warning", "Warning")
 
 
 def login_failures(
@@ -31,10 +36,10 @@ def login_failures(
 
     Warnings overlap: three quick failures give two.
     """
-    bound_ms = to_seconds(bound) * SECOND_MS
+    seconds = to_seconds(bound)
 
     def rules(attempts: DataFrame, step: Step) -> DataFrame:
-        return _new_warnings(attempts, bound_ms, step).select(
+        return _new_warnings(attempts, seconds, step).select(
             "user_id",
             F.col("first.seq").alias("first_seq"),
             F.col("first.event_time").alias("first_fail_time"),
@@ -48,8 +53,9 @@ def login_failures(
         buffer=Rows(),
         rules=rules,
         outputs={"warning": F.lit(True)},
-        settings={"bound_ms": bound_ms},
+        settings={"bound_seconds": seconds},
         on_error=on_error,
+        printed=record_line(*_TRACED_WARNING, "user_id", "first_fail_time", "last_fail_time", "warning_msg"),
     )
 
 
@@ -58,16 +64,16 @@ def login_lockouts(login_events: DataFrame, *, bound: str = FAILURE_BOUND, lock:
 
     A lock is written once, when it has run out and its count is final.
     """
-    bound_ms, lock_seconds = to_seconds(bound) * SECOND_MS, to_seconds(lock)
+    seconds, lock_seconds = to_seconds(bound), to_seconds(lock)
 
     def rules(attempts: DataFrame, step: Step) -> DataFrame:
-        warnings = _new_warnings(attempts, bound_ms, step).select(
+        warnings = _new_warnings(attempts, seconds, step).select(
             "user_id", F.col("second.event_time").alias("locked_at"), F.lit(1).cast("bigint").alias("warning_count")
         )
         # A running lock resumes as one warning at its start that carries its count so far.
         locks = fixed_periods(step.resume("locks", warnings), "user_id", "locked_at", "warning_count", lock_seconds)
-        locks = step.reuse(locks).withColumn("locked_until", F.col("locked_at") + lock_seconds)
-        ended = seconds_to_millis("locked_until") <= step.until_ms
+        locks = step.reuse(locks).withColumn("locked_until", F.try_add("locked_at", F.lit(lock_seconds)))
+        ended = before(F.col("locked_at"), step.until - lock_seconds + 1)
         step.carry("locks", locks.where(~ended).select(*warnings.columns))
         return locks.where(ended).select("user_id", "locked_at", "locked_until", "warning_count")
 
@@ -77,7 +83,7 @@ def login_lockouts(login_events: DataFrame, *, bound: str = FAILURE_BOUND, lock:
         buffer=Rows(),
         rules=rules,
         outputs={"locks": F.lit(True)},
-        settings={"bound_ms": bound_ms, "lock_seconds": lock_seconds},
+        settings={"bound_seconds": seconds, "lock_seconds": lock_seconds},
     )
 
 
@@ -100,9 +106,10 @@ def password_spraying(
         return totals.where(F.col("user_count") >= limit).select("ip", "window_end", "user_count", "fail_count")
 
     wanted = failed() & (F.col("ip") != "")
+    source = typed_input("login_events", login_events, "ip", "user_id", wanted=wanted, required=("user_id",), window=windows)
     return EventTimeJob(
         name="password_spraying",
-        inputs=[typed_input("login_events", login_events, "ip", "user_id", wanted=wanted, required=("user_id",))],
+        inputs=[source],
         buffer=Panes(windows, ["ip", "user_id"], {"fail_count": failures.aggregate}),
         rules=rules,
         outputs={"alerts": F.lit(True)},
@@ -126,7 +133,7 @@ def password_spray_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attempts(login_events: DataFrame, disorder: str) -> JobInput:
-    return typed_input(
+    source = typed_input(
         "login_events",
         login_events,
         "user_id",
@@ -137,7 +144,9 @@ def _attempts(login_events: DataFrame, disorder: str) -> JobInput:
         disorder=disorder,
         failed=failed(),
     )
+    return replace(source, printed=record_line(*_TRACED_ATTEMPT, "user_id", "ip", "event_type", "event_time"))
 
 
-def _new_warnings(attempts: DataFrame, bound_ms: int, step: Step) -> DataFrame:
-    return new_pairs(attempts, ["user_id"], F.col("failed"), F.col("failed"), bound_ms, step, keep=["event_time"])
+def _new_warnings(attempts: DataFrame, seconds: int, step: Step) -> DataFrame:
+    twice = {"first": F.col("failed"), "second": F.col("failed")}
+    return new_sequences(attempts, ["user_id"], twice, seconds, step, keep=["event_time"])

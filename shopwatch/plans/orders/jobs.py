@@ -14,7 +14,7 @@ from shopwatch.sources.tables import Table
 from shopwatch.streaming.buffers import Rows
 from shopwatch.streaming.inputs import JobInput
 from shopwatch.streaming.jobs import EventTimeJob
-from shopwatch.streaming.steps import Step, closing_panes, decided_starts
+from shopwatch.streaming.steps import TIME, Step, closing_panes, decided_starts
 from shopwatch.streaming.upserts import start_upserts
 
 # The two values of `result_msg`.
@@ -32,10 +32,10 @@ def order_timeouts(
 
     A timeout is reported as soon as events of any order and type move time past its deadline.
     """
-    bound_ms = to_seconds(bound) * SECOND_MS
+    seconds = to_seconds(bound)
 
     def rules(events: DataFrame, step: Step) -> DataFrame:
-        return _decided_creates(events, bound_ms, step).select(
+        return _decided_creates(events, seconds, step).select(
             "order_id",
             F.col("seq").alias("create_seq"),
             F.col("event_time").alias("create_time"),
@@ -49,7 +49,7 @@ def order_timeouts(
         buffer=Rows(),
         rules=rules,
         outputs={"paid": F.col("result_msg") == PAID_MESSAGE, "timeout": F.col("result_msg") == TIMEOUT_MESSAGE},
-        settings={"bound_ms": bound_ms},
+        settings={"bound_seconds": seconds},
         on_error=on_error,
     )
 
@@ -70,14 +70,14 @@ def timeout_rates(
     def rules(events: DataFrame, step: Step) -> DataFrame:
         aggregates = {name: measure.aggregate for name, measure in measures.items()}
         panes = step.reuse(
-            aggregate_panes(_decided_creates(events, bound_ms, step), [], F.col("time_ms"), windows, **aggregates)
+            aggregate_panes(_decided_creates(events, bound_ms, step), [], F.col(TIME), windows, **aggregates)
         )
         totals = merge_panes(closing_panes(panes, windows, step, wait_ms=bound_ms), [], windows, measures)
         return totals.withColumn("timeout_share", F.col("timeout_count") / F.col("create_count"))
 
     return EventTimeJob(
         name="timeout_rates",
-        inputs=[_creates_and_pays(order_events, DISORDER["order_events"])],
+        inputs=[_creates_and_pays(order_events, DISORDER["order_events"], windows)],
         buffer=Rows(),
         rules=rules,
         outputs={"rates": F.lit(True)},
@@ -124,12 +124,12 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_status_table(spark, folder).read()
 
 
-def _creates_and_pays(order_events: DataFrame, disorder: str) -> JobInput:
-    columns = ("order_id", "seq", "event_type", "event_time")
+def _creates_and_pays(order_events: DataFrame, disorder: str, window: SlidingWindow | None = None) -> JobInput:
+    columns, wanted = ("order_id", "seq", "event_type", "event_time"), is_create() | is_pay()
     return typed_input(
-        "order_events", order_events, *columns, wanted=is_create() | is_pay(), required=("order_id",), disorder=disorder
+        "order_events", order_events, *columns, wanted=wanted, required=("order_id",), disorder=disorder, window=window
     )
 
 
-def _decided_creates(events: DataFrame, bound_ms: int, step: Step) -> DataFrame:
-    return decided_starts(events, ["order_id"], is_create(), is_pay(), bound_ms, step, keep=["event_time"])
+def _decided_creates(events: DataFrame, bound: int, step: Step) -> DataFrame:
+    return decided_starts(events, ["order_id"], is_create(), is_pay(), bound, step, keep=["event_time"])

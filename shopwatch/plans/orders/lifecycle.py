@@ -6,7 +6,7 @@ A create is paid if the first pay after it, of the same order, comes in under 15
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import SECOND_MS, floor_to, seconds_to_millis, to_seconds, utc_date
+from shopwatch.functions.time import floor_to, seconds_to_millis, to_seconds, utc_date
 from shopwatch.operators.ordering import following, previous, scan
 from shopwatch.operators.patterns import followed_by
 from shopwatch.plans.common import with_on_time
@@ -59,9 +59,9 @@ def order_timeout_late_corrections(spark: SparkSession, data_dir: str) -> DataFr
     """Creates that the live job misjudges because it drops late events, with their true outcome.
 
     A ``false_timeout`` was paid in time, but its pay arrived late. An ``unreported`` create arrived
-    late itself; its ``pay_time`` is null if it timed out.
+    late itself; its ``pay_time`` is null if it timed out. As in the job, rows without an order move no clock.
     """
-    arrivals = present(with_on_time("order_events", read_table(spark, data_dir, "order_events")), "order_id")
+    arrivals = with_on_time("order_events", read_order_events(spark, data_dir))
     events = materialize(arrivals.where(is_create() | is_pay()).select("order_id", *BY_TIME, "event_type", "on_time"))
     time, on_time = F.col("event_time"), F.col("on_time")
     pays = {"any_pay": following(F.when(is_pay(), time)), "live_pay": following(F.when(is_pay() & on_time, time))}
@@ -107,7 +107,8 @@ def open_orders_timeline(spark: SparkSession, data_dir: str, every: str = "5 min
     return (
         creates_with_pay(read_order_events(spark, data_dir))
         .select("order_id", F.explode(marks).alias("mark"))
-        .groupBy((F.col("mark") * SECOND_MS).alias("mark_ms"))
+        .where(seconds_to_millis("mark").isNotNull())
+        .groupBy(seconds_to_millis("mark").alias("mark_ms"))
         .agg(F.count("*").alias("open_creates"), F.count_distinct("order_id").alias("open_orders"))
     )
 

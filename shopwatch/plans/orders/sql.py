@@ -52,10 +52,11 @@ OPEN_ORDERS = f"""
     WHERE mark >= create_time AND mark < coalesce(pay_time, create_time + 900) GROUP BY mark
 """
 
+_LIVE_CREATES = _creates(on_time("(FROM order_events WHERE order_id IS NOT NULL)", 0))
 TIMEOUT_CORRECTIONS = f"""
     SELECT whole.order_id, whole.create_seq, whole.create_time, whole.pay_time,
            CASE WHEN live.create_seq IS NULL THEN 'unreported' ELSE 'false_timeout' END AS correction
-    FROM {CREATES} whole LEFT JOIN {_creates(on_time("order_events", 0))} live ON live.create_seq = whole.create_seq
+    FROM {CREATES} whole LEFT JOIN {_LIVE_CREATES} live ON live.create_seq = whole.create_seq
     WHERE live.create_seq IS NULL OR (live.pay_time IS NULL) <> (whole.pay_time IS NULL)
 """
 

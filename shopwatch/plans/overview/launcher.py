@@ -13,7 +13,7 @@ from shopwatch.plans.orders.jobs import order_timeouts, timeout_rates
 from shopwatch.plans.payments.jobs import payment_matches
 from shopwatch.plans.traffic.jobs import hot_urls, rate_alerts, visitor_sessions
 from shopwatch.session import new_run_folder, run_together
-from shopwatch.sources.feeds import feed_path, read_feed
+from shopwatch.sources.feeds import feed_path, read_feed, read_stream
 from shopwatch.sources.tables import JobFolder
 from shopwatch.streaming.jobs import EventTimeJob
 
@@ -106,6 +106,20 @@ def all_jobs_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return output_counts(run_main_jobs(spark, data_dir, new_run_folder(spark, "all_jobs")))
 
 
+def job_input_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views and login attempts that two streams take in, and the warnings, as the labelled lines they print."""
+    jobs = [
+        hot_items(read_stream(spark, data_dir, "behavior_lines"), on_error="quarantine"),
+        login_failures(read_stream(spark, data_dir, "login_events")),
+    ]
+
+    def printed(job: EventTimeJob) -> DataFrame:
+        written = job.run(new_run_folder(spark, job.name), finish=True, trace="folder")
+        return written.read(written.names("printed"))
+
+    return reduce(DataFrame.union, run_together(spark, printed, jobs))
+
+
 def _parameters(name: str) -> list[inspect.Parameter]:
     if name not in JOBS:
         raise ValueError(f"unknown job {name!r}; choose from {', '.join(JOBS)}")

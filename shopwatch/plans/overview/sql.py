@@ -4,7 +4,7 @@ from shopwatch.plans.items import sql as items
 from shopwatch.plans.logins import sql as logins
 from shopwatch.plans.orders import sql as orders
 from shopwatch.plans.payments import sql as payments
-from shopwatch.plans.sql import floor_to
+from shopwatch.plans.sql import floor_to, parsed_behavior
 from shopwatch.plans.traffic import sql as traffic
 
 OUTPUT_COUNTS = " UNION ALL ".join(
@@ -34,3 +34,16 @@ ALERT_TIMELINE = f"""
            count(*) FILTER (kind = 'unmatched_receipt') AS unmatched_receipts
     FROM alerts GROUP BY 1
 """
+
+
+def _printed(label: str, record: str, fields: str) -> str:
+    values = ", ".join(f"coalesce({name}::VARCHAR, 'null')" for name in fields.split())
+    return f"SELECT '{label}' AS label, '{label}> {record}(' || concat_ws(',', {values}) || ')' AS line"
+
+
+PRINTED_LINES = f"""
+    {_printed("keyByKS", "UserBehavior", "user_id item_id category_id behavior event_time")}
+    FROM {parsed_behavior("behavior_lines")} WHERE status = 'ok' AND behavior = 'pv'
+    UNION ALL {_printed("input", "LoginEvent", "user_id ip event_type event_time")} FROM login_events
+    UNION ALL {_printed("warning", "Warning", "user_id first_fail_time last_fail_time warning_msg")} FROM ({logins.WARNINGS})
+"""

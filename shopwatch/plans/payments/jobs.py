@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopwatch.functions.time import SECOND_MS, to_seconds
+from shopwatch.functions.time import to_seconds
 from shopwatch.operators.matching import LEFT, RIGHT
 from shopwatch.plans.common import run_to_end, typed_input
 from shopwatch.plans.payments.reconciliation import (
@@ -38,7 +38,7 @@ def payment_matches(
     Every pay and receipt appears exactly once. Time moves with the slower feed, so a feed that
     lags delays the results but causes no false alarms.
     """
-    bound_ms = to_seconds(bound, at_least=0) * SECOND_MS
+    seconds = to_seconds(bound, at_least=0)
     shared = ("tx_id", "seq", "event_time")
     pays = typed_input(
         "order_events", order_events, *shared, "order_id", wanted=has_transaction(), disorder=disorder, side=F.lit(LEFT)
@@ -56,9 +56,9 @@ def payment_matches(
         name="payment_matches",
         inputs=[pays, receipts],
         buffer=Rows(),
-        rules=lambda sides, step: describe_matches(decided_matches(sides, "tx_id", bound_ms, step)),
+        rules=lambda sides, step: describe_matches(decided_matches(sides, "tx_id", seconds, step)),
         outputs={outcome: F.col("outcome") == outcome for outcome in OUTCOMES},
-        settings={"bound_ms": bound_ms},
+        settings={"bound_seconds": seconds},
         on_error=on_error,
     )
 

@@ -7,7 +7,7 @@ that is at most 3 seconds away, before or after.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import to_seconds
+from shopwatch.functions.time import time_between, to_seconds
 from shopwatch.operators.graphs import linked_groups
 from shopwatch.operators.matching import (
     LEFT,
@@ -19,7 +19,8 @@ from shopwatch.operators.matching import (
     with_match_flag,
     with_nearest_right,
 )
-from shopwatch.plans.common import DISORDER, with_on_time
+from shopwatch.operators.ordering import max_before, scan
+from shopwatch.plans.common import DISORDER
 from shopwatch.plans.orders.lifecycle import creates_with_pay, read_order_events
 from shopwatch.session import materialize, new_run_folder
 from shopwatch.sources.feeds import present, read_table
@@ -113,10 +114,15 @@ def payment_match_late_corrections(spark: SparkSession, data_dir: str) -> DataFr
     """The one-to-one matches that the live job misses, or makes wrongly, because it drops late rows.
 
     A ``missed`` pair exists only once late rows are counted. A ``spurious`` one exists only without
-    them, because a late row takes one of its two places.
+    them, because a late row takes one of its two places. As in the job, time moves with the slower
+    feed; ``seq`` says how the two interleave.
     """
-    feeds = [with_on_time(feed, read_table(spark, data_dir, feed), MATCH_DISORDER) for feed in FEEDS]
-    sides = materialize(pays_and_receipts(*feeds).select("tx_id", "event_time", "side", "seq", "on_time"))
+    time, from_orders = F.col("event_time"), F.col("side") == LEFT
+    feeds = [present(read_table(spark, data_dir, feed), "event_time").select("tx_id", time, "seq") for feed in FEEDS]
+    clocks = {"orders_clock": max_before(F.when(from_orders, time)), "receipts_clock": max_before(F.when(~from_orders, time))}
+    behind_orders, behind_receipts = (time_between(time, F.col(clock)) > to_seconds(MATCH_DISORDER) for clock in clocks)
+    arrivals = scan(stack_sides(*feeds), [], ["seq", "side"], clocks).where(has_transaction())
+    sides = materialize(arrivals.withColumn("on_time", F.coalesce(~(behind_orders & behind_receipts), F.lit(True))).drop(*clocks))
 
     def pairs(rows: DataFrame, weight: int) -> DataFrame:
         outcomes = match_one_to_one(rows, "tx_id", "event_time", MATCH_BOUND_SECONDS, tie=["seq"])

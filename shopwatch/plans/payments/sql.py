@@ -1,7 +1,7 @@
 """The payment queries as plain DuckDB SQL."""
 
 from shopwatch.plans.orders.sql import CREATES
-from shopwatch.plans.sql import HOUR, in_windows, linked_groups, on_time
+from shopwatch.plans.sql import HOUR, in_windows, linked_groups
 
 _PAYS = "(SELECT * FROM order_events WHERE event_time IS NOT NULL AND tx_id <> '')"
 _RECEIPTS = "(SELECT * FROM receipt_events WHERE event_time IS NOT NULL)"
@@ -45,7 +45,17 @@ def _one_to_one(pays: str, receipts: str) -> str:
 
 ONE_TO_ONE = _one_to_one(_PAYS, _RECEIPTS)
 
-_LIVE_MATCHES = _one_to_one(f"(FROM {on_time('order_events', 1)} WHERE tx_id <> '')", on_time("receipt_events", 1))
+_ON_TIME = """(
+    SELECT side, seq FROM (
+        SELECT 0 AS side, seq, event_time FROM order_events UNION ALL SELECT 1, seq, event_time FROM receipt_events
+    ) WINDOW earlier AS (ORDER BY seq, side ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY (event_time + 1 < max(CASE WHEN side = 0 THEN event_time END) OVER earlier
+         AND event_time + 1 < max(CASE WHEN side = 1 THEN event_time END) OVER earlier) IS NOT TRUE
+)"""
+_LIVE_MATCHES = _one_to_one(
+    f"(FROM {_PAYS} WHERE seq IN (SELECT seq FROM {_ON_TIME} WHERE side = 0))",
+    f"(FROM {_RECEIPTS} WHERE seq IN (SELECT seq FROM {_ON_TIME} WHERE side = 1))",
+)
 MATCH_CORRECTIONS = f"""
     WITH whole AS (SELECT tx_id, pay_seq, receipt_seq FROM ({ONE_TO_ONE}) WHERE outcome = 'match'),
     live AS (SELECT tx_id, pay_seq, receipt_seq FROM ({_LIVE_MATCHES}) WHERE outcome = 'match')

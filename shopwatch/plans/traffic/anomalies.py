@@ -9,6 +9,8 @@ from shopwatch.session import materialize
 
 # The median absolute deviation of normal noise, in standard deviations.
 _NORMAL_MAD = 0.6745
+# A day or hour with less than this share of the usual one's requests holds only stray rows.
+_COVERED_SHARE = 0.05
 
 
 def find_anomalies(requests: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -17,17 +19,22 @@ def find_anomalies(requests: DataFrame, threshold: float = 4.0) -> DataFrame:
     Normal is the mean of two medians, so that an anomaly does not shift its own baseline: the URL's
     hits at that hour of the day, and its usual level scaled by the whole site's daily rhythm. Counts
     are compared by their square roots, which evens out their noise, and a URL that always swings
-    more than chance explains gets more room. Hours without a request count as 0.
+    more than chance explains gets more room. Normal is never above the URL's busiest hour.
+
+    Only the days that the feed covers are used, so rows from clocks that are weeks off change nothing.
+    Within those days, hours without a request count as 0.
     """
     hour, hits, excess = F.col("hour"), F.col("hit_count"), F.col("excess")
     per_hour = requests.groupBy("url", floor_div(F.col("event_time_ms"), HOUR_MS).alias("hour"))
     counted = materialize(per_hour.agg(F.count("*").alias("hit_count")))
-    rhythm = _site_rhythm(counted)
+    site = materialize(_covered_hours(counted))
+    rhythm = _site_rhythm(site)
     of_url, at_hour_of_day = Window.partitionBy("url"), Window.partitionBy("url", _hour_of_day())
     return (
-        _with_silent_hours(counted, threshold)
+        _with_silent_hours(counted, site, threshold)
         .withColumn("level", F.median(hits / rhythm).over(of_url))
         .withColumn("expected_count", (F.median(hits).over(at_hour_of_day) + F.col("level") * rhythm) / 2)
+        .withColumn("expected_count", F.least("expected_count", F.max(hits).over(of_url)))
         .withColumn("excess", _root(hits) - _root(F.col("expected_count")))
         .withColumn("deviation", excess / F.greatest(F.median(F.abs(excess)).over(of_url) / _NORMAL_MAD, F.lit(1.0)))
         .where(F.abs("deviation") >= threshold)
@@ -51,25 +58,40 @@ def _hour_of_day() -> Column:
     return F.pmod("hour", F.lit(HOURS_PER_DAY)).cast("int")
 
 
-def _site_rhythm(counted: DataFrame) -> Column:
+def _covered_hours(counted: DataFrame) -> DataFrame:
+    """Each ``hour`` of the covered days between the first and the last busy one, with the site's ``hits`` or null."""
+    hour, day, hits = F.col("hour"), F.col("day"), F.col("hits")
+
+    def busy(periods: DataFrame) -> DataFrame:
+        # The usual period is that of the median request, which any number of stray periods cannot move.
+        return periods.where(hits >= _COVERED_SHARE * periods.agg(F.percentile(hits, 0.5, hits)).scalar())
+
+    site = materialize(counted.groupBy(hour).agg(F.sum("hit_count").alias("hits")))
+    hours = site.withColumn("day", floor_to(hour, HOURS_PER_DAY))
+    days = busy(hours.groupBy(day).agg(F.sum(hits).alias("hits")))
+    first, last = busy(hours).join(days, "day", "left_semi").agg(F.min(hour), F.max(hour)).first()
+    every_hour = days.select(F.explode(F.sequence(day, day + HOURS_PER_DAY - 1)).alias("hour"))
+    return every_hour.where(hour.between(first, last)).join(site, "hour", "left")
+
+
+def _site_rhythm(site: DataFrame) -> Column:
     """The whole site's median hits at a row's hour of the day, from 24 collected figures."""
-    site = counted.groupBy("hour").agg(F.sum("hit_count").alias("hits"))
     usual = dict(site.groupBy(_hour_of_day()).agg(F.median("hits")).collect())
-    return F.lit([usual.get(hour, 1.0) for hour in range(HOURS_PER_DAY)])[_hour_of_day()]
+    return F.lit([usual.get(hour) or 1.0 for hour in range(HOURS_PER_DAY)])[_hour_of_day()]
+
 
+def _with_silent_hours(counted: DataFrame, site: DataFrame, threshold: float) -> DataFrame:
+    """Every covered hour, for each URL that is busy enough to have an anomaly.
 
-def _with_silent_hours(counted: DataFrame, threshold: float) -> DataFrame:
-    """Every hour of the site's days with traffic, for each URL that is busy enough to have an anomaly."""
-    hour, day = F.col("hour"), F.col("day")
-    days, first, last = counted.agg(F.collect_set(floor_to(hour, HOURS_PER_DAY)), F.min(hour), F.max(hour)).first()
-    # A URL whose busiest hour would not stand out even against no traffic at all has no anomaly.
+    Both a URL's hits and its normal lie between 0 and its peak, and no deviation exceeds the distance of
+    their roots. So a URL whose peak would not stand out against no traffic at all has no anomaly.
+    """
     return (
         counted.groupBy("url")
         .agg(F.max("hit_count").alias("peak"))
         .where(_root(F.col("peak")) - _root(F.lit(0)) >= threshold)
-        .select("url", F.explode(F.lit(sorted(days)).cast("array<bigint>")).alias("day"))
-        .select("url", F.explode(F.sequence(day, day + HOURS_PER_DAY - 1)).alias("hour"))
-        .where(hour.between(first, last))
+        .withColumn("hours", site.agg(F.collect_list("hour")).scalar())
+        .select("url", F.explode("hours").alias("hour"))
         .join(counted, ["url", "hour"], "left")
         .fillna(0, ["hit_count"])
     )

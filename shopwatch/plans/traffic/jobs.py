@@ -7,13 +7,13 @@ from shopwatch.functions.parsing import parse_access_lines
 from shopwatch.functions.reports import URL_REPORT
 from shopwatch.functions.time import to_millis
 from shopwatch.operators.windows import SlidingWindow, each_window
-from shopwatch.plans.common import DISORDER, closed_counts, ranking_job, run_to_end, typed_input
+from shopwatch.plans.common import DISORDER, ranking_job, run_to_end, typed_input
 from shopwatch.plans.traffic.requests import TOP_URLS, VISIT_GAP, is_page
 from shopwatch.sources.feeds import read_stream
 from shopwatch.streaming.buffers import Panes, Sessions
 from shopwatch.streaming.inputs import JobInput
 from shopwatch.streaming.jobs import EventTimeJob
-from shopwatch.streaming.steps import Step
+from shopwatch.streaming.steps import Step, closed_counts, closed_sessions
 
 
 def hot_urls(
@@ -23,6 +23,7 @@ def hot_urls(
     slide: str = "5 seconds",
     top: int = TOP_URLS,
     time_zone: str = "UTC",
+    lenient_times: bool = False,
     url_pattern: str = "",
     disorder: str = DISORDER["access_events"],
     report: bool = False,
@@ -30,15 +31,17 @@ def hot_urls(
 ) -> EventTimeJob:
     """Rank the most requested URLs per sliding window, from raw web log lines.
 
-    Log times are read in ``time_zone``. With a ``url_pattern``, a regular expression, only the URLs
-    in which it is found are ranked.
+    Log times are read in ``time_zone``; with ``lenient_times``, parts that are out of range carry over
+    instead of rejecting the line. With a ``url_pattern``, a regular expression, only the URLs in which
+    it is found are ranked.
     """
     source = JobInput(
         name="access_lines",
-        checked=parse_access_lines(access_lines, time_zone),
+        rows=parse_access_lines(access_lines, time_zone, lenient_times),
         source_columns=access_lines.columns,
-        time_ms=F.col("event_time_ms"),
-        disorder=disorder,
+        reason=F.col("reason"),
+        time=F.col("event_time_ms"),
+        disorder=to_millis(disorder),
         wanted=F.col("url").rlike(url_pattern) if url_pattern else F.lit(True),
         columns={"url": F.col("url")},
     )
@@ -68,7 +71,7 @@ def rate_alerts(
 
     return EventTimeJob(
         name="rate_alerts",
-        inputs=[typed_input("access_events", access_events, "ip", wanted=F.lit(True), required=("ip",))],
+        inputs=[typed_input("access_events", access_events, "ip", wanted=F.lit(True), required=("ip",), window=windows)],
         buffer=Panes(windows, ["ip"], {"hit_count": F.count("*")}),
         rules=rules,
         outputs={"alerts": F.lit(True)},
@@ -78,22 +81,18 @@ def rate_alerts(
 
 def visitor_sessions(access_events: DataFrame, *, gap: str = VISIT_GAP) -> EventTimeJob:
     """Group each address's requests into visits that end after a pause of more than ``gap``."""
-    source = typed_input(
-        "access_events", access_events, "ip", "event_time_ms", wanted=F.lit(True), required=("ip",), is_page=is_page()
-    )
-    aggregates = {
-        "start_ms": F.min("event_time_ms"),
-        "end_ms": F.max("event_time_ms"),
-        "hit_count": F.count("*"),
-        "page_count": F.count_if("is_page"),
-    }
+    gap_ms, sums = to_millis(gap), {"hit_count": F.count("*"), "page_count": F.count_if("is_page")}
+
+    def rules(parts: DataFrame, step: Step) -> DataFrame:
+        return closed_sessions(parts, ["ip"], gap_ms, list(sums), step).toDF("ip", "start_ms", "end_ms", *sums)
+
     return EventTimeJob(
         name="visitor_sessions",
-        inputs=[source],
-        buffer=Sessions(to_millis(gap), ["ip"], aggregates),
-        rules=lambda sessions, step: sessions,
+        inputs=[typed_input("access_events", access_events, "ip", wanted=F.lit(True), required=("ip",), is_page=is_page())],
+        buffer=Sessions(gap_ms, ["ip"], sums),
+        rules=rules,
         outputs={"sessions": F.lit(True)},
-        settings={"gap_ms": to_millis(gap)},
+        settings={"gap_ms": gap_ms},
     )
 
 

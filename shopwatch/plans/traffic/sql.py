@@ -1,5 +1,6 @@
 """The traffic queries as plain DuckDB SQL."""
 
+from shopwatch.plans.feeds.sql import TIME_READINGS
 from shopwatch.plans.sql import PARSED_ACCESS, TEN_MINUTES, clocked, in_windows, ranked, report, utc_date
 
 _IS_PAGE = "(ends_with(url, '.html') OR ends_with(url, '.xhtml'))"
@@ -24,6 +25,15 @@ RANKING_REPORTS = report(
 )
 RATE_ALERTS = f"SELECT * FROM {_counts(_CLIENT_REQUESTS, 'ip')} WHERE hit_count >= 50"
 
+_LENIENT = f"(SELECT url, strict_ms, lenient_ms FROM {PARSED_ACCESS} JOIN ({TIME_READINGS}) USING (seq) WHERE url <> '')"
+REPAIRED_RANKING = f"""
+    WITH counts AS (
+        SELECT url, window_end, count(*) AS hit_count, count(*) - count(strict_ms) AS recovered_count
+        FROM {in_windows(_LENIENT, "lenient_ms", **TEN_MINUTES)} GROUP BY ALL
+    )
+    SELECT window_end, place, url, hit_count, recovered_count FROM {ranked("counts", "url", "hit_count", 5)}
+"""
+
 SPIKES = f"""
     WITH counts AS ({URL_COUNTS}),
     spiking AS (

@@ -87,4 +87,4 @@ def approx_hot_urls(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
 def _watermark_on_arrival() -> Column:
     # A window is closed as soon as the clock reaches its last millisecond.
-    return F.col("clock_ms") - to_millis(DISORDER["access_events"]) + 1
+    return F.col("clock") - to_millis(DISORDER["access_events"]) + 1

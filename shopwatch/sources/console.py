@@ -1,10 +1,23 @@
-"""Printing outputs, for watching a job by eye."""
+"""Printing records, for watching a job by eye. Rows reach the console one partition at a time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def print_labelled(rows: DataFrame, label: str) -> None:
-    """Print each row as ``label> column=value, ...``, fetching one partition at a time."""
+    """Print each row as ``label> column=value, ...``."""
     for row in rows.toLocalIterator():
         fields = ", ".join(f"{name}={value}" for name, value in row.asDict().items())
         print(f"{label}> {fields}")
+
+
+def record_line(label: str, record: str, *fields: str) -> Column:
+    """A row as its ``label`` and the ``line`` ``label> Record(value,value)``, in which null reads "null"."""
+    values = F.concat_ws(",", *[F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in fields])
+    return F.struct(F.lit(label).alias("label"), F.concat(F.lit(f"{label}> {record}("), values, F.lit(")")).alias("line"))
+
+
+def print_lines(lines: DataFrame) -> None:
+    """Print each row's ``line``."""
+    for row in lines.select("line").toLocalIterator():
+        print(row.line)

@@ -1,6 +1,6 @@
 """The shop's feeds: their schemas, and reading them as tables or as streams."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +85,12 @@ def read_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> Da
     )
 
 
+def read_topic_files(spark: SparkSession, path: str, options: Mapping[str, str], *, streaming: bool = False) -> DataFrame:
+    """Read stored messages with their ``topic``, which is null where the files name none."""
+    _check_stored_schema(spark, "behavior_topic", path, "parquet", may_be_empty=True)
+    return _load(spark, path, "parquet", schema_of("behavior_topic").add("topic", "string"), streaming, **options)
+
+
 def feed_path(data_dir: str, feed: str) -> str:
     """Where a data folder keeps a feed: a Parquet file or folder named after it."""
     return f"{data_dir.rstrip('/')}/{feed}.parquet"
@@ -129,8 +135,10 @@ def _check_stored_schema(spark: SparkSession, feed: str, path: str, file_format:
     check_schema(found, feed)
 
 
-def _load(spark: SparkSession, path: str, file_format: str, schema: StructType, streaming: bool) -> DataFrame:
-    reader = (spark.readStream if streaming else spark.read).format(file_format).schema(schema)
+def _load(
+    spark: SparkSession, path: str, file_format: str, schema: StructType, streaming: bool, /, **options: str
+) -> DataFrame:
+    reader = (spark.readStream if streaming else spark.read).format(file_format).schema(schema).options(**options)
     if file_format in ("csv", "json"):
         reader = reader.option("mode", "FAILFAST")
     if not streaming:

@@ -1,14 +1,17 @@
 """Parquet tables that can be written again after a failure without doubling or mixing rows.
 
-Each write goes to a hidden folder and becomes visible by one rename, as ``commit=v<version>...``.
-A reader therefore sees all of a write or none of it. Commits are never changed or removed;
-:meth:`Table.superseded` names those that a retention job may empty. A table has one writer at a time.
+Each write goes to a hidden folder and becomes visible by one rename, as ``commit=<version>``. A reader
+therefore sees all of a write or none of it. Versions have no gaps, and a small note in the newest
+commit says which of them count, so a table's folder is never listed. Commits are never changed or
+removed; :meth:`Table.superseded` names those that a retention job may empty. A table has one writer
+at a time.
 """
 
-import re
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +20,6 @@ from pyspark.sql import functions as F
 from shopwatch.session import broadcast_if_small, run_together
 from shopwatch.sources.files import Files
 
-_COMMIT_NAME = re.compile(r"commit=v(\d{12})(-full)?(?:\+([\w.-]+))?", re.ASCII)
-
 # After this many commits an upsert folds them into one, if the changes have reached this share of the
 # table. A large table is thus not rewritten for the sake of a few rows.
 _COMPACT_AFTER = 32
@@ -26,17 +27,17 @@ _COMPACT_SHARE = 0.1
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One write. A ``full`` commit holds the whole table and supersedes all before it."""
+class _Note:
+    """A table as of a commit: the ``first`` one that counts, the last micro-``batch`` and the ``labels`` in it."""
 
-    version: int
-    full: bool = False
-    label: str | None = None
+    version: int = -1
+    first: int = 0
+    batch: int = -1
+    labels: Sequence[str] = ()
 
     @property
-    def folder_name(self) -> str:
-        """The commit's folder below the table."""
-        return f"commit=v{self.version:012d}{'-full' * self.full}{f'+{self.label}' if self.label else ''}"
+    def live(self) -> range:
+        return range(self.first, self.version + 1)
 
 
 class Table:
@@ -48,37 +49,36 @@ class Table:
         self._key = list(key)
         self._format = file_format
         self._files = Files(spark)
+        self._known = 0
 
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self._files.list_names(self.path)))
-        return [Commit(int(match[1]), bool(match[2]), match[3]) for match in matches]
+    def commits(self) -> range:
+        """The versions so far, found by a doubling search from the last one that this object has seen."""
 
-    def location(self, commit: Commit) -> str:
-        """The folder of a commit."""
-        return f"{self.path}/{commit.folder_name}"
+        def missing(version: int) -> bool:
+            return not self._files.exists(self._location(version))
 
-    def superseded(self) -> list[str]:
-        """The folders whose files a later full commit has made unnecessary.
+        reach = 1
+        while not missing(self._known + reach - 1):
+            self._known, reach = self._known + reach, 2 * reach
+        self._known += bisect_left(range(self._known, self._known + reach - 1), True, key=missing)
+        return range(self._known)
 
-        Their names must stay for as long as :meth:`has` is to know their labels.
-        """
-        commits = self.commits()
-        return [self.location(commit) for commit in commits[: _last_full(commits)]]
+    def superseded(self) -> list[str]:
+        """The folders whose files a later commit has made unnecessary. The folders themselves must stay."""
+        return [self._location(version) for version in range(self._note().first)]
 
     def read(self) -> DataFrame:
         """The current rows. While few keys have changed, the bulk of a keyed table is not shuffled."""
-        live = self._live_commits()
+        live = self._note().live
         if not live:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         rows = self._load(live)
         if self._key and len(live) > 1:
-            version, newest = F.substring("commit", 2, 12).cast("bigint"), F.col("_newest")
-            keys = [F.col(name).alias(f"_{name}") for name in self._key]
-            changed = self._load(live[1:]).groupBy(*keys).agg(F.max(version).alias("_newest"))
+            keys, newest = [F.col(name).alias(f"_{name}") for name in self._key], F.col("_newest")
+            changed = self._load(live[1:]).groupBy(*keys).agg(F.max("commit").alias("_newest"))
             same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self._key]
             marked = rows.join(broadcast_if_small(changed), same_key, "left")
-            rows = marked.where(newest.isNull() | (version == newest)).select(*rows.columns)
+            rows = marked.where(newest.isNull() | (F.col("commit") == newest)).select(*rows.columns)
         return rows.drop("commit")
 
     def count(self) -> int:
@@ -86,88 +86,104 @@ class Table:
         return self.read().count() if self.commits() else 0
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has been committed."""
-        return any(commit.label == label for commit in self.commits())
+        """Whether an upsert with this label is part of the current rows."""
+        return label in self._note().labels
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether a stream's micro-batch, or a later one, is stored."""
+        return batch <= self._note().batch
 
-    def append(self, rows: DataFrame, version: int) -> bool:
-        """Add a stream's micro-batch, unless that version is stored. Returns whether it was written."""
-        target = self.location(Commit(version))
-        if self._files.exists(target):
+    def append(self, rows: DataFrame, batch: int) -> bool:
+        """Add a stream's micro-batch, unless it is stored already. Returns whether it was written.
+
+        A batch without rows is written only to a new table, which it gives its columns.
+        """
+        if self.has_batch(batch):
             return False
-        self._files.rename(self._stage(rows), target)
-        return True
+        self._compact_if_due()
+        staging = self._stage(rows)
+        if self.commits() and self._spark.read.format(self._format).schema(rows.schema).load(staging).isEmpty():
+            self._files.discard(staging)
+            return False
+        return self._commit(staging, batch=batch)
 
     def replace(self, rows: DataFrame) -> bool:
-        """Make ``rows`` the whole table, unless the last write did just that."""
-        return self._commit_if_changed(rows, full=True)
+        """Make ``rows`` the whole table and forget its labels, unless the last write did just that."""
+        staging, note = self._stage(rows), self._note()
+        if len(note.live) == 1 and not note.labels and self._repeats(staging, note.version):
+            return False
+        return self._commit(staging, first=note.version + 1, labels=())
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
         """Replace the stored rows of the keys in ``rows`` and keep all others.
 
-        Nothing happens if ``label`` was committed before or, without a label, if the last write held
-        the same rows. Only the changed rows are written; reading picks each key's newest commit.
+        Nothing happens if the table has the ``label`` or, without a label, if the last write held the
+        same rows. Only the changed rows are written; reading picks each key's newest commit.
         """
-        if label is not None and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
-            raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', got {label!r}")
         if label is not None and self.has(label):
             return False
-        if self._needs_compaction():
-            self._commit(self._stage(self.read()), full=True, label=None)
-        if label is None:
-            return self._commit_if_changed(rows, full=False)
-        self._commit(self._stage(rows), full=False, label=label)
-        return True
+        self._compact_if_due()
+        staging, note = self._stage(rows), self._note()
+        if label is not None:
+            return self._commit(staging, labels=[*note.labels, label])
+        return not (note.live and self._repeats(staging, note.version)) and self._commit(staging)
+
+    def _location(self, version: int) -> str:
+        return f"{self.path}/commit={version:012d}"
 
-    def _live_commits(self) -> list[Commit]:
+    def _note(self) -> _Note:
         commits = self.commits()
-        return commits[_last_full(commits) :]
+        return _Note(**json.loads(self._files.read_text(f"{self._location(commits[-1])}/_note"))) if commits else _Note()
 
-    def _needs_compaction(self) -> bool:
-        live = self._live_commits()
-        if not live or len(live) % _COMPACT_AFTER:
-            return False
-        base, *changes = [self._files.size(self.location(commit)) for commit in live]
-        return sum(changes) >= _COMPACT_SHARE * base
+    def _compact_if_due(self) -> None:
+        live = self._note().live if self._key else ()
+        if live and not len(live) % _COMPACT_AFTER:
+            base, *changes = [self._files.size(self._location(version)) for version in live]
+            if sum(changes) >= _COMPACT_SHARE * base:
+                self._commit(self._stage(self.read()), first=live.stop)
 
-    def _load(self, commits: Sequence[Commit]) -> DataFrame:
-        folders = [self.location(commit) for commit in commits]
-        return self._spark.read.format(self._format).option("basePath", self.path).load(folders)
+    def _load(self, versions: range) -> DataFrame:
+        return self._spark.read.format(self._format).option("basePath", self.path).load([*map(self._location, versions)])
 
     def _stage(self, rows: DataFrame) -> str:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         rows.write.format(self._format).save(staging)
         return staging
 
-    def _commit(self, staging: str, full: bool, label: str | None) -> None:
-        version = max((commit.version + 1 for commit in self.commits()), default=0)
-        self._files.rename(staging, self.location(Commit(version, full, label)))
-
-    def _commit_if_changed(self, rows: DataFrame, full: bool) -> bool:
-        staging, commits = self._stage(rows), self.commits()
-        if commits and commits[-1].full == full:
-            load = self._spark.read.format(self._format).load
-            if _same_rows(load(staging), load(self.location(commits[-1]))):
-                self._files.discard(staging)
-                return False
-        self._commit(staging, full, label=None)
+    def _repeats(self, staging: str, version: int) -> bool:
+        """Whether a staged write has just the rows of a commit. If so, it is discarded."""
+        new, old = (self._spark.read.format(self._format).load(path) for path in (staging, self._location(version)))
+        same = new.schema == old.schema and new.count() == old.count() and new.exceptAll(old).isEmpty()
+        if same:
+            self._files.discard(staging)
+        return same
+
+    def _commit(self, staging: str, **changes: object) -> bool:
+        note = replace(self._note(), version=len(self.commits()), **changes)
+        self._files.write_text(f"{staging}/_note", json.dumps(asdict(note)))
+        self._files.rename(staging, self._location(note.version))
         return True
 
 
-@dataclass(frozen=True)
 class JobFolder:
     """The tables that a job has written: its ``outputs``, and the rows that it set aside."""
 
-    spark: SparkSession
-    path: str
-    outputs: Sequence[str]
+    def __init__(self, spark: SparkSession, path: str, outputs: Sequence[str]) -> None:
+        self.spark, self.path, self.outputs, self._tables = spark, path.rstrip("/"), outputs, {}
 
     def table(self, name: str) -> Table:
-        """An output, or ``quarantine/<feed>`` or ``late/<feed>``."""
-        return Table(self.spark, f"{self.path}/{name}")
+        """An output, or ``quarantine/<feed>``, ``late/<feed>`` or ``printed/<name>``."""
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.path}/{name}")
+        return self._tables[name]
 
-    def read(self) -> DataFrame:
-        """The rows of all outputs."""
-        return reduce(DataFrame.unionByName, [self.table(name).read() for name in self.outputs])
+    def names(self, kind: str) -> list[str]:
+        """The names of the tables below ``quarantine``, ``late`` or ``printed``."""
+        return [f"{kind}/{name}" for name in Files(self.spark).list_names(f"{self.path}/{kind}")]
+
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the named tables, by default of all outputs."""
+        return reduce(DataFrame.unionByName, [self.table(name).read() for name in names or self.outputs])
 
     def replace_outputs(self, results: DataFrame, belongs: Mapping[str, Column]) -> None:
         """Replace each output by the ``results`` that meet its condition, computing them only once."""
@@ -180,15 +196,4 @@ class JobFolder:
 
     def counts(self) -> dict[str, int]:
         """The number of stored rows per output, and per feed that had rejected or late rows."""
-        names = list(self.outputs)
-        for kind in ("quarantine", "late"):
-            names += [f"{kind}/{feed}" for feed in Files(self.spark).list_names(f"{self.path}/{kind}")]
-        return {name: self.table(name).count() for name in names}
-
-
-def _same_rows(new: DataFrame, old: DataFrame) -> bool:
-    return new.schema == old.schema and new.count() == old.count() and new.exceptAll(old).isEmpty()
-
-
-def _last_full(commits: Sequence[Commit]) -> int:
-    return max((index for index, commit in enumerate(commits) if commit.full), default=0)
+        return {name: self.table(name).count() for name in (*self.outputs, *self.names("quarantine"), *self.names("late"))}

@@ -4,13 +4,14 @@ Both give messages as ``partition_no``, ``msg_offset``, ``appended_at`` and ``li
 ``spark-sql-kafka-0-10`` package on the class path.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwatch.session import broadcast_if_small
-from shopwatch.sources.feeds import read_feed
+from shopwatch.sources.feeds import read_topic_files
 from shopwatch.sources.tables import Table
 
 # The topic and consumer group that carry behavior lines.
@@ -23,6 +24,9 @@ class Topic:
     """Where a topic lives: on the Kafka brokers ``servers``, or in ``folder``.
 
     ``start`` says where a new consumer begins. One that resumes goes on from its checkpoint.
+    ``options`` are further settings for Spark's connector, such as ``kafka.sasl.mechanism`` or
+    ``maxOffsetsPerTrigger``, and are passed on unchanged; for a folder they go to the file source.
+    A folder may hold many topics. Messages stored there without a ``topic`` belong to every one.
     """
 
     name: str = DEFAULT_TOPIC
@@ -30,6 +34,7 @@ class Topic:
     folder: str | None = None
     group: str = DEFAULT_GROUP
     start: str = "latest"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if bool(self.servers) == bool(self.folder):
@@ -46,23 +51,25 @@ class Topic:
             "subscribe": self.name,
             "kafka.group.id": self.group,
             "startingOffsets": self.start,
+            **self.options,
         }
 
     def producer_options(self) -> dict[str, str]:
         """Options for Spark's Kafka sink. A write ends only when all replicas have every message."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
 
 
 def read_topic(spark: SparkSession, topic: Topic, checkpoint: str) -> DataFrame:
     """A topic as a stream. For a folder, ``checkpoint`` remembers where a ``latest`` start began."""
     if topic.servers:
         return from_kafka_records(spark.readStream.format("kafka").options(**topic.consumer_options()).load())
-    messages = read_feed(spark, "behavior_topic", topic.folder, streaming=True)
+    own = F.coalesce(F.col("topic") == topic.name, F.lit(True))
+    messages = read_topic_files(spark, topic.folder, topic.options, streaming=True).where(own).drop("topic")
     if topic.start == "earliest":
         return messages
     skipped = Table(spark, f"{checkpoint}/start_offsets")
-    stored = spark.read.schema(messages.schema).parquet(topic.folder)
-    skipped.append(stored.groupBy("partition_no").agg(F.max("msg_offset").alias("last_skipped")), version=0)
+    stored = read_topic_files(spark, topic.folder, {}).where(own)
+    skipped.append(stored.groupBy("partition_no").agg(F.max("msg_offset").alias("last_skipped")), batch=0)
     after_start = F.coalesce(F.col("msg_offset") > F.col("last_skipped"), F.lit(True))
     marked = messages.join(broadcast_if_small(skipped.read()), "partition_no", "left")
     return marked.where(after_start).drop("last_skipped")
@@ -96,7 +103,8 @@ def publish_lines(lines: DataFrame, topic: Topic) -> None:
         return
     stored = Table(lines.sparkSession, topic.folder)
     version = len(stored.commits())
-    next_offset = stored.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0] if version else 0
+    own_offset = F.when(F.col("topic") == topic.name, F.col("msg_offset"))
+    next_offset = stored.read().agg(F.coalesce(F.max(own_offset) + 1, F.lit(0))).first()[0] if version else 0
     messages = records.select(
         F.lit(topic.name).alias("topic"),
         F.spark_partition_id().cast("bigint").alias("partition_no"),

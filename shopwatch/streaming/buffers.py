@@ -1,40 +1,30 @@
-"""What Spark's state store holds for a job until the watermark says that it is complete.
+"""The shapes in which a job keeps its events: one by one, or aggregated so that hot keys shrink at once.
 
-Each buffer is a windowed aggregation over the timestamp column ``ts`` and works on tables and
-streams alike. None of them gathers a key's rows in one state entry, so hot keys need no care here.
-``wanted`` is false for rows that only move the watermark; their other columns are null.
+``hold`` gives events that shape, and ``is_ready`` says which of those the rules may see at a
+watermark. Time matters to a buffer only in multiples of its ``grain``.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import floor_to
-from shopwatch.operators.windows import SlidingWindow, with_window_range
+from shopwatch.operators.sessions import session_parts
+from shopwatch.operators.windows import SlidingWindow, aggregate_panes
+from shopwatch.streaming.steps import TIME, before
 
 
-@dataclass(frozen=True)
 class Rows:
-    """Every row on its own, released once no earlier row can come. For patterns and matching."""
-
-    takes_late_rows: ClassVar[bool] = False
-    grain_ms: ClassVar[int] = 1
+    """Every row on its own, ready once no earlier row can come. For patterns and matching."""
 
-    def closes_at(self, time_ms: Column) -> Column:
-        """The watermark from which a row of this time is late."""
-        return time_ms + 1
+    takes_late_rows, grain = False, 1
 
     def hold(self, events: DataFrame) -> DataFrame:
-        """The events with their ``time_ms``."""
-        columns = [name for name in events.columns if name != "ts"]
-        if not events.isStreaming:
-            return events.select(*columns, F.unix_millis("ts").alias("time_ms"))
-        held = events.groupBy(F.window("ts", "1 millisecond"), *columns).count()
-        copies = F.when(F.col("wanted"), F.col("count")).cast("int")
-        return held.select(*columns, F.explode(F.array_repeat(F.unix_millis("window.start"), copies)).alias("time_ms"))
+        return events
+
+    def is_ready(self, watermark: float) -> Column:
+        return before(F.col(TIME), watermark)
 
 
 @dataclass(frozen=True)
@@ -47,48 +37,33 @@ class Panes:
     window: SlidingWindow
     keys: Sequence[str]
     aggregates: Mapping[str, Column]
-    takes_late_rows: ClassVar[bool] = True
+    takes_late_rows = True
 
     @property
-    def grain_ms(self) -> int:
-        """Panes and windows close only when the watermark reaches a multiple of this."""
+    def grain(self) -> int:
         return self.window.pane_ms
 
-    def closes_at(self, time_ms: Column) -> Column:
-        """The watermark from which a row of this time is late."""
-        return floor_to(time_ms, self.window.pane_ms) + self.window.pane_ms
-
     def hold(self, events: DataFrame) -> DataFrame:
-        """The aggregates per key and pane, with the range of the pane's windows."""
-        aggregates = [value.alias(name) for name, value in self.aggregates.items()]
-        panes = (
-            events.groupBy(F.window("ts", f"{self.window.pane_ms} milliseconds"), "wanted", *self.keys)
-            .agg(*aggregates)
-            .withColumn("pane_start", F.unix_millis("window.start"))
-        )
-        return with_window_range(panes.drop("window"), self.window)
+        return aggregate_panes(events, self.keys, F.col(TIME), self.window, **self.aggregates)
+
+    def is_ready(self, watermark: float) -> Column:
+        return before(F.col("first_end"), watermark + 1)
 
 
 @dataclass(frozen=True)
 class Sessions:
-    """One aggregate per key and session; a pause longer than ``gap_ms`` ends a session."""
+    """Counts or sums per key and part of a session; a pause longer than ``gap`` ends a session."""
 
-    gap_ms: int
+    gap: int
     keys: Sequence[str]
-    aggregates: Mapping[str, Column]
-    takes_late_rows: ClassVar[bool] = False
-    grain_ms: ClassVar[int] = 1
-
-    def closes_at(self, time_ms: Column) -> Column:
-        """The watermark from which a row of this time is late."""
-        return time_ms + self.gap_ms + 1
+    sums: Mapping[str, Column]
+    takes_late_rows, grain = False, 1
 
     def hold(self, events: DataFrame) -> DataFrame:
-        """The aggregates per key and session."""
-        # The extra microsecond keeps a session open for a row that comes exactly one gap later.
-        session = F.session_window("ts", f"{self.gap_ms * 1000 + 1} microseconds")
-        aggregates = [value.alias(name) for name, value in self.aggregates.items()]
-        return events.groupBy(session, "wanted", *self.keys).agg(*aggregates).drop("session_window")
+        return session_parts(events, self.keys, TIME, self.gap, **self.sums)
+
+    def is_ready(self, watermark: float) -> Column:
+        return before(F.col("first_time"), watermark)
 
 
 Buffer = Rows | Panes | Sessions

@@ -2,71 +2,60 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.functions.parsing import with_time_reason
-from shopwatch.functions.time import to_millis
-from shopwatch.streaming.buffers import Buffer
+from shopwatch.sources.console import record_line
+from shopwatch.streaming.steps import TIME
 
 
 @dataclass(frozen=True)
 class JobInput:
     """One feed of a job, and what the job takes from it.
 
-    ``checked`` has the feed's own ``source_columns``, any parsed ones, and a ``reason`` on rows that
-    cannot be used. Every usable row moves the watermark, which stays ``disorder`` behind the latest
-    time; only the ``wanted`` ones reach the job's rules, with the given ``columns``.
+    ``rows`` has the feed's own ``source_columns`` and any parsed ones. ``reason`` is not null for rows
+    that cannot be used. Every other row moves the watermark, which stays ``disorder`` behind the
+    latest ``time``; only the ``wanted`` ones reach the job's rules, with the given ``columns``.
+    ``printed`` is a row's line in a trace, or null; by default every row is printed as it came.
     """
 
     name: str
-    checked: DataFrame
+    rows: DataFrame
     source_columns: Sequence[str]
-    time_ms: Column
-    disorder: str
+    reason: Column
+    time: Column
+    disorder: int
     wanted: Column
     columns: Mapping[str, Column]
-
-    def __post_init__(self) -> None:
-        to_millis(self.disorder)
-
-    @cached_property
-    def rows(self) -> DataFrame:
-        """Each row as its unchanged ``source``, its ``reason``, its ``time_ms`` and its ``event``.
-
-        A row that is not wanted is blanked rather than filtered out, because Spark would move such
-        a filter ahead of the watermark, and the row would no longer advance time.
-        """
-        wanted = F.coalesce(self.wanted, F.lit(False))
-        columns = [F.when(wanted, value).alias(name) for name, value in self.columns.items()]
-        return with_time_reason(self.checked, self.time_ms).select(
-            F.struct(*self.source_columns).alias("source"),
-            "reason",
-            self.time_ms.alias("time_ms"),
-            F.struct(wanted.alias("wanted"), *columns).alias("event"),
+    printed: Column | None = None
+
+    def events(self) -> DataFrame:
+        """The usable and wanted rows, as the rules see them."""
+        return self.rows.where(self.reason.isNull() & self.wanted).select(*self._event_columns())
+
+    def rejected(self) -> DataFrame:
+        """The unusable rows, unchanged and with their ``reason``."""
+        return self.rows.where(self.reason.isNotNull()).select(*self.source_columns, self.reason.alias("reason"))
+
+    def line(self) -> Column:
+        """A row's ``label`` and ``line`` in a trace."""
+        return record_line("input", self.name, *self.source_columns) if self.printed is None else self.printed
+
+    def arrivals(self) -> DataFrame:
+        """Every row with all that a micro-batch may need of it. The unchanged row is named after the feed."""
+        return self.rows.select(
+            F.lit(self.name).alias("_feed"),
+            self.reason.alias("_reason"),
+            self.wanted.alias("_wanted"),
+            self.line().alias("_line"),
+            F.struct(*self.source_columns).alias(f"_{self.name}"),
+            *self._event_columns(),
         )
 
-    def watermarked(self, heartbeats: DataFrame) -> DataFrame:
-        """The stream of the feed's usable events and its heartbeats, with the watermark on ``ts``."""
-        delay = f"{to_millis(self.disorder)} milliseconds"
-        return stack([usable_events(self.rows), heartbeats]).withWatermark("ts", delay)
-
-
-def usable_events(rows: DataFrame) -> DataFrame:
-    """The events among an input's rows, with their time as the timestamp ``ts``."""
-    return rows.where(F.col("reason").isNull()).select(F.timestamp_millis("time_ms").alias("ts"), "event.*")
-
-
-def rejected_sources(rows: DataFrame) -> DataFrame:
-    """The unusable ones among an input's rows, unchanged and with their ``reason``."""
-    return rows.where(F.col("reason").isNotNull()).select("source.*", "reason")
-
-
-def without_waiting(inputs: Sequence[DataFrame], buffer: Buffer) -> DataFrame:
-    """Stored rows of a job's inputs, in the shape in which ``buffer`` releases those of a stream."""
-    return buffer.hold(stack([usable_events(rows).where("wanted") for rows in inputs])).drop("wanted")
+    def _event_columns(self) -> list[Column]:
+        return [self.time.alias(TIME), *[value.alias(name) for name, value in self.columns.items()]]
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

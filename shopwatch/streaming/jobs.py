@@ -1,15 +1,18 @@
 """Event-time jobs that run on tables and on streams with the same rules.
 
-On a stream, Spark keeps the watermark and holds rows in its state store until their time is
-complete. Each micro-batch passes what was released to the job's rules and commits the results under
-its own number, so a restart neither loses nor repeats output. A job's folder holds::
+A stream reads and parses each micro-batch once. The rows whose time is complete go straight to the
+job's rules, so a backlog of any length is handled like a batch run; only the undecided rest is kept.
+Results are committed under the number of their step, so a restart neither loses nor repeats output.
+A job's folder holds::
 
     <output name>/       one table per output
     quarantine/<feed>/   rows that could not be used, unchanged, with the reason
     late/<feed>/         rows that came after their time was closed, unchanged
-    _checkpoint/         offsets, state, heartbeats and carried rows
+    printed/<name>/      on request, the input and the results as labelled lines
+    _checkpoint/         Spark's offsets, the clock and the undecided rows
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -18,15 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.functions.parsing import check_error_policy, refuse_rejected
-from shopwatch.sources.console import print_labelled
+from shopwatch.operators.ordering import min_slice_rows
+from shopwatch.session import run_together
+from shopwatch.sources.console import print_labelled, print_lines
 from shopwatch.sources.files import Files
 from shopwatch.sources.tables import JobFolder
 from shopwatch.streaming.buffers import Buffer
-from shopwatch.streaming.heartbeats import Heartbeats
-from shopwatch.streaming.inputs import JobInput, rejected_sources, stack, without_waiting
-from shopwatch.streaming.microbatches import MicroBatchWriter
-from shopwatch.streaming.queries import check_interval, claim_folder, start_query
-from shopwatch.streaming.steps import Step
+from shopwatch.streaming.inputs import JobInput, stack
+from shopwatch.streaming.microbatches import StreamStep
+from shopwatch.streaming.queries import check_interval, claim_folder, empty_like, start_query
+from shopwatch.streaming.steps import TIME, Step, before
+
+TRACE_TARGETS = (None, "console", "folder")
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,8 @@ class EventTimeJob:
 
     ``outputs`` names each output and the results that belong in it. ``settings`` are the parameters
     that saved state depends on. ``on_error`` says whether an unusable row makes the job ``fail`` or
-    goes to the ``quarantine``. The job is a stream if its inputs are.
+    goes to the ``quarantine``. ``printed`` is a result's line in a trace. The job is a stream if its
+    inputs are.
     """
 
     name: str
@@ -45,21 +52,22 @@ class EventTimeJob:
     outputs: Mapping[str, Column]
     settings: Mapping[str, object] = field(default_factory=dict)
     on_error: str = "quarantine"
+    printed: Column | None = None
 
     def __post_init__(self) -> None:
         check_error_policy(self.on_error)
-        if len({feed.checked.isStreaming for feed in self.inputs}) != 1:
+        if len({feed.rows.isStreaming for feed in self.inputs}) != 1:
             raise ValueError("a job's inputs must be all tables or all streams")
 
     @property
     def spark(self) -> SparkSession:
         """The session of the job's inputs."""
-        return self.inputs[0].checked.sparkSession
+        return self.inputs[0].rows.sparkSession
 
     @property
     def is_streaming(self) -> bool:
         """Whether the inputs are streams."""
-        return self.inputs[0].checked.isStreaming
+        return self.inputs[0].rows.isStreaming
 
     def results(self) -> DataFrame:
         """The results over stored inputs, without writing anything."""
@@ -67,62 +75,165 @@ class EventTimeJob:
             raise ValueError("a stream's results are written by run() or start()")
         if self.on_error == "fail":
             for feed in self.inputs:
-                refuse_rejected(rejected_sources(feed.rows))
-        return self.rules(without_waiting([feed.rows for feed in self.inputs], self.buffer), Step())
+                refuse_rejected(feed.rejected())
+        return self.rules(self.buffer.hold(stack([feed.events() for feed in self.inputs])), Step())
 
-    def run(self, folder: str, *, finish: bool = False, echo: bool = False) -> JobFolder:
+    def run(self, folder: str, *, finish: bool = False, echo: bool = False, trace: str | None = None) -> JobFolder:
         """Process the input that exists now and write to ``folder``.
 
         A batch run replaces the outputs. A stream resumes from the folder and appends what its
         watermark has closed; the rest waits for the next run. ``finish`` declares the end of input,
-        which closes everything for good. ``echo`` also prints what is written.
+        which closes everything for good. ``echo`` also prints what is written. ``trace`` prints the
+        input records as labelled lines, to the ``console`` or to the ``folder``.
         """
+        run = _Run(self, self.written(folder), echo, trace)
         if self.is_streaming:
-            self.start(folder, finish=finish, echo=echo).awaitTermination()
+            run.start(finish=finish).awaitTermination()
+            if finish:
+                run.finish()
         else:
-            self._run_batch(self.written(folder), echo)
-        return self.written(folder)
+            run.replace_tables()
+        return run.target
 
     def start(
-        self, folder: str, *, every: str | None = None, finish: bool = False, echo: bool = False
+        self, folder: str, *, every: str | None = None, echo: bool = False, trace: str | None = None
     ) -> StreamingQuery:
         """Start the stream and return at once. With ``every`` it runs until it is stopped."""
         if not self.is_streaming:
             raise ValueError("only a job on streams can be started; use run()")
-        check_interval(every)
-        target = self.written(folder)
-        claim_folder(Files(self.spark), target.path, {"job": self.name, "mode": "stream", **self.settings})
-        checkpoint = f"{target.path}/_checkpoint"
-        feeds = [feed.name for feed in self.inputs]
-        heartbeats = Heartbeats(self.spark, f"{checkpoint}/heartbeats", feeds)
-        beats = heartbeats.streams(finish)
-        watermarked = [feed.watermarked(beats[feed.name]) for feed in self.inputs]
-        # The rows also pass by the buffer, so that those it rejects or drops can be stored in full.
-        parts = {"released": self.buffer.hold(stack(watermarked))} | {feed.name: feed.rows for feed in self.inputs}
-        writer = MicroBatchWriter(
-            feeds=feeds,
-            heartbeats=heartbeats,
-            buffer=self.buffer,
-            rules=self.rules,
-            outputs=self.outputs,
-            target=target,
-            checkpoint=checkpoint,
-            strict=self.on_error == "fail",
-            echo=echo,
-        )
-        stream = stack([rows.select(F.struct("*").alias(name)) for name, rows in parts.items()])
-        return start_query(stream, writer.write, f"{checkpoint}/query", every=every)
+        return _Run(self, self.written(folder), echo, trace).start(every)
 
     def written(self, folder: str) -> JobFolder:
         """The job's tables in ``folder``."""
-        return JobFolder(self.spark, folder.rstrip("/"), list(self.outputs))
-
-    def _run_batch(self, target: JobFolder, echo: bool) -> None:
-        results = self.results()
-        claim_folder(Files(self.spark), target.path, {"job": self.name, "mode": "batch"})
-        for feed in self.inputs:
-            target.table(f"quarantine/{feed.name}").replace(rejected_sources(feed.rows))
-        target.replace_outputs(results, self.outputs)
-        if echo:
-            for name in self.outputs:
-                print_labelled(target.table(name).read(), name)
+        return JobFolder(self.spark, folder, list(self.outputs))
+
+
+def has_ended(written: JobFolder) -> bool:
+    """Whether nothing is open in a job's folder: it holds a batch run, or a stream that was finished."""
+    step = StreamStep.after_last(written.spark, f"{written.path}/_checkpoint/steps")
+    return step.is_done or step.since == math.inf or not Files(written.spark).exists(f"{written.path}/_checkpoint")
+
+
+class _Run:
+    """One run of a job in its folder."""
+
+    def __init__(self, job: EventTimeJob, target: JobFolder, echo: bool, trace: str | None) -> None:
+        if trace not in TRACE_TARGETS:
+            raise ValueError(f"a trace goes to the 'console' or the 'folder', got {trace!r}")
+        self.job, self.target, self._echo, self._trace, self._files = job, target, echo, trace, Files(job.spark)
+        self._checkpoint = f"{target.path}/_checkpoint"
+        self._steps, self._own_steps = f"{self._checkpoint}/steps", set()
+
+    def replace_tables(self) -> None:
+        job, target, results = self.job, self.target, self.job.results()
+        claim_folder(self._files, target.path, {"job": job.name, "mode": "batch"})
+        for feed in job.inputs:
+            target.table(f"quarantine/{feed.name}").replace(feed.rejected())
+        target.replace_outputs(results, job.outputs)
+        for name in job.outputs if self._echo else ():
+            print_labelled(target.table(name).read(), name)
+        if self._trace:
+            for name, lines in self._traces(self._arrivals(), target.read()).items():
+                target.table(name).replace(lines)
+
+    def start(self, every: str | None = None, finish: bool = False) -> StreamingQuery:
+        check_interval(every)
+        claim_folder(self._files, self.target.path, {"job": self.job.name, "mode": "stream", **self.job.settings})
+        # An end of input that was cut short is completed before any new row is looked at.
+        if StreamStep.after_last(self.job.spark, self._steps).is_begun:
+            self.finish()
+        query, single_run = f"{self._checkpoint}/query", f"{self._checkpoint}/single_run"
+        # A stream that ends in its first run is one step. That is noted first, so that a rerun decides alike.
+        if finish and not self._files.exists(query):
+            self._files.make_folder(single_run)
+        at_once = self._files.exists(single_run)
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            self._make(StreamStep(self.job.spark, self._steps, 2 * batch_id + 1), batch, at_once)
+
+        return start_query(self._arrivals(), write_batch, query, every=every, at_once=at_once)
+
+    def finish(self) -> None:
+        step = StreamStep.after_last(self.job.spark, self._steps)
+        if step.since < math.inf:
+            self._make(step, empty_like(self.job.spark, self._arrivals()), is_last=True)
+
+    def _arrivals(self) -> DataFrame:
+        return stack([feed.arrivals() for feed in self.job.inputs])
+
+    def _make(self, step: StreamStep, batch: DataFrame, is_last: bool) -> None:
+        """Store one step. Running it again stores only what is still missing."""
+        if step.is_done:
+            return
+        step.begin(self._own_steps)
+        try:
+            arrived, events, tables = self._sort_out(batch, step)
+            if is_last:
+                step.until = math.inf
+            results = self._decide(events, step)
+            if results is not None:
+                if len(self.job.outputs) > 1 or self._echo or self._trace:
+                    step.cache(results)
+                tables |= {name: results.where(belongs) for name, belongs in self.job.outputs.items()}
+            if self._trace:
+                tables |= self._traces(arrived, results)
+            stored = run_together(self.job.spark, lambda name: self.target.table(name).append(tables[name], step.number), tables)
+            for name, is_new in zip(tables, stored):
+                if is_new and self._echo and name in self.job.outputs:
+                    print_labelled(tables[name], name)
+            step.save(self._own_steps)
+        finally:
+            step.release()
+
+    def _sort_out(self, batch: DataFrame, step: StreamStep) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+        """Read a micro-batch and move the clock. Returns its rows, the events among them, and the tables set aside."""
+        feeds, buffer, usable = self.job.inputs, self.job.buffer, F.col("_reason").isNull()
+        late = usable & before(F.col(TIME), _floor(step.since, buffer.grain))
+        # Only the rows that are set aside are cached in full.
+        sources = {f"_{feed.name}": F.when(late | ~usable, F.col(f"_{feed.name}")) for feed in feeds}
+        arrived = step.cache((batch if self._trace else batch.drop("_line")).withColumns(sources))
+        figures = F.count("*").alias("size"), F.max(F.when(usable, F.col(TIME))).alias("latest")
+        seen = arrived.groupBy("_feed").agg(*figures, F.bool_or(~usable), F.bool_or(late)).collect()
+        step.advance({row["_feed"]: row.latest for row in seen}, {feed.name: feed.disorder for feed in feeds})
+        # A carried row takes at least about a byte.
+        step.split_hot_keys = sum(row.size for row in seen) + step.resumed_bytes() > min_slice_rows(self.job.spark)
+
+        set_aside = {}
+        for feed, _, _, any_rejected, any_late in seen:
+            rows = arrived.where(F.col("_feed") == feed)
+            if any_rejected:
+                set_aside[f"quarantine/{feed}"] = rows.where(~usable).select(f"_{feed}.*", F.col("_reason").alias("reason"))
+                if self.job.on_error == "fail":
+                    refuse_rejected(set_aside[f"quarantine/{feed}"])
+            if any_late:
+                set_aside[f"late/{feed}"] = rows.where(late).select(f"_{feed}.*")
+        counted = usable & F.col("_wanted") & (F.lit(buffer.takes_late_rows) | ~late)
+        columns = dict.fromkeys(name for feed in feeds for name in feed.columns)
+        return arrived, arrived.where(counted).select(TIME, *columns), set_aside
+
+    def _decide(self, events: DataFrame, step: StreamStep) -> DataFrame | None:
+        """The results of a step, or none if the watermark has not moved far enough to close anything."""
+        if step.since == math.inf:
+            return None
+        buffer = self.job.buffer
+        held = step.resume("held", step.reuse(buffer.hold(events)))
+        if _floor(step.until, buffer.grain) == _floor(step.since, buffer.grain):
+            step.carry("held", held)
+            return None
+        step.carry("held", held.where(~buffer.is_ready(step.until)))
+        return self.job.rules(held.where(buffer.is_ready(step.until)), step)
+
+    def _traces(self, arrived: DataFrame, results: DataFrame | None) -> dict[str, DataFrame]:
+        """The tables of labelled lines that go to the folder. Lines for the console are printed here."""
+        lines = {"printed/input": arrived.where(F.col("_line").isNotNull()).select("_line.*")}
+        if results is not None and self.job.printed is not None:
+            lines["printed/results"] = results.select(self.job.printed.alias("_line")).select("_line.*")
+        if self._trace == "folder":
+            return lines
+        for rows in lines.values():
+            print_lines(rows)
+        return {}
+
+
+def _floor(time: float, grain: int) -> float:
+    return time if math.isinf(time) else time - time % grain

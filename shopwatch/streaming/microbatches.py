@@ -1,153 +1,97 @@
-"""Turning the micro-batches of an event-time job into steps, and storing what they yield."""
+"""The steps of a stream: how far event time has come, and the rows that are still undecided there.
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
+Each step has a folder with a small ``clock`` file and one Parquet table per kind of undecided rows.
+All of it follows from the micro-batch and the step before, so a repeated step writes the same.
+"""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+import json
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
-from shopwatch.functions.parsing import refuse_rejected
-from shopwatch.functions.time import END_MS
-from shopwatch.session import run_together
-from shopwatch.sources.console import print_labelled
 from shopwatch.sources.files import Files
-from shopwatch.sources.tables import Commit, JobFolder, Table
-from shopwatch.streaming.buffers import Buffer
-from shopwatch.streaming.heartbeats import Heartbeats
-from shopwatch.streaming.inputs import rejected_sources, without_waiting
-from shopwatch.streaming.queries import watermark_of
+from shopwatch.sources.tables import Table
 from shopwatch.streaming.steps import Step
 
 
-@dataclass
 class StreamStep(Step):
-    """A step of a stream. What it carries is a table in ``folder`` with one commit per micro-batch.
-
-    Carried rows are replaced from step to step. Spent commits are removed if they are in ``own``, the
-    set of those that this run wrote.
-    """
-
-    spark: SparkSession
-    folder: str
-    batch_id: int
-    own: set[str]
-    since_ms: int
-    until_ms: int
-    cached: list[DataFrame] = field(default_factory=list)
+    """Step ``number`` of a stream. Micro-batches have the odd numbers; the end of input may follow any of them."""
+
+    def __init__(self, spark: SparkSession, folder: str, number: int) -> None:
+        self.number, self._spark, self._files, self._folder, self._cached = number, spark, Files(spark), folder, []
+        clock = self._clock(number - 1) or self._clock(number - 2) or {"until": -math.inf, "latest": {}, "carried": {}}
+        self.since = self.until = clock["until"]
+        self._latest, self._resumed, self._carried = clock["latest"], clock["carried"], dict(clock["carried"])
+
+    @classmethod
+    def after_last(cls, spark: SparkSession, folder: str) -> "StreamStep":
+        """The step that follows the stream's last micro-batch, without rows of its own."""
+        numbers = [int(name) for name in Files(spark).list_names(folder) if name.isdigit()]
+        return cls(spark, folder, (max(numbers, default=0) + 1) // 2 * 2)
+
+    @property
+    def is_begun(self) -> bool:
+        """Whether any run has started on the step."""
+        return self._files.exists(f"{self._folder}/{self.number}")
+
+    @property
+    def is_done(self) -> bool:
+        """Whether the step has been stored in full."""
+        return self._files.exists(self._path(self.number, "clock"))
+
+    def advance(self, latest: Mapping[str, int | None], disorder: Mapping[str, int]) -> None:
+        """Move the watermark by the latest time that each feed has just shown. The slowest feed decides."""
+        for feed, time in latest.items():
+            if time is not None:
+                self._latest[feed] = max(time, self._latest.get(feed, time))
+        self.until = max(self.until, min(self._latest.get(feed, -math.inf) - delay for feed, delay in disorder.items()))
 
     def resume(self, name: str, rows: DataFrame) -> DataFrame:
-        table = Table(self.spark, f"{self.folder}/{name}")
-        earlier = [table.location(commit) for commit in table.commits() if commit.version < self.batch_id]
-        if not earlier:
+        if name not in self._resumed:
             return rows
-        for spent in self.own.intersection(earlier[:-1]):
-            Files(self.spark).discard(spent)
-            self.own.remove(spent)
-        return rows.unionByName(self.spark.read.schema(rows.schema).parquet(earlier[-1]))
+        carried = self._spark.read.schema(rows.schema).parquet(self._path(self._resumed[name], name))
+        return rows.union(carried.select(*rows.columns))
 
     def carry(self, name: str, rows: DataFrame) -> None:
-        table = Table(self.spark, f"{self.folder}/{name}")
-        if self.until_ms < END_MS and table.append(rows, self.batch_id):
-            self.own.add(table.location(Commit(self.batch_id)))
+        if self.until < math.inf:
+            Table(self._spark, self._path(self.number, name)).append(rows, self.number)
+            self._carried[name] = self.number
 
     def reuse(self, rows: DataFrame) -> DataFrame:
-        return self.cache(rows) if self.until_ms < END_MS else rows
+        return self.cache(rows) if self.until < math.inf else rows
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` until the step is released."""
-        self.cached.append(rows.persist())
+        self._cached.append(rows.persist())
         return rows
 
     def release(self) -> None:
         """Drop what the step has cached."""
-        for rows in reversed(self.cached):
+        for rows in reversed(self._cached):
             rows.unpersist()
 
-
-@dataclass
-class MicroBatchWriter:
-    """Stores the micro-batches of one run of a job.
-
-    A micro-batch has a struct ``released`` for each row that leaves the buffer, and a struct named
-    after its feed for each row that has just arrived.
-    """
-
-    feeds: Sequence[str]
-    heartbeats: Heartbeats
-    buffer: Buffer
-    rules: Callable[[DataFrame, Step], DataFrame]
-    outputs: Mapping[str, Column]
-    target: JobFolder
-    checkpoint: str
-    strict: bool
-    echo: bool
-    own_carries: set[str] = field(default_factory=set)
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch. Running it again stores only what is still missing."""
-        spark, query = self.target.spark, f"{self.checkpoint}/query"
-        since = watermark_of(Files(spark), query, batch_id - 1) if batch_id else Step.since_ms
-        until = watermark_of(Files(spark), query, batch_id)
-        step = StreamStep(spark, f"{self.checkpoint}/carry", batch_id, self.own_carries, since, until)
-        try:
-            released, rejects, overdue = self._sort_out(batch, step)
-            self._set_aside(rejects, overdue, batch_id)
-            # Spark's watermark starts at the epoch, so even the first batch drops rows from before
-            # 1970. Those are not late, and they join the step like the late rows that still count.
-            bypassing = list(overdue.values()) if self.buffer.takes_late_rows or not batch_id else []
-            if bypassing:
-                released = released.unionByName(without_waiting(bypassing, self.buffer), allowMissingColumns=True)
-            may_close = until // self.buffer.grain_ms > max(since, 0) // self.buffer.grain_ms
-            if since < END_MS and (bypassing or may_close):
-                self._publish(self.rules(released, step), step)
-        finally:
-            step.release()
-
-    def _sort_out(
-        self, batch: DataFrame, step: StreamStep
-    ) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
-        """The released rows and, per feed that has any, the rejected rows and those the buffer dropped."""
-        kinds, latest = {"released": F.col("released.wanted")}, []
-        for feed in self.feeds:
-            usable = F.col(f"{feed}.reason").isNull()
-            time_ms = F.when(usable, F.col(f"{feed}.time_ms"))
-            kinds[f"rejected_{feed}"] = ~usable
-            kinds[f"overdue_{feed}"] = self.buffer.closes_at(time_ms) <= max(step.since_ms, 0)
-            latest.append(F.max(time_ms).alias(f"latest_{feed}"))
-        seen = Observation()
-        watched = batch.observe(seen, *latest, *[F.count_if(kind).alias(name) for name, kind in kinds.items()])
-        # This is the one pass over the micro-batch, in which Spark also saves its state.
-        kept = step.cache(watched.where(reduce(or_, kinds.values())))
-        kept.count()
-        figures = seen.get
-        self.heartbeats.note(step.batch_id, {feed: figures[f"latest_{feed}"] for feed in self.feeds})
-
-        def per_feed(kind: str) -> dict[str, DataFrame]:
-            found = [feed for feed in self.feeds if figures[f"{kind}_{feed}"]]
-            return {feed: kept.where(kinds[f"{kind}_{feed}"]).select(f"{feed}.*") for feed in found}
-
-        released = kept.where(kinds["released"]).select("released.*").drop("wanted")
-        return released, per_feed("rejected"), per_feed("overdue")
-
-    def _set_aside(self, rejects: Mapping[str, DataFrame], overdue: Mapping[str, DataFrame], batch_id: int) -> None:
-        for feed, rows in rejects.items():
-            if self.strict:
-                refuse_rejected(rejected_sources(rows))
-            self.target.table(f"quarantine/{feed}").append(rejected_sources(rows), batch_id)
-        if batch_id:
-            for feed, rows in overdue.items():
-                self.target.table(f"late/{feed}").append(rows.select("source.*"), batch_id)
-
-    def _publish(self, results: DataFrame, step: StreamStep) -> None:
-        if len(self.outputs) > 1 or self.echo:
-            step.cache(results)
-        parts = {name: results.where(belongs) for name, belongs in self.outputs.items()}
-
-        def store(name: str) -> bool:
-            return self.target.table(name).append(parts[name], step.batch_id)
-
-        for name, is_new in zip(parts, run_together(self.target.spark, store, parts)):
-            if is_new and self.echo:
-                print_labelled(parts[name], name)
+    def resumed_bytes(self) -> int:
+        """The size of what the steps before have left undecided."""
+        return sum(self._files.size(self._path(number, name)) for name, number in self._resumed.items())
+
+    def save(self, own: set[int]) -> None:
+        """Mark the step as done. Of the steps that this run has begun, its ``own``, remove those that are spent."""
+        clock = {"until": self.until, "latest": self._latest, "carried": self._carried}
+        self._files.write_text(self._path(self.number, "clock"), json.dumps(clock))
+        for spent in own - {self.number, *self._carried.values()}:
+            self._files.discard(f"{self._folder}/{spent}")
+            own.remove(spent)
+
+    def begin(self, own: set[int]) -> None:
+        """Count the step among this run's ``own``, unless an earlier run has begun it."""
+        if not self.is_begun:
+            self._files.make_folder(f"{self._folder}/{self.number}")
+            own.add(self.number)
+
+    def _clock(self, number: int) -> dict | None:
+        path = self._path(number, "clock")
+        return json.loads(self._files.read_text(path)) if self._files.exists(path) else None
+
+    def _path(self, number: int, name: str) -> str:
+        return f"{self._folder}/{number}/{name}"

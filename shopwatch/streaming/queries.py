@@ -13,15 +13,14 @@ from shopwatch.functions.time import to_millis
 from shopwatch.session import is_local
 from shopwatch.sources.files import Files
 
-# Applied unless the session says otherwise: state on disk rather than on the heap, no read before
-# each write to it, and sessions merged before the shuffle so that one busy key does not fill a task.
+# Applied unless the session says otherwise: state on disk rather than on the heap, and no read before
+# each write to it.
 _PREFERRED = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # On a mounted folder the default manager starts several processes for each file that it renames.
 _PREFERRED_WHEN_MOUNTED = {
@@ -29,12 +28,6 @@ _PREFERRED_WHEN_MOUNTED = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-# Spark's defaults, on which the results depend.
-_REQUIRED = {
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
-}
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
@@ -45,12 +38,14 @@ def start_query(
     *,
     mode: str = "append",
     every: str | None = None,
+    at_once: bool = False,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch and its number to ``write_batch``.
 
     With ``every`` it looks for new input at that interval until it is stopped. Without, it ends when
-    the input that exists now is processed. After a failure the last micro-batch is run again under
-    the same number, so ``write_batch`` must not store it twice.
+    the input that exists now is processed, ``at_once`` in a single micro-batch whatever limits the source
+    has. After a failure the last micro-batch is run again under the same number, so ``write_batch``
+    must not store it twice.
     """
     spark = rows.sparkSession
 
@@ -59,7 +54,8 @@ def start_query(
         # A union takes the session of its left side, and the empty side is optimized away.
         write_batch(empty_like(spark, batch).union(batch), batch_id)
 
-    trigger = {"processingTime": f"{to_millis(every)} milliseconds"} if every else {"availableNow": True}
+    until_drained = {"once": True} if at_once else {"availableNow": True}
+    trigger = {"processingTime": f"{to_millis(every)} milliseconds"} if every else until_drained
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_in_own_session).trigger(**trigger)
     with _ONE_START_AT_A_TIME, _streaming_settings(spark, _preferred_settings(spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).start()
@@ -88,15 +84,6 @@ def empty_like(spark: SparkSession, rows: DataFrame) -> DataFrame:
     )
 
 
-def watermark_of(files: Files, checkpoint: str, batch_id: int) -> int:
-    """The watermark, in epoch milliseconds, with which Spark runs a micro-batch.
-
-    ``foreachBatch`` is not told the watermark, but Spark logs it before the batch starts.
-    """
-    _, metadata, *_ = files.read_text(f"{checkpoint}/offsets/{batch_id}").splitlines()
-    return json.loads(metadata)["batchWatermarkMs"]
-
-
 def claim_folder(files: Files, folder: str, settings: Mapping[str, object]) -> None:
     """Record what a folder is used for, and refuse to go on there with other settings.
 
@@ -121,15 +108,11 @@ def _preferred_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
 @contextmanager
 def _streaming_settings(spark: SparkSession, preferred: Mapping[str, str]) -> Iterator[None]:
     """Change the session only while a query starts; the query keeps its own copy."""
-    before = {name: spark.conf.get(name, None) for name in (*preferred, *_REQUIRED)}
-    changes = {name: value for name, value in preferred.items() if before[name] is None} | _REQUIRED
-    for name, value in changes.items():
-        spark.conf.set(name, value)
+    unset = [name for name in preferred if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, preferred[name])
     try:
         yield
     finally:
-        for name in changes:
-            if before[name] is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, before[name])
+        for name in unset:
+            spark.conf.unset(name)

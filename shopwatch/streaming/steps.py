@@ -1,34 +1,41 @@
 """One advance of event time, and the operators that continue from one advance to the next.
 
 A job's rules are written once, as a function of the newly complete rows and a :class:`Step`. A batch
-run is a single step over all time. A stream makes a step whenever its watermark moves, and carries
-what is still undecided, such as unpaid orders, to the next. Both use the same batch operators.
+run is a single step over all time. A stream makes a step per micro-batch, and carries what is still
+undecided, such as unpaid orders, to the next. Both use the same batch operators.
+
+Times are integers in the job's own unit, and so are all bounds here.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import END_MS
+from shopwatch.functions.time import MAX_TIME, MIN_TIME
 from shopwatch.operators.matching import MATCH, match_one_to_one
 from shopwatch.operators.patterns import followed_by, strict_sequence
-from shopwatch.operators.windows import SlidingWindow
+from shopwatch.operators.sessions import merge_sessions
+from shopwatch.operators.windows import Share, SlidingWindow, sum_spans
 
-_ORDER = ("time_ms", "seq")
+# The column that holds an event's time.
+TIME = "_time"
 
 
 class Step:
-    """The advance from ``since_ms`` to ``until_ms``: every row before ``until_ms`` has now been seen.
+    """The advance from ``since`` to ``until``: every row before ``until`` has now been seen.
 
-    This class is the step of a batch run, which has nothing to carry.
+    This class is the step of a batch run, which has nothing to carry. A step that is known to be
+    small need not ``split_hot_keys``.
     """
 
-    since_ms = -2 * END_MS
-    until_ms = 2 * END_MS
+    since: float = -math.inf
+    until: float = math.inf
+    split_hot_keys: bool = True
 
     def resume(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` together with those that the previous step carried over under ``name``."""
+        """``rows`` together with those that were last carried over under ``name``."""
         return rows
 
     def carry(self, name: str, rows: DataFrame) -> None:
@@ -39,32 +46,51 @@ class Step:
         return rows
 
 
+def before(time: Column, limit: float) -> Column:
+    """Whether a time is before a limit, which may be infinite or beyond 64 bits."""
+    return time < limit if MIN_TIME <= limit <= MAX_TIME else F.lit(limit > 0)
+
+
 def closing_panes(panes: DataFrame, window: SlidingWindow, step: Step, wait_ms: int = 0) -> DataFrame:
     """Old and new panes, cut to the windows that close in this step, ``wait_ms`` after their end."""
-    since, until = F.lit(step.since_ms - wait_ms), F.lit(step.until_ms - wait_ms)
+    since, until, first, last = step.since - wait_ms, step.until - wait_ms, F.col("first_end"), F.col("last_end")
     panes = step.resume("panes", panes)
-    step.carry("panes", panes.where(F.col("last_end") > until))
-    closing = {
-        "first_end": F.greatest("first_end", window.first_end(since)),
-        "last_end": F.least("last_end", window.first_end(until) - window.slide_ms),
-    }
-    return panes.withColumns(closing).where(F.col("first_end") <= F.col("last_end"))
+    step.carry("panes", panes.where(~before(last, until + 1)))
+    if since > MIN_TIME:
+        panes = panes.withColumn("first_end", F.greatest(first, window.first_end(F.lit(since).cast("bigint"))))
+    if until < MAX_TIME:
+        latest = window.first_end(F.lit(max(until, window.min_time)).cast("bigint")) - window.slide_ms
+        panes = panes.withColumn("last_end", F.least(last, latest))
+    return panes.where(first <= last)
+
+
+def closed_counts(panes: DataFrame, key: str, count: str, window: SlidingWindow, step: Step) -> DataFrame:
+    """The spans of ``count`` per key over the windows that close in this step."""
+    return sum_spans(closing_panes(panes, window, step), [key], window, **{count: Share.of(count)})
+
+
+def closed_sessions(parts: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str], step: Step) -> DataFrame:
+    """The sessions that no row can prolong any more, from old and new parts of sessions."""
+    sessions = step.reuse(merge_sessions(step.resume("sessions", parts), keys, gap, sums))
+    closed = before(F.col("last_time"), step.until - gap)
+    step.carry("sessions", sessions.where(~closed))
+    return sessions.where(closed)
 
 
-def new_pairs(
+def new_sequences(
     events: DataFrame,
     key: Sequence[str],
-    first: Column,
-    second: Column,
-    within_ms: int,
+    steps: Mapping[str, Column],
+    within: int,
     step: Step,
     keep: Sequence[str] = (),
+    tie: Sequence[str] = ("seq",),
 ) -> DataFrame:
-    """The strict pairs whose second event is new, as structs ``first`` and ``second``."""
+    """The strict sequences whose last event is new, with one struct per event."""
     events = step.resume("recent", events)
-    step.carry("recent", events.where(F.col("time_ms") > step.until_ms - within_ms))
-    pairs = strict_sequence(events, key, _ORDER, {"first": first, "second": second}, within_ms, keep)
-    return pairs.where(F.col("second.time_ms") >= step.since_ms)
+    step.carry("recent", events.where(~before(F.col(TIME), step.until - (within - 1) * (len(steps) - 1))))
+    sequences = strict_sequence(events, key, [TIME, *tie], steps, within, keep, step.split_hot_keys)
+    return sequences.where(~before(F.col(list(steps)[-1])[TIME], step.since))
 
 
 def decided_starts(
@@ -72,27 +98,28 @@ def decided_starts(
     key: Sequence[str],
     start: Column,
     follow: Column,
-    within_ms: int,
+    within: int,
     step: Step,
     keep: Sequence[str] = (),
+    tie: Sequence[str] = ("seq",),
 ) -> DataFrame:
     """The start events that found their ``follower`` or ran out of time in this step."""
     events = step.resume("open", events)
-    starts = step.reuse(followed_by(events, key, _ORDER, start, follow, within_ms, keep))
-    decided = F.col("follower").isNotNull() | (F.col("time_ms") + within_ms <= step.until_ms)
+    starts = step.reuse(followed_by(events, key, [TIME, *tie], start, follow, within, keep, step.split_hot_keys))
+    decided = F.col("follower").isNotNull() | before(F.col(TIME), step.until - within + 1)
     step.carry("open", starts.where(~decided).select(*events.columns))
     return starts.where(decided)
 
 
-def decided_matches(sides: DataFrame, key: str, bound_ms: int, step: Step) -> DataFrame:
+def decided_matches(sides: DataFrame, key: str, bound: int, step: Step, tie: Sequence[str] = ("seq",)) -> DataFrame:
     """The one-to-one matches made in this step, and the events that can no longer get a partner.
 
     An event counts as unmatched only once both feeds have passed its deadline.
     """
     sides = step.resume("waiting", sides)
-    outcomes = step.reuse(match_one_to_one(sides, key, "time_ms", bound_ms, tie=["seq"]))
+    outcomes = step.reuse(match_one_to_one(sides, key, TIME, bound, tie, step.split_hot_keys))
     event = F.coalesce("left", "right")
-    due = (F.col("outcome") == MATCH) | (event["time_ms"] + bound_ms < step.until_ms)
+    due = (F.col("outcome") == MATCH) | before(event[TIME], step.until - bound)
     may_still_pair = ~due & ~F.col("has_successor")
     step.carry("waiting", outcomes.where(may_still_pair).select(event.alias("event")).select("event.*"))
     # An event that a newer one has displaced can no longer pair, but is not reported ahead of time.

@@ -1,10 +1,10 @@
 """Streams without a time limit: keeping a keyed table current, and removing repeated records.
 
-Both are aggregations in update mode, so each task combines its rows before the shuffle and a key
-that repeats very often costs no more than any other.
+Spark's state store remembers one entry per key. The aggregations run in update mode, so each task
+combines its rows before the shuffle and a key that repeats very often costs no more than any other.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,36 +26,33 @@ def start_upserts(
     The aggregation has no watermark, so no row is ever late and Spark's state keeps one entry per
     group. ``revise`` turns the changed groups into the rows to store.
     """
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        if table.has(label):
-            _save_state(changed)
-        else:
-            table.upsert(revise(changed), label)
-
-    return start_query(aggregated, write_batch, f"{table.path}/_checkpoint", mode="update", every=every)
+    return _start_appending(aggregated, revise, table, every)
 
 
 def start_distinct(records: DataFrame, table: Table, *, every: str | None = None) -> StreamingQuery:
-    """Append each different record to ``table`` once, in the micro-batch that first brings it.
-
-    Records are remembered for ever, or until the watermark passes them if ``records`` has one.
-    """
+    """Append each different record to ``table`` once, in the micro-batch that first brings it."""
     # In a stream the current timestamp is that of the micro-batch, and the same when it is rerun.
     seen = (
         records.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*records.columns)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
     )
+    return _start_appending(seen, lambda changed: changed.where("_is_new").drop("_is_new"), table, every)
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        if not table.append(changed.where("_is_new").drop("_is_new"), batch_id):
-            _save_state(changed)
 
-    return start_query(seen, write_batch, f"{table.path}/_checkpoint", mode="update", every=every)
+def start_once_per_id(records: DataFrame, ids: Sequence[str], table: Table, *, every: str | None = None) -> StreamingQuery:
+    """Append the first record with each value of ``ids`` to ``table``. Only the ids are remembered, for ever."""
+    return _start_appending(records.dropDuplicates(list(ids)), lambda new: new, table, every)
+
 
+def _start_appending(
+    stream: DataFrame, to_rows: Callable[[DataFrame], DataFrame], table: Table, every: str | None
+) -> StreamingQuery:
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # The output is stored already, but Spark saves its state only by computing the batch.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.append(to_rows(changed), batch_id)
 
-def _save_state(batch: DataFrame) -> None:
-    """Run a micro-batch whose output is stored already; Spark saves state only by computing it."""
-    batch.write.format("noop").mode("append").save()
+    return start_query(stream, write_batch, f"{table.path}/_checkpoint", mode="update", every=every)

@@ -34,15 +34,22 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataFolders(dict):
+    """Looks for a given sample only when a test asks for it."""
+
+    def __missing__(self, scale):
+        return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by name: the given samples, feeds full of odd rows, and feeds without rows."""
-    folders = {scale: Path(os.environ["TEST_DATA_DIR"]) / scale for scale in ("sf0.001", "sf0.01", "sf0.1")}
+    folders = {}
     for name, feeds in {"odd": odd_feeds(), "empty": dict.fromkeys(SCHEMAS, [])}.items():
         folders[name] = tmp_path_factory.mktemp(name)
         for feed, rows in feeds.items():
             write_feed(folders[name] / f"{feed}.parquet", feed, rows)
-    return {name: str(folder) for name, folder in folders.items()}
+    return DataFolders({name: str(folder) for name, folder in folders.items()})
 
 
 @pytest.fixture(scope="session")

@@ -55,7 +55,7 @@ class Inbox:
 def run_sql(statement, data_dir):
     """The column names and rows of a DuckDB statement over the feeds in a folder."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for feed in SCHEMAS:
+        for feed in (*SCHEMAS, "documents", "embeddings"):
             path = Path(data_dir) / f"{feed}.parquet"
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)

@@ -55,6 +55,12 @@ def test_all_five_jobs_run_together_as_streams(run, data_dirs, tmp_path):
         assert counts[job][output] == rows
 
 
+@pytest.mark.parametrize("mode", ["batch", "stream"])
+def test_a_job_prints_the_records_that_it_takes_in(run, lines, tmp_path, mode):
+    *printed, _ = run("hot_items_job", *lines, "--mode", mode, "--output", tmp_path / "out", "--print-input", "console")
+    assert printed == [f"keyByKS> UserBehavior({ids},1,pv,{START})" for ids in ("1,7", "2,7", "2,8")]
+
+
 def test_settings_reach_the_job(spark, run, lines, tmp_path):
     settings = ["--window", "1 minute", "--slide", "1 minute", "--top", 1]
     run("hot_items_job", *lines, "--output", tmp_path / "out", *settings)
@@ -82,11 +88,13 @@ def test_an_unknown_job_is_refused():
         main(["cold_items_job"])
 
 
-def test_a_text_file_is_published_and_ranked_from_the_topic(run, lines, tmp_path):
+def test_a_text_file_is_published_and_ranked_from_the_topic(spark, run, lines, tmp_path):
     topic = ["--topic-folder", tmp_path / "topic"]
     run("topic_load_job", *lines, *topic)
     (counts,) = run("hot_items_topic_job", *topic, "--start", "earliest", "--output", tmp_path / "out", "--finish")
     assert json.loads(counts)["ranking"] == 24
+    run("topic_archive_job", *topic, "--client", "maxFilesPerTrigger=1", "--output", tmp_path / "archive")
+    assert Table(spark, f"{tmp_path}/archive").count() == 3
 
 
 def test_lines_are_ingested_and_a_table_is_kept_current(spark, run, lines, orders, tmp_path):

@@ -2,26 +2,37 @@
 
 import math
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shopwatch.functions.parsing import RejectedRowError
-from shopwatch.functions.time import to_millis
+from shopwatch.operators.windows import SlidingWindow
 from shopwatch.plans.items.jobs import hot_items
 from shopwatch.plans.logins.jobs import login_failures
-from shopwatch.plans.orders.jobs import order_timeouts
+from shopwatch.plans.orders.jobs import order_timeouts, start_order_status
+from shopwatch.plans.orders.lifecycle import order_timeout_late_corrections
 from shopwatch.plans.overview.launcher import JOBS, MAIN_JOBS, job_feeds
 from shopwatch.plans.payments.jobs import payment_matches
+from shopwatch.plans.payments.reconciliation import payment_match_late_corrections
 from shopwatch.plans.traffic.jobs import visitor_sessions
 from shopwatch.sources.feeds import SCHEMAS, from_records, read_table
+from shopwatch.streaming import operators
 from tests.odd_data import START
 from tests.support import Inbox, assert_same_rows, forget_last_batch, rows_of, stored_rows
 
 
+def timed_rows(feed):
+    """Each row of a job's input with its ``time``, its ``reason`` and its unchanged ``source``, in order of arrival."""
+    columns = feed.time.alias("time"), feed.reason.alias("reason"), F.struct(*feed.source_columns).alias("source")
+    return sorted(feed.rows.select(*columns).collect(), key=lambda row: row.source.seq)
+
+
 def deliveries_in_time_order(job, count):
     """The rows of a batch job's inputs, divided by time so that none of them is late."""
-    timed = {feed.name: [(row.time_ms or 0, tuple(row.source)) for row in feed.rows.collect()] for feed in job.inputs}
+    timed = {feed.name: [(row.time or 0, tuple(row.source)) for row in timed_rows(feed)] for feed in job.inputs}
     times = sorted(time for rows in timed.values() for time, _ in rows)
     borders = [-(2**63), *[times[len(times) * part // count] for part in range(1, count)], 2**63]
     return [
@@ -50,32 +61,99 @@ def test_a_stream_that_is_stopped_and_crashes_gives_the_batch_result(spark, data
     side_by_side(compare)
 
 
-@pytest.mark.parametrize("name", ["login_fail_job", "order_timeout_job", "payment_match_job"])
+@pytest.mark.parametrize("name", JOBS)
 def test_a_disordered_stream_gives_the_batch_result_without_late_rows(spark, data_dirs, tmp_path, side_by_side, name):
     def compare(name):
-        stored = JOBS[name](*[read_table(spark, data_dirs["odd"], feed) for feed in job_feeds(name)])
-        arrivals = {feed.name: feed.rows.where("reason IS NULL").sort("source.seq").collect() for feed in stored.inputs}
+        def job(feeds):
+            return JOBS[name](*feeds, **({"on_error": "quarantine"} if name in MAIN_JOBS else {}))
+
+        def batch_result():
+            return job(spark.createDataFrame(counted[feed], SCHEMAS[feed]).coalesce(1) for feed in arrivals).results()
+
+        stored = job(read_table(spark, data_dirs["odd"], feed) for feed in job_feeds(name))
+        arrivals = {feed.name: [row for row in timed_rows(feed) if row.reason is None] for feed in stored.inputs}
         inboxes = {feed: Inbox(tmp_path / name, feed) for feed in arrivals}
-        stream = JOBS[name](*[inbox.stream(spark) for inbox in inboxes.values()])
-        kept, late, clocks, watermark = defaultdict(list), defaultdict(list), defaultdict(int), -math.inf
+        stream, has_windows = job(inbox.stream(spark) for inbox in inboxes.values()), stored.buffer.takes_late_rows
+        counted, late, clocks, expected = defaultdict(list), defaultdict(list), defaultdict(int), []
+        watermark = -math.inf
         for number in range(3):
             for feed, rows in arrivals.items():
-                delivery = rows[len(rows) * number // 3 : len(rows) * (number + 1) // 3]
+                # Besides the feed's own disorder, some early rows come again with every delivery.
+                delivery = rows[len(rows) * number // 3 : len(rows) * (number + 1) // 3] + rows[:number]
                 inboxes[feed].deliver([row.source for row in delivery])
                 for row in delivery:
-                    (late if row.time_ms < watermark else kept)[feed].append(row.source)
-                    clocks[feed] = max(clocks[feed], row.time_ms)
+                    if row.time < watermark:
+                        late[feed].append(row.source)
+                    if row.time >= watermark or has_windows:
+                        counted[feed].append(row.source)
+                    clocks[feed] = max(clocks[feed], row.time)
             written = stream.run(f"{tmp_path}/{name}/output", finish=number == 2)
-            watermark = min(clocks.values()) - to_millis(stored.inputs[0].disorder)
+            closed, grain = watermark, stored.buffer.grain
+            watermark = math.inf if number == 2 else (min(clocks.values()) - stored.inputs[0].disorder) // grain * grain
+            if has_windows:
+                # A window has the rows that had arrived when it closed.
+                expected += rows_of(batch_result().where(F.col("window_end").between(closed + 1, watermark)))
         for feed in arrivals:
             assert late[feed]
             assert_same_rows(stored_rows(written.table(f"late/{feed}")), late[feed])
-        batch = JOBS[name](*[spark.createDataFrame(kept[feed], SCHEMAS[feed]) for feed in arrivals])
-        assert_same_rows(rows_of(written.read()), rows_of(batch.results()))
+        assert_same_rows(rows_of(written.read()), expected if has_windows else rows_of(batch_result()))
 
     side_by_side(compare)
 
 
+def test_a_backlog_is_read_once_and_only_its_undecided_end_is_kept(spark, tmp_path):
+    inbox = Inbox(tmp_path, "login_events")
+    inbox.add(*[(1, "", "fail", START + second) for second in range(5000)], (None, "", "fail", None))
+    job = login_failures(inbox.stream(spark))
+    query = job.start(f"{tmp_path}/out")
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 5001
+    assert job.written(f"{tmp_path}/out").counts() == {"warning": 4997, "quarantine/login_events": 1}
+    kept = spark.read.parquet(*map(str, (tmp_path / "out" / "_checkpoint").rglob("*.parquet")))
+    assert kept.count() == 11 and not query.lastProgress.stateOperators
+
+
+def test_the_payment_corrections_are_what_the_live_job_gets_wrong(spark, tmp_path):
+    orders, receipts = Inbox(tmp_path, "order_events"), Inbox(tmp_path, "receipt_events")
+    # The pay of "a" is far behind its own feed, but not behind the slower one. That of "b" is behind both.
+    arrivals = [
+        (orders, (9, "create", "", START + 500)),
+        (receipts, ("a", "card", START)),
+        (orders, (1, "pay", "a", START)),
+        (receipts, ("b", "card", START + 13)),
+        (orders, (2, "pay", "b", START + 11)),
+    ]
+    job = payment_matches(orders.stream(spark), receipts.stream(spark))
+    query = job.start(f"{tmp_path}/out", every="50 milliseconds")
+    for seq, (inbox, record) in enumerate(arrivals):
+        inbox.deliver([(seq, *record)])
+        query.processAllAvailable()
+    query.stop()
+    assert len(list((tmp_path / "out" / "_checkpoint" / "steps").iterdir())) <= 2
+    assert stored_rows(job.run(f"{tmp_path}/out", finish=True).table("match"), "tx_id") == [("a",)]
+    assert rows_of(payment_match_late_corrections(spark, str(tmp_path))) == [("b", 4, 3, "missed")]
+
+
+def test_the_order_corrections_are_what_the_live_job_gets_wrong(spark, tmp_path):
+    inbox = Inbox(tmp_path, "order_events")
+    job = order_timeouts(inbox.stream(spark))
+    for order_id, seconds in ((None, 5000), (1, 10), (2, 9)):
+        inbox.add((order_id, "create", "", START + seconds))
+        written = job.run(f"{tmp_path}/out", finish=order_id == 2)
+    assert rows_of(written.read(), "order_id") == [(1,)]
+    assert rows_of(order_timeout_late_corrections(spark, str(tmp_path)), "order_id", "correction") == [(2, "unreported")]
+
+
+def test_a_callers_own_sequence_of_three_spans_restarts(spark, tmp_path):
+    inbox, kind = Inbox(tmp_path, "events"), F.col("event_type")
+    steps = {name: kind == name for name in ("view", "click", "purchase")}
+    job = operators.strict_sequence(inbox.stream(spark), ["user_id"], "ts", steps, "10 seconds", tie=["event_id"])
+    for delivery in ([(0, 1, "view"), (9, 1, "click"), (17, 2, "view")], [(18, 1, "purchase"), (19, 2, "view")]):
+        inbox.deliver([(at, datetime(2025, 3, 4) + timedelta(seconds=at), *event, 0.0) for at, *event in delivery])
+        written = job.run(f"{tmp_path}/out")
+    assert [tuple(row) for row in written.read().select([f"{name}.event_id" for name in steps]).collect()] == [(0, 9, 18)]
+
+
 def test_any_behavior_closes_windows_and_a_late_view_counts_only_in_open_ones(spark, tmp_path):
     inbox = Inbox(tmp_path, "behavior_lines")
     job = hot_items(inbox.stream(spark), window="10 minutes", slide="5 minutes")
@@ -163,6 +241,15 @@ def test_a_visit_stays_open_for_a_request_exactly_one_gap_later(spark, tmp_path)
     assert rows_of(visits, "start_ms", "hit_count") == [(began, 2), (began + 2 * gap + 1, 1)]
 
 
+def test_a_request_that_comes_after_its_visit_has_closed_is_late(spark, tmp_path):
+    inbox = Inbox(tmp_path, "access_events")
+    job, began = visitor_sessions(inbox.stream(spark)), START * 1000
+    inbox.add(("a", "-", began, "GET", "/"), ("b", "-", began + 32 * 60_000, "GET", "/"))
+    job.run(f"{tmp_path}/out")
+    inbox.add(("a", "-", began + 10 * 60_000, "GET", "/"))
+    assert job.run(f"{tmp_path}/out", finish=True).counts() == {"sessions": 2, "late/access_events": 1}
+
+
 def test_a_strict_job_stops_at_a_rejected_line(spark, tmp_path):
     # The second line is deliberately corrupted.
     lines = [(f"1,7,1,pv,{START}",), ("1,seven,1,pv,0",)]
@@ -177,11 +264,33 @@ def test_a_strict_job_stops_at_a_rejected_line(spark, tmp_path):
     assert not (tmp_path / "stream" / "ranking").exists()
 
 
-def test_a_time_too_large_to_calculate_with_is_quarantined(spark, tmp_path):
-    inbox = Inbox(tmp_path, "behavior_lines")
-    inbox.add((f"1,7,1,pv,{START}",), (f"1,7,1,pv,{2**63 - 1}",))
-    written = hot_items(inbox.stream(spark), on_error="quarantine").run(f"{tmp_path}/out", finish=True)
-    assert written.counts() == {"ranking": 12, "quarantine/behavior_lines": 1}
+def test_a_time_is_quarantined_only_if_its_windows_do_not_fit(spark, tmp_path):
+    inbox, last = Inbox(tmp_path, "behavior_lines"), (2**63 - 1) // 300_000 * 300 - 3301
+    inbox.add(*[(f"1,7,1,pv,{time}",) for time in (-9 * 10**15, START, START * 10**6, last, last + 1, 2**63 - 1)])
+    job = hot_items(inbox.stream(spark), on_error="quarantine")
+    assert job.run(f"{tmp_path}/out").counts() == {"ranking": 36, "quarantine/behavior_lines": 2}
+    assert job.run(f"{tmp_path}/out", finish=True).counts() == {"ranking": 48, "quarantine/behavior_lines": 2}
+
+
+@pytest.mark.parametrize("name", ["login_fail_job", "order_timeout_job", "payment_match_job"])
+def test_a_job_without_windows_takes_any_time(spark, tmp_path, side_by_side, name):
+    records = {
+        "login_events": [(1, "", "fail"), (1, "", "fail")],
+        "order_events": [(1, "create", ""), (1, "pay", "a")],
+        "receipt_events": [("a", "card")],
+    }
+
+    def check(name):
+        inboxes = [Inbox(tmp_path / name, feed) for feed in job_feeds(name)]
+        for inbox in inboxes:
+            inbox.add(*[(*record, time) for time in (-(2**63), START * 10**6, 2**63 - 1) for record in records[inbox.feed]])
+        stream = JOBS[name](*[inbox.stream(spark) for inbox in inboxes])
+        stream.run(f"{tmp_path}/{name}/out")
+        written = stream.run(f"{tmp_path}/{name}/out", finish=True)
+        batch = JOBS[name](*[read_table(spark, f"{tmp_path}/{name}", inbox.feed) for inbox in inboxes])
+        assert len(rows := rows_of(batch.results())) == 3 and stored_rows(written.table(written.outputs[0])) == rows
+
+    side_by_side(check)
 
 
 def test_a_stream_does_not_resume_with_other_settings(spark, tmp_path):
@@ -195,9 +304,9 @@ def test_a_local_stream_has_one_state_store_per_core_and_leaves_the_session_as_i
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
     settings = session.conf.getAll
-    inbox = Inbox(tmp_path, "login_events")
-    inbox.add((1, "", "fail", START))
-    query = login_failures(inbox.stream(session)).start(f"{tmp_path}/out")
+    inbox = Inbox(tmp_path, "order_events")
+    inbox.add((1, "create", "", START))
+    query = start_order_status(inbox.stream(session), f"{tmp_path}/out")
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
     assert session.conf.getAll == settings

@@ -26,6 +26,6 @@ def test_tasks_that_fail_once_change_no_result(spark, data_dirs, tmp_path, read)
     assert (tmp_path / "failed").exists()
 
 
-def test_a_micro_batch_that_loses_its_cache_is_computed_again_from_saved_state(spark, data_dirs, monkeypatch):
+def test_a_micro_batch_that_loses_its_cache_is_computed_again(spark, data_dirs, monkeypatch):
     monkeypatch.setattr(StreamStep, "cache", lambda step, rows: rows)
     assert_matches_sql(payment_match_job(spark, data_dirs["odd"]), payments.ONE_TO_ONE, data_dirs["odd"])

@@ -8,7 +8,9 @@ from itertools import islice
 import numpy
 import pandas
 import pytest
+from pyspark.sql import functions as F
 
+from shopwatch.operators.models import fit_value
 from shopwatch.plans.items.forecast import forecast_views, item_view_forecast
 from shopwatch.plans.items.recommendations import item_recommendations
 from shopwatch.plans.items.views import read_views
@@ -19,6 +21,7 @@ from shopwatch.plans.orders.risk import order_timeout_risk
 from shopwatch.plans.traffic import sql as traffic
 from shopwatch.plans.traffic.anomalies import find_anomalies, url_traffic_anomalies
 from shopwatch.plans.traffic.clients import client_traffic_clusters
+from shopwatch.plans.traffic.requests import read_requests
 from tests.odd_data import START
 from tests.support import assert_matches_sql, read_rows, rows_of, write_feed
 
@@ -182,3 +185,30 @@ def test_anomalies_report_the_true_traffic_of_their_hour(result_of, data_dirs, d
     for url, window_end, hits, expected, _, direction in found:
         assert hits == hourly[url, window_end]
         assert direction == ("surge" if hits > expected else "drop")
+
+
+def test_stray_requests_on_other_days_change_no_anomaly(spark, result_of, data_dirs):
+    requests = read_requests(spark, data_dirs["sf0.1"]).select("url", "event_time_ms")
+    strays = [("/index.html", (START + days * 86_400) * 1000) for days in (-50, -30, -9, -2, 12)]
+    found = find_anomalies(requests.union(spark.createDataFrame(strays, requests.schema)))
+    assert rows_of(found) == rows_of(result_of(url_traffic_anomalies, "sf0.1"))
+
+
+def test_a_regression_is_fitted_from_as_little_as_one_example(spark):
+    predicted = fit_value(spark.range(1), [F.col("id"), F.col("id") + 1], F.lit(5), fallback=F.lit(-1))
+    assert spark.range(1).select(predicted).first()[0] == pytest.approx(5)
+
+
+def test_a_timeout_risk_does_not_look_beyond_its_first_minute(spark, result_of, data_dirs, tmp_path):
+    before, events = rows_of(result_of(order_timeout_risk, "sf0.01")), read_rows(data_dirs["sf0.01"], "order_events")
+    creates, times = Counter(row[0] for row in before), {row["seq"]: row["event_time"] for row in events}
+    # Every order with one scored create now fails to pay and is cancelled, exactly a minute later.
+    later = [
+        (-2 * seq - number, order_id, kind, "", times[seq] + 60)
+        for order_id, seq, *_ in before
+        if creates[order_id] == 1
+        for number, kind in enumerate(["pay_failed", "cancel"])
+    ]
+    write_feed(tmp_path / "order_events.parquet", "order_events", [tuple(row.values()) for row in events] + later)
+    after = rows_of(order_timeout_risk(spark, str(tmp_path)))
+    assert later and [row[-1] for row in after] == pytest.approx([row[-1] for row in before])

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shopwatch.operators.ordering import previous, scan
 from shopwatch.operators.patterns import strict_sequence
 from shopwatch.plans.catalog import QUERIES
 from shopwatch.plans.items.views import rank_items
@@ -44,6 +46,13 @@ def test_a_pattern_without_hot_keys_takes_one_shuffle_and_one_sort(cluster_like)
     assert (operators.count("Exchange"), operators.count("Sort")) == (1, 1)
 
 
+def test_further_passes_over_a_hot_key_read_the_input_no_more_often(cluster_like):
+    events = cluster_like.range(9000).selectExpr("id % 2 AS key", "id AS value0")
+    passes = [{f"value{number + 1}": previous(F.col(f"value{number}"))} for number in range(3)]
+    operators = steps_of(scan(events, ["key"], ["value0"], *passes))
+    assert (operators.count("Range"), operators.count("BroadcastHashJoin")) == (1, 3)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,5 +1,6 @@
 """Every query with a fixed result against its plain SQL statement."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -13,7 +14,8 @@ from shopwatch.plans.orders import sql as orders
 from shopwatch.plans.overview import sql as overview
 from shopwatch.plans.payments import sql as payments
 from shopwatch.plans.traffic import sql as traffic
-from tests.support import assert_matches_sql, plan_of, write_feed
+from shopwatch.sources.feeds import SCHEMAS
+from tests.support import assert_matches_sql, plan_of, rows_of, write_feed
 
 STATEMENTS = {
     "hot_items_job": items.RANKING_FROM_LINES,
@@ -90,6 +92,9 @@ STATEMENTS = {
     "login_bound_sweep": logins.WARNINGS_PER_BOUND,
     "match_bound_sweep": payments.MATCHES_PER_BOUND,
     "channel_outages": payments.CHANNEL_OUTAGES,
+    "log_quarantine_replay_job": traffic.REPAIRED_RANKING,
+    "operators_on_streams": generic.ALL_OPERATORS,
+    "job_input_trace": overview.PRINTED_LINES,
 }
 
 
@@ -97,7 +102,9 @@ STATEMENTS = {
 @pytest.mark.parametrize("data", ["odd", "sf0.001"])
 def test_query_matches_its_sql(spark, data_dirs, side_by_side, data, name):
     def compare(data, name):
-        return assert_matches_sql(QUERIES[name](spark, data_dirs[data]), STATEMENTS[name], data_dirs[data])
+        result = QUERIES[name](spark, data_dirs[data])
+        assert not re.search(r"Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(result))
+        return assert_matches_sql(result, STATEMENTS[name], data_dirs[data])
 
     rows = side_by_side(compare)
     assert rows or data != "odd", "the odd feeds should give every query something to find"
@@ -122,3 +129,13 @@ def test_a_flood_of_equal_events_is_cut_into_slices_and_still_ordered_by_type(sp
     result = QUERIES[name](spark, str(tmp_path))
     assert "BroadcastHashJoin" in plan_of(result), "only slices need summaries joined to them"
     assert assert_matches_sql(result, STATEMENTS[name], tmp_path) >= 299
+
+
+@pytest.mark.parametrize("name", ["lateness_bound_sweep", "category_window_stats", "daily_leaderboard_stream"])
+def test_a_time_in_nanoseconds_stops_no_query(spark, tmp_path, name):
+    for feed in SCHEMAS:
+        write_feed(tmp_path / f"{feed}.parquet", feed, [])
+    views = [(seq, 1, 1, 1, "pv", time) for seq, time in enumerate([1_741_046_400 * 10**9, 1_741_046_400])]
+    write_feed(tmp_path / "behavior_events.parquet", "behavior_events", views)
+    rows = rows_of(QUERIES[name](spark, str(tmp_path)))
+    assert rows and (name != "lateness_bound_sweep" or ("behavior_events", 3600, 2, 1, 0.5) in rows)

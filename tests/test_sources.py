@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopwatch.session import broadcast_if_small, materialize, new_run_folder, shared_folder
 from shopwatch.sources import tables
 from shopwatch.sources.feeds import SchemaError, from_records, read_feed
+from shopwatch.sources.files import Files
 from shopwatch.sources.tables import Table
 from tests.support import plan_of, rows_of
 
@@ -38,6 +39,17 @@ def test_a_version_is_appended_once(spark, tmp_path):
     assert rows_of(table.read()) == [(0, "a"), (1, "a")]
 
 
+def test_a_batch_costs_the_same_in_an_old_table_and_an_empty_one_leaves_no_commit(spark, tmp_path, monkeypatch):
+    table, lookups, exists = Table(spark, str(tmp_path), key=["id"]), [], Files.exists
+    monkeypatch.setattr(Files, "list_names", None)
+    monkeypatch.setattr(Files, "exists", lambda files, path: lookups[-1].append(path) or exists(files, path))
+    for batch, rows in enumerate([1] * 8 + [0]):
+        lookups.append([])
+        table.append(spark.range(0, rows, 1, 1), batch)
+    assert len(lookups[7]) == len(lookups[1])
+    assert len(Table(spark, str(tmp_path)).commits()) == len(list(tmp_path.iterdir())) == 8
+
+
 def test_replacing_with_the_same_rows_changes_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     assert table.replace(pairs(spark, (1, "a"), (1, "a"), (2, None)))

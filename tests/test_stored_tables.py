@@ -16,6 +16,8 @@ from shopwatch.plans.orders import sql as orders_sql
 from shopwatch.plans.orders.jobs import order_status_table, start_order_status
 from shopwatch.plans.payments import sql as payments_sql
 from shopwatch.plans.payments.jobs import ledger_table, start_payment_ledger
+from shopwatch.plans.traffic.jobs import hot_urls
+from shopwatch.plans.traffic.replay import replay_quarantine
 from shopwatch.sources.feeds import from_records
 from shopwatch.sources.tables import Table
 from shopwatch.streaming.queries import await_all
@@ -111,6 +113,45 @@ def test_a_backfill_of_a_period_counts_the_whole_of_its_windows_and_no_others(sp
     assert rows_of(ranking.read()) == [((START + 300) * 1000, 1, 1, 1), ((START + 600) * 1000, 1, 1, 1)]
 
 
+def test_a_backfill_of_a_period_empties_its_windows_that_have_no_view_any_more(spark, tmp_path):
+    backfill_ranking(views(spark, (1, START), (3, START + 86_400)), str(tmp_path))
+    for _ in range(2):
+        ranking = backfill_ranking(views(spark), str(tmp_path), since="2025-03-04", until="2025-03-04T12:00")
+    assert rows_of(ranking.read().groupBy("item_id").count()) == [(3, 12)]
+    assert len(ranking.commits()) == 2
+
+
+def test_a_backfill_sets_aside_a_time_in_nanoseconds(spark, tmp_path):
+    assert backfill_ranking(views(spark, (1, START), (2, START * 10**9)), str(tmp_path)).count() == 12
+    set_aside = Table(spark, f"{tmp_path}/quarantine/behavior_events")
+    assert stored_rows(set_aside, "item_id", "reason") == [(2, "time_out_of_range")]
+
+
+def test_a_delivery_is_merged_again_into_counts_that_were_stored_anew(spark, tmp_path):
+    for _ in range(2):
+        store_item_counts(views(spark, (1, START)), str(tmp_path))
+        counts = merge_item_counts(from_records(spark, "behavior_lines", [(f"1,1,1,pv,{START}",)]), str(tmp_path), "a")
+        assert stored_rows(counts, "view_count") == [(2,)] * 12
+
+
+def test_a_replay_gives_the_lenient_ranking_and_a_second_changes_nothing(spark, tmp_path):
+    inbox = Inbox(tmp_path, "access_lines")
+    # All but the first time are deliberately corrupted.
+    times = ["01/02/2025:00:00:01", "32/01/2025:00:00:02", "01/02/2025:24:00:60", "01/Feb/2025:00:00:00"]
+    inbox.add(*[(f"192.0.2.1 - - {time} +0000 GET /a",) for time in times])
+    strict, lines = hot_urls(inbox.stream(spark), on_error="quarantine"), spark.read.parquet(str(inbox.path))
+    strict.run(f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="open windows"):
+        replay_quarantine(lines, f"{tmp_path}/out")
+    strict.run(f"{tmp_path}/out", finish=True)
+    commits = len(replay_quarantine(lines, f"{tmp_path}/out").table("ranking").commits())
+    written = replay_quarantine(lines, f"{tmp_path}/out")
+    lenient = hot_urls(lines, lenient_times=True, on_error="quarantine").results()
+    assert rows_of(written.read().drop("recovered_count")) == rows_of(lenient)
+    assert stored_rows(written.table("quarantine/access_lines"), "seq") == [(4,)]
+    assert len(written.table("ranking").commits()) == commits
+
+
 def test_reports_are_written_as_text_in_the_order_of_their_windows(spark, tmp_path):
     reports = format_reports(rank_items(views(spark, (7, START))), "item_id", "view_count", ITEM_REPORT)
     write_reports(reports, str(tmp_path))

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from shopwatch.plans.feeds.archive import start_topic_archive
 from shopwatch.plans.items.topic import run_topic_ranking, start_live_ranking
 from shopwatch.sources.feeds import from_records
 from shopwatch.sources.tables import Table
@@ -19,14 +20,16 @@ def message(offset, item, seconds):
 
 
 def test_broker_settings_become_connector_options():
-    topic = Topic("views", servers="broker.invalid:9092", group="rankers", start="earliest")
+    options = {"kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "500"}
+    topic = Topic("views", servers="broker.invalid:9092", group="rankers", start="earliest", options=options)
     assert topic.consumer_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "views",
         "kafka.group.id": "rankers",
         "startingOffsets": "earliest",
+        **options,
     }
-    assert topic.producer_options()["topic"] == "views"
+    assert topic.producer_options().items() >= {"topic": "views", **options}.items()
 
 
 @pytest.mark.parametrize("settings", [{}, {"servers": "a:1", "folder": "b"}, {"folder": "b", "start": "middle"}])
@@ -71,3 +74,19 @@ def test_the_live_ranking_starts_at_the_newest_message_and_sets_late_views_aside
         live.stop()
     assert rows_of(live.written.read(), "item_id") == [(2,), (3,)]
     assert stored_rows(live.written.table("late/behavior_lines"), "msg_offset") == [(3,)]
+
+
+def test_the_archive_has_each_message_of_its_topic_once_however_old(spark, tmp_path):
+    inbox, old = Inbox(tmp_path, "behavior_topic"), (1, 0, datetime(2025, 2, 1), None)
+    publish_lines(from_records(spark, "access_lines", [("other",)]).coalesce(1), Topic("log", folder=str(inbox.path)))
+    topic = Topic(folder=str(inbox.path), start="earliest", options={"maxFilesPerTrigger": "1"})
+    for deliveries in ([[message(0, 7, 0)]], [[old], [old]]):
+        for messages in deliveries:
+            inbox.deliver(messages)
+        query = start_topic_archive(spark, topic, f"{tmp_path}/archive")
+        query.awaitTermination()
+    assert query.lastProgress.batchId == 3
+    assert stored_rows(Table(spark, f"{tmp_path}/archive"), "topic", "partition_no", "msg_offset", "line") == [
+        ("hotItems", 0, 0, message(0, 7, 0)[-1]),
+        ("hotItems", 1, 0, None),
+    ]

@@ -59,7 +59,7 @@ def test_aggregates_with_and_without_a_merge(records, events, window, aggregate,
 
 
 @each_shape
-@pytest.mark.parametrize("places", [1, 4])
+@pytest.mark.parametrize("places", [1, 4, 1001])
 def test_rankings_break_ties_by_key(records, events, window, places):
     per_window = defaultdict(list)
     for (key, end), values in values_per_window(records, window).items():
