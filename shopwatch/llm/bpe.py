@@ -9,18 +9,20 @@ one valid encoding, so no place is reached twice and the time is linear.
 import json
 import math
 import re
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
-import ahocorasick
 import numpy
+import pyarrow
 import tokenizers
+from pyarrow.compute import ascii_split_whitespace
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwatch.llm.automaton import NONE, Automaton, PairTable
 from shopwatch.llm.documents import text_bytes, with_fields
-from shopwatch.llm.tasks import computed
+from shopwatch.llm.tasks import computed, in_chunks
 from shopwatch.sources.files import Files
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
@@ -29,7 +31,9 @@ _HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
 _BYTE_OF = dict(zip(_VISIBLE, _VISIBLE)) | dict(enumerate(_HIDDEN, 256))
 
 # The settings of tokenizers that lower the case and drop white space, and their effect on Latin-1 words.
-_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 _WORD_SPLITTERS = [
     {
         "type": "Split",
@@ -42,7 +46,10 @@ _WORD_SPLITTERS = [
 _LATIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]*")
 _LATIN_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
-_CACHE_ENTRIES, _CACHED_LENGTH = 250_000, 64
+# A special token is spelled with a first byte that UTF-8 never uses.
+_SPECIAL_MARK = b"\xff"
+_BYTE_LISTS = pyarrow.list_(pyarrow.binary())
+_BATCH_BYTES, _FEW_PIECES = 16 * 2**20, 32
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
@@ -54,10 +61,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
     def encode(rows):
-        encoder, decoder = Encoder(vocabulary.value), Decoder(vocabulary.value)
-        for (text,) in rows:
-            ids = encoder.encode(text)
-            yield ids, decoder.decode(ids) if decode else None
+        for _, ids in encode_rows(vocabulary.value, rows):
+            yield ids, decode_ids(vocabulary.value, ids) if decode else None
 
     names = ("ids", "decoded") if decode else ("ids",)
     encoded = computed(encode, "ids ARRAY<INT>, decoded STRING", text_bytes())
@@ -69,8 +74,7 @@ def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     vocabulary = share_vocabulary(rows.sparkSession, tokenizer_path)
 
     def decode(tuples):
-        decoder = Decoder(vocabulary.value)
-        return ((decoder.decode(numpy.array(ids or [], numpy.int64)),) for (ids,) in tuples)
+        return ((decode_ids(vocabulary.value, numpy.array(ids or [], numpy.int64)),) for (ids,) in tuples)
 
     decoded = computed(decode, "decoded STRING", F.array_compact("ids"))
     return with_fields(rows, decoded, lambda value: {"decoded": value["decoded"]})
@@ -87,7 +91,6 @@ def read_vocabulary(tokenizer_json: str) -> dict:
     _check_supported(spec)
     ids, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    # A token is spelled with one character per byte; the last byte of a word is 256 higher.
     spelling = {ids[chr(char) + suffix]: chr(byte + 256) for char, byte in _BYTE_OF.items()}
     spelling |= {ids[chr(char)]: chr(byte) for char, byte in _BYTE_OF.items()}
     merges = []
@@ -98,6 +101,8 @@ def read_vocabulary(tokenizer_json: str) -> dict:
             raise ValueError("each merge must make a new token from earlier ones")
         spelling[token] = spelling[left] + spelling[right]
         merges.append((left, right, token))
+    for name, token in special.items():
+        spelling[token] = "".join(map(chr, _symbols([_SPECIAL_MARK + name.encode()], bool(suffix))))
     texts = [b""] * (1 + max((ids | special).values()))
     for name, token in (ids | special).items():
         texts[token] = name.translate(_BYTE_OF).encode("latin-1") if spec["decoder"] else f"{name} ".encode()
@@ -107,83 +112,113 @@ def read_vocabulary(tokenizer_json: str) -> dict:
         "merges": merges,
         "special": special,
         "word_ends": bool(suffix),
-        "by_words": (normalizer.get("normalizers"), splitter.get("pretokenizers")) == (_WORD_NORMALIZERS, _WORD_SPLITTERS),
+        "by_words": (normalizer.get("normalizers"), splitter.get("pretokenizers")) == (
+            _WORD_NORMALIZERS, _WORD_SPLITTERS
+        ),
         "splitter": json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}),
-        "token_bytes": b"".join(texts),
-        "offsets": numpy.cumsum([0, *map(len, texts)]),
+        "token_bytes": numpy.frombuffer(b"".join(texts), numpy.uint8),
+        "offsets": _borders([len(text) for text in texts]),
         "separator": b"" if spec["decoder"] else b" ",
     }
 
 
+def encode_rows(vocabulary: dict, rows: Iterable[tuple]) -> Iterator[tuple[tuple, numpy.ndarray]]:
+    """Each row with the ids of the UTF-8 text that it ends in. A worker keeps its encoder with the broadcast."""
+    for chunk in in_chunks(rows, _BATCH_BYTES):
+        if "encoder" not in vocabulary:
+            vocabulary["encoder"] = Encoder(vocabulary)
+        yield from zip(chunk, vocabulary["encoder"].encode([row[-1] for row in chunk]))
+
+
 class Encoder:
-    """One task's encoder. Only Unicode normalization and the cutting into pieces are left to the tokenizers library."""
+    """Encodes batches of texts. Only Unicode normalization and the cutting into pieces are left to the library."""
 
     def __init__(self, vocabulary: dict) -> None:
         spelling, merges = vocabulary["spelling"], vocabulary["merges"]
-        self._special, self._word_ends, self._by_words = (vocabulary[key] for key in ("special", "word_ends", "by_words"))
+        self._word_ends, self._by_words = vocabulary["word_ends"], vocabulary["by_words"]
         self._splitter = tokenizers.Tokenizer.from_str(vocabulary["splitter"])
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        longest_first = sorted(vocabulary["special"], key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._pair_rank = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._origin = {token: (rank, left, right) for rank, (left, right, token) in enumerate(merges)}
+        self._compatible = PairTable(self._stay_apart)
 
         # A token that the merges would not make from its own text is in no encoding.
         usable = spelling.keys() - self._origin.keys()
         for rank, (left, right, token) in enumerate(merges):
             if left in usable and right in usable and self._stay_apart(left, right, rank):
                 usable.add(token)
-        # An entry is a token, its length, and the entry of the longest token that it starts with.
-        self._automaton = ahocorasick.Automaton()
-        for token in sorted(usable, key=lambda token: len(spelling[token])):
-            text = spelling[token]
-            prefixes = (self._automaton.get(text[:end], None) for end in range(len(text) - 1, 0, -1))
-            self._automaton.add_word(text, (token, len(text), next(filter(None, prefixes), None)))
-        self._automaton.make_automaton()
-
-        self._compatible = _Cache(lambda pair: self._stay_apart(*pair))
-        self._pieces, self._words = _Cache(self._encode_piece), _Cache(self._encode_text)
-
-    def encode(self, text: bytes) -> numpy.ndarray:
-        """The ids of a UTF-8 text."""
-        packed = b"".join(map(self._words.__getitem__, text.split())) if self._by_words else self._encode_text(text)
-        return numpy.frombuffer(packed, numpy.int32)
-
-    def _encode_text(self, text: bytes) -> bytes:
-        packed = []
-        for part in self._special_pattern.split(text.decode(errors="replace")):
-            if part in self._special:
-                packed.append(array("i", [self._special[part]]).tobytes())
+        self._automaton = Automaton({spelling[token]: token for token in usable})
+        self._length, self._shorter = numpy.full((2, 1 + max(spelling)), NONE)
+        for token in usable:
+            self._length[token], self._shorter[token] = len(spelling[token]), self._automaton.shorter(spelling[token])
+
+    def encode(self, texts: Sequence[bytes]) -> Iterator[numpy.ndarray]:
+        """The ids of each UTF-8 text. Every different word is cut once, and every different piece encoded once."""
+        if self._by_words:
+            words = ascii_split_whitespace(pyarrow.array(texts, pyarrow.binary()).view(pyarrow.string()))
+        else:
+            words = pyarrow.array([[text] for text in texts], _BYTE_LISTS)
+        words, word_at, text_borders = _numbered(words)
+        pieces, piece_at, word_borders = _numbered(pyarrow.array(map(self._cut, words), _BYTE_LISTS))
+        ids, piece_borders = self._backtrack(pieces)
+        word_borders = _borders(numpy.diff(piece_borders)[piece_at])[word_borders]
+        ids = _gather(ids, piece_borders, piece_at)
+        return (_gather(ids, word_borders, word_at[start:end]) for start, end in pairwise(text_borders))
+
+    def _cut(self, word: bytes) -> list[str | bytes]:
+        text = word.decode(errors="replace")
+        if self._by_words and _LATIN_WORD.fullmatch(text) and not self._special.search(text):
+            return _LATIN_PIECE.findall(text.lower())
+        pieces, normalizer = [], self._splitter.normalizer
+        for number, part in enumerate(self._special.split(text)):
+            if number % 2:
+                pieces.append(_SPECIAL_MARK + part.encode())
             else:
-                packed += map(self._pieces.__getitem__, self._cut(part))
-        return b"".join(packed)
-
-    def _cut(self, text: str) -> Iterable[bytes]:
-        if self._by_words and _LATIN_WORD.fullmatch(text):
-            return map(str.encode, _LATIN_PIECE.findall(text.lower()))
-        if self._splitter.normalizer is not None:
-            text = self._splitter.normalizer.normalize_str(text)
-        pieces = self._splitter.pre_tokenizer.pre_tokenize_str(text)
-        return (piece.translate(_BYTE_OF).encode("latin-1") for piece, _ in pieces)
-
-    def _encode_piece(self, piece: bytes) -> bytes:
-        text = piece[:-1].decode("latin-1") + chr(piece[-1] + 256 * self._word_ends)
-        longest = [None] * len(text)
-        for last, entry in self._automaton.iter(text):
-            longest[last + 1 - entry[1]] = entry
-        compatible, path, place, entry = self._compatible, [], 0, longest[0]
-        while True:
-            token, length, shorter = entry
-            if not path or compatible[path[-1][0], token]:
-                path.append(entry)
-                place += length
-                if place == len(text):
-                    return array("i", [step[0] for step in path]).tobytes()
-                entry = longest[place]
+                cut = self._splitter.pre_tokenizer.pre_tokenize_str(
+                    normalizer.normalize_str(part) if normalizer else part
+                )
+                pieces += [piece.translate(_BYTE_OF).encode("latin-1") for piece, _ in cut]
+        return pieces
+
+    def _backtrack(self, pieces: list[bytes]) -> tuple[numpy.ndarray, numpy.ndarray]:
+        """The ids of all pieces in a row, and the borders between them. The pieces take their steps together."""
+        borders = _borders(numpy.fromiter(map(len, pieces), numpy.int64))
+        # One more symbol gives the last piece a place to end at.
+        longest = self._automaton.longest(_symbols([*pieces, b" "], self._word_ends))
+        # `ending` holds the tokens that are chosen so far, each at its last place.
+        length, shorter, ending = self._length, self._shorter, numpy.full(borders[-1], NONE, numpy.int32)
+        start, end, place, token = borders[:-1], borders[1:], borders[:-1], longest[borders[:-1]]
+        while len(place) > _FEW_PIECES:
+            reach = place + length[token]
+            fits = reach <= end
+            inner = numpy.flatnonzero(fits & (place > start))
+            fits[inner] = self._compatible(ending[place[inner] - 1], token[inner])
+            ending[reach[fits] - 1] = token[fits]
+            place = numpy.where(fits, reach, place)
+            token = numpy.where(fits, longest[place], shorter[token])
+            while len(stuck := numpy.flatnonzero(token == NONE)):
+                undone = ending[last := place[stuck] - 1]
+                ending[last], place[stuck], token[stuck] = NONE, last + 1 - length[undone], shorter[undone]
+            unfinished = numpy.flatnonzero(place < end)
+            start, end, place, token = start[unfinished], end[unfinished], place[unfinished], token[unfinished]
+        for piece in zip(start.tolist(), end.tolist(), place.tolist(), token.tolist()):
+            self._finish(*piece, memoryview(longest), memoryview(ending))
+        ends = numpy.flatnonzero(ending != NONE)
+        return ending[ends], ends.searchsorted(borders)
+
+    def _finish(self, start: int, end: int, place: int, token: int, longest: memoryview, ending: memoryview) -> None:
+        """The same steps for one piece alone, which is faster once only a few long ones are left."""
+        length, shorter = memoryview(self._length), memoryview(self._shorter)
+        while place < end:
+            if token == NONE:
+                undone, ending[place - 1] = ending[place - 1], NONE
+                place, token = place - length[undone], shorter[undone]
+            elif place + length[token] <= end and (place == start or self._stay_apart(ending[place - 1], token)):
+                place += length[token]
+                ending[place - 1], token = token, longest[place]
             else:
-                while shorter is None:
-                    _, length, shorter = path.pop()
-                    place -= length
-                entry = shorter
+                token = shorter[token]
 
     def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge before rank ``until`` crosses the border, seen by undoing both tokens' merges."""
@@ -200,39 +235,38 @@ class Encoder:
         return False
 
 
-class Decoder:
-    """Gathers the bytes of tokens from one buffer, by a table of their offsets."""
+def decode_ids(vocabulary: dict, ids: numpy.ndarray) -> str:
+    """The text of the ids, gathered from one buffer by a table of offsets. Bytes that are not UTF-8 become U+FFFD."""
+    offsets = vocabulary["offsets"]
+    text = _gather(vocabulary["token_bytes"], offsets, ids[(ids >= 0) & (ids < len(offsets) - 1)]).tobytes()
+    return text.removesuffix(vocabulary["separator"]).decode(errors="replace")
 
-    def __init__(self, vocabulary: dict) -> None:
-        self._bytes = numpy.frombuffer(vocabulary["token_bytes"], numpy.uint8)
-        self._offsets, self._separator = vocabulary["offsets"], vocabulary["separator"]
 
-    def decode(self, ids: numpy.ndarray) -> str:
-        """The text of the ids. Bytes that are not UTF-8 become U+FFFD."""
-        ids, step = ids[(ids >= 0) & (ids < len(self._offsets) - 1)], 2**16
-        text = b"".join(self._gather(ids[start : start + step]) for start in range(0, len(ids), step))
-        return text.removesuffix(self._separator).decode(errors="replace")
+def _gather(values: numpy.ndarray, borders: numpy.ndarray, chosen: numpy.ndarray) -> numpy.ndarray:
+    """The ``chosen`` stretches of ``values`` in a row. Stretch i lies between the borders i and i + 1."""
+    if len(chosen) > 2**16:
+        return numpy.concatenate([_gather(values, borders, half) for half in numpy.array_split(chosen, 2)])
+    ends = borders[1:].take(chosen)
+    lengths = ends - borders.take(chosen)
+    shifts = numpy.repeat(ends - lengths.cumsum(), lengths)
+    return values.take(shifts + numpy.arange(len(shifts)))
+
 
-    def _gather(self, ids: numpy.ndarray) -> bytes:
-        ends = self._offsets.take(ids + 1)
-        lengths = ends - self._offsets.take(ids)
-        shifts = numpy.repeat(ends - lengths.cumsum(), lengths)
-        return self._bytes.take(shifts + numpy.arange(len(shifts))).tobytes()
+def _borders(lengths: Sequence[int]) -> numpy.ndarray:
+    return numpy.append(0, numpy.cumsum(lengths))
 
 
-class _Cache(dict):
-    """A table that is filled on demand, and starts again when it is full. Long keys are not kept."""
+def _numbered(lists: pyarrow.ListArray) -> tuple[list[bytes], numpy.ndarray, numpy.ndarray]:
+    """The different items of some lists, each item's number among those, and the borders of the lists."""
+    items = lists.flatten().view(pyarrow.binary()).dictionary_encode()
+    return items.dictionary.to_numpy(zero_copy_only=False).tolist(), items.indices.to_numpy(), lists.offsets.to_numpy()
 
-    def __init__(self, compute: Callable) -> None:
-        self._compute = compute
 
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= _CACHE_ENTRIES:
-            self.clear()
-        if len(key) <= _CACHED_LENGTH:
-            self[key] = value
-        return value
+def _symbols(pieces: list[bytes], word_ends: bool) -> numpy.ndarray:
+    """The bytes of the pieces in a row. With ``word_ends``, the last of each piece is 256 higher."""
+    symbols = numpy.frombuffer(b"".join(pieces), numpy.uint8).astype(numpy.uint16)
+    symbols[numpy.fromiter(map(len, pieces), numpy.int64).cumsum() - 1] += 256 * word_ends
+    return symbols
 
 
 def _check_supported(spec: dict) -> None:
@@ -242,6 +276,8 @@ def _check_supported(spec: dict) -> None:
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
         or splitter.get("pretokenizers", [splitter])[-1].get("type") != "ByteLevel"
         or (spec["decoder"] and spec["decoder"]["type"] != "ByteLevel")
-        or any(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        or any(
+            token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized")
+        )
     ):
         raise ValueError("only plain byte-level BPE tokenizers are supported")

@@ -12,7 +12,7 @@ import numpy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.llm.bpe import Encoder, share_vocabulary
+from shopwatch.llm.bpe import encode_rows, share_vocabulary
 from shopwatch.llm.documents import text_bytes
 from shopwatch.llm.tasks import map_groups, map_rows
 
@@ -47,9 +47,8 @@ def pack_documents(
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = Encoder(vocabulary.value)
-        for doc_id, text in rows:
-            ids = numpy.append(encoder.encode(text), end_id).astype("<u4")
+        for (doc_id, _), tokens in encode_rows(vocabulary.value, rows):
+            ids = numpy.append(tokens, end_id).astype("<u4")
             for start in range(0, len(ids), capacity):
                 piece = ids[start : start + capacity]
                 yield doc_id, start, len(piece), len(ids), piece.tobytes()

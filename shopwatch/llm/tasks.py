@@ -55,13 +55,13 @@ def computed(work: Work, schema: str, *arguments: Column) -> Column:
     return F.arrow_udf(run, result_type).asNondeterministic()(packed)
 
 
-def in_chunks(tuples: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Consecutive tuples in lists whose texts and arrays hold about a million items together."""
+def in_chunks(tuples: Iterable[tuple], items: int = _CHUNK_BYTES) -> Iterator[list[tuple]]:
+    """Consecutive tuples in lists whose texts and arrays hold about so many ``items`` together."""
     chunk, size = [], 0
     for row in tuples:
         chunk.append(row)
         size += _ROW_OVERHEAD + sum(len(value) for value in row if isinstance(value, Sized))
-        if size >= _CHUNK_BYTES:
+        if size >= items:
             yield chunk
             chunk, size = [], 0
     if chunk:

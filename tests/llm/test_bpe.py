@@ -1,7 +1,7 @@
 import json
 import os
 import random
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy
@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shopwatch.llm.bpe import Decoder, Encoder, decode_documents, encode_documents, read_vocabulary
+from shopwatch.llm.bpe import Encoder, decode_documents, decode_ids, encode_documents, read_vocabulary
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -24,14 +24,14 @@ def path_of(name):
 def coders(name):
     spec = path_of(name).read_text()
     vocabulary = read_vocabulary(spec)
-    return Encoder(vocabulary), Decoder(vocabulary), Tokenizer.from_str(spec)
+    return Encoder(vocabulary), partial(decode_ids, vocabulary), Tokenizer.from_str(spec)
 
 
 def assert_like_the_library(name, text):
-    encoder, decoder, library = coders(name)
-    ids = encoder.encode(text.encode())
+    encoder, decode, library = coders(name)
+    (ids,) = encoder.encode([text.encode()])
     assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
-    assert decoder.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
+    assert decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -46,16 +46,18 @@ def test_long_words_repeated_letters_and_tokens_in_a_row(name):
     draw, library = random.Random(1), coders(name)[2]
     tokens = sorted(token.removesuffix("</w>") for token in library.get_vocab())
     assert_like_the_library(name, " ".join("".join(draw.choices(tokens, k=draw.randint(1, 3))) for _ in range(10_000)))
-    assert_like_the_library(name, " ".join(unit * count for unit in ("a", "ha", ".", "!", "-", "😂") for count in range(70)))
+    assert_like_the_library(
+        name, " ".join(unit * count for unit in ("a", "ha", ".", "!", "-", "😂") for count in range(70))
+    )
     assert_like_the_library(name, "".join(draw.choices("etaoinsh", k=50_000)))
     assert_like_the_library(name, " ".join(f"a{chr(code)}b" for code in range(0x300)))
 
 
 @pytest.mark.parametrize("name", FILES)
 def test_any_ids_decode_like_the_library(name):
-    _, decoder, library = coders(name)
+    _, decode, library = coders(name)
     ids = numpy.random.default_rng(0).integers(51_000, size=70_000)
-    assert decoder.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
+    assert decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
 
 
 def test_a_byte_tokenizer_gives_the_texts_back(spark):
