@@ -124,13 +124,16 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
     trimmed = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
     lines = F.filter(F.transform(trimmed, describe), lambda line: line["size"] > 0)
-    return comparable(docs).select("doc", lines.alias("lines")).distinct().select("doc", "lines.hash", "lines.size", "lines.number")
+    documents = comparable(docs).select("doc", lines.alias("lines")).distinct()
+    return documents.select("doc", "lines.hash", "lines.size", "lines.number")
 
 
-def _overlaps(outlines: DataFrame, min_block_bytes: int, rare_documents: int, min_frequent_bytes: int, store: Store) -> DataFrame:
+def _overlaps(
+    outlines: DataFrame, min_block_bytes: int, rare_documents: int, min_frequent_bytes: int, store: Store
+) -> DataFrame:
     """Each ``doc`` with each earlier ``partner`` that it is to be aligned with."""
     doc_size = F.aggregate("size", F.lit(0), lambda total, size: total + size).alias("doc_size")
-    lines = outlines.select("doc", doc_size, "hash", "size").select("doc", "doc_size", F.inline(F.arrays_zip("hash", "size")))
+    lines = outlines.select("*", doc_size).select("doc", "doc_size", F.inline(F.arrays_zip("hash", "size")))
     holders = outlines.select("doc", F.explode(F.array_distinct("hash")).alias("hash")).groupBy("hash")
     shared = store(holders.agg(F.min("doc").alias("partner"), F.count("*").alias("count")).where("count > 1"))
     rare_bytes, all_bytes = F.sum(F.when(F.col("rare"), F.col("size"))), F.sum("size")

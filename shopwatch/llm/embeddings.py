@@ -44,8 +44,10 @@ def find_similar_vectors(
     A row is linked with nothing and kept if its id or label is null, or its vector is null, empty, zero
     or has a null or non-finite number. Repeated rows are one vector and get the same result.
     """
-    if not 0 < min_cosine < 1 or spill < 0 or min(trees, leaf_size) < 1 or sample_size < 64:
-        raise ValueError("min_cosine must lie between 0 and 1, sample_size be 64 or more, and the other settings positive")
+    if not 0 < min_cosine < 1:
+        raise ValueError("min_cosine must lie between 0 and 1")
+    if spill < 0 or min(trees, leaf_size) < 1 or sample_size < 64:
+        raise ValueError("trees and leaf_size must be at least 1, spill at least 0, and sample_size at least 64")
     is_float = vectors.schema["embedding"].dataType.elementType == FloatType()
     forest = Forest(min_cosine, trees, leaf_size, spill, sample_size, "float32" if is_float else "float64")
     key = F.struct(F.col("vec_id").cast("bigint").alias("id"), F.hash("label", "embedding").alias("version"))
@@ -118,7 +120,9 @@ def _link(points: DataFrame, forest: Forest, store: Store) -> DataFrame:
     compared = map_groups(tiles, "tile", ["doc"], forest.search, f"node {DOC_TYPE}, weight BIGINT, peer {DOC_TYPE}")
 
     cored = points.where(in_core).select("core", "doc", weight.alias("own"))
-    cores = cored.groupBy("core").agg(F.min("doc").alias("peer"), F.sum("own").alias("all"), F.count("*").alias("count"))
+    cores = cored.groupBy("core").agg(
+        F.min("doc").alias("peer"), F.sum("own").alias("all"), F.count("*").alias("count")
+    )
     counted = salted_join(cored, cores, "core", "doc").select("doc", F.col("all") - F.col("own"), "peer")
 
     links = store(compared.union(counted))

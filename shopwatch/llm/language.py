@@ -82,7 +82,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     with_letters = F.when(F.col("text").rlike(r"\p{L}"), text_bytes())
     verdict = computed(predict, "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE", with_letters)
-    return with_fields(docs, verdict, lambda value: {name: value[name] for name in ("lang_pred", "score", "bits_per_byte")})
+    return with_fields(
+        docs, verdict, lambda value: {name: value[name] for name in ("lang_pred", "score", "bits_per_byte")}
+    )
 
 
 def grams_of(text: bytes, order: int) -> Iterator[numpy.ndarray]:
@@ -176,7 +178,9 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
         return texts
     share = sample_bytes / len(supply)
     # About twice a language's share, and at least one text, reaches the exact cut.
-    rates = F.create_map(*[F.lit(item) for lang, total, least in supply for item in (lang, max(2 * share / total, least))])
+    rates = F.create_map(
+        *[F.lit(item) for lang, total, least in supply for item in (lang, max(2 * share / total, least))]
+    )
     before = F.sum(size).over(Window.partitionBy("lang").orderBy(draw)) - size
     drawn = texts.where(draw <= rates[F.col("lang")]).distinct()
     return drawn.withColumn("before", before).where(F.col("before") < share).drop("before")

@@ -47,17 +47,32 @@ _WORDINGS = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("bsl-1.0", "permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy"),
     ("ofl", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
-    ("unicode", "permission is hereby granted free of charge to any person obtaining a copy of (?:the unicode )?data files"),
+    (
+        "unicode",
+        "permission is hereby granted free of charge to any person obtaining a copy of (?:the unicode )?data files",
+    ),
     ("isc", f"permission to use copy modify and (?:or )?distribute this software {_gap(8)}is hereby granted provided"),
-    ("0bsd", f"permission to use copy modify and or distribute this software {_gap(8)}is hereby granted the software is"),
+    (
+        "0bsd",
+        f"permission to use copy modify and or distribute this software {_gap(8)}is hereby granted the software is",
+    ),
     ("hpnd", "permission to use copy modify and distribute this software and its documentation for any purpose"),
     ("hpnd-sell-variant", "permission to use copy modify distribute and sell this software and its documentation"),
-    ("postgresql", f"permission to use copy modify and distribute {_gap(10)}without fee and without a written agreement"),
+    (
+        "postgresql",
+        f"permission to use copy modify and distribute {_gap(10)}without fee and without a written agreement",
+    ),
     ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications"),
     ("bsd-2-clause", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-3-clause", f"redistribution and use in source and binary forms {_gap(130)}to endorse or promote products"),
-    ("bsd-4-clause", f"redistribution and use in source {_gap(90)}all advertising materials {_gap(60)}promote products derived"),
-    ("apache-2.0", f"licensed to the apache software foundation asf under one or more contributor {_LICENSE} agreements"),
+    (
+        "bsd-4-clause",
+        f"redistribution and use in source {_gap(90)}all advertising materials {_gap(60)}promote products derived",
+    ),
+    (
+        "apache-2.0",
+        f"licensed to the apache software foundation asf under one or more contributor {_LICENSE} agreements",
+    ),
     ("unlicense", "unencumbered software released into the public domain"),
     ("fsfap", "copying and distribution of this file with or without modification are permitted in any medium"),
     ("fsful", "unlimited permission to copy (?:and or distribute|distribute and modify) it"),
@@ -250,7 +265,9 @@ def _commons_rules():
             if name != "cc by":
                 yield Rule(VARIANT, label, name)
             for version in _COMMONS_VERSIONS.split():
-                yield Rule(VERSION, f"{label}-{version}", f"{name} (?:{_LICENSE} )?{_VERSION}{version.replace('.', ' ')}")
+                yield Rule(
+                    VERSION, f"{label}-{version}", f"{name} (?:{_LICENSE} )?{_VERSION}{version.replace('.', ' ')}"
+                )
 
 
 RULES = (

@@ -69,11 +69,12 @@ def _matches_at_word(rules: Sequence[Rule]) -> str:
     attempts = defaultdict(list)
     for index, rule in enumerate(rules):
         found = f"regexp_extract(ahead, {_quoted(f'^(?:{rule.pattern})(?= )')}, 0)"
-        attempts[rule.keyword].append(
-            f"named_struct('rule', {index}, 'label', {_quoted(rule.label)}, 'priority', {rule.priority}, 'found', {found})"
-        )
+        facts = f"'rule', {index}, 'label', {_quoted(rule.label)}, 'priority', {rule.priority}"
+        attempts[rule.keyword].append(f"named_struct({facts}, 'found', {found})")
     cases = " ".join(f"WHEN {_quoted(keyword)} THEN array({', '.join(tries)})" for keyword, tries in attempts.items())
-    tried = _let("ahead", f"array_join(slice(words, start + 1, {MAX_MATCH_WORDS}), ' ') || ' '", f"CASE word {cases} END")
+    tried = _let(
+        "ahead", f"array_join(slice(words, start + 1, {MAX_MATCH_WORDS}), ' ') || ' '", f"CASE word {cases} END"
+    )
     return f"""transform(filter({tried}, tried -> tried.found != ''), hit -> named_struct(
         'rule', hit.rule, 'label', hit.label, 'priority', hit.priority,
         'start', start, 'end', start + size(split(hit.found, ' '))))"""
@@ -83,7 +84,8 @@ def _matches_at_word(rules: Sequence[Rule]) -> str:
 _RESOLVED = f"""flatten(transform(places, (matches, place) -> transform(matches, own -> named_struct(
     'rule', own.rule, 'label', own.label, 'priority', own.priority, 'start', own.start, 'end', own.end,
     'suppressed', exists(
-        slice(places, greatest(place - {MAX_MATCH_WORDS}, 0) + 1, least(place, {MAX_MATCH_WORDS}) + own.end - own.start),
+        slice(places, greatest(place - {MAX_MATCH_WORDS}, 0) + 1,
+            least(place, {MAX_MATCH_WORDS}) + own.end - own.start),
         rivals -> exists(rivals, rival -> rival.end > own.start AND rival.start < own.end AND (
             rival.priority > own.priority
             OR rival.priority = own.priority AND rival.start <= own.start AND rival.end >= own.end

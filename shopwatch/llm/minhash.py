@@ -201,11 +201,15 @@ def _bucket_members(sets: DataFrame, scheme: MinHash, store: Store) -> DataFrame
 
 def _into_blocks(members: DataFrame, sets: DataFrame, block_size: int, store: Store) -> DataFrame:
     """Give each document a ``block``: that of its earliest leader, or one of several if that has many followers."""
-    gathered = members.groupBy("doc").agg(F.collect_set("leader").alias("leaders"), F.collect_list("bucket").alias("buckets"))
+    gathered = members.groupBy("doc").agg(
+        F.collect_set("leader").alias("leaders"), F.collect_list("bucket").alias("buckets")
+    )
     followers = store(
         gathered.join(sets.select("doc", "n_shingles", "signature"), "doc").withColumn("family", F.array_min("leaders"))
     )
     blocks = F.ceil(F.sum(F.col("n_shingles") + _SHINGLES_PER_SEAT) / (block_size * _SHINGLES_PER_SEAT))
     families = store(followers.groupBy("family").agg(blocks.alias("blocks"), F.count("*").alias("count")))
     block = F.xxhash64("family", F.pmod(F.xxhash64("doc"), F.col("blocks"))).alias("block")
-    return store(salted_join(followers, families, "family", "doc").select("doc", block, "leaders", "buckets", "signature"))
+    return store(
+        salted_join(followers, families, "family", "doc").select("doc", block, "leaders", "buckets", "signature")
+    )

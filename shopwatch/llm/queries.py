@@ -118,7 +118,9 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4096 tokens."""
     pieces = pack_documents(read_documents(spark, data_dir), tokenizer_path(tokenizer_dir), END_OF_DOCUMENT)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

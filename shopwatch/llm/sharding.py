@@ -36,10 +36,8 @@ def shuffle_into_shards(
 
     bucket, rank, layout, place = (spare_name(docs, name) for name in ("bucket", "rank", "layout", "place"))
     counts = draws.groupBy(F.pmod("draw", F.lit(buckets)).alias("bucket")).count()
-    layouts = _with_offsets(counts, buckets).select(
-        F.col("bucket").alias(bucket),
-        F.struct("offset", fisher_yates(F.col("count"), F.xxhash64(F.lit(seed), "bucket")).alias("places")).alias(layout),
-    )
+    places = fisher_yates(F.col("count"), F.xxhash64(F.lit(seed), "bucket")).alias("places")
+    layouts = _with_offsets(counts, buckets).select("bucket", F.struct("offset", places)).toDF(bucket, layout)
     return (
         docs.withColumns({bucket: F.pmod(draw, F.lit(buckets)), rank: draw})
         .withColumn(rank, F.row_number().over(Window.partitionBy(bucket).orderBy(rank, "doc_id")))
@@ -63,9 +61,8 @@ def fisher_yates(length: Column, seed: Column) -> Column:
 
     def append_and_swap(places: Column, number: Column) -> Column:
         other = F.pmod(F.xxhash64(seed, number), number + 1).cast("int")
-        return F.concat(
-            F.slice(places, 1, other), F.array(number), F.slice(places, other + 2, number), F.slice(places, other + 1, 1)
-        )
+        before, after = F.slice(places, 1, other), F.slice(places, other + 2, number)
+        return F.concat(before, F.array(number), after, F.slice(places, other + 1, 1))
 
     return F.aggregate(F.sequence(F.lit(0), length.cast("int") - 1), F.array().cast("array<int>"), append_and_swap)
 

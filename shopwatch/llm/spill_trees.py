@@ -47,11 +47,10 @@ class Forest:
         """Choose the next cuts of a cell from a sample of it. A root gets all its trees, and its pivots."""
         cells, sizes, _, cores, packed = zip(*sample)
         cell, size, vectors = cells[0], sizes[0], self._units(packed)
-        pivots = self._pivots(vectors, size / len(vectors)) if is_root else []
+        scale, count = size / len(vectors), self.trees if is_root else 1
+        pivots = self._pivots(vectors, scale) if is_root else []
         cores = self._cores(cell, pivots, vectors, cores)
-        trees = [
-            self._grow(_child(cell, tree), vectors, cores, size / len(vectors)) for tree in range(self.trees if is_root else 1)
-        ]
+        trees = [self._grow(_child(cell, tree), vectors, cores, scale) for tree in range(count)]
         yield cell, size, json.dumps({"pivots": pivots, "trees": trees})
 
     def route(self, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -76,7 +75,7 @@ class Forest:
                     pending += [(child, inside[side]) for child, side in zip(node["children"], sides)]
 
     def search(self, tile: Iterator[tuple]) -> Iterator[tuple]:
-        """Compare part of a leaf. Yields each linked vector, the weight of its links, and a vector that it can reach."""
+        """Compare part of a leaf. Yields each linked vector, the weight of its links, and one that it reaches."""
         keys, slices, docs, kin, weights, leaves, packed = zip(*tile)
         vectors, slices, kin = self._units(packed), numpy.array(slices), numpy.array(kin)
         linked = numpy.triu(vectors @ vectors.T >= self.min_cosine, 1) & (kin[:, None] != kin)

@@ -8,17 +8,20 @@ def _windows(width: int, text: str = "text") -> str:
     """The tables ``words``, with one row per word, and ``windows``, with one per run of ``width`` words."""
     return f"""
     lists AS (SELECT doc_id, {_WORDS.format(text=text)} AS words FROM documents),
-    words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM lists),
+    words AS (
+        SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM lists),
     windows AS (
         SELECT doc_id, place,
-            string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS run,
+            string_agg(word, ' ') OVER (
+                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS run,
             n_words >= {width} AS is_full
         FROM words QUALIFY place = 0 OR place + {width} <= n_words)"""
 
 
 REPEATED_PASSAGES = f"""
 WITH {_windows(20)},
-repeats AS (SELECT * FROM windows WHERE is_full QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1),
+repeats AS (
+    SELECT * FROM windows WHERE is_full QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1),
 removed AS (SELECT DISTINCT doc_id, unnest(range(place, place + 20)) AS place, true AS gone FROM repeats)
 SELECT doc_id, count(word) AS n_words, count(gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (gone IS NULL), '')) AS kept_sha256
@@ -42,7 +45,8 @@ FROM reach GROUP BY doc_id
 SIMILAR_VECTOR_GROUPS = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x != 0 FOR x IN embedding])),
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+        AND list_bool_or([x != 0 FOR x IN embedding])),
 links AS (
     SELECT a.vec_id AS node, b.vec_id AS peer FROM usable a JOIN usable b USING (label)
     WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93),
@@ -69,14 +73,15 @@ SELECT doc_id,
     (SELECT count(*) FROM words WHERE doc_id = d.doc_id) AS n_words,
     (SELECT coalesce(sum(length(word)), 0)::BIGINT FROM words WHERE doc_id = d.doc_id) AS word_chars,
     len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
-    (SELECT count(*) - count(DISTINCT line) FROM lines WHERE doc_id = d.doc_id AND regexp_matches(line, '[^\x20\x09-\x0D]'))
-        AS n_dup_lines,
+    (SELECT count(*) - count(DISTINCT line)
+        FROM lines WHERE doc_id = d.doc_id AND regexp_matches(line, '[^\x20\x09-\x0D]')) AS n_dup_lines,
     (SELECT count(*) FROM in_repeats WHERE doc_id = d.doc_id) AS n_repeat_words,
     (SELECT count(*) < 20 OR 100 * count(r.place) > 30 * count(*)
         FROM words LEFT JOIN in_repeats r USING (doc_id, place) WHERE doc_id = d.doc_id) AS base_failed,
     (SELECT count(*) >= 20 AND 100 * count(r.place) <= 30 * count(*)
         FROM words LEFT JOIN in_repeats r USING (doc_id, place) WHERE doc_id = d.doc_id)
-        AND 2 * (SELECT coalesce(sum(strlen(line)), 0) FROM boilerplate WHERE doc_id = d.doc_id) <= strlen(text) AS kept,
+        AND 2 * (SELECT coalesce(sum(strlen(line)), 0) FROM boilerplate WHERE doc_id = d.doc_id)
+            <= strlen(text) AS kept,
     (SELECT count(*) FROM boilerplate WHERE doc_id = d.doc_id) AS n_removed_lines
 FROM documents d
 """

@@ -83,7 +83,8 @@ class _Matcher:
         for doc, text, numbers in rows:
             words = text.split()
             for number in numbers:
-                yield (doc, number), b" ".join(words[self._page_start(number) : (number + 1) * _PAGE_WORDS + self.min_words])
+                end = (number + 1) * _PAGE_WORDS + self.min_words
+                yield (doc, number), b" ".join(words[self._page_start(number) : end])
 
     def extend(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc, text, pages in rows:
@@ -125,7 +126,8 @@ def _repeats(texts: DataFrame, matcher: _Matcher) -> DataFrame:
         winnowed = store(map_rows(texts, matcher.winnow, f"doc {DOC_TYPE}, anchor ARRAY<BIGINT>, start ARRAY<INT>"))
         seeds = _later_occurrences(winnowed, "anchor", store)
         schema = f"doc {DOC_TYPE}, repeats {_SPANS}, start ARRAY<INT>, digest ARRAY<BINARY>"
-        extended = store(map_rows(texts.join(_source_pages(seeds, texts, matcher, store), "doc"), matcher.extend, schema))
+        with_pages = texts.join(_source_pages(seeds, texts, matcher, store), "doc")
+        extended = store(map_rows(with_pages, matcher.extend, schema))
         rest = _later_occurrences(extended, "digest", store).select("doc", "start", F.col("start") + matcher.min_words)
         spans = extended.select("doc", F.inline("repeats")).union(rest).groupBy("doc")
         return materialize(spans.agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
@@ -147,8 +149,9 @@ def _source_pages(seeds: DataFrame, texts: DataFrame, matcher: _Matcher, store:
     wanted = demand.groupBy(F.col("page.source").alias("doc")).agg(F.collect_list("page.number").alias("numbers"))
     schema = f"page STRUCT<source: {DOC_TYPE}, number: INT>, words BINARY"
     answered = salted_join(requests, map_rows(texts.join(wanted, "doc"), matcher.pages, schema), "page", "doc", demand)
-    fields = "page.source", "page.number", "words", F.col("seeds.start").alias("starts"), F.col("seeds.shift").alias("shifts")
-    return answered.groupBy("doc").agg(F.collect_list(F.struct(*fields)).alias("pages"))
+    starts, shifts = F.col("seeds.start").alias("starts"), F.col("seeds.shift").alias("shifts")
+    pages = F.collect_list(F.struct("page.source", "page.number", "words", starts, shifts))
+    return answered.groupBy("doc").agg(pages.alias("pages"))
 
 
 def _cut(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -47,7 +47,9 @@ def test_blocks_go_from_the_later_document(spark):
         (["list:", *short], ["list:"]),
         ([line(9), line(9)], [line(9), line(9)]),
     ]
-    found = by_id(remove_shared_blocks(documents(spark, ["\n".join(text) for text, _ in cases])), "text", "removed_blocks")
+    found = by_id(
+        remove_shared_blocks(documents(spark, ["\n".join(text) for text, _ in cases])), "text", "removed_blocks"
+    )
     assert [text.split("\n") for text, _ in found] == [kept for _, kept in cases]
     assert found[4][1] == [{"start": 0, "end": 1, "source_id": 0}, {"start": 2, "end": 3, "source_id": 1}]
 

@@ -76,6 +76,8 @@ def test_odd_vectors(spark, side_by_side, empty):
         chosen = [] if empty else cases
         rows = spark.createDataFrame([(*row, case) for case, (row, _) in enumerate(chosen)], f"{SCHEMA}, cell INT")
         found = find_similar_vectors(rows.coalesce(2).withColumns({name: F.lit("own") for name in ("doc", "kept")}))
-        assert by_id(found, "n_links", "component_id", "kept", "doc", key="cell") == [(*row, "own") for _, row in chosen]
+        assert by_id(found, "n_links", "component_id", "kept", "doc", key="cell") == [
+            (*row, "own") for _, row in chosen
+        ]
 
     side_by_side(check)

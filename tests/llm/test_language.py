@@ -20,7 +20,9 @@ def plain_code_length(training, text, order):
     for place in range(order, len(padded)):
         byte, excluded = padded[place], set()
         for length in range(order, -1, -1):
-            counts = {key: n for key, n in followers[tuple(padded[place - length : place])].items() if key not in excluded}
+            counts = {
+                key: n for key, n in followers[tuple(padded[place - length : place])].items() if key not in excluded
+            }
             if counts:
                 bits -= math.log2(counts.get(byte, len(counts)) / (sum(counts.values()) + len(counts)))
             if byte in counts:
@@ -55,7 +57,8 @@ def test_contexts_reach_across_segments():
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
-    judged = language_id(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id").where("held_out").collect()
+    held_out = language_id(spark, sample_dir).where("held_out")
+    judged = held_out.join(read_documents(spark, sample_dir), "doc_id").collect()
     assert len(judged) > 30
     assert sum(row.lang_pred == row.lang for row in judged) >= 0.97 * len(judged)
     assert all(0.25 <= row.score <= 1 for row in judged)

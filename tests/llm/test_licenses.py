@@ -52,7 +52,13 @@ def test_there_are_hundreds_of_different_rules():
 
 
 def test_suppression_against_all_pairs_of_matches(spark):
-    rules = [Rule(50, "x", "a b"), Rule(50, "y", "a [bc]"), Rule(50, "z", "c a(?: b)*"), Rule(70, "u", "b b c"), Rule(30, "v", "b")]
+    rules = [
+        Rule(50, "x", "a b"),
+        Rule(50, "y", "a [bc]"),
+        Rule(50, "z", "c a(?: b)*"),
+        Rule(70, "u", "b b c"),
+        Rule(30, "v", "b"),
+    ]
     draw = random.Random(3)
     texts = [" ".join(draw.choices("abcd", k=draw.randrange(40))) for _ in range(100)]
     found = by_id(scan_licenses(documents(spark, texts), rules), "detections")
@@ -74,6 +80,8 @@ def test_every_plain_mention_is_counted_without_shuffle_or_python(spark, tmp_pat
             if words[start : start + len(rule.pattern.split())] == rule.pattern.split()
         }
         labels = sorted(set(places.values()))
-        assert row[:5] == (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(labels))
+        assert row[:5] == (
+            len(words), len(places), min(places, default=None), max(places, default=None), ",".join(labels)
+        )
         assert set(labels) <= set(row[5].split(","))
     assert not re.search("Exchange|Python", plan_of(scan))

@@ -56,7 +56,9 @@ def test_signatures_agree_like_independent_draws():
 
 
 def test_components_of_a_chain_and_a_hub(spark):
-    links = [*pairwise(random.Random(4).sample(range(100), 100)), *((700, leaf) for leaf in range(100, 700)), (701, 701)]
+    links = [
+        *pairwise(random.Random(4).sample(range(100), 100)), *((700, leaf) for leaf in range(100, 700)), (701, 701)
+    ]
     with working_tables(spark, "test") as store:
         found = connected_components(spark.createDataFrame(links, "node INT, peer INT"), store).collect()
     assert sorted(found) == [(node, root) for node, root in enumerate(smallest_reachable(702, links)) if node != root]

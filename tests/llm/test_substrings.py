@@ -26,7 +26,9 @@ def tangled_texts():
         start = draw.randrange(len(source))
         quoting = prose(100 + seed, 15) + source[start : start + draw.randint(15, 90)] + prose(200 + seed, seed % 4)
         texts += [edited(source, seed, 3), quoting]
-    texts += [["a"] * 500, ["a", "b", "c"] * 70, prose(9, 25) * 3, *(prose(seed, 1500, vocabulary=2) for seed in range(4))]
+    texts += [
+        ["a"] * 500, ["a", "b", "c"] * 70, prose(9, 25) * 3, *(prose(seed, 1500, vocabulary=2) for seed in range(4))
+    ]
     draw.shuffle(texts)
     return [draw.choice([" ", "\n", " \t"]).join(words) for words in texts] + ODD_TEXTS * 2
 
@@ -36,7 +38,8 @@ def test_exactly_the_repeated_windows_go(spark, side_by_side, width, anchor):
     def check(width, anchor):
         texts = tangled_texts()
         found = by_id(remove_repeated_passages(documents(spark, texts), width, anchor), "n_words", "n_removed", "text")
-        assert [(*counts, (text or "").encode().split()) for *counts, text in found] == list(kept_by_brute_force(texts, width))
+        kept = [(*counts, (text or "").encode().split()) for *counts, text in found]
+        assert kept == list(kept_by_brute_force(texts, width))
 
     side_by_side(check)
 
@@ -44,7 +47,8 @@ def test_exactly_the_repeated_windows_go(spark, side_by_side, width, anchor):
 def test_what_stays_keeps_its_spacing(spark):
     texts = ["a b c", " x  y a b c z\n", "v a b\nc w", "a b c  u a b c\n", "a b c"]
     found = remove_repeated_passages(documents(spark, texts), 3, 2)
-    assert by_id(found.selectExpr("doc_id", "text", "removed_spans.start", "removed_spans.end"), "text", "start", "end") == [
+    spans = found.select("doc_id", "text", "removed_spans.start", "removed_spans.end")
+    assert by_id(spans, "text", "start", "end") == [
         ("a b c", [], []),
         (" x  y z\n", [2], [5]),
         ("v\nw", [1], [4]),
