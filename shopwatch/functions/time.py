@@ -60,7 +60,9 @@ def floor_div(value: Column, step: int) -> Column:
 
 def time_between(earlier: Column, later: Column) -> Column:
     """The difference of two times. One that 64 bits cannot hold is cut to the largest that they can."""
-    return F.coalesce(F.try_subtract(later, earlier), F.when(later > earlier, MAX_TIME).when(later < earlier, -MAX_TIME))
+    return F.coalesce(
+        F.try_subtract(later, earlier), F.when(later > earlier, MAX_TIME).when(later < earlier, -MAX_TIME)
+    )
 
 
 def seconds_to_millis(column: str) -> Column:

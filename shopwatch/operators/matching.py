@@ -99,11 +99,12 @@ def match_all_pairs(sides: DataFrame, key: str, time: str, bound: int, tie: Sequ
     flagged = materialize(with_match_flag(sides, key, time, bound, tie))
     salt = F.pmod(F.xxhash64(event), F.lit(shuffle_partitions(sides.sparkSession)))
     left = flagged.where(F.col("matched") & (side == LEFT)).select(key, time, salt.alias("salt"), event.alias("left"))
-    right = flagged.where(F.col("matched") & (side == RIGHT))
+    slot = floor_div(F.col(time), width).alias("slot")
+    right = flagged.where(F.col("matched") & (side == RIGHT)).select(key, slot, event.alias("right"))
     reach = F.sequence(floor_div(F.col(time) - bound, width), floor_div(F.col(time) + bound, width))
     wanted = left.drop("left").distinct().withColumn("slot", F.explode(reach))
     pairs = (
-        look_up(right.select(key, floor_div(F.col(time), width).alias("slot"), event.alias("right")), wanted, [key, "slot"], "right")
+        look_up(right, wanted, [key, "slot"], "right")
         .where(F.abs(F.col("right")[time] - F.col(time)) <= bound)
         .join(left, [key, time, "salt"])
         .select(key, F.lit(MATCH).alias("outcome"), "left", "right")

@@ -177,7 +177,9 @@ def _within_slices(rows: DataFrame, in_slice: WindowSpec, scans: Mapping[str, Sc
     return rows.withColumns(inputs).withColumns(values).drop(*inputs)
 
 
-def _from_other_slices(hot_rows: DataFrame, key: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+def _from_other_slices(
+    hot_rows: DataFrame, key: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
     """For each slice of a hot key, the values that the key's other slices give."""
     summaries = hot_rows.groupBy(*key, "_slice").agg(
         *[item.summarize(item.value, F.struct(*order)).alias(f"_in_{name}") for name, item in scans.items()]

@@ -134,4 +134,6 @@ def fixed_periods(events: DataFrame, key: str, time: str, weight: str, length: i
 
     start = state(F.array().cast(entries.schema["entries"].dataType.simpleString()), F.get("entries", 0))
     rest = F.slice("entries", 2, F.size("entries"))
-    return entries.select(key, F.inline(F.aggregate(rest, start, add, lambda end: F.array_append(end["ended"], end["running"]))))
+    return entries.select(
+        key, F.inline(F.aggregate(rest, start, add, lambda end: F.array_append(end["ended"], end["running"])))
+    )

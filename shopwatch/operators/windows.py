@@ -162,7 +162,9 @@ def sum_spans(rows: DataFrame, keys: Sequence[str], window: SlidingWindow, **tot
     in_order = Window.partitionBy(*keys, "block").orderBy("at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reach = window.block_ms - window.slide_ms
-    span_end = F.coalesce(F.lead("at").over(in_order) - window.slide_ms, F.least(block, F.lit(window.max_end - reach)) + reach)
+    span_end = F.coalesce(
+        F.lead("at").over(in_order) - window.slide_ms, F.least(block, F.lit(window.max_end - reach)) + reach
+    )
     any_total = F.lit(False)
     for name in totals:
         any_total |= F.col(name) != 0

@@ -71,7 +71,9 @@ def typed_input(
         time, unit = time if unit == 1 else seconds_to_millis(time_column(feed)), 1
         reason = time_reason(reason, window.fits(time))
     delay = to_millis(disorder or DISORDER[feed]) // unit
-    return JobInput(feed, rows, rows.columns, reason, time, delay, wanted, {name: F.col(name) for name in columns} | derived)
+    return JobInput(
+        feed, rows, rows.columns, reason, time, delay, wanted, {name: F.col(name) for name in columns} | derived
+    )
 
 
 def ranking_job(

@@ -79,15 +79,20 @@ def lateness_bound_sweep(
 ) -> DataFrame:
     """How many rows of each feed would be late under several disorder bounds, given in seconds."""
     times = [
-        read_table(spark, data_dir, feed).select(F.lit(feed), F.lit(SECOND_MS // time_unit_ms(feed)), "seq", time_column(feed))
+        read_table(spark, data_dir, feed).select(
+            F.lit(feed), F.lit(SECOND_MS // time_unit_ms(feed)), "seq", time_column(feed)
+        )
         for feed in FEED_KEYS
     ]
-    lags = with_lag(reduce(DataFrame.union, times).toDF("feed", "per_second", "seq", "time"), F.col("time"), feed=["feed"])
+    lags = with_lag(
+        reduce(DataFrame.union, times).toDF("feed", "per_second", "seq", "time"), F.col("time"), feed=["feed"]
+    )
     # One row without a lag per feed keeps an empty feed in the report.
     all_feeds = spark.range(1).select(F.explode(F.lit(list(FEED_KEYS))).alias("feed"))
     late = [
         F.struct(
-            F.lit(bound).alias("bound_seconds"), F.count_if(F.col("lag") > bound * F.col("per_second")).alias("late_count")
+            F.lit(bound).alias("bound_seconds"),
+            F.count_if(F.col("lag") > bound * F.col("per_second")).alias("late_count"),
         )
         for bound in bounds
     ]

@@ -104,7 +104,9 @@ def operators_on_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kind, end = F.col("event_type"), F.col("window_end")
     clicks = _user_events(events(), "click", "purchase")
-    matching = operators.match_one_to_one(clicks, "user_id", "ts", kind == "click", kind == "purchase", "12 hours", tie=_TIE)
+    matching = operators.match_one_to_one(
+        clicks, "user_id", "ts", kind == "click", kind == "purchase", "12 hours", tie=_TIE
+    )
     jobs = _top_users(events(), 3), _error_pairs(events(), "12 hours"), _signups(events(), "24 hours"), matching
     ranking, pairs, signups, matches = run_together(spark, run_to_end, jobs)
     window = F.timestamp_millis(end - SLIDING_HOUR.size_ms), F.timestamp_millis(end)

@@ -106,7 +106,9 @@ def password_spraying(
         return totals.where(F.col("user_count") >= limit).select("ip", "window_end", "user_count", "fail_count")
 
     wanted = failed() & (F.col("ip") != "")
-    source = typed_input("login_events", login_events, "ip", "user_id", wanted=wanted, required=("user_id",), window=windows)
+    source = typed_input(
+        "login_events", login_events, "ip", "user_id", wanted=wanted, required=("user_id",), window=windows
+    )
     return EventTimeJob(
         name="password_spraying",
         inputs=[source],

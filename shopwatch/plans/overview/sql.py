@@ -45,5 +45,6 @@ PRINTED_LINES = f"""
     {_printed("keyByKS", "UserBehavior", "user_id item_id category_id behavior event_time")}
     FROM {parsed_behavior("behavior_lines")} WHERE status = 'ok' AND behavior = 'pv'
     UNION ALL {_printed("input", "LoginEvent", "user_id ip event_type event_time")} FROM login_events
-    UNION ALL {_printed("warning", "Warning", "user_id first_fail_time last_fail_time warning_msg")} FROM ({logins.WARNINGS})
+    UNION ALL {_printed("warning", "Warning", "user_id first_fail_time last_fail_time warning_msg")}
+    FROM ({logins.WARNINGS})
 """

@@ -119,10 +119,15 @@ def payment_match_late_corrections(spark: SparkSession, data_dir: str) -> DataFr
     """
     time, from_orders = F.col("event_time"), F.col("side") == LEFT
     feeds = [present(read_table(spark, data_dir, feed), "event_time").select("tx_id", time, "seq") for feed in FEEDS]
-    clocks = {"orders_clock": max_before(F.when(from_orders, time)), "receipts_clock": max_before(F.when(~from_orders, time))}
+    clocks = {
+        "orders_clock": max_before(F.when(from_orders, time)),
+        "receipts_clock": max_before(F.when(~from_orders, time)),
+    }
     behind_orders, behind_receipts = (time_between(time, F.col(clock)) > to_seconds(MATCH_DISORDER) for clock in clocks)
     arrivals = scan(stack_sides(*feeds), [], ["seq", "side"], clocks).where(has_transaction())
-    sides = materialize(arrivals.withColumn("on_time", F.coalesce(~(behind_orders & behind_receipts), F.lit(True))).drop(*clocks))
+    sides = materialize(
+        arrivals.withColumn("on_time", F.coalesce(~(behind_orders & behind_receipts), F.lit(True))).drop(*clocks)
+    )
 
     def pairs(rows: DataFrame, weight: int) -> DataFrame:
         outcomes = match_one_to_one(rows, "tx_id", "event_time", MATCH_BOUND_SECONDS, tie=["seq"])

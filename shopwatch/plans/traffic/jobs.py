@@ -71,7 +71,9 @@ def rate_alerts(
 
     return EventTimeJob(
         name="rate_alerts",
-        inputs=[typed_input("access_events", access_events, "ip", wanted=F.lit(True), required=("ip",), window=windows)],
+        inputs=[
+            typed_input("access_events", access_events, "ip", wanted=F.lit(True), required=("ip",), window=windows)
+        ],
         buffer=Panes(windows, ["ip"], {"hit_count": F.count("*")}),
         rules=rules,
         outputs={"alerts": F.lit(True)},
@@ -88,7 +90,9 @@ def visitor_sessions(access_events: DataFrame, *, gap: str = VISIT_GAP) -> Event
 
     return EventTimeJob(
         name="visitor_sessions",
-        inputs=[typed_input("access_events", access_events, "ip", wanted=F.lit(True), required=("ip",), is_page=is_page())],
+        inputs=[
+            typed_input("access_events", access_events, "ip", wanted=F.lit(True), required=("ip",), is_page=is_page())
+        ],
         buffer=Sessions(gap_ms, ["ip"], sums),
         rules=rules,
         outputs={"sessions": F.lit(True)},

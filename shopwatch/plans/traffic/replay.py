@@ -51,9 +51,13 @@ def replay_quarantine(
     # A pane's windows lie in the block of its first one and the block after it.
     block = windows.block_of(F.col("window_end"))
     in_reach = touched.select(F.explode(F.array(block, block - windows.block_ms)).alias("block")).distinct()
-    strict = parse_access_lines(access_lines.select("line"), time_zone).select("line", F.col("reason").alias("strict_reason"))
+    strict = parse_access_lines(access_lines.select("line"), time_zone).select(
+        "line", F.col("reason").alias("strict_reason")
+    )
     panes = panes_of(parse_access_lines(strict, time_zone, lenient=True), recovered=F.count("strict_reason"))
-    panes = panes.join(broadcast_if_small(in_reach), windows.block_of(F.col("first_end")) == F.col("block"), "left_semi")
+    panes = panes.join(
+        broadcast_if_small(in_reach), windows.block_of(F.col("first_end")) == F.col("block"), "left_semi"
+    )
     spans = sum_spans(panes, ["url"], windows, hit_count=Share.of("hits"), recovered_count=Share.of("recovered"))
     repaired = top_n_per_window(spans, "url", "hit_count", top, windows).join(touched, "window_end", "left_semi")
 
@@ -68,4 +72,6 @@ def log_quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, folder = read_table(spark, data_dir, "access_lines"), new_run_folder(spark, "log_replay")
     hot_urls(lines, on_error="quarantine").run(folder)
     ranking = replay_quarantine(lines, folder).read()
-    return ranking if "recovered_count" in ranking.columns else ranking.withColumn("recovered_count", F.lit(0).cast("bigint"))
+    if "recovered_count" in ranking.columns:
+        return ranking
+    return ranking.withColumn("recovered_count", F.lit(0).cast("bigint"))

@@ -25,7 +25,9 @@ RANKING_REPORTS = report(
 )
 RATE_ALERTS = f"SELECT * FROM {_counts(_CLIENT_REQUESTS, 'ip')} WHERE hit_count >= 50"
 
-_LENIENT = f"(SELECT url, strict_ms, lenient_ms FROM {PARSED_ACCESS} JOIN ({TIME_READINGS}) USING (seq) WHERE url <> '')"
+_LENIENT = f"""(
+    SELECT url, strict_ms, lenient_ms FROM {PARSED_ACCESS} JOIN ({TIME_READINGS}) USING (seq) WHERE url <> ''
+)"""
 REPAIRED_RANKING = f"""
     WITH counts AS (
         SELECT url, window_end, count(*) AS hit_count, count(*) - count(strict_ms) AS recovered_count

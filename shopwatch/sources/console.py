@@ -14,7 +14,9 @@ def print_labelled(rows: DataFrame, label: str) -> None:
 def record_line(label: str, record: str, *fields: str) -> Column:
     """A row as its ``label`` and the ``line`` ``label> Record(value,value)``, in which null reads "null"."""
     values = F.concat_ws(",", *[F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in fields])
-    return F.struct(F.lit(label).alias("label"), F.concat(F.lit(f"{label}> {record}("), values, F.lit(")")).alias("line"))
+    return F.struct(
+        F.lit(label).alias("label"), F.concat(F.lit(f"{label}> {record}("), values, F.lit(")")).alias("line")
+    )
 
 
 def print_lines(lines: DataFrame) -> None:

@@ -85,7 +85,9 @@ def read_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> Da
     )
 
 
-def read_topic_files(spark: SparkSession, path: str, options: Mapping[str, str], *, streaming: bool = False) -> DataFrame:
+def read_topic_files(
+    spark: SparkSession, path: str, options: Mapping[str, str], *, streaming: bool = False
+) -> DataFrame:
     """Read stored messages with their ``topic``, which is null where the files name none."""
     _check_stored_schema(spark, "behavior_topic", path, "parquet", may_be_empty=True)
     return _load(spark, path, "parquet", schema_of("behavior_topic").add("topic", "string"), streaming, **options)

@@ -132,8 +132,9 @@ class Table:
         return f"{self.path}/commit={version:012d}"
 
     def _note(self) -> _Note:
-        commits = self.commits()
-        return _Note(**json.loads(self._files.read_text(f"{self._location(commits[-1])}/_note"))) if commits else _Note()
+        if not (commits := self.commits()):
+            return _Note()
+        return _Note(**json.loads(self._files.read_text(f"{self._location(commits[-1])}/_note")))
 
     def _compact_if_due(self) -> None:
         live = self._note().live if self._key else ()
@@ -143,7 +144,8 @@ class Table:
                 self._commit(self._stage(self.read()), first=live.stop)
 
     def _load(self, versions: range) -> DataFrame:
-        return self._spark.read.format(self._format).option("basePath", self.path).load([*map(self._location, versions)])
+        folders = [self._location(version) for version in versions]
+        return self._spark.read.format(self._format).option("basePath", self.path).load(folders)
 
     def _stage(self, rows: DataFrame) -> str:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
@@ -196,4 +198,6 @@ class JobFolder:
 
     def counts(self) -> dict[str, int]:
         """The number of stored rows per output, and per feed that had rejected or late rows."""
-        return {name: self.table(name).count() for name in (*self.outputs, *self.names("quarantine"), *self.names("late"))}
+        return {
+            name: self.table(name).count() for name in (*self.outputs, *self.names("quarantine"), *self.names("late"))
+        }

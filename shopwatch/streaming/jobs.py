@@ -110,10 +110,19 @@ class EventTimeJob:
 
 def has_ended(written: JobFolder) -> bool:
     """Whether nothing is open in a job's folder: it holds a batch run, or a stream that was finished."""
-    step = StreamStep.after_last(written.spark, f"{written.path}/_checkpoint/steps")
+    step = _next_step(written)
     return step.is_done or step.since == math.inf or not Files(written.spark).exists(f"{written.path}/_checkpoint")
 
 
+def spent_steps(written: JobFolder) -> list[str]:
+    """The working folders that earlier runs of a stream have left, and that a retention job may remove."""
+    return _next_step(written).spent()
+
+
+def _next_step(written: JobFolder) -> StreamStep:
+    return StreamStep.after_last(written.spark, f"{written.path}/_checkpoint/steps")
+
+
 class _Run:
     """One run of a job in its folder."""
 
@@ -140,7 +149,7 @@ class _Run:
         check_interval(every)
         claim_folder(self._files, self.target.path, {"job": self.job.name, "mode": "stream", **self.job.settings})
         # An end of input that was cut short is completed before any new row is looked at.
-        if StreamStep.after_last(self.job.spark, self._steps).is_begun:
+        if _next_step(self.target).is_begun:
             self.finish()
         query, single_run = f"{self._checkpoint}/query", f"{self._checkpoint}/single_run"
         # A stream that ends in its first run is one step. That is noted first, so that a rerun decides alike.
@@ -154,7 +163,7 @@ class _Run:
         return start_query(self._arrivals(), write_batch, query, every=every, at_once=at_once)
 
     def finish(self) -> None:
-        step = StreamStep.after_last(self.job.spark, self._steps)
+        step = _next_step(self.target)
         if step.since < math.inf:
             self._make(step, empty_like(self.job.spark, self._arrivals()), is_last=True)
 
@@ -177,7 +186,9 @@ class _Run:
                 tables |= {name: results.where(belongs) for name, belongs in self.job.outputs.items()}
             if self._trace:
                 tables |= self._traces(arrived, results)
-            stored = run_together(self.job.spark, lambda name: self.target.table(name).append(tables[name], step.number), tables)
+            stored = run_together(
+                self.job.spark, lambda name: self.target.table(name).append(tables[name], step.number), tables
+            )
             for name, is_new in zip(tables, stored):
                 if is_new and self._echo and name in self.job.outputs:
                     print_labelled(tables[name], name)
@@ -202,7 +213,9 @@ class _Run:
         for feed, _, _, any_rejected, any_late in seen:
             rows = arrived.where(F.col("_feed") == feed)
             if any_rejected:
-                set_aside[f"quarantine/{feed}"] = rows.where(~usable).select(f"_{feed}.*", F.col("_reason").alias("reason"))
+                set_aside[f"quarantine/{feed}"] = rows.where(~usable).select(
+                    f"_{feed}.*", F.col("_reason").alias("reason")
+                )
                 if self.job.on_error == "fail":
                     refuse_rejected(set_aside[f"quarantine/{feed}"])
             if any_late:

@@ -83,6 +83,12 @@ class StreamStep(Step):
             self._files.discard(f"{self._folder}/{spent}")
             own.remove(spent)
 
+    def spent(self) -> list[str]:
+        """The folders of earlier steps that neither this step nor a later one reads."""
+        needed = {self.number, self.number - 1, *self._resumed.values()}
+        names = self._files.list_names(self._folder)
+        return [f"{self._folder}/{name}" for name in names if name.isdigit() and int(name) < min(needed)]
+
     def begin(self, own: set[int]) -> None:
         """Count the step among this run's ``own``, unless an earlier run has begun it."""
         if not self.is_begun:

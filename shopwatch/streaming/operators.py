@@ -40,9 +40,15 @@ def sliding_top_n(
 ) -> EventTimeJob:
     """The ``n`` keys with most events per window, counting those that meet ``where``: ``ranking``."""
     check_places(n)
-    wanted = F.lit(True) if where is None else where
     source = JobInput(
-        "events", events, events.columns, missing_reason(time), F.unix_millis(time), to_millis(disorder), wanted, {key: F.col(key)}
+        name="events",
+        rows=events,
+        source_columns=events.columns,
+        reason=missing_reason(time),
+        time=F.unix_millis(time),
+        disorder=to_millis(disorder),
+        wanted=F.lit(True) if where is None else where,
+        columns={key: F.col(key)},
     )
     return EventTimeJob(
         name="sliding_top_n",
@@ -74,7 +80,9 @@ def strict_sequence(
         found = new_sequences(rows, key, steps, _micros(within), step, keep, tie)
         return found.withColumns({name: F.col(name).dropFields(TIME) for name in steps})
 
-    return _row_job("sequences", events, time, disorder, F.lit(True), rules, {"key": list(key), "within": _micros(within)})
+    return _row_job(
+        "sequences", events, time, disorder, F.lit(True), rules, {"key": list(key), "within": _micros(within)}
+    )
 
 
 def followed_by(
@@ -94,7 +102,9 @@ def followed_by(
         starts = decided_starts(rows, key, start, follow, _micros(within), step, events.drop(*key).columns, tie)
         return starts.withColumn("follower", F.col("follower").dropFields(TIME)).drop(TIME)
 
-    return _row_job("starts", events, time, disorder, start | follow, rules, {"key": list(key), "within": _micros(within)})
+    return _row_job(
+        "starts", events, time, disorder, start | follow, rules, {"key": list(key), "within": _micros(within)}
+    )
 
 
 def match_one_to_one(
@@ -114,7 +124,9 @@ def match_one_to_one(
     """
 
     def rules(rows: DataFrame, step: Step) -> DataFrame:
-        outcomes = decided_matches(rows.withColumn("side", F.when(left, LEFT).otherwise(RIGHT)), key, _micros(bound), step, tie)
+        outcomes = decided_matches(
+            rows.withColumn("side", F.when(left, LEFT).otherwise(RIGHT)), key, _micros(bound), step, tie
+        )
         return outcomes.withColumns({name: F.col(name).dropFields(TIME, "side") for name in ("left", "right")})
 
     return _row_job("matches", events, time, disorder, left | right, rules, {"key": key, "bound": _micros(bound)})

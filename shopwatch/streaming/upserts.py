@@ -40,7 +40,9 @@ def start_distinct(records: DataFrame, table: Table, *, every: str | None = None
     return _start_appending(seen, lambda changed: changed.where("_is_new").drop("_is_new"), table, every)
 
 
-def start_once_per_id(records: DataFrame, ids: Sequence[str], table: Table, *, every: str | None = None) -> StreamingQuery:
+def start_once_per_id(
+    records: DataFrame, ids: Sequence[str], table: Table, *, every: str | None = None
+) -> StreamingQuery:
     """Append the first record with each value of ``ids`` to ``table``. Only the ids are remembered, for ever."""
     return _start_appending(records.dropDuplicates(list(ids)), lambda new: new, table, every)
 

@@ -1,6 +1,7 @@
 """The event-time jobs on streams: restarts, watermarks, late rows and rejected rows."""
 
 import math
+import shutil
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -9,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shopwatch.functions.parsing import RejectedRowError
-from shopwatch.operators.windows import SlidingWindow
 from shopwatch.plans.items.jobs import hot_items
 from shopwatch.plans.logins.jobs import login_failures
 from shopwatch.plans.orders.jobs import order_timeouts, start_order_status
@@ -20,6 +20,8 @@ from shopwatch.plans.payments.reconciliation import payment_match_late_correctio
 from shopwatch.plans.traffic.jobs import visitor_sessions
 from shopwatch.sources.feeds import SCHEMAS, from_records, read_table
 from shopwatch.streaming import operators
+from shopwatch.streaming.jobs import spent_steps
+from shopwatch.streaming.microbatches import StreamStep
 from tests.odd_data import START
 from tests.support import Inbox, assert_same_rows, forget_last_batch, rows_of, stored_rows
 
@@ -141,7 +143,22 @@ def test_the_order_corrections_are_what_the_live_job_gets_wrong(spark, tmp_path)
         inbox.add((order_id, "create", "", START + seconds))
         written = job.run(f"{tmp_path}/out", finish=order_id == 2)
     assert rows_of(written.read(), "order_id") == [(1,)]
-    assert rows_of(order_timeout_late_corrections(spark, str(tmp_path)), "order_id", "correction") == [(2, "unreported")]
+    corrections = order_timeout_late_corrections(spark, str(tmp_path))
+    assert rows_of(corrections, "order_id", "correction") == [(2, "unreported")]
+
+
+def test_a_step_that_fails_after_its_outputs_repeats_nothing_and_spent_steps_can_go(spark, tmp_path, monkeypatch):
+    inbox, folder = Inbox(tmp_path, "order_events"), f"{tmp_path}/out"
+    job = order_timeouts(inbox.stream(spark))
+    for order_id in range(3):
+        inbox.add((order_id, "create", "", START + 600 * order_id))
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(StreamStep, "save", None)
+            job.run(folder)
+        for spent in spent_steps(job.run(folder)):
+            shutil.rmtree(spent)
+    assert len(list((tmp_path / "out" / "_checkpoint" / "steps").iterdir())) == 1
+    assert rows_of(job.run(folder, finish=True).read(), "order_id") == [(0,), (1,), (2,)]
 
 
 def test_a_callers_own_sequence_of_three_spans_restarts(spark, tmp_path):
@@ -151,7 +168,7 @@ def test_a_callers_own_sequence_of_three_spans_restarts(spark, tmp_path):
     for delivery in ([(0, 1, "view"), (9, 1, "click"), (17, 2, "view")], [(18, 1, "purchase"), (19, 2, "view")]):
         inbox.deliver([(at, datetime(2025, 3, 4) + timedelta(seconds=at), *event, 0.0) for at, *event in delivery])
         written = job.run(f"{tmp_path}/out")
-    assert [tuple(row) for row in written.read().select([f"{name}.event_id" for name in steps]).collect()] == [(0, 9, 18)]
+    assert written.read().select([f"{name}.event_id" for name in steps]).collect() == [(0, 9, 18)]
 
 
 def test_any_behavior_closes_windows_and_a_late_view_counts_only_in_open_ones(spark, tmp_path):
@@ -283,7 +300,9 @@ def test_a_job_without_windows_takes_any_time(spark, tmp_path, side_by_side, nam
     def check(name):
         inboxes = [Inbox(tmp_path / name, feed) for feed in job_feeds(name)]
         for inbox in inboxes:
-            inbox.add(*[(*record, time) for time in (-(2**63), START * 10**6, 2**63 - 1) for record in records[inbox.feed]])
+            inbox.add(
+                *[(*record, time) for time in (-(2**63), START * 10**6, 2**63 - 1) for record in records[inbox.feed]]
+            )
         stream = JOBS[name](*[inbox.stream(spark) for inbox in inboxes])
         stream.run(f"{tmp_path}/{name}/out")
         written = stream.run(f"{tmp_path}/{name}/out", finish=True)

@@ -50,7 +50,8 @@ def test_further_passes_over_a_hot_key_read_the_input_no_more_often(cluster_like
     events = cluster_like.range(9000).selectExpr("id % 2 AS key", "id AS value0")
     passes = [{f"value{number + 1}": previous(F.col(f"value{number}"))} for number in range(3)]
     operators = steps_of(scan(events, ["key"], ["value0"], *passes))
-    assert (operators.count("Range"), operators.count("BroadcastHashJoin")) == (1, 3)
+    # Each pass joins its summaries to all rows, and all but the last also to the hot rows.
+    assert (operators.count("Range"), operators.count("BroadcastHashJoin")) == (1, 3 + 2)
 
 
 @pytest.mark.parametrize(
