@@ -7,7 +7,7 @@ import numpy
 NONE = -1
 
 # A prime, so that pairs spread evenly.
-_SLOTS = 2**21 - 9
+_SLOTS = 2**20 - 3
 _LANE = 256
 
 

@@ -6,6 +6,7 @@ ones while it is not compatible with the token before, and steps back where none
 one valid encoding, so no place is reached twice and the time is linear.
 """
 
+import gc
 import json
 import math
 import re
@@ -49,7 +50,7 @@ _LATIN_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z
 # A special token is spelled with a first byte that UTF-8 never uses.
 _SPECIAL_MARK = b"\xff"
 _BYTE_LISTS = pyarrow.list_(pyarrow.binary())
-_BATCH_BYTES, _FEW_PIECES = 16 * 2**20, 32
+_BATCH_BYTES, _FEW_PIECES = 4 * 2**20, 32
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
@@ -126,8 +127,11 @@ def encode_rows(vocabulary: dict, rows: Iterable[tuple]) -> Iterator[tuple[tuple
     """Each row with the ids of the UTF-8 text that it ends in. A worker keeps its encoder with the broadcast."""
     for chunk in in_chunks(rows, _BATCH_BYTES):
         if "encoder" not in vocabulary:
+            # The encoder of the worker's previous job refers to itself, and would otherwise linger.
+            gc.collect()
             vocabulary["encoder"] = Encoder(vocabulary)
         yield from zip(chunk, vocabulary["encoder"].encode([row[-1] for row in chunk]))
+        pyarrow.default_memory_pool().release_unused()
 
 
 class Encoder:
