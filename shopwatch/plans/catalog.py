@@ -62,6 +62,7 @@ SUBJECTS: dict[str, list[Query]] = {
         paths.checkout_reach_probability,
         clients.client_traffic_clusters,
         anomalies.url_traffic_anomalies,
+        anomalies.app_traffic_anomalies,
     ],
     "logins": [
         login_jobs.login_fail_job,

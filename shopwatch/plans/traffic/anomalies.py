@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from shopwatch.functions.time import HOUR_MS, HOURS_PER_DAY, floor_div, floor_to
 from shopwatch.plans.traffic.requests import read_requests
 from shopwatch.session import materialize
+from shopwatch.sources.feeds import present, read_table
 
 # The median absolute deviation of normal noise, in standard deviations.
 _NORMAL_MAD = 0.6745
+# Two baselines say about the same if they are fewer standard deviations apart than this.
+_AGREEMENT = 2
 # A day or hour with less than this share of the usual one's requests holds only stray rows.
 _COVERED_SHARE = 0.05
 
@@ -16,10 +19,11 @@ _COVERED_SHARE = 0.05
 def find_anomalies(requests: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The clock hours in which a URL's traffic is at least ``threshold`` deviations from its normal.
 
-    Normal is the mean of two medians, so that an anomaly does not shift its own baseline: the URL's
-    hits at that hour of the day, and its usual level scaled by the whole site's daily rhythm. Counts
-    are compared by their square roots, which evens out their noise, and a URL that always swings
-    more than chance explains gets more room. Normal is never above the URL's busiest hour.
+    Normal is the URL's median hits at that hour of the day, so that an anomaly does not shift its own
+    baseline. Where its usual level, scaled by the whole site's daily rhythm, says about the same, the mean
+    of the two is taken, which is steadier. Normal is never above the URL's busiest hour. Counts are
+    compared by their square roots, which evens out their noise, and a URL that always swings more than
+    chance explains gets more room.
 
     Only the days that the feed covers are used, so rows from clocks that are weeks off change nothing.
     Within those days, hours without a request count as 0.
@@ -30,11 +34,13 @@ def find_anomalies(requests: DataFrame, threshold: float = 4.0) -> DataFrame:
     site = materialize(_covered_hours(counted))
     rhythm = _site_rhythm(site)
     of_url, at_hour_of_day = Window.partitionBy("url"), Window.partitionBy("url", _hour_of_day())
+    own, like_site = F.col("own"), F.col("like_site")
+    normal = F.when(F.abs(_root(own) - _root(like_site)) < _AGREEMENT, (own + like_site) / 2).otherwise(own)
     return (
         _with_silent_hours(counted, site, threshold)
-        .withColumn("level", F.median(hits / rhythm).over(of_url))
-        .withColumn("expected_count", (F.median(hits).over(at_hour_of_day) + F.col("level") * rhythm) / 2)
-        .withColumn("expected_count", F.least("expected_count", F.max(hits).over(of_url)))
+        .withColumn("like_site", F.median(hits / rhythm).over(of_url) * rhythm)
+        .withColumn("own", F.median(hits).over(at_hour_of_day))
+        .withColumn("expected_count", F.least(normal, F.max(hits).over(of_url)))
         .withColumn("excess", _root(hits) - _root(F.col("expected_count")))
         .withColumn("deviation", excess / F.greatest(F.median(F.abs(excess)).over(of_url) / _NORMAL_MAD, F.lit(1.0)))
         .where(F.abs("deviation") >= threshold)
@@ -54,6 +60,11 @@ def url_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_anomalies(read_requests(spark, data_dir))
 
 
+def app_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a route of the mobile app surges above or drops below its own daily rhythm."""
+    return find_anomalies(present(read_table(spark, data_dir, "app_requests"), "url", "event_time_ms"))
+
+
 def _hour_of_day() -> Column:
     return F.pmod("hour", F.lit(HOURS_PER_DAY)).cast("int")
 

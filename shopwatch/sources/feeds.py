@@ -19,6 +19,7 @@ SCHEMAS = {
     "behavior_topic": "partition_no BIGINT, msg_offset BIGINT, appended_at TIMESTAMP, line STRING",
     "access_events": "seq BIGINT, ip STRING, user_name STRING, event_time_ms BIGINT, http_method STRING, url STRING",
     "access_lines": "seq BIGINT, line STRING",
+    "app_requests": "seq BIGINT, event_time_ms BIGINT, url STRING",
     "login_events": "seq BIGINT, user_id BIGINT, ip STRING, event_type STRING, event_time BIGINT",
     "account_reviews": "seq BIGINT, user_id BIGINT, verdict STRING, review_time BIGINT",
     "order_events": "seq BIGINT, order_id BIGINT, event_type STRING, tx_id STRING, event_time BIGINT",

@@ -39,17 +39,14 @@ class JobInput:
         """The unusable rows, unchanged and with their ``reason``."""
         return self.rows.where(self.reason.isNotNull()).select(*self.source_columns, self.reason.alias("reason"))
 
-    def line(self) -> Column:
-        """A row's ``label`` and ``line`` in a trace."""
-        return record_line("input", self.name, *self.source_columns) if self.printed is None else self.printed
-
-    def arrivals(self) -> DataFrame:
-        """Every row with all that a micro-batch may need of it. The unchanged row is named after the feed."""
+    def arrivals(self, traced: bool) -> DataFrame:
+        """Every row with all that a micro-batch needs of it. The unchanged row is named after the feed."""
+        line = record_line("input", self.name, *self.source_columns) if self.printed is None else self.printed
         return self.rows.select(
             F.lit(self.name).alias("_feed"),
             self.reason.alias("_reason"),
             self.wanted.alias("_wanted"),
-            self.line().alias("_line"),
+            *([line.alias("_line")] if traced else []),
             F.struct(*self.source_columns).alias(f"_{self.name}"),
             *self._event_columns(),
         )

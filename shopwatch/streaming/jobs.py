@@ -168,7 +168,7 @@ class _Run:
             self._make(step, empty_like(self.job.spark, self._arrivals()), is_last=True)
 
     def _arrivals(self) -> DataFrame:
-        return stack([feed.arrivals() for feed in self.job.inputs])
+        return stack([feed.arrivals(traced=bool(self._trace)) for feed in self.job.inputs])
 
     def _make(self, step: StreamStep, batch: DataFrame, is_last: bool) -> None:
         """Store one step. Running it again stores only what is still missing."""
@@ -202,7 +202,7 @@ class _Run:
         late = usable & before(F.col(TIME), _floor(step.since, buffer.grain))
         # Only the rows that are set aside are cached in full.
         sources = {f"_{feed.name}": F.when(late | ~usable, F.col(f"_{feed.name}")) for feed in feeds}
-        arrived = step.cache((batch if self._trace else batch.drop("_line")).withColumns(sources))
+        arrived = step.cache(batch.withColumns(sources))
         figures = F.count("*").alias("size"), F.max(F.when(usable, F.col(TIME))).alias("latest")
         seen = arrived.groupBy("_feed").agg(*figures, F.bool_or(~usable), F.bool_or(late)).collect()
         step.advance({row["_feed"]: row.latest for row in seen}, {feed.name: feed.disorder for feed in feeds})

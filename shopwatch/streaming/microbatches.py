@@ -27,8 +27,7 @@ class StreamStep(Step):
     @classmethod
     def after_last(cls, spark: SparkSession, folder: str) -> "StreamStep":
         """The step that follows the stream's last micro-batch, without rows of its own."""
-        numbers = [int(name) for name in Files(spark).list_names(folder) if name.isdigit()]
-        return cls(spark, folder, (max(numbers, default=0) + 1) // 2 * 2)
+        return cls(spark, folder, (max(_step_numbers(Files(spark), folder), default=0) + 1) // 2 * 2)
 
     @property
     def is_begun(self) -> bool:
@@ -84,10 +83,13 @@ class StreamStep(Step):
             own.remove(spent)
 
     def spent(self) -> list[str]:
-        """The folders of earlier steps that neither this step nor a later one reads."""
-        needed = {self.number, self.number - 1, *self._resumed.values()}
-        names = self._files.list_names(self._folder)
-        return [f"{self._folder}/{name}" for name in names if name.isdigit() and int(name) < min(needed)]
+        """The folders of the steps that are older than all that the last completed one still needs."""
+        numbers = _step_numbers(self._files, self._folder)
+        for number in reversed(numbers):
+            if clock := self._clock(number):
+                oldest = min(clock["carried"].values(), default=number)
+                return [f"{self._folder}/{earlier}" for earlier in numbers if earlier < oldest]
+        return []
 
     def begin(self, own: set[int]) -> None:
         """Count the step among this run's ``own``, unless an earlier run has begun it."""
@@ -101,3 +103,7 @@ class StreamStep(Step):
 
     def _path(self, number: int, name: str) -> str:
         return f"{self._folder}/{number}/{name}"
+
+
+def _step_numbers(files: Files, folder: str) -> list[int]:
+    return sorted(int(name) for name in files.list_names(folder) if name.isdigit())

@@ -155,6 +155,7 @@ def test_a_step_that_fails_after_its_outputs_repeats_nothing_and_spent_steps_can
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(StreamStep, "save", None)
             job.run(folder)
+        assert not spent_steps(job.written(folder))
         for spent in spent_steps(job.run(folder)):
             shutil.rmtree(spent)
     assert len(list((tmp_path / "out" / "_checkpoint" / "steps").iterdir())) == 1

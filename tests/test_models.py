@@ -19,7 +19,7 @@ from shopwatch.plans.logins.scoring import login_attack_score
 from shopwatch.plans.orders import sql as orders
 from shopwatch.plans.orders.risk import order_timeout_risk
 from shopwatch.plans.traffic import sql as traffic
-from shopwatch.plans.traffic.anomalies import find_anomalies, url_traffic_anomalies
+from shopwatch.plans.traffic.anomalies import app_traffic_anomalies, find_anomalies, url_traffic_anomalies
 from shopwatch.plans.traffic.clients import client_traffic_clusters
 from shopwatch.plans.traffic.requests import read_requests
 from tests.odd_data import START
@@ -194,6 +194,14 @@ def test_stray_requests_on_other_days_change_no_anomaly(spark, result_of, data_d
     assert rows_of(found) == rows_of(result_of(url_traffic_anomalies, "sf0.1"))
 
 
+def test_a_route_with_a_rhythm_of_its_own_is_flagged_only_when_it_breaks_it(spark, tmp_path):
+    hourly = [("/api/ping", hour, 300) for hour in range(96)] + [("/api/sync", hour, 200) for hour in (3, 27, 75)]
+    requests = [((START + hour * 3600) * 1000, url) for url, hour, hits in hourly for _ in range(hits)]
+    write_feed(tmp_path / "app_requests.parquet", "app_requests", [(seq, *row) for seq, row in enumerate(requests)])
+    found = app_traffic_anomalies(spark, str(tmp_path))
+    assert rows_of(found, "url", "window_end", "direction") == [("/api/sync", (START + 52 * 3600) * 1000, "drop")]
+
+
 def test_a_regression_is_fitted_from_as_little_as_one_example(spark):
     predicted = fit_value(spark.range(1), [F.col("id"), F.col("id") + 1], F.lit(5), fallback=F.lit(-1))
     assert spark.range(1).select(predicted).first()[0] == pytest.approx(5)

@@ -98,13 +98,18 @@ STATEMENTS = {
 }
 
 
+def planned(spark, name, data_dir):
+    """A query's result, whose plan must neither pair all rows nor leave the JVM."""
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(result))
+    return result
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("data", ["odd", "sf0.001"])
 def test_query_matches_its_sql(spark, data_dirs, side_by_side, data, name):
     def compare(data, name):
-        result = QUERIES[name](spark, data_dirs[data])
-        assert not re.search(r"Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(result))
-        return assert_matches_sql(result, STATEMENTS[name], data_dirs[data])
+        return assert_matches_sql(planned(spark, name, data_dirs[data]), STATEMENTS[name], data_dirs[data])
 
     rows = side_by_side(compare)
     assert rows or data != "odd", "the odd feeds should give every query something to find"
@@ -113,7 +118,7 @@ def test_query_matches_its_sql(spark, data_dirs, side_by_side, data, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_feeds(spark, data_dirs, side_by_side, name):
     def check(name):
-        result = QUERIES[name](spark, data_dirs["empty"])
+        result = planned(spark, name, data_dirs["empty"])
         if name in STATEMENTS:
             assert_matches_sql(result, STATEMENTS[name], data_dirs["empty"])
         else:
