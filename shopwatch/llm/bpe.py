@@ -33,7 +33,9 @@ _BYTE_OF = dict(zip(_VISIBLE, _VISIBLE)) | dict(enumerate(_HIDDEN, 256))
 
 # The settings of tokenizers that lower the case and drop white space, and their effect on Latin-1 words.
 _WORD_NORMALIZERS = [
-    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
 _WORD_SPLITTERS = [
     {
@@ -107,15 +109,13 @@ def read_vocabulary(tokenizer_json: str) -> dict:
     texts = [b""] * (1 + max((ids | special).values()))
     for name, token in (ids | special).items():
         texts[token] = name.translate(_BYTE_OF).encode("latin-1") if spec["decoder"] else f"{name} ".encode()
-    normalizer, splitter = spec["normalizer"] or {}, spec["pre_tokenizer"]
+    steps = (spec["normalizer"] or {}).get("normalizers"), spec["pre_tokenizer"].get("pretokenizers")
     return {
         "spelling": spelling,
         "merges": merges,
         "special": special,
         "word_ends": bool(suffix),
-        "by_words": (normalizer.get("normalizers"), splitter.get("pretokenizers")) == (
-            _WORD_NORMALIZERS, _WORD_SPLITTERS
-        ),
+        "by_words": steps == (_WORD_NORMALIZERS, _WORD_SPLITTERS),
         "splitter": json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}),
         "token_bytes": numpy.frombuffer(b"".join(texts), numpy.uint8),
         "offsets": _borders([len(text) for text in texts]),

@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found in the leaves of a forest of random-projection trees.
 
-The trees grow a few levels per Spark round: each cell that is still too large chooses its next cuts
+The trees grow a few levels per pass: each cell that is still too large chooses its next cuts
 from a bounded sample, and then all its vectors descend. No task and no broadcast holds a whole tree.
 Leaves are searched in tiles, which report sums and spanning forests rather than pairs.
 """

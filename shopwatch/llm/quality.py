@@ -49,7 +49,7 @@ def apply_quality_rules(
     boilerplate = _boilerplate_lines(docs, key, host, max_documents, max_host_share)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
-    def judge(rows: DataFrame, found: Column) -> DataFrame:
+    def decide(rows: DataFrame, found: Column) -> DataFrame:
         depleted = F.coalesce(found["share_left"] < min_share_left, F.lit(False))
         return rows.withColumns(
             {
@@ -61,7 +61,7 @@ def apply_quality_rules(
             }
         )
 
-    return with_findings(with_text_statistics(docs), boilerplate, judge, key)
+    return with_findings(with_text_statistics(docs), boilerplate, decide, key)
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
