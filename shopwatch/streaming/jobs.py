@@ -1,7 +1,7 @@
 """Event-time jobs that run on tables and on streams with the same rules.
 
-A stream reads and parses each micro-batch once. The rows whose time is complete go straight to the
-job's rules, so a backlog of any length is handled like a batch run; only the undecided rest is kept.
+A run reads and parses its input once. On a stream, the rows whose time is complete go straight to
+the job's rules, so a backlog of any length is handled like a batch run; only the rest is kept.
 Results are committed under the number of their step, so a restart neither loses nor repeats output.
 A job's folder holds::
 
@@ -13,15 +13,15 @@ A job's folder holds::
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.functions.parsing import check_error_policy, refuse_rejected
-from shopwatch.operators.ordering import min_slice_rows
 from shopwatch.session import run_together
 from shopwatch.sources.console import print_labelled, print_lines
 from shopwatch.sources.files import Files
@@ -134,16 +134,14 @@ class _Run:
         self._steps, self._own_steps = f"{self._checkpoint}/steps", set()
 
     def replace_tables(self) -> None:
-        job, target, results = self.job, self.target, self.job.results()
-        claim_folder(self._files, target.path, {"job": job.name, "mode": "batch"})
-        for feed in job.inputs:
-            target.table(f"quarantine/{feed.name}").replace(feed.rejected())
-        target.replace_outputs(results, job.outputs)
-        for name in job.outputs if self._echo else ():
-            print_labelled(target.table(name).read(), name)
-        if self._trace:
-            for name, lines in self._traces(self._arrivals(), target.read()).items():
-                target.table(name).replace(lines)
+        job, target = self.job, self.target
+        with Step() as step:
+            arrived, events, set_aside = self._sort_out(self._arrivals(), step)
+            claim_folder(self._files, target.path, {"job": job.name, "mode": "batch"})
+            emptied = {f"quarantine/{feed.name}": feed.rejected().limit(0) for feed in job.inputs}
+            tables = emptied | set_aside | self._outputs(arrived, job.rules(job.buffer.hold(events), step), step)
+            run_together(job.spark, lambda name: target.table(name).replace(tables[name]), tables)
+            self._print(tables, tables)
 
     def start(self, every: str | None = None, finish: bool = False) -> StreamingQuery:
         check_interval(every)
@@ -175,29 +173,19 @@ class _Run:
         if step.is_done:
             return
         step.begin(self._own_steps)
-        try:
-            arrived, events, tables = self._sort_out(batch, step)
+        with step:
+            arrived, events, set_aside = self._sort_out(batch, step)
             if is_last:
                 step.until = math.inf
-            results = self._decide(events, step)
-            if results is not None:
-                if len(self.job.outputs) > 1 or self._echo or self._trace:
-                    step.cache(results)
-                tables |= {name: results.where(belongs) for name, belongs in self.job.outputs.items()}
-            if self._trace:
-                tables |= self._traces(arrived, results)
-            stored = run_together(
+            tables = set_aside | self._outputs(arrived, self._decide(events, step), step)
+            is_new = run_together(
                 self.job.spark, lambda name: self.target.table(name).append(tables[name], step.number), tables
             )
-            for name, is_new in zip(tables, stored):
-                if is_new and self._echo and name in self.job.outputs:
-                    print_labelled(tables[name], name)
+            self._print(tables, compress(tables, is_new))
             step.save(self._own_steps)
-        finally:
-            step.release()
 
     def _sort_out(self, batch: DataFrame, step: StreamStep) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-        """Read a micro-batch and move the clock. Returns its rows, the events among them, and the tables set aside."""
+        """Read a batch once and move the clock. Returns its rows, the events among them, and the tables set aside."""
         feeds, buffer, usable = self.job.inputs, self.job.buffer, F.col("_reason").isNull()
         late = usable & before(F.col(TIME), _floor(step.since, buffer.grain))
         # Only the rows that are set aside are cached in full.
@@ -205,9 +193,8 @@ class _Run:
         arrived = step.cache(batch.withColumns(sources))
         figures = F.count("*").alias("size"), F.max(F.when(usable, F.col(TIME))).alias("latest")
         seen = arrived.groupBy("_feed").agg(*figures, F.bool_or(~usable), F.bool_or(late)).collect()
-        step.advance({row["_feed"]: row.latest for row in seen}, {feed.name: feed.disorder for feed in feeds})
-        # A carried row takes at least about a byte.
-        step.split_hot_keys = sum(row.size for row in seen) + step.resumed_bytes() > min_slice_rows(self.job.spark)
+        latest, disorder = {row["_feed"]: row.latest for row in seen}, {feed.name: feed.disorder for feed in feeds}
+        step.advance(sum(row.size for row in seen), latest, disorder)
 
         set_aside = {}
         for feed, _, _, any_rejected, any_late in seen:
@@ -236,6 +223,20 @@ class _Run:
         step.carry("held", held.where(~buffer.is_ready(step.until)))
         return self.job.rules(held.where(buffer.is_ready(step.until)), step)
 
+    def _outputs(self, arrived: DataFrame, results: DataFrame | None, step: Step) -> dict[str, DataFrame]:
+        """The tables of a step's results and of its trace."""
+        tables = {}
+        if results is not None:
+            if len(self.job.outputs) > 1 or self._echo or self._trace:
+                step.cache(results)
+            tables = {name: results.where(belongs) for name, belongs in self.job.outputs.items()}
+        return tables | (self._traces(arrived, results) if self._trace else {})
+
+    def _print(self, tables: Mapping[str, DataFrame], names: Iterable[str]) -> None:
+        for name in names:
+            if self._echo and name in self.job.outputs:
+                print_labelled(tables[name], name)
+
     def _traces(self, arrived: DataFrame, results: DataFrame | None) -> dict[str, DataFrame]:
         """The tables of labelled lines that go to the folder. Lines for the console are printed here."""
         lines = {"printed/input": arrived.where(F.col("_line").isNotNull()).select("_line.*")}

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwatch.operators.ordering import min_slice_rows
 from shopwatch.sources.files import Files
 from shopwatch.sources.tables import Table
 from shopwatch.streaming.steps import Step
@@ -19,7 +20,8 @@ class StreamStep(Step):
     """Step ``number`` of a stream. Micro-batches have the odd numbers; the end of input may follow any of them."""
 
     def __init__(self, spark: SparkSession, folder: str, number: int) -> None:
-        self.number, self._spark, self._files, self._folder, self._cached = number, spark, Files(spark), folder, []
+        super().__init__()
+        self.number, self._spark, self._files, self._folder = number, spark, Files(spark), folder
         clock = self._clock(number - 1) or self._clock(number - 2) or {"until": -math.inf, "latest": {}, "carried": {}}
         self.since = self.until = clock["until"]
         self._latest, self._resumed, self._carried = clock["latest"], clock["carried"], dict(clock["carried"])
@@ -39,12 +41,15 @@ class StreamStep(Step):
         """Whether the step has been stored in full."""
         return self._files.exists(self._path(self.number, "clock"))
 
-    def advance(self, latest: Mapping[str, int | None], disorder: Mapping[str, int]) -> None:
+    def advance(self, new_rows: int, latest: Mapping[str, int | None], disorder: Mapping[str, int]) -> None:
         """Move the watermark by the latest time that each feed has just shown. The slowest feed decides."""
         for feed, time in latest.items():
             if time is not None:
                 self._latest[feed] = max(time, self._latest.get(feed, time))
         self.until = max(self.until, min(self._latest.get(feed, -math.inf) - delay for feed, delay in disorder.items()))
+        # A carried row takes at least about a byte.
+        carried_bytes = sum(self._files.size(self._path(number, name)) for name, number in self._resumed.items())
+        self.split_hot_keys = new_rows + carried_bytes > min_slice_rows(self._spark)
 
     def resume(self, name: str, rows: DataFrame) -> DataFrame:
         if name not in self._resumed:
@@ -60,20 +65,6 @@ class StreamStep(Step):
     def reuse(self, rows: DataFrame) -> DataFrame:
         return self.cache(rows) if self.until < math.inf else rows
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` until the step is released."""
-        self._cached.append(rows.persist())
-        return rows
-
-    def release(self) -> None:
-        """Drop what the step has cached."""
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
-    def resumed_bytes(self) -> int:
-        """The size of what the steps before have left undecided."""
-        return sum(self._files.size(self._path(number, name)) for name, number in self._resumed.items())
-
     def save(self, own: set[int]) -> None:
         """Mark the step as done. Of the steps that this run has begun, its ``own``, remove those that are spent."""
         clock = {"until": self.until, "latest": self._latest, "carried": self._carried}

@@ -34,6 +34,24 @@ class Step:
     until: float = math.inf
     split_hot_keys: bool = True
 
+    def __init__(self) -> None:
+        self._cached = []
+
+    def __enter__(self) -> "Step":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for rows in reversed(self._cached):
+            rows.unpersist()
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` until the step's ``with`` block ends."""
+        self._cached.append(rows.persist())
+        return rows
+
+    def advance(self, new_rows: int, latest: Mapping[str, int | None], disorder: Mapping[str, int]) -> None:
+        """Take note of what has arrived: so many rows, and the ``latest`` time of each feed."""
+
     def resume(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with those that were last carried over under ``name``."""
         return rows
