@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwatch.functions.time import MAX_TIME, MIN_TIME, floor_to, to_millis
+from shopwatch.functions.time import MAX_TIME, MIN_TIME, SECOND_MS, seconds_to_millis, to_millis
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,9 @@ class SlidingWindow:
         return -(-self.size_ms // self.slide_ms) * self.slide_ms
 
     @property
-    def min_time(self) -> int:
-        """The earliest time whose windows, and the block around them, 64 bits can hold."""
-        return MIN_TIME + self.size_ms + self.block_ms
+    def min_end(self) -> int:
+        """The earliest window end that 64 bits can hold."""
+        return MIN_TIME + (self.size_ms - MIN_TIME) % self.slide_ms
 
     @property
     def max_end(self) -> int:
@@ -55,19 +55,29 @@ class SlidingWindow:
 
     def fits(self, time_ms: Column) -> Column:
         """Whether 64 bits can hold all windows of a time. Other times lie in no window."""
-        return time_ms.between(self.min_time, self.max_end - self.size_ms + self.slide_ms - 1)
+        return time_ms < self.max_end - self.size_ms + self.slide_ms
+
+    def time_of(self, seconds: str) -> Column:
+        """Epoch seconds in milliseconds. Just below what 64 bits hold, a time of the same pane stands in."""
+        in_first_pane = F.col(seconds).between(-((MIN_TIME % self.pane_ms - MIN_TIME) // SECOND_MS), 0)
+        return F.coalesce(seconds_to_millis(seconds), F.when(in_first_pane, MIN_TIME))
 
     def first_end(self, time_ms: Column) -> Column:
         """The first window end after ``time_ms``, which is that of its first window."""
-        return floor_to(time_ms - self.size_ms, self.slide_ms) + self.slide_ms + self.size_ms
+        return time_ms + (self.slide_ms - _past(time_ms, self.min_end, self.slide_ms))
 
     def last_end(self, time_ms: Column) -> Column:
         """The end of the last window that holds ``time_ms``."""
-        return floor_to(time_ms, self.slide_ms) + self.size_ms
+        return time_ms + (self.size_ms - F.pmod(time_ms, F.lit(self.slide_ms)))
 
     def block_of(self, window_end: Column) -> Column:
         """The first window end of the block that holds ``window_end``."""
-        return floor_to(window_end - self.size_ms, self.block_ms) + self.size_ms
+        return window_end - _past(window_end, self.min_end, self.block_ms)
+
+
+def _past(time_ms: Column, origin: int, step: int) -> Column:
+    """How far a time is past the last whole ``step`` from ``origin``, without leaving 64 bits."""
+    return F.pmod(time_ms.cast("bigint") % step - origin % step, F.lit(step))
 
 
 @dataclass(frozen=True)
@@ -96,19 +106,20 @@ def aggregate_panes(
     events: DataFrame, keys: Sequence[str], time_ms: Column, window: SlidingWindow, **aggregates: Column
 ) -> DataFrame:
     """Aggregate events per key and pane; ``first_end`` and ``last_end`` name the pane's windows."""
+    last_moment = time_ms + (window.pane_ms - 1 - F.pmod(time_ms, F.lit(window.pane_ms)))
     panes = (
         events.where(window.fits(time_ms))
-        .groupBy(*keys, floor_to(time_ms, window.pane_ms).alias("pane_start"))
+        .groupBy(*keys, last_moment.alias("pane_time"))
         .agg(*[value.alias(name) for name, value in aggregates.items()])
     )
     return with_window_range(panes, window)
 
 
 def with_window_range(panes: DataFrame, window: SlidingWindow) -> DataFrame:
-    """Replace ``pane_start`` by the ends of the first and last window that hold the pane."""
-    start = F.col("pane_start")
-    ends = {"first_end": window.first_end(start), "last_end": window.last_end(start)}
-    return panes.withColumns(ends).drop("pane_start")
+    """Replace ``pane_time``, any time in a pane, by the ends of the first and last window that hold the pane."""
+    time_ms = F.col("pane_time")
+    ends = {"first_end": window.first_end(time_ms), "last_end": window.last_end(time_ms)}
+    return panes.withColumns(ends).drop("pane_time")
 
 
 def count_members(
@@ -121,8 +132,8 @@ def count_members(
     becomes a sum. ``merges`` aggregate the panes' other columns. Null members are not counted.
     """
     in_order = Window.partitionBy(*keys, member).orderBy("last_end", "first_end")
-    reached = F.coalesce(F.lag("last_end").over(in_order), F.lit(MIN_TIME))
-    new_from = F.greatest("first_end", F.least(reached, F.lit(MAX_TIME - window.slide_ms)) + window.slide_ms)
+    reached = F.lag(F.least("last_end", F.lit(MAX_TIME - window.slide_ms))).over(in_order)
+    new_from = F.greatest("first_end", reached + window.slide_ms)
     return (
         panes.withColumn("new_from", new_from)
         .groupBy(*keys, "first_end", "last_end", "new_from")
@@ -215,7 +226,7 @@ def sliding_aggregate(
     if any(measure.merge is None for measure in measures.values()):
         if distinct:
             aggregates[distinct[0]] = F.count_distinct(distinct[1])
-        timed = events.where(window.fits(time_ms)).withColumn("pane_start", time_ms)
+        timed = events.where(window.fits(time_ms)).withColumn("pane_time", time_ms)
         copies = each_window(with_window_range(timed, window), window)
         return copies.groupBy(*keys, "window_end").agg(*[value.alias(name) for name, value in aggregates.items()])
     pane_keys = [*keys, distinct[1]] if distinct else keys

@@ -41,8 +41,8 @@ def hot_items(
 
     Lines of every behavior move event time, so windows also close while nobody is viewing.
     """
-    windows, time_ms = SlidingWindow.of(window, slide), seconds_to_millis("event_time")
-    viewed = F.col("behavior") == VIEW
+    windows = SlidingWindow.of(window, slide)
+    time_ms, viewed = windows.time_of("event_time"), F.col("behavior") == VIEW
     reason = time_reason(F.col("reason"), windows.fits(time_ms))
     source = JobInput(
         name="behavior_lines",

@@ -74,12 +74,11 @@ def closing_panes(panes: DataFrame, window: SlidingWindow, step: Step, wait_ms:
     since, until, first, last = step.since - wait_ms, step.until - wait_ms, F.col("first_end"), F.col("last_end")
     panes = step.resume("panes", panes)
     step.carry("panes", panes.where(~before(last, until + 1)))
-    if since > MIN_TIME:
-        panes = panes.withColumn("first_end", F.greatest(first, window.first_end(F.lit(since).cast("bigint"))))
-    if until < MAX_TIME:
-        latest = window.first_end(F.lit(max(until, window.min_time)).cast("bigint")) - window.slide_ms
-        panes = panes.withColumn("last_end", F.least(last, latest))
-    return panes.where(first <= last)
+    if since >= MIN_TIME:
+        panes = panes.withColumn("first_end", F.greatest(first, window.first_end(F.lit(since))))
+    if window.min_end <= until < MAX_TIME:
+        panes = panes.withColumn("last_end", F.least(last, window.first_end(F.lit(until)) - window.slide_ms))
+    return panes.where((first <= last) & before(first, until + 1))
 
 
 def closed_counts(panes: DataFrame, key: str, count: str, window: SlidingWindow, step: Step) -> DataFrame:

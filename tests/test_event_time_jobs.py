@@ -283,11 +283,13 @@ def test_a_strict_job_stops_at_a_rejected_line(spark, tmp_path):
 
 
 def test_a_time_is_quarantined_only_if_its_windows_do_not_fit(spark, tmp_path):
-    inbox, last = Inbox(tmp_path, "behavior_lines"), (2**63 - 1) // 300_000 * 300 - 3301
-    inbox.add(*[(f"1,7,1,pv,{time}",) for time in (-9 * 10**15, START, START * 10**6, last, last + 1, 2**63 - 1)])
+    inbox, first, last = Inbox(tmp_path, "behavior_lines"), -(2**63) // 300_000 * 300, 2**63 // 300_000 * 300 - 3301
+    inbox.add(*[(f"1,7,1,pv,{time}",) for time in (first - 1, first, START, START * 10**6, last, last + 1, 2**63 - 1)])
     job = hot_items(inbox.stream(spark), on_error="quarantine")
-    assert job.run(f"{tmp_path}/out").counts() == {"ranking": 36, "quarantine/behavior_lines": 2}
-    assert job.run(f"{tmp_path}/out", finish=True).counts() == {"ranking": 48, "quarantine/behavior_lines": 2}
+    assert job.run(f"{tmp_path}/out").counts() == {"ranking": 36, "quarantine/behavior_lines": 3}
+    assert rows_of(job.run(f"{tmp_path}/out", finish=True).read(), "window_end") == [
+        ((time // 300 + slides) * 300_000,) for time in (first, START, START * 10**6, last) for slides in range(1, 13)
+    ]
 
 
 @pytest.mark.parametrize("name", ["login_fail_job", "order_timeout_job", "payment_match_job"])
