@@ -1,7 +1,5 @@
 """Writing test feeds and comparing results."""
 
-import contextlib
-import io
 import itertools
 import math
 from pathlib import Path
@@ -80,10 +78,8 @@ def stored_rows(table, *columns):
 
 
 def plan_of(frame):
-    """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. ``explain`` prints it, which threads cannot capture apart."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def in_order(rows):
