@@ -2,7 +2,9 @@
 
 The trees grow a few levels per pass: each cell that is still too large chooses its next cuts
 from a bounded sample, and then all its vectors descend. No task and no broadcast holds a whole tree.
-Leaves are searched in tiles, which report sums and spanning forests rather than pairs.
+Leaves are searched in tiles, which report sums and spanning forests rather than pairs. Below
+the top levels, the trees are grown and searched one after another, so the local disks hold the
+copies of the vectors for one tree only, however many trees there are.
 """
 
 from functools import partial, reduce
@@ -53,27 +55,16 @@ def find_similar_vectors(
     key = F.struct(F.col("vec_id").cast("bigint").alias("id"), F.hash("label", "embedding").alias("version"))
     finite = F.forall("embedding", lambda number: F.abs(number) < float("inf"))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    packed = vectors.where(usable).select(
+        key.alias("doc"),
+        F.xxhash64(F.lit(seed), "label", F.size("embedding")).alias("cell"),
+        computed(forest.pack, "vector BINARY", F.col("embedding"))["vector"].alias("vector"),
+    )
 
     with working_tables(vectors.sparkSession, "forest") as store:
-        rows = store(
-            vectors.where(usable)
-            .select(
-                key.alias("doc"),
-                F.xxhash64(F.lit(seed), "label", F.size("embedding")).alias("cell"),
-                computed(forest.pack, "vector BINARY", F.col("embedding"))["vector"].alias("vector"),
-            )
-            .withColumn("content", F.struct("cell", F.unhex(F.md5("vector")).alias("digest")))
-        )
-        # The first of several equal vectors stands for all, and `count` is its weight.
-        points = store(
-            rows.distinct()
-            .groupBy("content")
-            .agg(F.min(F.struct("doc", "cell", "vector")).alias("first"), F.count("*").alias("count"))
-            .select("content", "count", "first.*")
-        )
-        linked = _link(store(points.join(_leaves(points, forest, store), "doc")), forest, store)
+        points, copies = _different_vectors(packed, store)
         findings = materialize(
-            salted_join(rows.select("doc", "content").distinct(), linked, "content", "doc", counts=points).select(
+            salted_join(copies, _link(points, forest, store), "content", "doc", counts=points).select(
                 "doc", "n_links", F.col("root.id").alias("component_id"), (F.col("doc") == F.col("root")).alias("kept")
             )
         )
@@ -85,47 +76,33 @@ def find_similar_vectors(
     return with_findings(vectors, findings, label, key)
 
 
-def _leaves(points: DataFrame, forest: Forest, store: Store) -> DataFrame:
-    """Each ``doc`` with its ``leaves`` in all trees, and its ``core``."""
-    size, finished = F.col("size"), []
-    tasks = F.ceil(size / _VECTORS_PER_TASK)
-    members = points.select("cell", "doc", F.lit(NO_CORE).cast("bigint").alias("core"), "vector")
-    while True:
-        sizes = store(members.groupBy("cell").count().withColumn("size", F.col("count")))
-        sized = store(salted_join(members, sizes, "cell", "doc").select("cell", "size", "doc", "core", "vector"))
-        sample = sized.where((size > forest.leaf_size) & (F.pmod(F.xxhash64("cell", "doc"), size) < forest.sample_size))
-        plan = partial(forest.plan, not finished)
-        plans = map_groups(sample, "cell", ["doc"], plan, "cell BIGINT, size BIGINT, plan STRING")
-        work = (
-            sized.withColumn("task", F.pmod(F.xxhash64("doc"), tasks))
-            .unionByName(plans.withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1))), allowMissingColumns=True)
-            .select(F.struct("cell", "task").alias("part"), "doc", "core", "vector", "plan")
+def _different_vectors(packed: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The first ``doc`` with each ``content``, which stands for ``count`` vectors, and the content of every doc."""
+    with working_tables(packed.sparkSession, "vectors") as briefly:
+        rows = briefly(packed.withColumn("content", F.struct("cell", F.unhex(F.md5("vector")).alias("digest"))))
+        points = (
+            rows.distinct()
+            .groupBy("content")
+            .agg(F.min(F.struct("doc", "cell", "vector")).alias("first"), F.count("*").alias("count"))
         )
-        schema = f"cell BIGINT, doc {DOC_TYPE}, core BIGINT, is_leaf BOOLEAN"
-        routed = store(map_groups(work, "part", ["doc"], forest.route, schema))
-        finished.append(routed.where("is_leaf"))
-        unfinished = routed.where("NOT is_leaf")
-        if unfinished.isEmpty():
-            per_doc = reduce(DataFrame.union, finished).groupBy("doc")
-            return per_doc.agg(F.collect_list("cell").alias("leaves"), F.max("core").alias("core"))
-        members = unfinished.join(points.select("doc", "vector"), "doc")
+        return store(points.select("content", "count", "first.*")), store(rows.select("doc", "content").distinct())
 
 
 def _link(points: DataFrame, forest: Forest, store: Store) -> DataFrame:
     """For each ``content``, the ``n_links`` of one of its vectors and the ``root`` of its component."""
-    in_core, weight = F.col("core") != NO_CORE, F.col("count")
-    kin = F.when(in_core, F.col("core")).otherwise(F.xxhash64("doc")).alias("kin")
-    members = points.select(F.explode("leaves").alias("leaf"), "doc", kin, weight.alias("weight"), "leaves", "vector")
-    tiles = into_tiles(members, "leaf", "kin", store, forest.leaf_size * 3 // 2)
-    compared = map_groups(tiles, "tile", ["doc"], forest.search, f"node {DOC_TYPE}, weight BIGINT, peer {DOC_TYPE}")
+    leaves, trees = _leaves(points, forest, store)
+    weighted = points.select("doc", F.col("count").alias("weight"), "vector")
+    seated = store(weighted.join(_seats(leaves, forest, store), "doc"))
+    compared = [store(_search(seated, tree, forest)) for tree in trees]
 
-    cored = points.where(in_core).select("core", "doc", weight.alias("own"))
+    in_cores = leaves.where(F.col("core") != NO_CORE).select("doc", "core").distinct()
+    cored = in_cores.join(points.select("doc", F.col("count").alias("own")), "doc")
     cores = cored.groupBy("core").agg(
         F.min("doc").alias("peer"), F.sum("own").alias("all"), F.count("*").alias("count")
     )
-    counted = salted_join(cored, cores, "core", "doc").select("doc", F.col("all") - F.col("own"), "peer")
+    counted = salted_join(cored, cores, "core", "doc").selectExpr("doc AS node", "`all` - own AS weight", "peer")
 
-    links = store(compared.union(counted))
+    links = store(reduce(DataFrame.union, compared, counted))
     weights = links.groupBy("node").agg(F.sum("weight").alias("weight"))
     return (
         points.select(F.col("doc").alias("node"), "content", "count")
@@ -133,7 +110,58 @@ def _link(points: DataFrame, forest: Forest, store: Store) -> DataFrame:
         .join(connected_components(links, store), "node", "left")
         .select(
             "content",
-            (F.coalesce("weight", F.lit(0)) + weight - 1).alias("n_links"),
+            (F.coalesce("weight", F.lit(0)) + F.col("count") - 1).alias("n_links"),
             F.coalesce("root", "node").alias("root"),
         )
     )
+
+
+def _leaves(points: DataFrame, forest: Forest, store: Store) -> tuple[DataFrame, list[int]]:
+    """Each ``doc`` and its ``core`` with each ``leaf`` that it reaches in a ``tree``, and the numbers of the trees."""
+    top = _descend(points.withColumn("core", F.lit(NO_CORE).cast("bigint")), forest, store, is_root=True)
+    reached, progress = [top], sorted(top.groupBy("tree").agg(F.every("is_leaf")).collect())
+    for tree, finished in progress:
+        routed = top.where(F.col("tree") == tree)
+        while not finished:
+            members = routed.where("NOT is_leaf").join(points.select("doc", "vector"), "doc")
+            routed = _descend(members, forest, store, is_root=False).withColumn("tree", F.lit(tree))
+            reached.append(routed)
+            finished = routed.where("NOT is_leaf").isEmpty()
+    leaves = reduce(DataFrame.union, reached).where("is_leaf").withColumnRenamed("cell", "leaf")
+    return leaves, [tree for tree, _ in progress]
+
+
+def _descend(members: DataFrame, forest: Forest, store: Store, is_root: bool) -> DataFrame:
+    """Move each ``doc`` a few levels down, from its ``cell`` to one or more smaller ones."""
+    size, members = F.col("size"), members.select("cell", "doc", "core", "vector")
+    tasks = F.ceil(size / _VECTORS_PER_TASK)
+    with working_tables(members.sparkSession, "cells") as briefly:
+        sizes = briefly(members.groupBy("cell").count().withColumn("size", F.col("count")))
+        sized = briefly(salted_join(members, sizes, "cell", "doc").select("cell", "size", "doc", "core", "vector"))
+        sample = sized.where((size > forest.leaf_size) & (F.pmod(F.xxhash64("cell", "doc"), size) < forest.sample_size))
+        plan = partial(forest.plan, is_root)
+        plans = map_groups(sample, "cell", ["doc"], plan, "cell BIGINT, size BIGINT, plan STRING")
+        parts = sized.withColumn("task", F.pmod(F.xxhash64("doc"), tasks)).groupBy("cell", "task")
+        copies = plans.withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1))).groupBy("cell", "task")
+        schema = f"tree BIGINT, cell BIGINT, is_leaf BOOLEAN, doc {DOC_TYPE}, core BIGINT"
+        return store(parts.cogroup(copies).applyInArrow(lambda part, own: forest.route(part, own), schema))
+
+
+def _seats(leaves: DataFrame, forest: Forest, store: Store) -> DataFrame:
+    """Each ``doc`` with its ``seats`` in the tiles of all trees. They are dealt without moving a vector."""
+    kin = F.when(F.col("core") != NO_CORE, F.col("core")).otherwise(F.xxhash64("doc")).alias("kin")
+    tiles = into_tiles(leaves.select("leaf", "tree", "doc", kin), "leaf", "kin", store, forest.leaf_size * 3 // 2)
+    return tiles.groupBy("doc", "kin").agg(F.collect_list(F.struct("tree", "tile.*", "slice")).alias("seats"))
+
+
+def _search(seated: DataFrame, tree: int, forest: Forest) -> DataFrame:
+    """The links that one tree finds and no tree before it has found."""
+    earlier = F.expr("array_distinct(filter(seats, seat -> (seat.tree, seat.leaf) < (tree, leaf)).leaf)")
+    schema = f"node {DOC_TYPE}, weight BIGINT, peer {DOC_TYPE}"
+    return (
+        seated.select("*", F.inline(F.filter("seats", lambda seat: seat["tree"] == tree)))
+        .withColumn("earlier_leaves", earlier)
+        .drop("seats", "tree")
+        .groupBy("leaf", "low", "high")
+        .applyInArrow(lambda tile: forest.search(tile), schema)
+    )

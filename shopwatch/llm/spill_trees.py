@@ -13,13 +13,11 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy
+import pyarrow
 import xxhash
 
-from shopwatch.llm.tasks import in_chunks
-
 NO_CORE = 0
 
 # A node tries so many directions, each at these fractiles, and takes the cut that leaves the fewest pairs.
@@ -51,53 +49,51 @@ class Forest:
         pivots = self._pivots(vectors, scale) if is_root else []
         cores = self._cores(cell, pivots, vectors, cores)
         trees = [self._grow(_child(cell, tree), vectors, cores, scale) for tree in range(count)]
-        yield cell, size, json.dumps({"pivots": pivots, "trees": trees})
-
-    def route(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        """Send vectors of one cell down its planned trees. The plan comes first; a cell without one is a leaf."""
-        first = next(rows)
-        cell = first[0]["cell"]
-        if first[-1] is None:
-            plan, rows = {"pivots": [], "trees": [{"cell": cell, "is_leaf": True}]}, chain([first], rows)
-        else:
-            plan = json.loads(first[-1])
-        for chunk in in_chunks(rows):
-            _, docs, cores, packed, _ = zip(*chunk)
-            vectors = self._units(packed)
-            cores = self._cores(cell, plan["pivots"], vectors, cores).tolist()
-            pending = [(tree, numpy.arange(len(docs))) for tree in plan["trees"]]
-            while pending:
-                node, inside = pending.pop()
-                if "cell" in node:
-                    yield from ((node["cell"], docs[row], cores[row], node["is_leaf"]) for row in inside.tolist())
-                elif len(inside):
-                    sides = self._sides(_project(vectors[inside], node["direction"]), node["cut"])
-                    pending += [(child, inside[side]) for child, side in zip(node["children"], sides)]
-
-    def search(self, tile: Iterator[tuple]) -> Iterator[tuple]:
-        """Compare part of a leaf. Yields each linked vector, the weight of its links, and one that it reaches."""
-        keys, slices, docs, kin, weights, leaves, packed = zip(*tile)
-        vectors, slices, kin = self._units(packed), numpy.array(slices), numpy.array(kin)
-        linked = numpy.triu(vectors @ vectors.T >= self.min_cosine, 1) & (kin[:, None] != kin)
-        if keys[0]["low"] != keys[0]["high"]:
+        # A tree that is one leaf compares all pairs, and leaves the others nothing to find.
+        uncut = [tree for tree in trees if tree.get("is_leaf")]
+        yield cell, size, json.dumps({"pivots": pivots, "trees": uncut[:1] or trees})
+
+    def route(self, part: pyarrow.Table, plans: pyarrow.Table) -> pyarrow.Table:
+        """Send some vectors of one cell down its planned trees. A cell without a plan is a leaf."""
+        cell, vectors = part["cell"][0].as_py(), self._units(part["vector"].to_numpy())
+        uncut = {"pivots": [], "trees": [{"cell": cell, "is_leaf": True}]}
+        plan = json.loads(plans["plan"][0].as_py()) if len(plans) else uncut
+        cores = self._cores(cell, plan["pivots"], vectors, part["core"].to_numpy())
+        pending, reached = [(tree, root, numpy.arange(len(part))) for tree, root in enumerate(plan["trees"])], []
+        while pending:
+            tree, node, inside = pending.pop()
+            if "cell" in node:
+                reached.append(({"tree": tree, **node}, inside))
+            elif len(inside):
+                sides = self._sides(_project(vectors[inside], node["direction"]), node["cut"])
+                pending += [(tree, child, inside[side]) for child, side in zip(node["children"], sides)]
+        nodes, members = zip(*reached)
+        rows, owners = numpy.concatenate(members), numpy.arange(len(nodes)).repeat(list(map(len, members)))
+        routed = pyarrow.Table.from_pylist(nodes).take(owners)
+        return routed.append_column("doc", part["doc"].take(rows)).append_column("core", pyarrow.array(cores[rows]))
+
+    def search(self, tile: pyarrow.Table) -> pyarrow.Table:
+        """Compare part of a leaf. Gives each linked vector, the weight of its links, and one that it reaches."""
+        vectors = self._units(tile["vector"].to_numpy())
+        close = numpy.triu(vectors @ vectors.T >= self.min_cosine, 1)
+        involved = numpy.flatnonzero(close.any(axis=0) | close.any(axis=1))
+        across, tile = tile["low"][0] != tile["high"][0], tile.take(involved)
+        slices, kin, weights = (tile[name].to_numpy() for name in ("slice", "kin", "weight"))
+        linked = close[numpy.ix_(involved, involved)] & (kin[:, None] != kin)
+        if across:
             linked &= slices[:, None] != slices
         linked |= linked.T
-        # A pair may share many leaves, and is counted in the one with the smallest number.
+        # A pair may share many leaves, and is counted in the first.
         met_before = defaultdict(list)
-        for row in numpy.flatnonzero(linked.any(axis=1)):
-            for leaf in leaves[row]:
-                if leaf < keys[0]["leaf"]:
-                    met_before[leaf].append(row)
+        for row, leaves in enumerate(tile["earlier_leaves"].to_numpy()):
+            for leaf in leaves.tolist():
+                met_before[leaf].append(row)
         for rows in met_before.values():
             if len(rows) > 1:
                 linked[numpy.ix_(rows, rows)] = False
-        weights, unreached = numpy.array(weights), linked.any(axis=1)
-        while unreached.any():
-            frontier = [first := unreached.argmax()]
-            while len(frontier):
-                unreached[frontier] = False
-                yield from ((docs[row], int(weights[linked[row]].sum()), docs[first]) for row in frontier)
-                frontier = numpy.flatnonzero(linked[frontier].any(axis=0) & unreached)
+        nodes, docs = numpy.flatnonzero(linked.any(axis=1)), tile["doc"]
+        peers = _first_reachable(linked)[nodes]
+        return pyarrow.table({"node": docs.take(nodes), "weight": linked[nodes] @ weights, "peer": docs.take(peers)})
 
     def _units(self, packed: Sequence[bytes]) -> numpy.ndarray:
         vectors = numpy.frombuffer(b"".join(packed), self.number_type).reshape(len(packed), -1).astype(numpy.float64)
@@ -154,6 +150,16 @@ class Forest:
         return {"direction": direction, "cut": cut, "children": children}
 
 
+def _first_reachable(linked: numpy.ndarray) -> numpy.ndarray:
+    firsts, unreached = numpy.arange(len(linked)), linked.any(axis=1)
+    while unreached.any():
+        frontier = [first := unreached.argmax()]
+        while len(frontier):
+            firsts[frontier], unreached[frontier] = first, False
+            frontier = numpy.flatnonzero(linked[frontier].any(axis=0) & unreached)
+    return firsts
+
+
 def _child(node: int, name: int | str) -> int:
     return xxhash.xxh3_64_intdigest(f"{node}/{name}".encode()) >> 1
 
