@@ -1,13 +1,13 @@
 """Streams without a time limit: keeping a keyed table current, and removing repeated records.
 
-Spark's state store remembers one entry per key. The aggregations run in update mode, so each task
-combines its rows before the shuffle and a key that repeats very often costs no more than any other.
+Spark's state store remembers one entry per key. In upserts and in the removal of equal records, each
+task combines its rows before the shuffle, so a key that repeats very often overloads no task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.sources.tables import Table
@@ -31,13 +31,14 @@ def start_upserts(
 
 def start_distinct(records: DataFrame, table: Table, *, every: str | None = None) -> StreamingQuery:
     """Append each different record to ``table`` once, in the micro-batch that first brings it."""
-    # In a stream the current timestamp is that of the micro-batch, and the same when it is rerun.
-    seen = (
-        records.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*records.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    )
-    return _start_appending(seen, lambda changed: changed.where("_is_new").drop("_is_new"), table, every)
+
+    def thin_out(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            groups = pyarrow.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    # On a stream, dropDuplicates alone would shuffle every copy of a record to the same task.
+    return start_once_per_id(records.mapInArrow(thin_out, records.schema), records.columns, table, every=every)
 
 
 def start_once_per_id(

@@ -85,6 +85,17 @@ def test_copies_are_recognised_across_restarts(spark, data_dirs, tmp_path):
     assert ingested(spark, folder).table(QUARANTINE).count() == untimed
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    inbox, folder = Inbox(tmp_path, "behavior_events"), f"{tmp_path}/out"
+    records = [(1, 2, 3, "pv", START), (None, 2, None, None, START)]
+    inbox.add(*records * 15_000)
+    queries = start_behavior_dedup(inbox.stream(spark), folder)
+    await_all(*queries)
+    assert set(map(tuple, ingested(spark, folder).read().collect())) == set(records)
+    assert ingested(spark, folder).counts()["records"] == 2
+    assert queries[0].recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
+
+
 def test_a_delivery_is_merged_once(spark, tmp_path):
     store_item_counts(views(spark, (1, START), (2, START), (1, START + 86_400)), str(tmp_path))
     # The last line is deliberately corrupted.
