@@ -10,36 +10,49 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwatch.llm.documents import spare_name
-from shopwatch.session import materialize
+from shopwatch.llm.documents import spare_name, text_bytes
+from shopwatch.session import broadcast_if_small, materialize
 
 # The offsets of the buckets are summed within this many ranges, and then across the ranges.
 _RANGES = 1024
+# A small corpus still gets enough buckets to load all tasks evenly.
+_MIN_BUCKETS = 1024
 
 
 def shuffle_into_shards(
-    docs: DataFrame, shards: int = 16, seed: int = 0, bucket_bytes: int = 16 * 2**20, bucket_rows: int = 256
+    docs: DataFrame, shards: int = 16, seed: int = 0, bucket_bytes: int = 16 * 2**20, bucket_rows: int = 2**14
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0. Row counts are at most one apart.
 
-    A bucket holds on average at most ``bucket_bytes`` of text and ``bucket_rows`` rows; the second
-    limit is low because each swap copies the bucket's array of places. The order depends only on the
-    rows and the parameters, not on their partitioning. Every row gets a slot of its own, also one with
-    a null id or a null, empty or very long text. Rows that are equal in id and text share a bucket.
+    A bucket holds on average at most ``bucket_bytes`` of text and ``bucket_rows`` rows. Every row gets
+    a slot of its own, also one with a null id or a null, empty or very long text. Rows that are equal
+    in id and text share a bucket; if they would overfill it, they are scattered by their positions in
+    the input. But for those, the order depends only on the rows and the parameters, not on partitioning.
     """
     if min(shards, bucket_bytes, bucket_rows) < 1:
         raise ValueError("shards, bucket_bytes and bucket_rows must be positive")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    draws = materialize(docs.select(draw.alias("draw"), F.octet_length("text").alias("size")))
-    total, size = draws.agg(F.count("*"), F.sum("size")).first()
-    buckets = max(1, math.ceil(total / bucket_rows), math.ceil((size or 0) / bucket_bytes))
-
     bucket, rank, layout, place = (spare_name(docs, name) for name in ("bucket", "rank", "layout", "place"))
-    counts = draws.groupBy(F.pmod("draw", F.lit(buckets)).alias("bucket")).count()
+    drawn = docs.withColumn(rank, F.xxhash64(F.lit(seed), "doc_id", "text"))
+    draws = materialize(_tally(drawn, rank))
+    is_flood = (F.col("count") > bucket_rows) | ((F.col("count") > 1) & (F.col("size") > bucket_bytes))
+    total, size, floods = draws.agg(F.ifnull(F.sum("count"), F.lit(0)), F.sum("size"), F.count_if(is_flood)).first()
+    buckets = max(_MIN_BUCKETS, math.ceil(total / bucket_rows), math.ceil((size or 0) / bucket_bytes))
+    if floods:
+        flooded = broadcast_if_small(draws.where(is_flood).select(rank))
+        # Stored, because a task that is repeated might number the rows differently.
+        copies = materialize(
+            drawn.join(flooded, rank, "semi").withColumn(rank, F.xxhash64(rank, F.monotonically_increasing_id()))
+        )
+        drawn = drawn.join(flooded, rank, "anti").union(copies)
+        draws = draws.where(~is_flood).union(_tally(copies, rank))
+
+    counts = draws.groupBy(F.pmod(rank, F.lit(buckets)).alias("bucket")).agg(F.sum("count").alias("count"))
     places = fisher_yates(F.col("count"), F.xxhash64(F.lit(seed), "bucket")).alias("places")
-    layouts = _with_offsets(counts, buckets).select("bucket", F.struct("offset", places)).toDF(bucket, layout)
+    # Partitioned like the rows, so that each permutation is worked out by the task that holds its bucket.
+    beside_rows = _with_offsets(counts, buckets).repartition("bucket")
+    layouts = beside_rows.select("bucket", F.struct("offset", places)).toDF(bucket, layout)
     return (
-        docs.withColumns({bucket: F.pmod(draw, F.lit(buckets)), rank: draw})
+        drawn.withColumn(bucket, F.pmod(rank, F.lit(buckets)))
         .withColumn(rank, F.row_number().over(Window.partitionBy(bucket).orderBy(rank, "doc_id")))
         # Spark cannot foresee the size of the permutations, and might otherwise broadcast them.
         .join(layouts.hint("merge"), bucket)
@@ -57,14 +70,36 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
 
 
 def fisher_yates(length: Column, seed: Column) -> Column:
-    """A uniform permutation of 0 to ``length`` - 1: each number in turn is appended and swapped to a random place."""
+    """The place of each of ``length`` items after each in turn was appended and swapped to a random place.
+
+    SQL arrays cannot be changed in place, so the swaps are traced instead, in n log n time. Swap k
+    makes two moves: number 2k takes item k to the drawn place, and 2k + 1 takes the item from there
+    to place k. An item rests until a later swap draws its place, and then makes that swap's second move.
+    """
+    moves = 2 * length.cast("bigint")
+
+    def target(move: Column) -> Column:
+        swap = F.shiftright(move, 1)
+        return F.when(move % 2 == 0, F.pmod(F.xxhash64(seed, swap), swap + 1)).otherwise(swap).cast("int")
+
+    def visit(move: Column) -> Column:
+        return F.struct(target(move).alias("place"), move.alias("move"))
+
+    def with_onward(own: Column, later: Column) -> Column:
+        onward = F.when(later["place"] == own["place"], later["move"].bitwiseOR(1)).otherwise(own["move"])
+        return F.struct(own["move"].alias("move"), onward.alias("onward"))
+
+    def twice_as_far(onward: Column, _: Column) -> Column:
+        return F.transform(onward, lambda move: F.get(onward, move.cast("int")))
+
+    visits = F.sort_array(F.transform(F.sequence(F.lit(0), moves - 1), visit))
+    onward = F.sort_array(F.zip_with(visits, F.slice(visits, 2, moves.cast("int")), with_onward))["onward"]
+    last = F.aggregate(F.sequence(F.lit(1), F.ceil(F.log2(moves))), onward, twice_as_far)
+    return F.transform(F.filter(last, lambda _, move: move % 2 == 0), target)
 
-    def append_and_swap(places: Column, number: Column) -> Column:
-        other = F.pmod(F.xxhash64(seed, number), number + 1).cast("int")
-        before, after = F.slice(places, 1, other), F.slice(places, other + 2, number)
-        return F.concat(before, F.array(number), after, F.slice(places, other + 1, 1))
 
-    return F.aggregate(F.sequence(F.lit(0), length.cast("int") - 1), F.array().cast("array<int>"), append_and_swap)
+def _tally(drawn: DataFrame, draw: str) -> DataFrame:
+    return drawn.groupBy(draw).agg(F.count("*").alias("count"), F.sum(F.octet_length(text_bytes())).alias("size"))
 
 
 def _with_offsets(counts: DataFrame, buckets: int) -> DataFrame:

@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import numpy
+import pytest
 from pyspark.sql import functions as F
 
 from shopwatch.llm.queries import read_documents, shuffled_shards
@@ -18,6 +19,27 @@ def test_all_permutations_are_equally_likely(spark):
     assert sum((count - 500) ** 2 / 500 for count in counts.values()) < 49.7
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 64, 50_000])
+def test_the_traced_swaps_are_those_of_a_shuffle_in_place(spark, length):
+    drawn = spark.range(length).select(F.pmod(F.xxhash64(F.lit(5), "id"), F.col("id") + 1)).collect()
+    items = []
+    for item, (place,) in enumerate(drawn):
+        items.append(item)
+        items[item], items[place] = items[place], items[item]
+    assert spark.range(1).select(fisher_yates(F.lit(length), F.lit(5))).first()[0] == numpy.argsort(items).tolist()
+
+
+@pytest.mark.parametrize("text, limit", [(None, {"bucket_rows": 100}), ("same", {"bucket_bytes": 1000})])
+def test_a_flood_of_repeated_rows_is_scattered(spark, text, limit):
+    docs = spark.range(6000).withColumns(
+        {"doc_id": F.when(F.col("id") >= 2000, F.col("id")), "text": F.lit(text).cast("string")}
+    )
+    places = by_id(shuffle_into_shards(docs, 4, **limit), "shard", "slot", key="id")
+    assert sorted(places) == [(shard, slot) for shard in range(4) for slot in range(1500)]
+    repeated = Counter(shard for shard, _ in places[:2000])
+    assert all(420 < repeated[shard] < 580 for shard in range(4))
+
+
 def test_the_order_is_a_shuffle_that_depends_on_the_seed_alone(spark):
     docs = spark.range(5003).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
 
