@@ -6,9 +6,11 @@ the sequences finds that one in logarithmic time (Johnson, "Fast algorithms for
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,9 @@ def pack_documents(
     columns are left out. Sequence ids are unique but have gaps.
 
     A group holds on average at most ``group_documents`` and ``group_bytes`` of text. A null or empty
-    text is the one token ``end_id``. Repeated rows and rows without an id are packed like any other.
-    Pieces of equal length go in the order of a seeded hash, so the result is repeatable.
+    text is the one token ``end_id``. Repeated rows and rows without an id are packed like any other;
+    each task numbers the repeats that it reads, so a flood of them is dealt over all groups. Pieces of
+    equal length go in the order of a seeded hash, so the result is repeatable.
     """
     if min(capacity, group_documents, group_bytes) < 1:
         raise ValueError("capacity, group_documents and group_bytes must be positive")
@@ -47,11 +50,15 @@ def pack_documents(
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (doc_id, _), tokens in encode_rows(vocabulary.value, rows):
+        seen, task = Counter(), TaskContext.get().partitionId()
+        for (doc_id, text), tokens in encode_rows(vocabulary.value, rows):
+            earlier = seen[row := (doc_id, hash(text))]
+            seen[row] += 1
+            repeat = (task << 32) + earlier if earlier else None
             ids = numpy.append(tokens, end_id).astype("<u4")
             for start in range(0, len(ids), capacity):
                 piece = ids[start : start + capacity]
-                yield doc_id, start, len(piece), len(ids), piece.tobytes()
+                yield doc_id, start, len(piece), len(ids), piece.tobytes(), repeat
 
     def first_fit(pieces: Iterator[tuple]) -> Iterator[tuple]:
         sequences = TournamentTree(capacity)
@@ -59,8 +66,8 @@ def pack_documents(
             number, offset = sequences.place(length)
             yield doc_id, start, length, doc_tokens, ids, number * groups + group, offset
 
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
-    pieces = map_rows(texts, cut, _PIECE).select(
+    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids", "repeat")
+    pieces = map_rows(texts, cut, f"{_PIECE}, repeat BIGINT").select(
         F.pmod(draw, F.lit(groups)).alias("group"), "*", (capacity - F.col("length")).alias("room"), draw.alias("draw")
     )
     return map_groups(pieces, "group", ["room", "draw"], first_fit, f"{_PIECE}, sequence_id BIGINT, offset BIGINT")

@@ -47,3 +47,11 @@ def test_every_id_is_packed_once_with_little_padding_however_the_input_is_split(
     assert assert_packed(pieces, enumerate(texts), 256) > 0.96
     assert {piece.sequence_id % 3 for piece in pieces} == {0, 1, 2}
     assert pieces == pack(documents(spark, texts).repartition(2))
+
+
+def test_a_flood_of_repeated_rows_is_dealt_over_all_groups(spark):
+    docs = spark.range(6000, numPartitions=3).selectExpr("bigint(NULL) AS doc_id", "'same' AS text")
+    pieces = pack_documents(docs, tokenizer_path(), 2, group_documents=600).collect()
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces) == 6000
+    groups = [piece.sequence_id % 10 for piece in pieces]
+    assert all(500 < groups.count(group) < 700 for group in range(10))
