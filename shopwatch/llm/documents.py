@@ -31,8 +31,18 @@ def has_words() -> Column:
 
 
 def comparable(docs: DataFrame) -> DataFrame:
-    """The ``doc`` and UTF-8 ``text`` of the rows that have an id. The others are neither earlier nor later."""
-    return docs.where(F.col("doc_id").isNotNull()).select(doc_key().alias("doc"), text_bytes().alias("text"))
+    """Each ``doc`` that has an id, once, with its UTF-8 ``text``. The others are neither earlier nor later."""
+    with_id = docs.where(F.col("doc_id").isNotNull())
+    return each_once(with_id.select(doc_key().alias("doc"), text_bytes().alias("text")))
+
+
+def each_once(rows: DataFrame) -> DataFrame:
+    """One row of each ``doc``, so that a flood of repeated rows is thinned out before it reaches any one task.
+
+    If no id is repeated, which a scan of that column alone shows, the rows are that already and are not shuffled.
+    """
+    repeated_ids = rows.groupBy(F.col("doc")["id"]).count().where("count > 1")
+    return rows if repeated_ids.isEmpty() else rows.dropDuplicates(["doc"])
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.llm.components import connected_components
-from shopwatch.llm.documents import DOC_TYPE, doc_key, text_bytes, with_findings
+from shopwatch.llm.documents import DOC_TYPE, doc_key, each_once, text_bytes, with_findings
 from shopwatch.llm.steps import Store, salted_join, working_tables
 from shopwatch.llm.tasks import map_groups, map_rows
 from shopwatch.llm.tiles import into_tiles
@@ -50,7 +50,7 @@ def find_near_duplicates(
     result, and with ``once`` only one of them is returned. Texts of any length count in full.
     """
     scheme = MinHash(min_percent, shingle_words, bands, band_rows, seed)
-    texts = docs.select(doc_key().alias("doc"), text_bytes().alias("text"))
+    texts = each_once(docs.select(doc_key().alias("doc"), text_bytes().alias("text")))
     with working_tables(docs.sparkSession, "minhash") as store:
         sketch = f"doc {DOC_TYPE}, n_shingles BIGINT, set_hash BINARY, signature BINARY"
         sketches = store(map_rows(texts, scheme.sketch, sketch))
@@ -66,7 +66,7 @@ def find_near_duplicates(
         root_of_set = sets.join(roots, "doc", "left").select("set_hash", F.coalesce("root", "doc").alias("root"))
         grouped = salted_join(sketches.where(can_link), root_of_set, "set_hash", "doc", counts=sets)
         alone = sketches.where(~can_link).select("doc", "n_shingles", F.col("doc").alias("root"))
-        findings = materialize(grouped.select(*alone.columns).union(alone).distinct())
+        findings = materialize(grouped.select(*alone.columns).union(alone))
 
     def label(rows: DataFrame, found: Column) -> DataFrame:
         return rows.withColumns({name: found[name] for name in ("n_shingles", "component_id", "kept")})

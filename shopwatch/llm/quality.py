@@ -6,7 +6,7 @@ import numpy
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.llm.documents import text_bytes, with_fields, with_findings
+from shopwatch.llm.documents import each_once, text_bytes, with_fields, with_findings
 from shopwatch.llm.lines import text_without_lines
 from shopwatch.llm.steps import salted_join, working_tables
 from shopwatch.llm.tasks import computed
@@ -87,7 +87,8 @@ def _boilerplate_lines(docs: DataFrame, key: Column, host: str, max_documents: i
             "text",
         )
         lines = store(
-            hashed.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+            each_once(hashed)
+            .select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
             .withColumns({"size": F.octet_length("line"), "line": F.xxhash64("host", normalised)})
             .drop("text")
         )
@@ -103,9 +104,8 @@ def _boilerplate_lines(docs: DataFrame, key: Column, host: str, max_documents: i
             .where(F.col("documents") > max_host_share * F.col("host_documents"))
             .select("line", "count")
         )
-        removed = salted_join(lines, frequent, "line", "doc").select("doc", "text_size", "number", "size")
+        per_doc = salted_join(lines, frequent, "line", "doc").groupBy("doc")
         share_left = 1 - F.sum("size") / F.max("text_size")
-        per_doc = removed.repartition("doc").distinct().groupBy("doc")
         return materialize(per_doc.agg(F.collect_list("number").alias("numbers"), share_left.alias("share_left")))
 
 
