@@ -2,24 +2,32 @@
 
 A document's partners are the documents in which its lines first occur. So a group of copies gives
 one pair per copy, however large it is, and the first occurrence of a line is never deleted.
+
+Only outlines are aligned, that is, the hashes of a document's lines. Of each pair, the shorter outline
+travels to the longer, so a book that a million pages quote is not copied a million times.
 """
 
+from array import array
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
+from typing import NamedTuple
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.llm.documents import DOC_TYPE, comparable, with_findings
 from shopwatch.llm.lines import text_without_lines
 from shopwatch.llm.steps import Store, salted_join, working_tables
-from shopwatch.llm.tasks import map_groups
+from shopwatch.llm.tasks import computed, map_groups
 from shopwatch.session import materialize
 
-_BLOCKS = "ARRAY<STRUCT<start: INT, end: INT, source_id: BIGINT>>"
+_BLOCK = "STRUCT<start: INT, end: INT, source_id: BIGINT>"
+# An outline meets about so many lines of others in one task, or as many as it has itself if that is more.
+_LINES_PER_MEETING = 10_000
 
 
 def remove_shared_blocks(
@@ -31,6 +39,7 @@ def remove_shared_blocks(
     A block must have ``min_block_bytes``. Two documents are aligned if their shared rare lines, which
     at most ``rare_documents`` have, come to that much. A frequent line is weak evidence, so with those
     it takes ``min_frequent_bytes`` or half the later document; large groups of copies are still found.
+    Short lines are also looked up in runs of a block's size, since a rare block may consist of common lines.
 
     Added are ``n_lines`` before the deletion, ``n_removed_lines``, and the ``removed_blocks`` in lines
     from 0 without their ends, each with its ``source_id``. A null text has no lines and an empty one has
@@ -38,14 +47,13 @@ def remove_shared_blocks(
     same result. Lines repeated only within a document stay. Texts of any length count in full.
     """
     with working_tables(docs.sparkSession, "alignment") as store:
-        outlines = store(_outlines(docs))
+        outlines = store(_outlines(docs, min_block_bytes))
         pairs = store(_overlaps(outlines, min_block_bytes, rare_documents, min_frequent_bytes, store))
-        earlier = outlines.select(F.col("doc").alias("partner"), "hash")
-        theirs = salted_join(pairs, earlier, "partner", "doc", counts=pairs.groupBy("partner").count())
-        # A document's own outline has no partner, and so comes first in its group.
-        both = outlines.join(pairs, "doc", "semi").unionByName(theirs, allowMissingColumns=True)
-        align, schema = partial(_align, min_block_bytes), f"doc {DOC_TYPE}, blocks {_BLOCKS}, numbers ARRAY<INT>"
-        deletions = materialize(map_groups(both, "doc", ["partner"], align, schema))
+        align, schema = partial(_align, min_block_bytes), f"doc {DOC_TYPE}, block {_BLOCK}"
+        aligned = map_groups(meetings(pairs, outlines, store), "meeting", ["is_shorter"], align, schema)
+        blocks = aligned.groupBy("doc").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        numbers = F.flatten(F.transform("blocks", lambda block: F.sequence(block["start"], block["end"] - 1)))
+        deletions = materialize(blocks.withColumn("numbers", F.array_distinct(numbers)))
 
     def delete(rows: DataFrame, found: Column) -> DataFrame:
         return rows.withColumns(
@@ -53,7 +61,7 @@ def remove_shared_blocks(
                 "text": text_without_lines(found["numbers"]),
                 "n_lines": F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("bigint"),
                 "n_removed_lines": F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("bigint"),
-                "removed_blocks": F.coalesce(found["blocks"], F.array().cast(_BLOCKS)),
+                "removed_blocks": F.coalesce(found["blocks"], F.array().cast(f"ARRAY<{_BLOCK}>")),
             }
         )
 
@@ -95,12 +103,13 @@ class PatienceDiff:
                 regions += [(before[0] + 1, after[0], before[1] + 1, after[1]) for before, after in borders]
         return sorted(matches)
 
-    def blocks(self, other: Sequence[Hashable]) -> Iterator[range]:
-        """The places in this sequence of each run of matches that is unbroken on both sides."""
-        shifts = ((place - index, theirs - index, place) for index, (place, theirs) in enumerate(self.matches(other)))
-        for _, run in groupby(shifts, key=lambda shift: shift[:2]):
-            places = [place for *_, place in run]
-            yield range(places[0], places[-1] + 1)
+    def blocks(self, other: Sequence[Hashable]) -> Iterator[tuple[range, range]]:
+        """The places in this sequence and in the other of each run of matches that is unbroken on both sides."""
+        shifts = ((own - index, theirs - index, index) for index, (own, theirs) in enumerate(self.matches(other)))
+        for (own, theirs), run in groupby(shifts, key=lambda shift: shift[:2]):
+            indexes = [index for *_, index in run]
+            first, end = indexes[0], indexes[-1] + 1
+            yield range(own + first, own + end), range(theirs + first, theirs + end)
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -116,46 +125,97 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def _outlines(docs: DataFrame) -> DataFrame:
-    """Each ``doc`` with the arrays ``hash``, ``size`` and ``number`` of its lines that are not blank."""
+def _outlines(docs: DataFrame, min_block_bytes: int) -> DataFrame:
+    """Each ``doc`` with the arrays ``hash``, ``size`` and ``number`` of its lines that are not blank, and ``runs``."""
 
     def describe(line: Column, number: Column) -> Column:
         return F.struct(F.xxhash64(line).alias("hash"), F.octet_length(line).alias("size"), number.alias("number"))
 
     trimmed = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
     lines = F.filter(F.transform(trimmed, describe), lambda line: line["size"] > 0)
-    documents = comparable(docs).select("doc", lines.alias("lines")).distinct()
-    return documents.select("doc", "lines.hash", "lines.size", "lines.number")
+    # Behind a generator the lines are computed once, and not again for each column that reads them.
+    documents = comparable(docs).select("doc", F.explode(F.array(lines)).alias("lines"))
+    schema = "runs ARRAY<STRUCT<hash: BIGINT, size: INT>>"
+    runs = computed(partial(_short_runs, min_block_bytes), schema, F.col("hash"), F.col("size"))["runs"]
+    return documents.select("doc", "lines.hash", "lines.size", "lines.number").withColumn("runs", runs)
+
+
+def _short_runs(min_block_bytes: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """For each line too short to be a block, the hash of the shortest block that it starts, and its own size."""
+    for hashes, sizes in rows:
+        hashes, offsets, runs = array("q", hashes), list(accumulate(sizes, initial=0)), []
+        for start, size in enumerate(sizes):
+            if size < min_block_bytes <= offsets[-1] - offsets[start]:
+                end = bisect_left(offsets, offsets[start] + min_block_bytes, start)
+                runs.append((xxhash.xxh3_64_intdigest(hashes[start:end]) - 2**63, size))
+        yield (runs,)
 
 
 def _overlaps(
     outlines: DataFrame, min_block_bytes: int, rare_documents: int, min_frequent_bytes: int, store: Store
 ) -> DataFrame:
-    """Each ``doc`` with each earlier ``partner`` that it is to be aligned with."""
-    doc_size = F.aggregate("size", F.lit(0), lambda total, size: total + size).alias("doc_size")
-    lines = outlines.select("*", doc_size).select("doc", "doc_size", F.inline(F.arrays_zip("hash", "size")))
-    holders = outlines.select("doc", F.explode(F.array_distinct("hash")).alias("hash")).groupBy("hash")
-    shared = store(holders.agg(F.min("doc").alias("partner"), F.count("*").alias("count")).where("count > 1"))
-    rare_bytes, all_bytes = F.sum(F.when(F.col("rare"), F.col("size"))), F.sum("size")
+    """Each ``later`` document with each ``earlier`` one to align it with, both as ``doc`` and ``length`` in lines."""
+    size, is_run = F.col("size"), F.col("is_run")
+    holder = F.struct("doc", F.size("hash").alias("length")).alias("later")
+    doc_size = F.aggregate(size, F.lit(0), lambda total, line: total + line).alias("doc_size")
+    keys = outlines.select(holder, doc_size, F.concat(F.arrays_zip("hash", "size"), "runs").alias("keys"))
+    holders = keys.select("later", F.explode(F.array_distinct("keys.hash")).alias("hash")).groupBy("hash")
+    shared = store(holders.agg(F.min("later").alias("earlier"), F.count("*").alias("count")).where("count > 1"))
+    occurrences = keys.select("later", "doc_size", F.posexplode("keys")).select(
+        "later", "doc_size", "col.*", (F.col("pos") >= F.col("later.length")).alias("is_run")
+    )
+    rare_bytes = F.sum(F.when(F.col("rare"), F.when(is_run, min_block_bytes).otherwise(size)))
+    all_bytes = F.greatest(F.sum(F.when(is_run, size)), F.sum(F.when(~is_run, size)))
     enough = F.greatest(F.least(F.max("doc_size") / 2, F.lit(min_frequent_bytes)), F.lit(min_block_bytes))
     return (
-        salted_join(lines, shared.withColumn("rare", F.col("count") <= rare_documents), "hash", "doc")
-        .where(F.col("doc") != F.col("partner"))
-        .groupBy("doc", "partner")
+        salted_join(occurrences, shared.withColumn("rare", F.col("count") <= rare_documents), "hash", "later")
+        .where(F.col("later") != F.col("earlier"))
+        .groupBy("later", "earlier")
         .agg(((rare_bytes >= min_block_bytes) | (all_bytes >= enough)).alias("overlap"))
         .where("overlap")
         .drop("overlap")
     )
 
 
-def _align(min_block_bytes: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    doc, hashes, sizes, numbers, _ = next(rows)
-    diff = PatienceDiff(hashes)
-    blocks = [
-        (numbers[block[0]], numbers[block[-1]] + 1, partner["id"])
-        for _, theirs, _, _, partner in rows
-        for block in diff.blocks(theirs)
-        if sum(sizes[block.start : block.stop]) >= min_block_bytes
-    ]
-    if blocks:
-        yield doc, sorted(blocks), sorted({number for start, end, _ in blocks for number in range(start, end)})
+def meetings(pairs: DataFrame, outlines: DataFrame, store: Store) -> DataFrame:
+    """The outlines of the pairs, dealt so that each ``meeting`` has a longer one and some that are shorter.
+
+    An outline is copied to a further meeting only for as many lines of others as it has itself. So all that
+    is shuffled is each outline once, and at most twice the shorter outline of each pair.
+    """
+    by_length = F.sort_array(F.array(*[F.struct(f"{side}.length", f"{side}.doc") for side in ("earlier", "later")]))
+    visits = pairs.select(by_length[0].alias("shorter"), by_length[1].alias("longer"))
+    parts = F.ceil(F.sum("shorter.length") / F.greatest(F.max("longer.length"), F.lit(_LINES_PER_MEETING)))
+    visited = store(visits.groupBy("longer").agg(parts.alias("parts"), F.count("*").alias("count")))
+
+    def seated(rows: DataFrame, side: str, part: Column) -> DataFrame:
+        meeting, is_shorter = F.struct("longer.doc", "part"), F.lit(side == "shorter")
+        return rows.withColumn("part", part).select(
+            meeting.alias("meeting"), is_shorter.alias("is_shorter"), f"{side}.doc"
+        )
+
+    longer = seated(visited, "longer", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    visitors = salted_join(visits, visited, "longer", "shorter")
+    seats = store(longer.union(seated(visitors, "shorter", F.pmod(F.xxhash64("shorter"), F.col("parts")))))
+    met = salted_join(seats, outlines, "doc", "meeting", counts=seats.groupBy("doc").count())
+    return met.select("meeting", "is_shorter", "doc", "hash", "size", "number")
+
+
+class _Outline(NamedTuple):
+    doc: tuple[int, int]
+    hashes: list[int]
+    sizes: list[int]
+    numbers: list[int]
+
+
+def _align(min_block_bytes: int, meeting: Iterator[tuple]) -> Iterator[tuple]:
+    """Each common block of the first outline and another, with the later of the two, in whose lines it is given."""
+    outlines = (_Outline((doc["id"], doc["version"]), *lines) for _, _, doc, *lines in meeting)
+    longer = next(outlines)
+    diff = PatienceDiff(longer.hashes)
+    for shorter in outlines:
+        earlier, later = sorted([longer, shorter], key=lambda outline: outline.doc)
+        for in_longer, in_shorter in diff.blocks(shorter.hashes):
+            if sum(longer.sizes[in_longer.start : in_longer.stop]) >= min_block_bytes:
+                block = in_longer if later is longer else in_shorter
+                yield later.doc, (later.numbers[block[0]], later.numbers[block[-1]] + 1, earlier.doc[0])

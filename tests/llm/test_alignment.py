@@ -3,7 +3,7 @@ from itertools import pairwise
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopwatch.llm.alignment import PatienceDiff, remove_shared_blocks
+from shopwatch.llm.alignment import PatienceDiff, meetings, remove_shared_blocks
 from tests.llm.corpora import by_id, documents, line
 
 
@@ -31,7 +31,8 @@ def test_unique_items_are_aligned_as_well_as_possible(left, right):
 
 
 def test_repeated_items_are_matched_beside_unique_ones():
-    assert list(PatienceDiff("x}A}}yB}z").blocks("}A}}B}")) == [range(1, 5), range(6, 8)]
+    blocks = PatienceDiff("x}A}}yB}z").blocks("}A}}B}")
+    assert list(blocks) == [(range(1, 5), range(0, 4)), (range(6, 8), range(4, 6))]
 
 
 def test_blocks_go_from_the_later_document(spark):
@@ -60,3 +61,31 @@ def test_a_flood_of_copies_is_found_but_a_frequent_line_is_no_overlap(spark):
     footed = [f"{line(1000 + seed, 40)}\n{line('footer')}" for seed in range(300)]
     texts = by_id(remove_shared_blocks(documents(spark, copies + footed)), "text")
     assert texts == [copies[0], *(line(100 + seed) for seed in range(1, 600)), *footed]
+
+
+def test_a_block_is_found_although_each_of_its_lines_first_occurs_elsewhere(spark):
+    items = [f"item number {number}" for number in range(6)]
+    scattered = [f"{line(number)}\n{item}" for number, item in enumerate(items)]
+    first, second = ("\n".join([line(seed), *items]) for seed in ("first", "second"))
+    found = by_id(remove_shared_blocks(documents(spark, [*scattered, first, second])), "text", "removed_blocks")
+    assert [text for text, _ in found] == [*scattered, first, line("second")]
+    assert found[-1][1] == [{"start": 1, "end": 7, "source_id": 6}]
+
+
+def test_a_book_and_its_quotes_lose_the_lines_of_whichever_is_later(spark):
+    book = [line(seed) for seed in range(3000)]
+    quotes = [[line(f"remark {start}"), *book[start : start + 30]] for start in range(1000, 1800)]
+    texts = ["\n".join(lines) for lines in (book[10:20], book, *quotes)]
+    found = by_id(remove_shared_blocks(documents(spark, texts)), "text")
+    assert found == [texts[0], "\n".join(book[:10] + book[20:]), *(quote[0] for quote in quotes)]
+
+
+def test_a_long_outline_is_copied_only_to_spread_its_pairs(spark):
+    book, quote, quotes = 20_000, 100, 1000
+    lengths = spark.range(quotes + 1).selectExpr("struct(id) AS doc", f"if(id = 0, {book}, {quote}) AS length")
+    outlines = lengths.selectExpr("doc", *(f"sequence(1, length) AS {name}" for name in ("hash", "size", "number")))
+    pairs = lengths.where("doc.id > 0").selectExpr(
+        "struct(doc, length) AS later", f"struct(struct(0L AS id) AS doc, {book} AS length) AS earlier"
+    )
+    moved = meetings(pairs, outlines, lambda rows: rows).selectExpr("count(DISTINCT meeting)", "sum(size(hash))")
+    assert moved.first() == (quote * quotes / book, 2 * quote * quotes)
