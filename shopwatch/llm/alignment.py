@@ -8,7 +8,7 @@ travels to the longer, so a book that a million pages quote is not copied a mill
 """
 
 from array import array
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from functools import partial
@@ -141,14 +141,18 @@ def _outlines(docs: DataFrame, min_block_bytes: int) -> DataFrame:
 
 
 def _short_runs(min_block_bytes: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """For each line too short to be a block, the hash of the shortest block that it starts, and its own size."""
+    """For each line too short to be a block, the hashes of the shortest blocks that it starts and that it ends.
+
+    Together with the long lines, these cover every block. A run counts for the size of the line that starts it.
+    """
     for hashes, sizes in rows:
-        hashes, offsets, runs = array("q", hashes), list(accumulate(sizes, initial=0)), []
-        for start, size in enumerate(sizes):
-            if size < min_block_bytes <= offsets[-1] - offsets[start]:
-                end = bisect_left(offsets, offsets[start] + min_block_bytes, start)
-                runs.append((xxhash.xxh3_64_intdigest(hashes[start:end]) - 2**63, size))
-        yield (runs,)
+        hashes, offsets, runs = array("q", hashes), list(accumulate(sizes, initial=0)), {}
+        for place, size in enumerate(sizes):
+            if size < min_block_bytes <= offsets[-1] - offsets[place]:
+                runs[place, bisect_left(offsets, offsets[place] + min_block_bytes)] = size
+            if size < min_block_bytes <= offsets[place + 1]:
+                runs.setdefault((bisect_right(offsets, offsets[place + 1] - min_block_bytes) - 1, place + 1), 0)
+        yield ([(xxhash.xxh3_64_intdigest(hashes[start:end]) - 2**63, size) for (start, end), size in runs.items()],)
 
 
 def _overlaps(

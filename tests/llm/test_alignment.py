@@ -1,4 +1,5 @@
-from itertools import pairwise
+import random
+from itertools import combinations, pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -89,3 +90,18 @@ def test_a_long_outline_is_copied_only_to_spread_its_pairs(spark):
     )
     moved = meetings(pairs, outlines, lambda rows: rows).selectExpr("count(DISTINCT meeting)", "sum(size(hash))")
     assert moved.first() == (quote * quotes / book, 2 * quote * quotes)
+
+
+def test_where_no_lines_change_places_all_blocks_go_that_brute_force_finds(spark):
+    draw = random.Random(0)
+    pool = [f"line {number} ".ljust(draw.choice([10, 15, 25, 40, 70]), "x") for number in range(150)]
+    starts = [draw.randrange(len(pool)) for _ in range(250)]
+    texts = [[own for own in pool[start : start + draw.randrange(25)] if draw.random() < 0.7] for start in starts]
+    expected, seen = [], set()
+    for lines in texts:
+        spans = [span for span in combinations(range(len(lines) + 1), 2) if len("".join(lines[slice(*span)])) >= 50]
+        blocks = {tuple(lines[start:end]): range(start, end) for start, end in spans}
+        removed = {number for block in blocks.keys() & seen for number in blocks[block]}
+        expected.append("\n".join(own for number, own in enumerate(lines) if number not in removed))
+        seen |= blocks.keys()
+    assert by_id(remove_shared_blocks(documents(spark, list(map("\n".join, texts)))), "text") == expected
