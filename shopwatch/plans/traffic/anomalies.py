@@ -74,12 +74,12 @@ def _covered_hours(counted: DataFrame) -> DataFrame:
     hour, day, hits = F.col("hour"), F.col("day"), F.col("hits")
 
     def busy(periods: DataFrame) -> DataFrame:
-        # The usual period is that of the median request, which any number of stray periods cannot move.
-        return periods.where(hits >= _COVERED_SHARE * periods.agg(F.percentile(hits, 0.5, hits)).scalar())
+        return periods.where(hits >= _COVERED_SHARE * periods.agg(F.percentile(hits, 0.5, F.col("weight"))).scalar())
 
     site = materialize(counted.groupBy(hour).agg(F.sum("hit_count").alias("hits")))
-    hours = site.withColumn("day", floor_to(hour, HOURS_PER_DAY))
-    days = busy(hours.groupBy(day).agg(F.sum(hits).alias("hits")))
+    # An hour weighs the root of its hits, so neither many stray hours nor a few flooded ones decide what is usual.
+    hours = site.withColumns({"day": floor_to(hour, HOURS_PER_DAY), "weight": F.ceil(F.sqrt(hits))})
+    days = busy(hours.groupBy(day).agg(F.sum(hits).alias("hits"), F.sum("weight").alias("weight")))
     first, last = busy(hours).join(days, "day", "left_semi").agg(F.min(hour), F.max(hour)).first()
     every_hour = days.select(F.explode(F.sequence(day, day + HOURS_PER_DAY - 1)).alias("hour"))
     return every_hour.where(hour.between(first, last)).join(site, "hour", "left")

@@ -10,6 +10,7 @@ import pandas
 import pytest
 from pyspark.sql import functions as F
 
+from shopwatch.functions.time import HOUR_MS
 from shopwatch.operators.models import fit_value
 from shopwatch.plans.items.forecast import forecast_views, item_view_forecast
 from shopwatch.plans.items.recommendations import item_recommendations
@@ -220,3 +221,10 @@ def test_a_timeout_risk_does_not_look_beyond_its_first_minute(spark, result_of,
     write_feed(tmp_path / "order_events.parquet", "order_events", [tuple(row.values()) for row in events] + later)
     after = rows_of(order_timeout_risk(spark, str(tmp_path)))
     assert later and [row[-1] for row in after] == pytest.approx([row[-1] for row in before])
+
+
+def test_a_flood_that_dwarfs_all_other_traffic_does_not_hide_itself(spark):
+    hours = spark.range(96).selectExpr(f"id * {HOUR_MS} AS event_time_ms", "explode(array('/a', '/b', '/c')) AS url")
+    hits = f"if(url = '/a' AND event_time_ms = {50 * HOUR_MS}, 300000, 50)"
+    found = find_anomalies(hours.selectExpr("*", f"explode(sequence(1, {hits}))"))
+    assert rows_of(found, "url", "window_end", "direction") == [("/a", 51 * HOUR_MS, "surge")]
