@@ -45,6 +45,7 @@ def remove_shared_blocks(
     from 0 without their ends, each with its ``source_id``. A null text has no lines and an empty one has
     one; both are unchanged, and so is a row without an id. Repeated rows are one document and get the
     same result. Lines repeated only within a document stay. Texts of any length count in full.
+    An empty table gives an empty one. Other columns stay, whatever their names, unless named like a result.
     """
     with working_tables(docs.sparkSession, "alignment") as store:
         outlines = store(_outlines(docs, min_block_bytes))

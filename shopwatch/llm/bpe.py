@@ -59,7 +59,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     """Add the ``ids`` of each whole text, and with ``decode`` also the ``decoded`` text that they stand for.
 
     The ids are those of the tokenizers library without added special tokens, truncation or padding.
-    A null text is an empty one and has no ids. Each row is encoded on its own, whatever its length.
+    A null text is an empty one and has no ids. Each row is encoded on its own, whatever its length,
+    so repeated rows and null ids need no rule.
+    An empty table gives an empty one. Other columns stay, whatever their names, unless named like a result.
     """
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 

@@ -45,6 +45,7 @@ def find_similar_vectors(
 
     A row is linked with nothing and kept if its id or label is null, or its vector is null, empty, zero
     or has a null or non-finite number. Repeated rows are one vector and get the same result.
+    An empty table gives an empty one. Other columns stay, whatever their names, unless named like a result.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")

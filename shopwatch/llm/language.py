@@ -73,6 +73,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     first language by name. A text that is null or has no letter, and any text if nothing was learned,
     is ``und`` with score 0 and no code length. Long texts are read in segments, with the same result.
     Every row is judged on its own, so repeated rows and null ids need no rule.
+    An empty table gives an empty one. Other columns stay, whatever their names, unless named like a result.
     """
     trees, order = docs.sparkSession.sparkContext.broadcast(model.trees), model.order
 

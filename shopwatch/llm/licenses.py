@@ -32,6 +32,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     A null or empty text has no words, no detections and score 0. Every row is scanned on its own and
     in full, so repeated rows, null ids and long texts need no rule.
+    An empty table gives an empty one. Other columns stay, whatever their names, unless named like a result.
     """
     if not rules or not all(re.fullmatch(_WORD, rule.keyword) for rule in rules):
         raise ValueError("there must be rules, and each pattern must start with a plain lower-case word")

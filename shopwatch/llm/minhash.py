@@ -48,6 +48,7 @@ def find_near_duplicates(
 
     Rows without words or without an id are linked with nothing and kept. Repeated rows get the same
     result, and with ``once`` only one of them is returned. Texts of any length count in full.
+    An empty table gives an empty one. Other columns stay, whatever their names, unless named like a result.
     """
     scheme = MinHash(min_percent, shingle_words, bands, band_rows, seed)
     texts = each_once(docs.select(doc_key().alias("doc"), text_bytes().alias("text")))

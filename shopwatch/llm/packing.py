@@ -40,7 +40,7 @@ def pack_documents(
     A group holds on average at most ``group_documents`` and ``group_bytes`` of text. A null or empty
     text is the one token ``end_id``. Repeated rows and rows without an id are packed like any other;
     each task numbers the repeats that it reads, so a flood of them is dealt over all groups. Pieces of
-    equal length go in the order of a seeded hash, so the result is repeatable.
+    equal length go in the order of a seeded hash, so the result is repeatable. An empty table has no pieces.
     """
     if min(capacity, group_documents, group_bytes) < 1:
         raise ValueError("capacity, group_documents and group_bytes must be positive")

@@ -44,6 +44,9 @@ def apply_quality_rules(
     - ``n_removed_lines``;
     - ``depleted``: the removed lines leave less than ``min_share_left`` of the text's bytes;
     - ``kept``: neither of the two.
+
+    Texts of any length count in full, and a count right at a limit passes.
+    An empty table gives an empty one. Other columns stay, whatever their names, unless named like a result.
     """
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64(host, F.isnull(host), "text").alias("version"))
     boilerplate = _boilerplate_lines(docs, key, host, max_documents, max_host_share)

@@ -28,6 +28,7 @@ def shuffle_into_shards(
     a slot of its own, also one with a null id or a null, empty or very long text. Rows that are equal
     in id and text share a bucket; if they would overfill it, they are scattered by their positions in
     the input. But for those, the order depends only on the rows and the parameters, not on partitioning.
+    An empty table gives an empty one. Other columns stay, whatever their names, unless named like a result.
     """
     if min(shards, bucket_bytes, bucket_rows) < 1:
         raise ValueError("shards, bucket_bytes and bucket_rows must be positive")

@@ -42,6 +42,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words:
     Added are ``n_words`` before the removal, ``n_removed``, and the ``removed_spans`` in words from 0
     without their ends. A text without repeats is unchanged, also a null or empty one, and so is a row
     without an id. Repeated rows are one document and get the same result. Texts count in full.
+    An empty table gives an empty one. Other columns stay, whatever their names, unless named like a result.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")
