@@ -30,16 +30,13 @@ _BLOCK = "STRUCT<start: INT, end: INT, source_id: BIGINT>"
 _LINES_PER_MEETING = 10_000
 
 
-def remove_shared_blocks(
-    docs: DataFrame, min_block_bytes: int = 50, rare_documents: int = 100, min_frequent_bytes: int = 200
-) -> DataFrame:
+def remove_shared_blocks(docs: DataFrame, min_block_bytes: int = 50) -> DataFrame:
     """Delete from ``text`` the blocks of lines that a patience diff aligns with an earlier document.
 
     Lines compare without the white space around them, and blank lines neither count nor break a block.
-    A block must have ``min_block_bytes``. Two documents are aligned if their shared rare lines, which
-    at most ``rare_documents`` have, come to that much. A frequent line is weak evidence, so with those
-    it takes ``min_frequent_bytes`` or half the later document; large groups of copies are still found.
-    Short lines are also looked up in runs of a block's size, since a rare block may consist of common lines.
+    A block must have ``min_block_bytes``. Two documents are aligned if their shared lines come to that
+    much, however many others have them. Short lines are also looked up in runs of a block's size, since each
+    line of a block may first occur elsewhere.
 
     Added are ``n_lines`` before the deletion, ``n_removed_lines``, and the ``removed_blocks`` in lines
     from 0 without their ends, each with its ``source_id``. A null text has no lines and an empty one has
@@ -49,7 +46,7 @@ def remove_shared_blocks(
     """
     with working_tables(docs.sparkSession, "alignment") as store:
         outlines = store(_outlines(docs, min_block_bytes))
-        pairs = store(_overlaps(outlines, min_block_bytes, rare_documents, min_frequent_bytes, store))
+        pairs = store(_overlaps(outlines, min_block_bytes, store))
         align, schema = partial(_align, min_block_bytes), f"doc {DOC_TYPE}, block {_BLOCK}"
         aligned = map_groups(meetings(pairs, outlines, store), "meeting", ["is_shorter"], align, schema)
         blocks = aligned.groupBy("doc").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
@@ -144,39 +141,30 @@ def _outlines(docs: DataFrame, min_block_bytes: int) -> DataFrame:
 def _short_runs(min_block_bytes: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """For each line too short to be a block, the hashes of the shortest blocks that it starts and that it ends.
 
-    Together with the long lines, these cover every block. A run counts for the size of the line that starts it.
+    Together with the long lines, these cover every block.
     """
     for hashes, sizes in rows:
-        hashes, offsets, runs = array("q", hashes), list(accumulate(sizes, initial=0)), {}
+        hashes, offsets, runs = array("q", hashes), list(accumulate(sizes, initial=0)), set()
         for place, size in enumerate(sizes):
             if size < min_block_bytes <= offsets[-1] - offsets[place]:
-                runs[place, bisect_left(offsets, offsets[place] + min_block_bytes)] = size
+                runs.add((place, bisect_left(offsets, offsets[place] + min_block_bytes)))
             if size < min_block_bytes <= offsets[place + 1]:
-                runs.setdefault((bisect_right(offsets, offsets[place + 1] - min_block_bytes) - 1, place + 1), 0)
-        yield ([(xxhash.xxh3_64_intdigest(hashes[start:end]) - 2**63, size) for (start, end), size in runs.items()],)
+                runs.add((bisect_right(offsets, offsets[place + 1] - min_block_bytes) - 1, place + 1))
+        sized = ((hashes[start:end], offsets[end] - offsets[start]) for start, end in runs)
+        yield ([(xxhash.xxh3_64_intdigest(run) - 2**63, size) for run, size in sized],)
 
 
-def _overlaps(
-    outlines: DataFrame, min_block_bytes: int, rare_documents: int, min_frequent_bytes: int, store: Store
-) -> DataFrame:
+def _overlaps(outlines: DataFrame, min_block_bytes: int, store: Store) -> DataFrame:
     """Each ``later`` document with each ``earlier`` one to align it with, both as ``doc`` and ``length`` in lines."""
-    size, is_run = F.col("size"), F.col("is_run")
     holder = F.struct("doc", F.size("hash").alias("length")).alias("later")
-    doc_size = F.aggregate(size, F.lit(0), lambda total, line: total + line).alias("doc_size")
-    keys = outlines.select(holder, doc_size, F.concat(F.arrays_zip("hash", "size"), "runs").alias("keys"))
+    keys = outlines.select(holder, F.concat(F.arrays_zip("hash", "size"), "runs").alias("keys"))
     holders = keys.select("later", F.explode(F.array_distinct("keys.hash")).alias("hash")).groupBy("hash")
     shared = store(holders.agg(F.min("later").alias("earlier"), F.count("*").alias("count")).where("count > 1"))
-    occurrences = keys.select("later", "doc_size", F.posexplode("keys")).select(
-        "later", "doc_size", "col.*", (F.col("pos") >= F.col("later.length")).alias("is_run")
-    )
-    rare_bytes = F.sum(F.when(F.col("rare"), F.when(is_run, min_block_bytes).otherwise(size)))
-    all_bytes = F.greatest(F.sum(F.when(is_run, size)), F.sum(F.when(~is_run, size)))
-    enough = F.greatest(F.least(F.max("doc_size") / 2, F.lit(min_frequent_bytes)), F.lit(min_block_bytes))
     return (
-        salted_join(occurrences, shared.withColumn("rare", F.col("count") <= rare_documents), "hash", "later")
+        salted_join(keys.select("later", F.inline("keys")), shared, "hash", "later")
         .where(F.col("later") != F.col("earlier"))
         .groupBy("later", "earlier")
-        .agg(((rare_bytes >= min_block_bytes) | (all_bytes >= enough)).alias("overlap"))
+        .agg((F.sum("size") >= min_block_bytes).alias("overlap"))
         .where("overlap")
         .drop("overlap")
     )

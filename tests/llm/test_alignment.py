@@ -56,12 +56,23 @@ def test_blocks_go_from_the_later_document(spark):
     assert found[4][1] == [{"start": 0, "end": 1, "source_id": 0}, {"start": 2, "end": 3, "source_id": 1}]
 
 
-def test_a_flood_of_copies_is_found_but_a_frequent_line_is_no_overlap(spark):
+def test_a_flood_of_copies_and_a_frequent_line_stay_only_in_their_first_holders(spark):
     passage = "\n".join(line(seed) for seed in range(4))
     copies = [f"{passage}\n{line(100 + seed)}" for seed in range(600)]
     footed = [f"{line(1000 + seed, 40)}\n{line('footer')}" for seed in range(300)]
     texts = by_id(remove_shared_blocks(documents(spark, copies + footed)), "text")
-    assert texts == [copies[0], *(line(100 + seed) for seed in range(1, 600)), *footed]
+    assert texts[:600] == [copies[0], *(line(100 + seed) for seed in range(1, 600))]
+    assert texts[600:] == [footed[0], *(line(1000 + seed, 40) for seed in range(1, 300))]
+
+
+def test_a_block_has_the_same_fate_with_few_and_with_many_holders(spark):
+    texts, expected = [], []
+    for holders in (50, 5000):
+        for block in (line(f"footer {holders}"), "\n".join(f"item {number} of {holders}" for number in range(6))):
+            own = [line(len(texts) + number, 40) for number in range(holders)]
+            texts += [f"{body}\n{block}" for body in own]
+            expected += [texts[-holders], *own[1:]]
+    assert by_id(remove_shared_blocks(documents(spark, texts)), "text") == expected
 
 
 def test_a_block_is_found_although_each_of_its_lines_first_occurs_elsewhere(spark):
