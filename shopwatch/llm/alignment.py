@@ -1,7 +1,11 @@
 """Line deduplication by aligning each document with the earlier ones that it overlaps.
 
-A document's partners are the documents in which its lines first occur. So a group of copies gives
-one pair per copy, however large it is, and the first occurrence of a line is never deleted.
+A document's seeds are its shortest blocks, which together cover every longer one. Its partners are the
+documents in which its seeds first occur. So a group of copies gives one pair per copy, however large
+it is, and the first occurrence of a line is never deleted.
+
+A patience diff misses blocks that are repeated or have changed places. These are put together from the
+shared seeds that it leaves, so no block stays that any earlier document has.
 
 Only outlines are aligned, that is, the hashes of a document's lines. Of each pair, the shorter outline
 travels to the longer, so a book that a million pages quote is not copied a million times.
@@ -13,6 +17,7 @@ from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import xxhash
@@ -26,17 +31,17 @@ from shopwatch.llm.tasks import computed, map_groups
 from shopwatch.session import materialize
 
 _BLOCK = "STRUCT<start: INT, end: INT, source_id: BIGINT>"
+_SEED = "STRUCT<hash: BIGINT, place: INT, start: INT, end: INT>"
 # An outline meets about so many lines of others in one task, or as many as it has itself if that is more.
 _LINES_PER_MEETING = 10_000
 
 
 def remove_shared_blocks(docs: DataFrame, min_block_bytes: int = 50) -> DataFrame:
-    """Delete from ``text`` the blocks of lines that a patience diff aligns with an earlier document.
+    """Delete from ``text`` the blocks of lines that an earlier document has.
 
     Lines compare without the white space around them, and blank lines neither count nor break a block.
-    A block must have ``min_block_bytes``. Two documents are aligned if their shared lines come to that
-    much, however many others have them. Short lines are also looked up in runs of a block's size, since each
-    line of a block may first occur elsewhere.
+    A block must have ``min_block_bytes``. It goes however many documents have it, and wherever and however
+    often it stands in each.
 
     Added are ``n_lines`` before the deletion, ``n_removed_lines``, and the ``removed_blocks`` in lines
     from 0 without their ends, each with its ``source_id``. A null text has no lines and an empty one has
@@ -46,10 +51,11 @@ def remove_shared_blocks(docs: DataFrame, min_block_bytes: int = 50) -> DataFram
     """
     with working_tables(docs.sparkSession, "alignment") as store:
         outlines = store(_outlines(docs, min_block_bytes))
-        pairs = store(_overlaps(outlines, min_block_bytes, store))
+        seeds = store(_shared_seeds(outlines, store))
+        pairs = store(seeds.select("later", "earlier").distinct())
         align, schema = partial(_align, min_block_bytes), f"doc {DOC_TYPE}, block {_BLOCK}"
         aligned = map_groups(meetings(pairs, outlines, store), "meeting", ["is_shorter"], align, schema)
-        blocks = aligned.groupBy("doc").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        blocks = _all_blocks(aligned, seeds)
         numbers = F.flatten(F.transform("blocks", lambda block: F.sequence(block["start"], block["end"] - 1)))
         deletions = materialize(blocks.withColumn("numbers", F.array_distinct(numbers)))
 
@@ -124,7 +130,7 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _outlines(docs: DataFrame, min_block_bytes: int) -> DataFrame:
-    """Each ``doc`` with the arrays ``hash``, ``size`` and ``number`` of its lines that are not blank, and ``runs``."""
+    """Each ``doc`` with the arrays ``hash``, ``size`` and ``number`` of its lines that are not blank, and ``seeds``."""
 
     def describe(line: Column, number: Column) -> Column:
         return F.struct(F.xxhash64(line).alias("hash"), F.octet_length(line).alias("size"), number.alias("number"))
@@ -133,40 +139,45 @@ def _outlines(docs: DataFrame, min_block_bytes: int) -> DataFrame:
     lines = F.filter(F.transform(trimmed, describe), lambda line: line["size"] > 0)
     # Behind a generator the lines are computed once, and not again for each column that reads them.
     documents = comparable(docs).select("doc", F.explode(F.array(lines)).alias("lines"))
-    schema = "runs ARRAY<STRUCT<hash: BIGINT, size: INT>>"
-    runs = computed(partial(_short_runs, min_block_bytes), schema, F.col("hash"), F.col("size"))["runs"]
-    return documents.select("doc", "lines.hash", "lines.size", "lines.number").withColumn("runs", runs)
+    columns = F.col("hash"), F.col("size"), F.col("number")
+    seeds = computed(partial(_seeds, min_block_bytes), f"seeds ARRAY<{_SEED}>", *columns)["seeds"]
+    return documents.select("doc", "lines.hash", "lines.size", "lines.number").withColumn("seeds", seeds)
 
 
-def _short_runs(min_block_bytes: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """For each line too short to be a block, the hashes of the shortest blocks that it starts and that it ends.
+def _seeds(min_block_bytes: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The shortest blocks that each line starts and ends, and each two long lines in a row.
 
-    Together with the long lines, these cover every block.
+    Every line of a block, even a blank one, lies in a seed within that block. ``place`` does not count blank lines.
     """
-    for hashes, sizes in rows:
-        hashes, offsets, runs = array("q", hashes), list(accumulate(sizes, initial=0)), set()
+    needed = max(min_block_bytes, 1)
+    for hashes, sizes, numbers in rows:
+        hashes, offsets, spans = array("q", hashes), list(accumulate(sizes, initial=0)), set()
         for place, size in enumerate(sizes):
-            if size < min_block_bytes <= offsets[-1] - offsets[place]:
-                runs.add((place, bisect_left(offsets, offsets[place] + min_block_bytes)))
-            if size < min_block_bytes <= offsets[place + 1]:
-                runs.add((bisect_right(offsets, offsets[place + 1] - min_block_bytes) - 1, place + 1))
-        sized = ((hashes[start:end], offsets[end] - offsets[start]) for start, end in runs)
-        yield ([(xxhash.xxh3_64_intdigest(run) - 2**63, size) for run, size in sized],)
-
-
-def _overlaps(outlines: DataFrame, min_block_bytes: int, store: Store) -> DataFrame:
-    """Each ``later`` document with each ``earlier`` one to align it with, both as ``doc`` and ``length`` in lines."""
-    holder = F.struct("doc", F.size("hash").alias("length")).alias("later")
-    keys = outlines.select(holder, F.concat(F.arrays_zip("hash", "size"), "runs").alias("keys"))
-    holders = keys.select("later", F.explode(F.array_distinct("keys.hash")).alias("hash")).groupBy("hash")
-    shared = store(holders.agg(F.min("later").alias("earlier"), F.count("*").alias("count")).where("count > 1"))
+            if needed <= offsets[-1] - offsets[place]:
+                spans.add((place, bisect_left(offsets, offsets[place] + needed)))
+            if size < needed <= offsets[place + 1]:
+                spans.add((bisect_right(offsets, offsets[place + 1] - needed) - 1, place + 1))
+            if place and needed <= min(size, sizes[place - 1]):
+                spans.add((place - 1, place + 1))
+        seeds = [
+            (xxhash.xxh3_64_intdigest(hashes[start:end]) - 2**63, start, numbers[start], numbers[end - 1] + 1)
+            for start, end in sorted(spans)
+        ]
+        yield (seeds,)
+
+
+def _shared_seeds(outlines: DataFrame, store: Store) -> DataFrame:
+    """The ``start`` and ``end`` of each seed of a ``later`` document that first occurs in an ``earlier`` one.
+
+    Both are given as ``doc`` and ``length`` in lines. ``shift`` says by how many places the seed has moved.
+    """
+    seeds = outlines.select(F.struct("doc", F.size("hash").alias("length")).alias("later"), F.inline("seeds"))
+    first = F.min(F.struct(F.col("later").alias("earlier"), "place")).alias("first")
+    shared = store(seeds.groupBy("hash").agg(first, F.count("*").alias("count")).where("count > 1"))
     return (
-        salted_join(keys.select("later", F.inline("keys")), shared, "hash", "later")
+        salted_join(seeds, shared, "hash", "later")
+        .select("later", "first.earlier", "start", "end", (F.col("place") - F.col("first.place")).alias("shift"))
         .where(F.col("later") != F.col("earlier"))
-        .groupBy("later", "earlier")
-        .agg((F.sum("size") >= min_block_bytes).alias("overlap"))
-        .where("overlap")
-        .drop("overlap")
     )
 
 
@@ -212,3 +223,27 @@ def _align(min_block_bytes: int, meeting: Iterator[tuple]) -> Iterator[tuple]:
             if sum(longer.sizes[in_longer.start : in_longer.stop]) >= min_block_bytes:
                 block = in_longer if later is longer else in_shorter
                 yield later.doc, (later.numbers[block[0]], later.numbers[block[-1]] + 1, earlier.doc[0])
+
+
+def _all_blocks(aligned: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``doc`` with its sorted ``blocks``: the aligned ones, and those of the shared seeds that they leave."""
+    seed = F.struct("earlier.doc.id", "earlier.doc.version", "shift", "start", "end").alias("seed")
+    found = aligned.unionByName(seeds.select("later.doc", seed), allowMissingColumns=True)
+    gathered = found.groupBy("doc").agg(F.collect_list("block").alias("aligned"), F.collect_list("seed").alias("seeds"))
+    completed = computed(_complete, f"blocks ARRAY<{_BLOCK}>", F.col("aligned"), F.col("seeds"))
+    return gathered.select("doc", completed["blocks"].alias("blocks"))
+
+
+def _complete(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Add the seeds that have a line in no aligned block. Those that touch, here and in their source, are joined."""
+    for aligned, seeds in rows:
+        blocks, last_origin = [(block["start"], block["end"], block["source_id"]) for block in aligned], None
+        covered = {number for start, end, _ in blocks for number in range(start, end)}
+        left = (seed for seed in seeds if not covered.issuperset(range(seed["start"], seed["end"])))
+        for *origin, start, end in sorted(map(itemgetter("id", "version", "shift", "start", "end"), left)):
+            if origin == last_origin and start <= blocks[-1][1]:
+                start, last_end, _ = blocks.pop()
+                end = max(end, last_end)
+            blocks.append((start, end, origin[0]))
+            last_origin = origin
+        yield (sorted(blocks),)

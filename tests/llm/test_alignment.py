@@ -116,3 +116,36 @@ def test_where_no_lines_change_places_all_blocks_go_that_brute_force_finds(spark
         expected.append("\n".join(own for number, own in enumerate(lines) if number not in removed))
         seen |= blocks.keys()
     assert by_id(remove_shared_blocks(documents(spark, list(map("\n".join, texts)))), "text") == expected
+
+
+def test_a_block_goes_although_its_first_holder_repeats_it_or_has_another_order(spark):
+    a, b, twice = line("a"), line("b"), line("twice")
+    firsts = [f"x\n{twice}\ny\n{twice}\nz", f"{a}\n{b}"]
+    texts = [*firsts, *(f"p{number}\n{twice}\nq{number}" for number in range(3)), *[f"{b}\n{a}"] * 3]
+    found = by_id(remove_shared_blocks(documents(spark, texts)), "text")
+    assert found == [*firsts, "p0\nq0", "p1\nq1", "p2\nq2", "", "", ""]
+
+
+def test_a_moved_block_is_reported_in_one_piece(spark):
+    moved, stayed = [line(0), "", line(1), "short", line(2)], [line(seed) for seed in range(10, 20)]
+    texts = ["\n".join(moved + stayed), "\n".join(stayed + moved)]
+    found = by_id(remove_shared_blocks(documents(spark, texts)), "removed_blocks")
+    assert found == [[], [{"start": 0, "end": 10, "source_id": 0}, {"start": 10, "end": 15, "source_id": 0}]]
+
+
+def test_with_repeated_reordered_and_blank_lines_all_blocks_go_that_brute_force_finds(spark):
+    draw = random.Random(0)
+    pool = [f"line {number} ".ljust(size, "x") for number, size in enumerate([10, 15, 25, 40, 49, 50, 70] * 2)]
+    texts = [draw.choices([*pool, "", "", f"own {number}"], k=draw.randrange(1, 25)) for number in range(600)]
+    found, seen = by_id(remove_shared_blocks(documents(spark, map("\n".join, texts))), "text", "removed_blocks"), {}
+    for doc_id, (lines, (text, reported)) in enumerate(zip(texts, found, strict=True)):
+        blocks = {
+            range(start, end): tuple(filter(None, lines[start:end]))
+            for start, end in combinations(range(len(lines) + 1), 2)
+            if lines[start] and lines[end - 1] and len("".join(lines[start:end])) >= 50
+        }
+        removed = {number for span, block in blocks.items() if block in seen for number in span}
+        assert text == "\n".join(own for number, own in enumerate(lines) if number not in removed)
+        assert all(block["source_id"] in seen[blocks[range(block["start"], block["end"])]] for block in reported)
+        for block in blocks.values():
+            seen.setdefault(block, set()).add(doc_id)
