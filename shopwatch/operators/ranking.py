@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwatch.operators.windows import SlidingWindow, count_spans, each_window
+from shopwatch.operators.windows import FEW_WINDOWS, SlidingWindow, count_spans, each_window
 from shopwatch.session import shuffle_partitions
 
 # Spark trims each task's rows to the best N before the shuffle only for N up to this size.
 _TRIMMED_PLACES = 1000
 # The spans of one block meet its bar in up to this many tasks.
 _MAX_BAR_COPIES = 64
-# Up to this many windows per event, expanding all spans is cheaper than finding the contenders.
-_FEW_WINDOWS = 16
 
 
 def check_places(n: int) -> None:
@@ -37,7 +35,7 @@ def top_n_per_window(
     spans: DataFrame, key: str, score: str, n: int, window: SlidingWindow, groups: Sequence[str] = ()
 ) -> DataFrame:
     """Rank keys in every window, and group, from their spans."""
-    if window.block_ms > _FEW_WINDOWS * window.slide_ms:
+    if window.block_ms > FEW_WINDOWS * window.slide_ms:
         spans = _contenders(spans, [*groups, "block"], key, score, n, window)
     ranking = top_n(each_window(spans, window), ["window_end", *groups], key, score, n)
     leading = ["window_end", *groups, "place", key]

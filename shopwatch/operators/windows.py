@@ -15,6 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.functions.time import MAX_TIME, MIN_TIME, SECOND_MS, seconds_to_millis, to_millis
+from shopwatch.session import partition_for, tasks_for
+
+# Up to this many windows per event, expanding all spans is cheaper than finding those that can reach a ranking.
+FEW_WINDOWS = 16
+# A task gets at least about this many lots of keys, which evens out the tasks' sizes.
+_LOTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -102,6 +108,29 @@ class Measure:
     merge: Callable[[str], Column] | None = None
 
 
+@dataclass(frozen=True)
+class Volume:
+    """Upper bounds on the number of panes: in ``total``, and in the ``busiest`` block of one group of keys."""
+
+    total: int = 0
+    busiest: int = 0
+
+    @classmethod
+    def of_panes(cls, panes: DataFrame, groups: Sequence[str], window: SlidingWindow) -> "Volume":
+        """Count panes. Without ``groups``, blocks are not told apart."""
+        if not groups:
+            total = panes.count()
+            return cls(total, total)
+        blocks = panes.groupBy(*groups, window.block_of(F.col("last_end"))).agg(F.count("*").alias("_panes"))
+        return cls(*[size or 0 for size in blocks.agg(F.sum("_panes"), F.max("_panes")).first()])
+
+    @classmethod
+    def of_events(cls, events: DataFrame, groups: Sequence[str], time_ms: Column, window: SlidingWindow) -> "Volume":
+        """Count every event as a pane, which saves aggregating them twice."""
+        timed = events.where(window.fits(time_ms)).withColumn("pane_time", time_ms)
+        return cls.of_panes(with_window_range(timed, window), groups, window)
+
+
 def aggregate_panes(
     events: DataFrame, keys: Sequence[str], time_ms: Column, window: SlidingWindow, **aggregates: Column
 ) -> DataFrame:
@@ -141,14 +170,28 @@ def count_members(
     )
 
 
-def sum_spans(rows: DataFrame, keys: Sequence[str], window: SlidingWindow, **totals: Share) -> DataFrame:
+def sum_spans(
+    rows: DataFrame, keys: Sequence[str], window: SlidingWindow, volume: Volume | None = None, /, **totals: Share
+) -> DataFrame:
     """Sum shares per key and window, and return the spans in which any total is not zero.
 
     A share is a step up at its first window and a step down after its last, so the totals are
     running sums of steps. They restart in every ``block``, which no span crosses: a task sees one
     key's steps for one window length, however busy the key and however long the history.
     ``rows`` should be aggregated per pane already.
+
+    The number of tasks follows the ``volume`` of ``rows``, which are counted at once if none is given,
+    and leaves each task room to expand and rank its spans. All keys but the last name a group. A
+    group's block stays in as few tasks as its size allows, so a ranking can drop most keys there.
     """
+    groups = keys[:-1]
+    volume = volume or Volume.of_panes(rows, groups, window)
+    size = volume.total * len(totals) * min(window.block_ms // window.slide_ms, FEW_WINDOWS)
+    tasks, together, per_key = tasks_for(rows.sparkSession, size), keys, keys
+    if groups and tasks > 1:
+        lots = math.ceil(_LOTS_PER_TASK * tasks * volume.busiest / volume.total)
+        rows = rows.withColumn("_lot", F.pmod(F.xxhash64(keys[-1]), F.lit(lots)))
+        together, per_key = [*groups, "_lot"], [*keys, "_lot"]
     shares = [
         F.struct(
             share.first_end.alias("first_end"),
@@ -161,16 +204,14 @@ def sum_spans(rows: DataFrame, keys: Sequence[str], window: SlidingWindow, **tot
     blocks = F.sequence(window.block_of(first), window.block_of(last), F.lit(window.block_ms).cast("bigint"))
     up = F.struct(F.greatest(first, block).alias("at"), F.lit(1).alias("sign"))
     down = F.struct(F.try_add(last, F.lit(window.slide_ms)).alias("at"), F.lit(-1).alias("sign"))
+    parts = rows.select(*per_key, F.inline(F.array(*shares))).where(first <= last)
     steps = (
-        rows.select(*keys, F.inline(F.array(*shares)))
-        .where(first <= last)
-        .withColumn("block", F.explode(blocks))
-        .repartition(*keys, "block")
+        partition_for(parts.withColumn("block", F.explode(blocks)), size, *together, "block")
         .select("*", F.inline(F.array(up, down)))
         .where(F.col("at") - block < window.block_ms)
-        .select(*keys, "block", "at", *[(F.col(name) * F.col("sign")).alias(name) for name in totals])
+        .select(*per_key, "block", "at", *[(F.col(name) * F.col("sign")).alias(name) for name in totals])
     )
-    in_order = Window.partitionBy(*keys, "block").orderBy("at")
+    in_order = Window.partitionBy(*per_key, "block").orderBy("at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reach = window.block_ms - window.slide_ms
     span_end = F.coalesce(
@@ -199,7 +240,8 @@ def count_spans(
 ) -> DataFrame:
     """The number of events per key, as spans."""
     panes = aggregate_panes(events, keys, time_ms, window, **{name: F.count("*")})
-    return sum_spans(panes, keys, window, **{name: Share.of(name)})
+    volume = Volume.of_events(events, keys[:-1], time_ms, window)
+    return sum_spans(panes, keys, window, volume, **{name: Share.of(name)})
 
 
 def sliding_count(

@@ -1,5 +1,6 @@
 """The Spark session, the shared folder for intermediate data, and choices about how work is run."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -17,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The session setting for about the most rows that one task should sort or aggregate, and its default.
+TASK_ROWS = "spark.shopwatch.taskRows"
+_DEFAULT_TASK_ROWS = "2000000"
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 # What a value takes in a hash table on top of its text.
 _BYTES_PER_VALUE = 32
@@ -64,6 +69,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """The number of tasks that ``size`` rows need. More than one are rounded up to keep all cores busy."""
+    tasks = math.ceil(size / int(spark.conf.get(TASK_ROWS, _DEFAULT_TASK_ROWS)))
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(tasks / cores) * cores if tasks > 1 else 1
+
+
+def partition_for(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """Partition ``rows`` by ``columns`` for work on ``size`` rows, so that more data makes more tasks, not larger ones.
+
+    Spark sizes tasks by the compressed bytes that they read, whatever those expand to, and never
+    makes more of them than the session has shuffle partitions.
+    """
+    tasks = tasks_for(rows.sparkSession, size)
+    return rows.repartition(tasks, *columns) if tasks > 1 else rows.repartition(*columns)
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a join side, and mark it for a broadcast if it is small and for a sort-merge join if not.
 

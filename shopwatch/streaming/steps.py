@@ -17,7 +17,7 @@ from shopwatch.functions.time import MAX_TIME, MIN_TIME
 from shopwatch.operators.matching import MATCH, match_one_to_one
 from shopwatch.operators.patterns import followed_by, strict_sequence
 from shopwatch.operators.sessions import merge_sessions
-from shopwatch.operators.windows import Share, SlidingWindow, sum_spans
+from shopwatch.operators.windows import Share, SlidingWindow, Volume, sum_spans
 
 # The column that holds an event's time.
 TIME = "_time"
@@ -82,8 +82,9 @@ def closing_panes(panes: DataFrame, window: SlidingWindow, step: Step, wait_ms:
 
 
 def closed_counts(panes: DataFrame, key: str, count: str, window: SlidingWindow, step: Step) -> DataFrame:
-    """The spans of ``count`` per key over the windows that close in this step."""
-    return sum_spans(closing_panes(panes, window, step), [key], window, **{count: Share.of(count)})
+    """The spans of ``count`` per key over the windows that close in this step. A small step is not measured."""
+    volume = None if step.split_hot_keys else Volume()
+    return sum_spans(closing_panes(panes, window, step), [key], window, volume, **{count: Share.of(count)})
 
 
 def closed_sessions(parts: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str], step: Step) -> DataFrame:
