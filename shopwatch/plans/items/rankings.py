@@ -1,16 +1,16 @@
 """Variants of the hot item ranking over the stored history, and what can be read from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwatch.functions.reports import ITEM_REPORT, format_reports
-from shopwatch.functions.time import seconds_to_millis, to_millis
+from shopwatch.functions.time import MAX_TIME, seconds_to_millis, to_millis
 from shopwatch.operators.lateness import ranking_corrections, with_lag
 from shopwatch.operators.ranking import sliding_top_n, top_n_per_window
-from shopwatch.operators.windows import Share, aggregate_panes, count_members, merge_windows, sum_spans
+from shopwatch.operators.windows import Share, aggregate_panes, count_members, each_window, merge_windows, sum_spans
 from shopwatch.plans.common import DISORDER, SLIDING_HOUR, publish_reports
 from shopwatch.plans.items.views import BUY, TOP_ITEMS, VIEW, is_view, rank_items, read_views
-from shopwatch.session import broadcast_if_small, materialize
+from shopwatch.session import broadcast_if_small, materialize, partition_for
 from shopwatch.sources.feeds import present, read_table
 
 
@@ -87,31 +87,16 @@ def hot_item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     ranking = materialize(rank_items(events))
     behavior, time = F.col("behavior"), F.col("event_time")
     ever_ranked = broadcast_if_small(ranking.select("item_id").distinct())
+    actions = present(events, "user_id").where(behavior.isin(VIEW, BUY)).join(ever_ranked, "item_id", "left_semi")
     panes = aggregate_panes(
-        present(events, "user_id").where(behavior.isin(VIEW, BUY)).join(ever_ranked, "item_id", "left_semi"),
+        actions,
         ["item_id", "user_id"],
         seconds_to_millis("event_time"),
         SLIDING_HOUR,
         first_view=F.min(F.when(behavior == VIEW, time)),
         last_buy=F.max(F.when(behavior == BUY, time)),
     )
-    # Only panes that lie in a window in which their item is ranked are copied into windows.
-    pane_ends = F.sequence(
-        "window_end",
-        F.col("window_end") + SLIDING_HOUR.size_ms - SLIDING_HOUR.slide_ms,
-        F.lit(SLIDING_HOUR.slide_ms).cast("bigint"),
-    )
-    ranked_panes = ranking.select("item_id", "window_end", F.explode(pane_ends).alias("last_end"))
-    shoppers = (
-        panes.join(ranked_panes, ["item_id", "last_end"])
-        .groupBy("window_end", "item_id", "user_id")
-        .agg(F.min("first_view").alias("first_view"), F.max("last_buy").alias("last_buy"))
-        .groupBy("window_end", "item_id")
-        .agg(
-            F.count("first_view").alias("viewer_count"),
-            F.count_if(F.col("last_buy") >= F.col("first_view")).alias("buyer_count"),
-        )
-    )
+    shoppers = each_window(_shopper_spans(partition_for(panes, actions.count(), "item_id", "user_id")), SLIDING_HOUR)
     return (
         ranking.join(shoppers, ["window_end", "item_id"], "left")
         .fillna(0, ["viewer_count", "buyer_count"])
@@ -125,3 +110,33 @@ def hot_items_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = with_lag(read_table(spark, data_dir, "behavior_events").where(SLIDING_HOUR.fits(time)), time)
     watermark = F.col("clock") - to_millis(DISORDER["behavior_events"])
     return ranking_corrections(arrivals.where(is_view()), "item_id", time, watermark, SLIDING_HOUR, TOP_ITEMS)
+
+
+def _shopper_spans(panes: DataFrame) -> DataFrame:
+    """Each item's ``viewer_count`` and ``buyer_count`` as spans, from panes per item and user.
+
+    A purchase counts up to the last window of the latest view at or before it. A user is added only to
+    the windows that their earlier panes do not reach, so nobody is copied into single windows.
+    """
+    earlier = Window.partitionBy("item_id", "user_id").orderBy("last_end").rowsBetween(Window.unboundedPreceding, -1)
+    view, buy, last, slide = F.col("first_view"), F.col("last_buy"), F.col("last_end"), SLIDING_HOUR.slide_ms
+
+    def new_from(until: str) -> Column:
+        reached = F.max(until).over(earlier)
+        return F.greatest("first_end", F.when(reached.isNotNull(), F.least(reached, F.lit(MAX_TIME - slide)) + slide))
+
+    bought_until = F.when(buy >= view, last).when(buy.isNotNull(), F.max("viewed_until").over(earlier))
+    alike = materialize(
+        panes.withColumn("viewed_until", F.when(view.isNotNull(), last))
+        .withColumns({"viewed_from": new_from("viewed_until"), "bought_until": bought_until})
+        .withColumn("bought_from", new_from("bought_until"))
+        .groupBy("item_id", "viewed_from", "viewed_until", "bought_from", "bought_until")
+        .agg(F.count("*").alias("users"))
+    )
+    return sum_spans(
+        alike,
+        ["item_id"],
+        SLIDING_HOUR,
+        viewer_count=Share(F.col("users"), F.col("viewed_from"), F.col("viewed_until")),
+        buyer_count=Share(F.col("users"), F.col("bought_from"), F.col("bought_until")),
+    )

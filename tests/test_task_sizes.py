@@ -1,6 +1,7 @@
 """More rows must make more tasks rather than larger ones, and leave the results as they are."""
 
 import random
+import re
 import uuid
 from collections import Counter
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shopwatch.operators.windows import SlidingWindow, sliding_count
 from shopwatch.plans.items import rankings, sql
 from shopwatch.session import TASK_ROWS
-from tests.support import assert_matches_sql, rows_of, write_feed
+from tests.support import assert_matches_sql, plan_of, rows_of, write_feed
 
 ROWS_PER_TASK, VIEWS = 1000, 2400
 
@@ -62,3 +63,11 @@ def test_a_busy_group_is_split_and_quiet_groups_stay_in_few_tasks(small_tasks):
 
 def test_categories_are_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, rankings.hot_items_per_category, sql.RANKING_PER_CATEGORY, shop)
+
+
+def test_conversion_is_counted_in_small_tasks(small_tasks, shop):
+    assert_ranks_in_small_tasks(small_tasks, rankings.hot_item_conversion, sql.CONVERSION, shop)
+
+
+def test_conversion_keeps_no_row_per_user_and_window(spark, shop):
+    assert not re.search(r"Keys .*window_end.*user_id", plan_of(rankings.hot_item_conversion(spark, shop)))
