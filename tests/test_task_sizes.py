@@ -71,3 +71,7 @@ def test_conversion_is_counted_in_small_tasks(small_tasks, shop):
 
 def test_conversion_keeps_no_row_per_user_and_window(spark, shop):
     assert not re.search(r"Keys .*window_end.*user_id", plan_of(rankings.hot_item_conversion(spark, shop)))
+
+
+def test_streaks_are_ranked_in_small_tasks(small_tasks, shop):
+    assert_ranks_in_small_tasks(small_tasks, rankings.hot_item_streaks, sql.STREAKS, shop)
