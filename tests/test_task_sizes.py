@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwatch.operators.windows import SlidingWindow, sliding_count
-from shopwatch.plans.items import rankings, sql
+from shopwatch.plans.items import history, rankings, sql
 from shopwatch.session import TASK_ROWS
 from tests.support import assert_matches_sql, plan_of, rows_of, write_feed
 
@@ -75,3 +75,7 @@ def test_conversion_keeps_no_row_per_user_and_window(spark, shop):
 
 def test_streaks_are_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, rankings.hot_item_streaks, sql.STREAKS, shop)
+
+
+def test_a_backfill_is_ranked_in_small_tasks(small_tasks, shop):
+    assert_ranks_in_small_tasks(small_tasks, history.hot_items_backfill, sql.RANKING, shop)
