@@ -79,3 +79,7 @@ def test_streaks_are_ranked_in_small_tasks(small_tasks, shop):
 
 def test_a_backfill_is_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, history.hot_items_backfill, sql.RANKING, shop)
+
+
+def test_rank_changes_are_ranked_in_small_tasks(small_tasks, shop):
+    assert_ranks_in_small_tasks(small_tasks, rankings.hot_items_rank_changes, sql.RANK_CHANGES, shop)
