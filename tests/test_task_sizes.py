@@ -83,3 +83,7 @@ def test_a_backfill_is_ranked_in_small_tasks(small_tasks, shop):
 
 def test_rank_changes_are_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, rankings.hot_items_rank_changes, sql.RANK_CHANGES, shop)
+
+
+def test_reports_are_ranked_in_small_tasks(small_tasks, shop):
+    assert_ranks_in_small_tasks(small_tasks, rankings.hot_items_report, sql.RANKING_REPORTS, shop)
