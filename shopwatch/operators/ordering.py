@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shopwatch.session import materialize, shuffle_partitions
+from shopwatch.session import materialize, partition_for, shuffle_partitions, tasks_for
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 8192
@@ -94,17 +94,22 @@ def scan(
     empty ``key`` orders the whole table.
 
     The sample is taken at once and the hot keys are read once more for the summaries of all
-    passes, so materialize ``rows`` first if they are costly. Pass ``split_hot_keys=False`` where every
+    passes, so materialize ``rows`` first if they are costly. Rows that need more tasks than the session
+    has shuffle partitions get them, and a second, finer sample. Pass ``split_hot_keys=False`` where every
     key is known to have few rows.
     """
     position = _position(rows, key, order)
-    cuts = _find_cuts(rows, position) if split_hot_keys else []
+    partitions = shuffle_partitions(rows.sparkSession)
+    cuts, total = _find_cuts(rows, position, partitions) if split_hot_keys else ([], 0)
+    if (tasks := tasks_for(rows.sparkSession, total)) > partitions:
+        cuts, total = _find_cuts(rows, position, tasks)
     hot = _key_hash(key).isin(sorted({cut[0] for cut in cuts}))
     known = _with_slice(rows, position, cuts)
     together = [*key, "_slice"] if cuts or not key else key
     in_slice = Window.partitionBy(*together).orderBy(*order)
     # Sorting first keeps the scans' inputs, which mostly repeat the row's columns, out of the shuffle.
-    ordered, hot_rows = known.repartition(*together).sortWithinPartitions(*together, *order), known.where(hot)
+    ordered = partition_for(known, total, *together).sortWithinPartitions(*together, *order)
+    hot_rows = known.where(hot)
     if cuts and len(passes) > 1:
         hot_rows = materialize(hot_rows)
     for scans in passes:
@@ -136,9 +141,9 @@ def _position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list
     return position
 
 
-def _find_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, ...]]:
-    """Sorted positions, at most ``_MAX_SLICES``, that cut the keys too large for one slice."""
-    slices = min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
+def _find_cuts(rows: DataFrame, position: Sequence[Column], partitions: int) -> tuple[list[tuple[int, ...]], int]:
+    """Sorted positions, at most ``_MAX_SLICES``, that cut the keys too large for one slice, and the number of rows."""
+    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
     # Hashing rows into a fixed number of lots and keeping one row of each draws a uniform sample of
     # bounded size in a single pass, without knowing the number of rows.
     draw = F.xxhash64(*position)
@@ -149,13 +154,13 @@ def _find_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, .
     )
     sample = sorted(tuple(point) for _, _, *point in lots if None not in point)
     if not sample:
-        return []
+        return [], 0
     total = sum(size for _, size, *_ in lots)
     min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS))
     stride = max(_SAMPLES_PER_SLICE, min_rows * len(sample) // total)
     sampled = Counter(point[0] for point in sample)
     hot = [point for point in sample if sampled[point[0]] > stride]
-    return hot[stride::stride]
+    return hot[stride::stride], total
 
 
 def _with_slice(rows: DataFrame, position: Sequence[Column], cuts: Sequence[tuple[int, ...]]) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shopwatch.operators.lateness import with_lag
 from shopwatch.operators.windows import SlidingWindow, sliding_count
 from shopwatch.plans.items import history, rankings, sql
 from shopwatch.session import TASK_ROWS
@@ -87,3 +88,17 @@ def test_rank_changes_are_ranked_in_small_tasks(small_tasks, shop):
 
 def test_reports_are_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, rankings.hot_items_report, sql.RANKING_REPORTS, shop)
+
+
+def test_corrections_are_ranked_in_small_tasks(small_tasks, tmp_path):
+    # Corrections count their panes exactly, so each of these made-up views has a pane of its own.
+    rows = [(seq, 1, seq // 48, 1, "pv", seq * 7 % 48 * 300) for seq in range(VIEWS)]
+    write_feed(tmp_path / "behavior_events.parquet", "behavior_events", rows)
+    query = rankings.hot_items_late_corrections
+    assert_ranks_in_small_tasks(small_tasks, query, sql.RANKING_CORRECTIONS, str(tmp_path))
+
+
+def test_a_long_feed_is_clocked_in_small_tasks(small_tasks):
+    clocked = with_lag(small_tasks.range(24_000).selectExpr("id AS seq", "id % 9000 AS time"), F.col("time"))
+    assert largest_task(clocked) <= 4 * ROWS_PER_TASK
+    assert rows_of(clocked, "seq", "clock") == [(0, None), *[(seq, min(seq - 1, 8999)) for seq in range(1, 24_000)]]
