@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.operators.windows import Measure
-from shopwatch.session import shuffle_partitions
+from shopwatch.session import shuffle_partitions, tasks_for
 
 
 def with_group_totals(rows: DataFrame, key: Sequence[str], spread: str, **totals: Measure) -> DataFrame:
@@ -26,12 +26,19 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], spread: str, **totals
     return salted.join(merged, [*key, "_salt"]).drop("_salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: str) -> DataFrame:
-    """The inner join of ``rows`` with a ``table`` of any size that has few rows per key."""
-    salted = _with_salt(rows, spread)
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: str, size: int = 0) -> DataFrame:
+    """The inner join of ``rows`` with a ``table`` of any size that has few rows per key.
+
+    Given a ``size``, the most ``rows`` that there can be, the join gets as many tasks and salts as they need.
+    """
+    tasks = tasks_for(rows.sparkSession, size)
+    salted = _with_salt(rows, spread, tasks)
     copies = salted.select(*key, "_salt").distinct().join(table, list(key))
+    if tasks > 1:
+        salted, copies = (side.repartition(tasks, *key, "_salt") for side in (salted, copies))
     return salted.join(copies, [*key, "_salt"]).drop("_salt")
 
 
-def _with_salt(rows: DataFrame, spread: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows.sparkSession))))
+def _with_salt(rows: DataFrame, spread: str, min_salts: int = 1) -> DataFrame:
+    salts = max(shuffle_partitions(rows.sparkSession), min_salts)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))

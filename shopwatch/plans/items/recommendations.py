@@ -9,7 +9,7 @@ from shopwatch.operators.ranking import check_places, top_n
 from shopwatch.operators.skew import look_up, with_group_totals
 from shopwatch.operators.windows import Measure
 from shopwatch.plans.items.views import read_views
-from shopwatch.session import materialize
+from shopwatch.session import materialize, partition_for
 from shopwatch.sources.feeds import present
 
 # Items are ranked in one list per category and in one of all items. These lie outside the category ids.
@@ -37,13 +37,17 @@ def recommend_items(views: DataFrame, top: int = 10) -> DataFrame:
     lists = materialize(_popularity_lists(views))
     ranks_by_item = lists.groupBy("item_id").agg(F.collect_list(F.struct("list", "rank")).alias("ranks"))
     viewed = views.select("user_id", "item_id").distinct()
-    seen = look_up(viewed, ranks_by_item, ["item_id"], "user_id").select("user_id", F.inline("ranks"))
-    candidates = look_up(materialize(_first_unseen(materialize(seen), top)), lists, ["list", "rank"], "user_id")
+    seen = look_up(viewed, ranks_by_item, ["item_id"], "user_id", views.count()).select("user_id", F.inline("ranks"))
+    unseen = materialize(_first_unseen(materialize(seen), top))
+    size = unseen.count()
+    candidates = look_up(unseen, lists, ["list", "rank"], "user_id", size)
 
     # One item of a category may be chance, so the first few count for less than one each.
     taste = F.when(F.col("list") == _ALL_ITEMS, 0.0).otherwise(F.col("seen") ** 2 / (F.col("seen") + 1.5))
     score = F.col("popularity") * (taste / F.col("list_total") + _PRIOR_ITEMS / F.col("all_total"))
-    scored = candidates.groupBy("user_id", "item_id").agg(F.max(score).alias("score"))
+    # A user has at most `top` candidates per list, so one task can merge and rank them without another shuffle.
+    by_user = partition_for(candidates.select("user_id", "item_id", score.alias("score")), size, "user_id")
+    scored = by_user.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
     return top_n(scored, ["user_id"], "item_id", "score", top).select("user_id", "place", "item_id", "score")
 
 

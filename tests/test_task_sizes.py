@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopwatch.operators.lateness import with_lag
 from shopwatch.operators.windows import SlidingWindow, sliding_count
 from shopwatch.plans.items import history, rankings, sql
+from shopwatch.plans.items.recommendations import recommend_items
 from shopwatch.session import TASK_ROWS
 from tests.support import assert_matches_sql, plan_of, rows_of, write_feed
 
@@ -102,3 +103,15 @@ def test_a_long_feed_is_clocked_in_small_tasks(small_tasks):
     clocked = with_lag(small_tasks.range(24_000).selectExpr("id AS seq", "id % 9000 AS time"), F.col("time"))
     assert largest_task(clocked) <= 4 * ROWS_PER_TASK
     assert rows_of(clocked, "seq", "clock") == [(0, None), *[(seq, min(seq - 1, 8999)) for seq in range(1, 24_000)]]
+
+
+def test_recommendations_are_ranked_in_small_tasks(small_tasks):
+    views = small_tasks.range(1200).selectExpr(
+        "id AS user_id", "id % 20 AS item_id", "1 AS category_id", "0L AS event_time"
+    )
+    recommended = recommend_items(views)
+    assert largest_task(recommended) <= ROWS_PER_TASK
+    # All items are equally popular, so each user gets the first ten but for their own.
+    assert rows_of(recommended, "user_id", "place", "item_id") == [
+        (user, rank + 1, rank + (rank >= user % 20)) for user in range(1200) for rank in range(10)
+    ]
