@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopwatch.functions.time import time_between
 from shopwatch.operators.ordering import max_before, scan
 from shopwatch.operators.ranking import top_n_per_window
-from shopwatch.operators.windows import Share, SlidingWindow, aggregate_panes, sum_spans
+from shopwatch.operators.windows import Share, SlidingWindow, count_panes, sum_spans
 from shopwatch.session import materialize
 
 
@@ -34,15 +34,22 @@ def first_open_end(time_ms: Column, watermark_ms: Column, window: SlidingWindow)
 
 
 def ranking_corrections(
-    arrivals: DataFrame, key: str, time_ms: Column, watermark_ms: Column, window: SlidingWindow, n: int
+    arrivals: DataFrame,
+    key: str,
+    time_ms: Column,
+    watermark_ms: Column,
+    window: SlidingWindow,
+    n: int,
+    size: int | None = None,
 ) -> DataFrame:
     """The places in which a live top ``n`` differs from the one that counts every row.
 
     The live ranking counts a row only in the windows that were open at its ``watermark_ms``. The result
     has the ``live_`` and ``full_`` key and count per window and place; the live ones may be null.
+    A ``size``, the most ``arrivals`` that there can be, saves counting them.
     """
     arrivals = arrivals.withColumn("first_open", first_open_end(time_ms, watermark_ms, window))
-    panes = materialize(aggregate_panes(arrivals, [key, "first_open"], time_ms, window, rows=F.count("*")))
+    panes = materialize(count_panes(arrivals, [key, "first_open"], time_ms, window, "rows", size))
 
     def ranking(name: str, first_end: str) -> DataFrame:
         spans = sum_spans(panes, [key], window, count=Share.of("rows", first_end))

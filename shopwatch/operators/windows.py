@@ -2,7 +2,7 @@
 
 An event lies in ``size / slide`` windows, and copying it into each is what makes sliding windows
 expensive. These operators avoid that in two steps. Events are first aggregated per *pane*, the
-longest interval that no window border cuts; this also absorbs hot keys before the shuffle. Sums are
+longest interval that no window border cuts; this also absorbs hot keys, in many tasks. Sums are
 then kept as *spans*: runs of windows, from ``first_end`` to ``last_end``, in which a key's total
 does not change. Spans can be filtered and ranked before anything is expanded to single windows.
 """
@@ -68,6 +68,10 @@ class SlidingWindow:
         in_first_pane = F.col(seconds).between(-((MIN_TIME % self.pane_ms - MIN_TIME) // SECOND_MS), 0)
         return F.coalesce(seconds_to_millis(seconds), F.when(in_first_pane, MIN_TIME))
 
+    def pane_of(self, time_ms: Column) -> Column:
+        """The last moment of the pane that holds ``time_ms``."""
+        return time_ms + (self.pane_ms - 1 - F.pmod(time_ms, F.lit(self.pane_ms)))
+
     def first_end(self, time_ms: Column) -> Column:
         """The first window end after ``time_ms``, which is that of its first window."""
         return time_ms + (self.slide_ms - _past(time_ms, self.min_end, self.slide_ms))
@@ -135,15 +139,34 @@ def aggregate_panes(
     events: DataFrame, keys: Sequence[str], time_ms: Column, window: SlidingWindow, **aggregates: Column
 ) -> DataFrame:
     """Aggregate events per key and pane; ``first_end`` and ``last_end`` name the pane's windows."""
-    last_moment = time_ms + (window.pane_ms - 1 - F.pmod(time_ms, F.lit(window.pane_ms)))
     panes = (
         events.where(window.fits(time_ms))
-        .groupBy(*keys, last_moment.alias("pane_time"))
+        .groupBy(*keys, window.pane_of(time_ms).alias("pane_time"))
         .agg(*[value.alias(name) for name, value in aggregates.items()])
     )
     return with_window_range(panes, window)
 
 
+def count_panes(
+    events: DataFrame, keys: Sequence[str], time_ms: Column, window: SlidingWindow, name: str, size: int | None = None
+) -> DataFrame:
+    """Count events per key and pane, in as many tasks as ``size`` events need; by default they are counted at once.
+
+    A plain aggregation holds every pane of an input partition in memory, and then every pane of a
+    shuffle partition. So events that need more than one task are dealt out first, as bare keys and
+    panes. A pane then has one row per input partition that holds it, which keeps a hot key out of a
+    single task; :func:`sum_spans` adds such rows up.
+    """
+    tasks = tasks_for(events.sparkSession, events.count() if size is None else size)
+    if tasks == 1:
+        return aggregate_panes(events, keys, time_ms, window, **{name: F.count("*")})
+    bare = events.where(window.fits(time_ms)).select(
+        *keys, window.pane_of(time_ms).alias("pane_time"), F.spark_partition_id().alias("_origin")
+    )
+    panes = bare.repartition(tasks, *bare.columns).groupBy(*bare.columns).agg(F.count("*").alias(name))
+    return with_window_range(panes.drop("_origin"), window)
+
+
 def with_window_range(panes: DataFrame, window: SlidingWindow) -> DataFrame:
     """Replace ``pane_time``, any time in a pane, by the ends of the first and last window that hold the pane."""
     time_ms = F.col("pane_time")
@@ -239,8 +262,8 @@ def count_spans(
     events: DataFrame, keys: Sequence[str], time_ms: Column, window: SlidingWindow, name: str = "count"
 ) -> DataFrame:
     """The number of events per key, as spans."""
-    panes = aggregate_panes(events, keys, time_ms, window, **{name: F.count("*")})
     volume = Volume.of_events(events, keys[:-1], time_ms, window)
+    panes = count_panes(events, keys, time_ms, window, name, volume.total)
     return sum_spans(panes, keys, window, volume, **{name: Share.of(name)})
 
 

@@ -7,7 +7,15 @@ from shopwatch.functions.reports import ITEM_REPORT, format_reports
 from shopwatch.functions.time import MAX_TIME, seconds_to_millis, to_millis
 from shopwatch.operators.lateness import ranking_corrections, with_lag
 from shopwatch.operators.ranking import sliding_top_n, top_n_per_window
-from shopwatch.operators.windows import Share, aggregate_panes, count_members, each_window, merge_windows, sum_spans
+from shopwatch.operators.windows import (
+    Share,
+    aggregate_panes,
+    count_members,
+    count_panes,
+    each_window,
+    merge_windows,
+    sum_spans,
+)
 from shopwatch.plans.common import DISORDER, SLIDING_HOUR, publish_reports
 from shopwatch.plans.items.views import BUY, TOP_ITEMS, VIEW, is_view, rank_items, read_views
 from shopwatch.session import broadcast_if_small, materialize, partition_for
@@ -31,9 +39,7 @@ def hot_items_per_category(spark: SparkSession, data_dir: str, top: int = TOP_IT
 def hot_items_by_viewers(spark: SparkSession, data_dir: str, top: int = TOP_ITEMS) -> DataFrame:
     """Items ranked by their exact number of different viewers, so that one user cannot lift an item."""
     views = present(read_views(spark, data_dir), "user_id")
-    per_viewer = aggregate_panes(
-        views, ["item_id", "user_id"], seconds_to_millis("event_time"), SLIDING_HOUR, views=F.count("*")
-    )
+    per_viewer = count_panes(views, ["item_id", "user_id"], seconds_to_millis("event_time"), SLIDING_HOUR, "views")
     panes = count_members(per_viewer, ["item_id"], "user_id", SLIDING_HOUR, views=F.sum("views"))
     spans = sum_spans(
         panes, ["item_id"], SLIDING_HOUR, viewer_count=Share.of("members", "new_from"), view_count=Share.of("views")
@@ -44,7 +50,7 @@ def hot_items_by_viewers(spark: SparkSession, data_dir: str, top: int = TOP_ITEM
 def trending_items(spark: SparkSession, data_dir: str, top: int = TOP_ITEMS) -> DataFrame:
     """The items whose views grew most against the hour before, every 5 minutes."""
     views = read_views(spark, data_dir)
-    panes = aggregate_panes(views, ["item_id"], seconds_to_millis("event_time"), SLIDING_HOUR, views=F.count("*"))
+    panes = count_panes(views, ["item_id"], seconds_to_millis("event_time"), SLIDING_HOUR, "views")
     hour_before = Share.of("views", shift_ms=SLIDING_HOUR.size_ms)
     spans = sum_spans(panes, ["item_id"], SLIDING_HOUR, view_count=Share.of("views"), previous_count=hour_before)
     growing = spans.withColumn("gain", F.col("view_count") - F.col("previous_count")).where(F.col("gain") > 0)
@@ -109,7 +115,8 @@ def hot_items_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     time = seconds_to_millis("event_time")
     arrivals = with_lag(read_table(spark, data_dir, "behavior_events").where(SLIDING_HOUR.fits(time)), time)
     watermark = F.col("clock") - to_millis(DISORDER["behavior_events"])
-    return ranking_corrections(arrivals.where(is_view()), "item_id", time, watermark, SLIDING_HOUR, TOP_ITEMS)
+    size = read_views(spark, data_dir).count()
+    return ranking_corrections(arrivals.where(is_view()), "item_id", time, watermark, SLIDING_HOUR, TOP_ITEMS, size)
 
 
 def _shopper_spans(panes: DataFrame) -> DataFrame:

@@ -9,7 +9,15 @@ from shopwatch.functions.reports import URL_REPORT, format_reports
 from shopwatch.functions.time import to_millis, utc_date
 from shopwatch.operators.lateness import first_open_end, ranking_corrections, with_lag
 from shopwatch.operators.ranking import sliding_top_n
-from shopwatch.operators.windows import Share, aggregate_panes, each_window, merge_spans, sliding_count, sum_spans
+from shopwatch.operators.windows import (
+    Share,
+    aggregate_panes,
+    count_panes,
+    each_window,
+    merge_spans,
+    sliding_count,
+    sum_spans,
+)
 from shopwatch.plans.common import DISORDER, SLIDING_TEN_MINUTES, publish_reports
 from shopwatch.plans.traffic.requests import TOP_URLS, is_page, read_requests
 
@@ -40,7 +48,7 @@ def hot_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_traffic_spikes(spark: SparkSession, data_dir: str, min_hits: int = 10, factor: int = 5) -> DataFrame:
     """Episodes in which a URL has at least ``min_hits``, and ``factor`` times those of the 10 minutes before."""
     window = SLIDING_TEN_MINUTES
-    panes = aggregate_panes(read_requests(spark, data_dir), ["url"], F.col("event_time_ms"), window, hits=F.count("*"))
+    panes = count_panes(read_requests(spark, data_dir), ["url"], F.col("event_time_ms"), window, "hits")
     spans = sum_spans(
         panes, ["url"], window, hits=Share.of("hits"), hits_before=Share.of("hits", shift_ms=window.size_ms)
     )

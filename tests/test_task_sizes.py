@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwatch.operators.lateness import with_lag
-from shopwatch.operators.windows import SlidingWindow, sliding_count
+from shopwatch.operators.windows import SlidingWindow, count_panes, sliding_count
+from shopwatch.plans.catalog import QUERIES
 from shopwatch.plans.items import history, rankings, sql
 from shopwatch.plans.items.recommendations import recommend_items
 from shopwatch.session import TASK_ROWS
-from tests.support import assert_matches_sql, plan_of, rows_of, write_feed
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, write_feed
 
 ROWS_PER_TASK, VIEWS = 1000, 2400
 
@@ -37,6 +38,15 @@ def shop(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def long_tail(tmp_path_factory):
+    """Ten minutes of made-up views in one file: a third of one item in one second, the others of 4000 items."""
+    folder = tmp_path_factory.mktemp("long_tail")
+    rows = [(seq, 1, seq // 3, 1, "pv", seq % 2 * 300) if seq % 3 else (seq, 1, 7, 1, "pv", 0) for seq in range(12_000)]
+    write_feed(folder / "behavior_events.parquet", "behavior_events", rows)
+    return str(folder)
+
+
 def largest_task(rows):
     return max(Counter(row[-1] for row in rows_of(rows, "*", F.spark_partition_id())).values())
 
@@ -55,6 +65,23 @@ def assert_ranks_in_small_tasks(session, query, statement, data_dir):
     assert max(stage.numTasks for stage in stages if stage) >= 12 * VIEWS / ROWS_PER_TASK
 
 
+def assert_counts_in_small_tasks(session, query, statement, data_dir):
+    """The query equals its SQL, and the tasks that aggregate hand on few rows each."""
+    context, tag = session.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        assert assert_matches_sql(query(session, data_dir), statement, data_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    stages = [store.lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    handed_on = [stage.shuffleWriteRecords() / stage.numTasks() for stage in stages if stage.peakExecutionMemory()]
+    # A pane is handed on to at most two blocks.
+    assert max(handed_on) <= 2 * ROWS_PER_TASK
+
+
 def test_a_busy_group_is_split_and_quiet_groups_stay_in_few_tasks(small_tasks):
     events = small_tasks.range(4000).selectExpr("IF(id < 400, 0, id % 12 + 1) AS shelf", "id AS key", "0L AS time")
     counts = sliding_count(events, ["shelf", "key"], F.col("time"), SlidingWindow(60, 5))
@@ -79,6 +106,39 @@ def test_streaks_are_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, rankings.hot_item_streaks, sql.STREAKS, shop)
 
 
+def test_streaks_are_counted_in_small_tasks(small_tasks, long_tail):
+    assert_counts_in_small_tasks(small_tasks, rankings.hot_item_streaks, sql.STREAKS, long_tail)
+
+
+def test_a_hot_pane_is_counted_in_many_tasks(small_tasks):
+    events = small_tasks.range(0, 24_000, 1, 48).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id % 5 AS time")
+    panes = count_panes(events, ["key"], F.col("time"), SlidingWindow(60, 5), "events")
+    per_task, per_key = Counter(), Counter()
+    for key, count, task in rows_of(panes, "key", "events", F.spark_partition_id()):
+        per_task[task] += count
+        per_key[key] += count
+    assert max(per_task.values()) <= 2 * ROWS_PER_TASK
+    assert per_key == Counter(number if number % 3 else 0 for number in range(24_000))
+
+
+@pytest.mark.parametrize(
+    "name", ["hot_items_by_viewers", "hot_items_late_corrections", "trending_items", "url_traffic_spikes"]
+)
+def test_panes_that_are_counted_in_parts_give_the_same_rows(spark, data_dirs, side_by_side, tmp_path_factory, name):
+    def both_ways(name):
+        session, folder = spark.newSession(), tmp_path_factory.mktemp(name)
+        session.conf.set(TASK_ROWS, ROWS_PER_TASK)
+        feed = "access_events" if name.startswith("url") else "behavior_events"
+        events = spark.read.parquet(f"{data_dirs['odd']}/{feed}.parquet")
+        copies = spark.range(2 * ROWS_PER_TASK // events.count() + 1)
+        events.crossJoin(copies).drop("id").repartition(4).write.parquet(f"{folder}/{feed}.parquet")
+        return [rows_of(QUERIES[name](each, str(folder))) for each in (session, spark)]
+
+    in_parts, whole = side_by_side(both_ways)
+    assert whole
+    assert_same_rows(in_parts, whole)
+
+
 def test_a_backfill_is_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, history.hot_items_backfill, sql.RANKING, shop)
 
