@@ -143,6 +143,10 @@ def test_a_backfill_is_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, history.hot_items_backfill, sql.RANKING, shop)
 
 
+def test_a_backfill_is_counted_in_small_tasks(small_tasks, long_tail):
+    assert_counts_in_small_tasks(small_tasks, history.hot_items_backfill, sql.RANKING, long_tail)
+
+
 def test_rank_changes_are_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, rankings.hot_items_rank_changes, sql.RANK_CHANGES, shop)
 
