@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwatch.operators.windows import FEW_WINDOWS, SlidingWindow, count_spans, each_window
+from shopwatch.operators.windows import FEW_WINDOWS, SlidingWindow, count_blocks, count_spans, each_window
 from shopwatch.session import shuffle_partitions
 
 # Spark trims each task's rows to the best N before the shuffle only for N up to this size.
@@ -35,7 +35,7 @@ def top_n_per_window(
     spans: DataFrame, key: str, score: str, n: int, window: SlidingWindow, groups: Sequence[str] = ()
 ) -> DataFrame:
     """Rank keys in every window, and group, from their spans."""
-    if window.block_ms > FEW_WINDOWS * window.slide_ms:
+    if window.per_event > FEW_WINDOWS:
         spans = _contenders(spans, [*groups, "block"], key, score, n, window)
     ranking = top_n(each_window(spans, window), ["window_end", *groups], key, score, n)
     leading = ["window_end", *groups, "place", key]
@@ -52,7 +52,29 @@ def sliding_top_n(
     groups: Sequence[str] = (),
 ) -> DataFrame:
     """The ``n`` keys with most events in every window and group."""
-    return top_n_per_window(count_spans(events, [*groups, key], time_ms, window, name), key, name, n, window, groups)
+    check_places(n)
+    keys = [*groups, key]
+    if window.per_event > FEW_WINDOWS or n > _TRIMMED_PLACES:
+        return top_n_per_window(count_spans(events, keys, time_ms, window, name), key, name, n, window, groups)
+    counts = _leading_counts(count_blocks(events, keys, time_ms, window), keys, name, n, window)
+    return top_n(counts, ["window_end", *groups], key, name, n).select("window_end", *groups, "place", key, name)
+
+
+def _leading_counts(blocks: DataFrame, keys: Sequence[str], name: str, n: int, window: SlidingWindow) -> DataFrame:
+    """The counts per key and ``window_end`` that can reach a ranking, found without a shuffle.
+
+    If ``n`` keys of a lot have at least some count in every window of a block, no lower count is ranked there.
+    """
+    steadiest_first = Window.partitionBy(*keys[:-1], "_lot", "block").orderBy(F.desc("_lowest"))
+    so_far = steadiest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    window_end = F.col("block") + F.col("_slides").cast("bigint") * window.slide_ms
+    return (
+        blocks.withColumn("_lowest", F.array_min("_counts"))
+        .withColumn("_bar", F.greatest(F.nth_value("_lowest", n).over(so_far), F.lit(1)))
+        .select(*keys, "block", "_bar", F.posexplode("_counts").alias("_slides", name))
+        .where(F.col(name) >= F.col("_bar"))
+        .select(*keys, window_end.alias("window_end"), name)
+    )
 
 
 def _contenders(

@@ -44,10 +44,15 @@ class SlidingWindow:
         """The length of a pane."""
         return math.gcd(self.size_ms, self.slide_ms)
 
+    @property
+    def per_event(self) -> int:
+        """The most windows that one event lies in."""
+        return -(-self.size_ms // self.slide_ms)
+
     @property
     def block_ms(self) -> int:
         """The length of a block: the window ends whose spans are computed together."""
-        return -(-self.size_ms // self.slide_ms) * self.slide_ms
+        return self.per_event * self.slide_ms
 
     @property
     def min_end(self) -> int:
@@ -84,6 +89,10 @@ class SlidingWindow:
         """The first window end of the block that holds ``window_end``."""
         return window_end - _past(window_end, self.min_end, self.block_ms)
 
+    def blocks_of(self, first_end: Column, last_end: Column) -> Column:
+        """The blocks that hold the windows from ``first_end`` to ``last_end``, as an array."""
+        return F.sequence(self.block_of(first_end), self.block_of(last_end), F.lit(self.block_ms).cast("bigint"))
+
 
 def _past(time_ms: Column, origin: int, step: int) -> Column:
     """How far a time is past the last whole ``step`` from ``origin``, without leaving 64 bits."""
@@ -121,8 +130,8 @@ class Volume:
 
     @classmethod
     def of_panes(cls, panes: DataFrame, groups: Sequence[str], window: SlidingWindow) -> "Volume":
-        """Count panes. Without ``groups``, blocks are not told apart."""
-        if not groups:
+        """Count panes. Without ``groups``, blocks of many windows are not told apart."""
+        if not groups and window.per_event > FEW_WINDOWS:
             total = panes.count()
             return cls(total, total)
         blocks = panes.groupBy(*groups, window.block_of(F.col("last_end"))).agg(F.count("*").alias("_panes"))
@@ -134,6 +143,10 @@ class Volume:
         timed = events.where(window.fits(time_ms)).withColumn("pane_time", time_ms)
         return cls.of_panes(with_window_range(timed, window), groups, window)
 
+    def lots(self, tasks: int) -> int:
+        """Into how many lots the keys of a block must be split for ``tasks`` to get about equal work."""
+        return math.ceil(_LOTS_PER_TASK * tasks * self.busiest / self.total) if self.total else 1
+
 
 def aggregate_panes(
     events: DataFrame, keys: Sequence[str], time_ms: Column, window: SlidingWindow, **aggregates: Column
@@ -157,7 +170,8 @@ def count_panes(
     panes. A pane then has one row per input partition that holds it, which keeps a hot key out of a
     single task; :func:`sum_spans` adds such rows up.
     """
-    tasks = tasks_for(events.sparkSession, events.count() if size is None else size)
+    # A task holds each pane twice, as a partial and as a final count.
+    tasks = tasks_for(events.sparkSession, 2 * (events.count() if size is None else size))
     if tasks == 1:
         return aggregate_panes(events, keys, time_ms, window, **{name: F.count("*")})
     bare = events.where(window.fits(time_ms)).select(
@@ -208,12 +222,13 @@ def sum_spans(
     group's block stays in as few tasks as its size allows, so a ranking can drop most keys there.
     """
     groups = keys[:-1]
-    volume = volume or Volume.of_panes(rows, groups, window)
-    size = volume.total * len(totals) * min(window.block_ms // window.slide_ms, FEW_WINDOWS)
+    any_share = next(iter(totals.values()))
+    volume = volume or Volume.of_panes(rows.withColumn("last_end", any_share.last_end), groups, window)
+    size = volume.total * len(totals) * min(window.per_event, FEW_WINDOWS)
     tasks, together, per_key = tasks_for(rows.sparkSession, size), keys, keys
-    if groups and tasks > 1:
-        lots = math.ceil(_LOTS_PER_TASK * tasks * volume.busiest / volume.total)
-        rows = rows.withColumn("_lot", F.pmod(F.xxhash64(keys[-1]), F.lit(lots)))
+    lots = volume.lots(tasks)
+    if keys and tasks > 1 and (groups or lots < tasks):
+        rows = _with_lot(rows, keys[-1], lots)
         together, per_key = [*groups, "_lot"], [*keys, "_lot"]
     shares = [
         F.struct(
@@ -224,7 +239,7 @@ def sum_spans(
         for name, share in totals.items()
     ]
     first, last, block = F.col("first_end"), F.col("last_end"), F.col("block")
-    blocks = F.sequence(window.block_of(first), window.block_of(last), F.lit(window.block_ms).cast("bigint"))
+    blocks = window.blocks_of(first, last)
     up = F.struct(F.greatest(first, block).alias("at"), F.lit(1).alias("sign"))
     down = F.struct(F.try_add(last, F.lit(window.slide_ms)).alias("at"), F.lit(-1).alias("sign"))
     parts = rows.select(*per_key, F.inline(F.array(*shares))).where(first <= last)
@@ -252,6 +267,10 @@ def sum_spans(
     ).where((first <= last) & any_total)
 
 
+def _with_lot(rows: DataFrame, key: str, lots: int) -> DataFrame:
+    return rows.withColumn("_lot", F.pmod(F.xxhash64(key), F.lit(lots)))
+
+
 def each_window(spans: DataFrame, window: SlidingWindow) -> DataFrame:
     """Expand spans or panes to one row per ``window_end``."""
     ends = F.sequence("first_end", "last_end", F.lit(window.slide_ms).cast("bigint"))
@@ -267,6 +286,26 @@ def count_spans(
     return sum_spans(panes, keys, window, volume, **{name: Share.of(name)})
 
 
+def count_blocks(events: DataFrame, keys: Sequence[str], time_ms: Column, window: SlidingWindow) -> DataFrame:
+    """One row per key and ``block``, with the array ``_counts`` of its events in each window of the block.
+
+    This suits few windows per event. Tasks are sized as in :func:`sum_spans`, and the rows of one
+    group, ``block`` and ``_lot`` of keys lie in one task.
+    """
+    groups, first, last, block = keys[:-1], F.col("first_end"), F.col("last_end"), F.col("block")
+    volume = Volume.of_events(events, groups, time_ms, window)
+    size = volume.total * window.per_event
+    panes = count_panes(events, keys, time_ms, window, "_events", volume.total)
+    panes = _with_lot(panes, keys[-1], volume.lots(tasks_for(events.sparkSession, size)))
+    parts = panes.withColumn("block", F.explode(window.blocks_of(first, last)))
+    counts = [
+        F.sum(F.when(F.lit(offset).between(first - block, last - block), F.col("_events")).otherwise(0))
+        for offset in range(0, window.block_ms, window.slide_ms)
+    ]
+    dealt = partition_for(parts, size, *groups, "_lot", "block")
+    return dealt.groupBy(*keys, "_lot", "block").agg(F.array(*counts).alias("_counts"))
+
+
 def sliding_count(
     events: DataFrame, keys: Sequence[str], time_ms: Column, window: SlidingWindow, name: str = "count"
 ) -> DataFrame:

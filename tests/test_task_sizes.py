@@ -47,6 +47,15 @@ def long_tail(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def long_history(tmp_path_factory):
+    """A hundred hours of made-up views, two in every five minutes and each of another item."""
+    folder = tmp_path_factory.mktemp("long_history")
+    rows = [(seq, 1, seq, 1, "pv", seq * 150) for seq in range(VIEWS)]
+    write_feed(folder / "behavior_events.parquet", "behavior_events", rows)
+    return str(folder)
+
+
 def largest_task(rows):
     return max(Counter(row[-1] for row in rows_of(rows, "*", F.spark_partition_id())).values())
 
@@ -82,6 +91,23 @@ def assert_counts_in_small_tasks(session, query, statement, data_dir):
     assert max(handed_on) <= 2 * ROWS_PER_TASK
 
 
+def assert_few_rows_reach_the_last_sort(session, query, statement, data_dir):
+    """The query equals its SQL, and its ranking tasks hand on no more than four top 3 per window in all."""
+    context, tag = session.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        assert assert_matches_sql(query(session, data_dir), statement, data_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    stages = [store.lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    ranking = max(stages, key=lambda stage: (stage.numCompleteTasks(), stage.stageId()))
+    windows = VIEWS // 2 + 11
+    assert windows <= ranking.shuffleWriteRecords() <= 4 * 3 * windows
+
+
 def test_a_busy_group_is_split_and_quiet_groups_stay_in_few_tasks(small_tasks):
     events = small_tasks.range(4000).selectExpr("IF(id < 400, 0, id % 12 + 1) AS shelf", "id AS key", "0L AS time")
     counts = sliding_count(events, ["shelf", "key"], F.col("time"), SlidingWindow(60, 5))
@@ -121,6 +147,12 @@ def test_a_hot_pane_is_counted_in_many_tasks(small_tasks):
     assert per_key == Counter(number if number % 3 else 0 for number in range(24_000))
 
 
+def test_counting_tasks_have_room_for_partial_and_final_counts(small_tasks):
+    events = small_tasks.range(24_000).selectExpr("id AS key", "id % 5 AS time")
+    panes = count_panes(events, ["key"], F.col("time"), SlidingWindow(60, 5), "events")
+    assert 2 * largest_task(panes) <= 1.25 * ROWS_PER_TASK
+
+
 @pytest.mark.parametrize(
     "name", ["hot_items_by_viewers", "hot_items_late_corrections", "trending_items", "url_traffic_spikes"]
 )
@@ -147,6 +179,14 @@ def test_a_backfill_is_counted_in_small_tasks(small_tasks, long_tail):
     assert_counts_in_small_tasks(small_tasks, history.hot_items_backfill, sql.RANKING, long_tail)
 
 
+def test_a_long_backfill_sorts_few_rows_per_window(small_tasks, long_history):
+    assert_few_rows_reach_the_last_sort(small_tasks, history.hot_items_backfill, sql.RANKING, long_history)
+
+
+def test_a_long_ranking_of_sums_sorts_few_rows_per_window(small_tasks, long_history):
+    assert_few_rows_reach_the_last_sort(small_tasks, rankings.trending_items, sql.TRENDING, long_history)
+
+
 def test_rank_changes_are_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, rankings.hot_items_rank_changes, sql.RANK_CHANGES, shop)
 
