@@ -195,6 +195,10 @@ def test_rank_changes_are_counted_in_small_tasks(small_tasks, long_tail):
     assert_counts_in_small_tasks(small_tasks, rankings.hot_items_rank_changes, sql.RANK_CHANGES, long_tail)
 
 
+def test_a_long_change_feed_sorts_few_rows_per_window(small_tasks, long_history):
+    assert_few_rows_reach_the_last_sort(small_tasks, rankings.hot_items_rank_changes, sql.RANK_CHANGES, long_history)
+
+
 def test_reports_are_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, rankings.hot_items_report, sql.RANKING_REPORTS, shop)
 
