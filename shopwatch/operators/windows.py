@@ -10,12 +10,14 @@ does not change. Spans can be filtered and ranked before anything is expanded to
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.functions.time import MAX_TIME, MIN_TIME, SECOND_MS, seconds_to_millis, to_millis
-from shopwatch.session import partition_for, tasks_for
+from shopwatch.session import partition_for, task_rows, tasks_for
 
 # Up to this many windows per event, expanding all spans is cheaper than finding those that can reach a ranking.
 FEW_WINDOWS = 16
@@ -112,6 +114,11 @@ class Share:
         """A pane's ``column``, added to the pane's own windows or to those ``shift_ms`` later."""
         return cls(F.col(column), F.col(first_end) + shift_ms, F.col("last_end") + shift_ms)
 
+    def blocks(self, window: SlidingWindow) -> Column:
+        """The blocks that the share reaches, as an array; none if it has no windows."""
+        has_windows = self.first_end <= self.last_end
+        return F.when(has_windows, window.blocks_of(self.first_end, self.last_end)).otherwise(F.array())
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -123,29 +130,52 @@ class Measure:
 
 @dataclass(frozen=True)
 class Volume:
-    """Upper bounds on the number of panes: in ``total``, and in the ``busiest`` block of one group of keys."""
+    """An upper bound on the ``total`` of panes, and into how many ``lots`` the keys of a group's block are split.
+
+    ``lots`` holds the ids of only those blocks that need more than one, so it has a few entries per
+    task however long the history. It is ``None`` if blocks are not told apart.
+    """
 
     total: int = 0
-    busiest: int = 0
+    lots: Mapping[int, int] | None = None
 
     @classmethod
-    def of_panes(cls, panes: DataFrame, groups: Sequence[str], window: SlidingWindow) -> "Volume":
-        """Count panes. Without ``groups``, blocks of many windows are not told apart."""
+    def of_panes(cls, panes: DataFrame, groups: Sequence[str], blocks: Column, window: SlidingWindow) -> "Volume":
+        """Count panes in the ``blocks`` they reach. Without ``groups``, blocks of many windows are not told apart."""
         if not groups and window.per_event > FEW_WINDOWS:
-            total = panes.count()
-            return cls(total, total)
-        blocks = panes.groupBy(*groups, window.block_of(F.col("last_end"))).agg(F.count("*").alias("_panes"))
-        return cls(*[size or 0 for size in blocks.agg(F.sum("_panes"), F.max("_panes")).first()])
+            return cls(panes.count())
+        per_lot = task_rows(panes.sparkSession) / (_LOTS_PER_TASK * min(window.per_event, FEW_WINDOWS))
+        in_first_block = F.coalesce("_nth", F.lit(0)) == 0
+        sizes = (
+            panes.select(*groups, F.posexplode_outer(blocks).alias("_nth", "block"))
+            .groupBy(_block_id(groups).alias("_block_id"))
+            .agg(F.count_if(in_first_block).alias("_panes"), F.ceil(F.count("*") / per_lot).alias("_lots"))
+        )
+        busy = F.when(F.col("_lots") > 1, F.struct("_block_id", "_lots"))
+        total, lots = sizes.agg(F.sum("_panes"), F.collect_list(busy)).first()
+        return cls(total or 0, dict(lots))
 
     @classmethod
     def of_events(cls, events: DataFrame, groups: Sequence[str], time_ms: Column, window: SlidingWindow) -> "Volume":
         """Count every event as a pane, which saves aggregating them twice."""
         timed = events.where(window.fits(time_ms)).withColumn("pane_time", time_ms)
-        return cls.of_panes(with_window_range(timed, window), groups, window)
+        blocks = window.blocks_of(F.col("first_end"), F.col("last_end"))
+        return cls.of_panes(with_window_range(timed, window), groups, blocks, window)
+
+    def with_lot(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the ``_lot`` that the last of ``keys`` has in each row's group and ``block``."""
+        lots = F.lit(1)
+        if self.lots:
+            busy = pa.table({"_block_id": list(self.lots), "_lots": list(self.lots.values())})
+            same_block = _block_id(keys[:-1]) == F.col("_block_id")
+            parts = parts.join(F.broadcast(parts.sparkSession.createDataFrame(busy)), same_block, "left")
+            lots = F.coalesce("_lots", lots)
+        return parts.withColumn("_lot", F.pmod(F.xxhash64(keys[-1]), lots)).drop("_block_id", "_lots")
 
-    def lots(self, tasks: int) -> int:
-        """Into how many lots the keys of a block must be split for ``tasks`` to get about equal work."""
-        return math.ceil(_LOTS_PER_TASK * tasks * self.busiest / self.total) if self.total else 1
+
+def _block_id(groups: Sequence[str]) -> Column:
+    """A number for a group's ``block``. Two blocks that share one are only split more finely than they need."""
+    return F.xxhash64(*groups, "block")
 
 
 def aggregate_panes(
@@ -222,14 +252,9 @@ def sum_spans(
     group's block stays in as few tasks as its size allows, so a ranking can drop most keys there.
     """
     groups = keys[:-1]
-    any_share = next(iter(totals.values()))
-    volume = volume or Volume.of_panes(rows.withColumn("last_end", any_share.last_end), groups, window)
+    reached = reduce(F.array_union, [share.blocks(window) for share in totals.values()])
+    volume = volume or Volume.of_panes(rows, groups, reached, window)
     size = volume.total * len(totals) * min(window.per_event, FEW_WINDOWS)
-    tasks, together, per_key = tasks_for(rows.sparkSession, size), keys, keys
-    lots = volume.lots(tasks)
-    if keys and tasks > 1 and (groups or lots < tasks):
-        rows = _with_lot(rows, keys[-1], lots)
-        together, per_key = [*groups, "_lot"], [*keys, "_lot"]
     shares = [
         F.struct(
             share.first_end.alias("first_end"),
@@ -242,9 +267,13 @@ def sum_spans(
     blocks = window.blocks_of(first, last)
     up = F.struct(F.greatest(first, block).alias("at"), F.lit(1).alias("sign"))
     down = F.struct(F.try_add(last, F.lit(window.slide_ms)).alias("at"), F.lit(-1).alias("sign"))
-    parts = rows.select(*per_key, F.inline(F.array(*shares))).where(first <= last)
+    parts = rows.select(*keys, F.inline(F.array(*shares))).where(first <= last).withColumn("block", F.explode(blocks))
+    together, per_key = keys, keys
+    if keys and volume.lots is not None and tasks_for(rows.sparkSession, size) > 1:
+        parts = volume.with_lot(parts, keys)
+        together, per_key = [*groups, "_lot"], [*keys, "_lot"]
     steps = (
-        partition_for(parts.withColumn("block", F.explode(blocks)), size, *together, "block")
+        partition_for(parts, size, *together, "block")
         .select("*", F.inline(F.array(up, down)))
         .where(F.col("at") - block < window.block_ms)
         .select(*per_key, "block", "at", *[(F.col(name) * F.col("sign")).alias(name) for name in totals])
@@ -267,10 +296,6 @@ def sum_spans(
     ).where((first <= last) & any_total)
 
 
-def _with_lot(rows: DataFrame, key: str, lots: int) -> DataFrame:
-    return rows.withColumn("_lot", F.pmod(F.xxhash64(key), F.lit(lots)))
-
-
 def each_window(spans: DataFrame, window: SlidingWindow) -> DataFrame:
     """Expand spans or panes to one row per ``window_end``."""
     ends = F.sequence("first_end", "last_end", F.lit(window.slide_ms).cast("bigint"))
@@ -296,8 +321,7 @@ def count_blocks(events: DataFrame, keys: Sequence[str], time_ms: Column, window
     volume = Volume.of_events(events, groups, time_ms, window)
     size = volume.total * window.per_event
     panes = count_panes(events, keys, time_ms, window, "_events", volume.total)
-    panes = _with_lot(panes, keys[-1], volume.lots(tasks_for(events.sparkSession, size)))
-    parts = panes.withColumn("block", F.explode(window.blocks_of(first, last)))
+    parts = volume.with_lot(panes.withColumn("block", F.explode(window.blocks_of(first, last))), keys)
     counts = [
         F.sum(F.when(F.lit(offset).between(first - block, last - block), F.col("_events")).otherwise(0))
         for offset in range(0, window.block_ms, window.slide_ms)

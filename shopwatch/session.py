@@ -69,9 +69,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About the most rows that one task should sort or aggregate."""
+    return int(spark.conf.get(TASK_ROWS, _DEFAULT_TASK_ROWS))
+
+
 def tasks_for(spark: SparkSession, size: int) -> int:
     """The number of tasks that ``size`` rows need. More than one are rounded up to keep all cores busy."""
-    tasks = math.ceil(size / int(spark.conf.get(TASK_ROWS, _DEFAULT_TASK_ROWS)))
+    tasks = math.ceil(size / task_rows(spark))
     cores = spark.sparkContext.defaultParallelism
     return math.ceil(tasks / cores) * cores if tasks > 1 else 1
 

@@ -56,6 +56,16 @@ def long_history(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def flash_sale(tmp_path_factory):
+    """The made-up views of ``long_history``, and as many again, of 700 items, in one of its hours."""
+    folder = tmp_path_factory.mktemp("flash_sale")
+    quiet = [(seq, 1, seq, 1, "pv", seq * 150) for seq in range(VIEWS)]
+    rush = [(VIEWS + seq, 1, seq % 700, 1, "pv", 50 * 3600 + seq * 3 // 2) for seq in range(VIEWS)]
+    write_feed(folder / "behavior_events.parquet", "behavior_events", quiet + rush)
+    return str(folder)
+
+
 def largest_task(rows):
     return max(Counter(row[-1] for row in rows_of(rows, "*", F.spark_partition_id())).values())
 
@@ -116,6 +126,14 @@ def test_a_busy_group_is_split_and_quiet_groups_stay_in_few_tasks(small_tasks):
     assert max(tasks for _, tasks in placed.groupBy("shelf").count().collect()) <= counts.rdd.getNumPartitions() / 2
 
 
+def test_a_rush_is_split_in_all_its_windows_and_quiet_times_stay_in_one_task(small_tasks):
+    events = small_tasks.range(4500).selectExpr("id AS key", "IF(id < 4000, id % 60, id * 12) AS time")
+    counts = sliding_count(events, ["key"], F.col("time"), SlidingWindow(60, 5))
+    assert largest_task(counts) <= 3 * ROWS_PER_TASK
+    placed = set(rows_of(counts, "window_end", F.spark_partition_id()))
+    assert max(Counter(end for end, _ in placed if end > 120).values()) == 1
+
+
 def test_categories_are_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, rankings.hot_items_per_category, sql.RANKING_PER_CATEGORY, shop)
 
@@ -199,6 +217,10 @@ def test_a_long_change_feed_sorts_few_rows_per_window(small_tasks, long_history)
     assert_few_rows_reach_the_last_sort(small_tasks, rankings.hot_items_rank_changes, sql.RANK_CHANGES, long_history)
 
 
+def test_rank_changes_around_a_flash_sale_sort_few_rows_per_window(small_tasks, flash_sale):
+    assert_few_rows_reach_the_last_sort(small_tasks, rankings.hot_items_rank_changes, sql.RANK_CHANGES, flash_sale)
+
+
 def test_reports_are_ranked_in_small_tasks(small_tasks, shop):
     assert_ranks_in_small_tasks(small_tasks, rankings.hot_items_report, sql.RANKING_REPORTS, shop)
 
