@@ -233,6 +233,10 @@ def test_a_long_series_of_reports_sorts_few_rows_per_window(small_tasks, long_hi
     assert_few_rows_reach_the_last_sort(small_tasks, rankings.hot_items_report, sql.RANKING_REPORTS, long_history)
 
 
+def test_reports_around_a_flash_sale_sort_few_rows_per_window(small_tasks, flash_sale):
+    assert_few_rows_reach_the_last_sort(small_tasks, rankings.hot_items_report, sql.RANKING_REPORTS, flash_sale)
+
+
 def test_corrections_are_ranked_in_small_tasks(small_tasks, tmp_path):
     # Corrections count their panes exactly, so each of these made-up views has a pane of its own.
     rows = [(seq, 1, seq // 48, 1, "pv", seq * 7 % 48 * 300) for seq in range(VIEWS)]
