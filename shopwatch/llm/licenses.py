license_scan: cut texts into words at less cost

Symptom: The license scan took 449 CPU seconds a GB, although it has no shuffle and most texts hold no keyword.
Evidence: Its one stage spent 224 s of JVM CPU on 0.51 GB. Timed apart, the word pattern with its negated character ranges cost most, followed by translate() on every character.
Fix: The word pattern lists the same separators one by one, which Java looks up in a table, and pure ASCII text is lowered with lower(). Words, rules and results are unchanged.
Effect: at 0.6 GB of input CPU 372 -> 218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2648 -> 1003 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 193 -> 164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,7 +18,13 @@ from shopwatch.llm.license_rules import RULES, Rule
 # The most words that one match can span.
 MAX_MATCH_WORDS = 200
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in one table, but tests ranges by a chain of calls, which is many times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not re.match("[0-9a-z]", chr(code)))
+_WORD = f"[^{_SEPARATORS}]+"
+
+# `lower` is much cheaper than `translate`, but would also change letters outside ASCII.
+_LOWERED = f"""IF(octet_length(text) = length(text), lower(text),
+    translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"""
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -36,7 +42,6 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     if not rules or not all(re.fullmatch(_WORD, rule.keyword) for rule in rules):
         raise ValueError("there must be rules, and each pattern must start with a plain lower-case word")
-    lowered = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     keywords = ", ".join(map(_quoted, sorted({rule.keyword for rule in rules})))
     places = f"""filter(
         transform(words, (word, start) -> IF(word IN ({keywords}), {_matches_at_word(rules)}, array())),
@@ -44,7 +49,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     detections = f"IF(arrays_overlap(words, array({keywords})), {_let('places', places, _RESOLVED)}, array())"
     scan = _let(
         "words",
-        f"regexp_extract_all({lowered}, {_quoted(_WORD)}, 0)",
+        f"regexp_extract_all({_LOWERED}, {_quoted(_WORD)}, 0)",
         f"named_struct('n_words', bigint(size(words)), 'detections', {detections})",
     )
     return with_fields(docs, F.expr(scan), _results)

@@ -85,3 +85,21 @@ def test_every_plain_mention_is_counted_without_shuffle_or_python(spark, tmp_pat
         )
         assert set(labels) <= set(row[5].split(","))
     assert not re.search("Exchange|Python", plan_of(scan))
+
+
+def test_words_are_cut_without_character_ranges_and_ascii_text_is_lowered_directly(spark):
+    plan = plan_of(scan_licenses(documents(spark, ["one"]), BASE_RULES))
+    (separators,) = set(re.findall(r"\[\^(\\x00[^\]]*)\]\+", plan))
+    assert "-" not in separators
+    assert "lower(text" in plan
+
+
+def test_only_ascii_characters_part_words_or_change_case(spark):
+    rules = [Rule(50, "plain", "kit b"), Rule(50, "small", "kit é"), Rule(50, "capital", "kit É")]
+    texts = [f"KIT{chr(code)}B" for code in range(300)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "Kit É", "Kit é", "\N{KELVIN SIGN}it b", "KİT B", "😀 KIT B"]
+    found = by_id(scan_licenses(documents(spark, texts), rules), "n_words", "detections")
+    for text, (n_words, rows) in zip(texts, found, strict=True):
+        assert n_words == len(words_of(text))
+        detections = [(row["rule"], row["start"], row["end"], row["suppressed"]) for row in rows]
+        assert detections == list(detect_by_brute_force(text, rules))
