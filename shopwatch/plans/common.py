@@ -9,14 +9,14 @@ from shopwatch.functions.parsing import missing_reason, time_reason
 from shopwatch.functions.reports import ReportStyle, format_reports
 from shopwatch.functions.time import SECOND_MS, seconds_to_millis, to_millis
 from shopwatch.operators.lateness import with_lag
-from shopwatch.operators.ranking import check_places, top_n_per_window
+from shopwatch.operators.ranking import check_places
 from shopwatch.operators.windows import SlidingWindow
 from shopwatch.session import materialize, new_run_folder
 from shopwatch.sources.tables import Table
 from shopwatch.streaming.buffers import Panes
 from shopwatch.streaming.inputs import JobInput
 from shopwatch.streaming.jobs import EventTimeJob
-from shopwatch.streaming.steps import Step, closed_counts
+from shopwatch.streaming.steps import Step, closed_ranking
 
 SLIDING_HOUR = SlidingWindow.of("1 hour", "5 minutes")
 SLIDING_TEN_MINUTES = SlidingWindow.of("10 minutes", "5 seconds")
@@ -95,7 +95,7 @@ def ranking_job(
     (key,) = source.columns
 
     def rules(panes: DataFrame, step: Step) -> DataFrame:
-        ranking = top_n_per_window(closed_counts(panes, key, count, window, step), key, count, top, window)
+        ranking = closed_ranking(panes, key, count, top, window, step)
         return format_reports(ranking, key, count, report) if report else ranking
 
     return EventTimeJob(

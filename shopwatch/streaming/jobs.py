@@ -209,7 +209,8 @@ class _Run:
                 set_aside[f"late/{feed}"] = rows.where(late).select(f"_{feed}.*")
         counted = usable & F.col("_wanted") & (F.lit(buffer.takes_late_rows) | ~late)
         columns = dict.fromkeys(name for feed in feeds for name in feed.columns)
-        return arrived, arrived.where(counted).select(TIME, *columns), set_aside
+        step.events = arrived.where(counted).select(TIME, *columns)
+        return arrived, step.events, set_aside
 
     def _decide(self, events: DataFrame, step: StreamStep) -> DataFrame | None:
         """The results of a step, or none if the watermark has not moved far enough to close anything."""

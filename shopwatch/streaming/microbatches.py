@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwatch.operators.ordering import min_slice_rows
+from shopwatch.operators.windows import SlidingWindow, Volume
 from shopwatch.sources.files import Files
 from shopwatch.sources.tables import Table
 from shopwatch.streaming.steps import Step
@@ -51,6 +52,10 @@ class StreamStep(Step):
         carried_bytes = sum(self._files.size(self._path(number, name)) for name, number in self._resumed.items())
         self.split_hot_keys = new_rows + carried_bytes > min_slice_rows(self._spark)
 
+    def volume(self, window: SlidingWindow) -> Volume | None:
+        # Carried panes are not among the new events, and a step that is not the last has its panes cached.
+        return None if self._resumed or self.until < math.inf else super().volume(window)
+
     def resume(self, name: str, rows: DataFrame) -> DataFrame:
         if name not in self._resumed:
             return rows

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from shopwatch.functions.parsing import missing_reason
 from shopwatch.functions.time import to_millis
 from shopwatch.operators.matching import LEFT, RIGHT
-from shopwatch.operators.ranking import check_places, top_n_per_window
+from shopwatch.operators.ranking import check_places
 from shopwatch.operators.windows import SlidingWindow
 from shopwatch.streaming.buffers import Panes, Rows
 from shopwatch.streaming.inputs import JobInput
 from shopwatch.streaming.jobs import EventTimeJob
-from shopwatch.streaming.steps import TIME, Step, closed_counts, decided_matches, decided_starts, new_sequences
+from shopwatch.streaming.steps import TIME, Step, closed_ranking, decided_matches, decided_starts, new_sequences
 
 _NO_DISORDER = "0 seconds"
 
@@ -54,7 +54,7 @@ def sliding_top_n(
         name="sliding_top_n",
         inputs=[source],
         buffer=Panes(window, [key], {name: F.count("*")}),
-        rules=lambda panes, step: top_n_per_window(closed_counts(panes, key, name, window, step), key, name, n, window),
+        rules=lambda panes, step: closed_ranking(panes, key, name, n, window, step),
         outputs={"ranking": F.lit(True)},
         settings={"key": key, "window_ms": window.size_ms, "slide_ms": window.slide_ms, "top": n},
     )

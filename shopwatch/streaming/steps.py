@@ -10,14 +10,16 @@ Times are integers in the job's own unit, and so are all bounds here.
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.functions.time import MAX_TIME, MIN_TIME
 from shopwatch.operators.matching import MATCH, match_one_to_one
 from shopwatch.operators.patterns import followed_by, strict_sequence
+from shopwatch.operators.ranking import top_n_per_window
 from shopwatch.operators.sessions import merge_sessions
-from shopwatch.operators.windows import Share, SlidingWindow, Volume, sum_spans
+from shopwatch.operators.windows import FEW_WINDOWS, Share, SlidingWindow, Volume, sum_spans
 
 # The column that holds an event's time.
 TIME = "_time"
@@ -27,12 +29,13 @@ class Step:
     """The advance from ``since`` to ``until``: every row before ``until`` has now been seen.
 
     This class is the step of a batch run, which has nothing to carry. A step that is known to be
-    small need not ``split_hot_keys``.
+    small need not ``split_hot_keys``. ``events`` are its new events, if it has cached them.
     """
 
     since: float = -math.inf
     until: float = math.inf
     split_hot_keys: bool = True
+    events: DataFrame | None = None
 
     def __init__(self) -> None:
         self._cached = []
@@ -49,6 +52,20 @@ class Step:
         self._cached.append(rows.persist())
         return rows
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` for a plan that reads them twice, and keep them on disk until the ``with`` block ends.
+
+        Spark reuses no shuffle above cached ``events``. A step without them, or a small one, stores nothing.
+        """
+        if self.events is not None and self.split_hot_keys:
+            self._cached.append(rows.persist(StorageLevel.DISK_ONLY))
+            rows.count()
+        return rows
+
+    def volume(self, window: SlidingWindow) -> Volume | None:
+        """A bound on the step's panes that is found without aggregating them, or none if they must be counted."""
+        return None if self.events is None else Volume.of_events(self.events, [], F.col(TIME), window)
+
     def advance(self, new_rows: int, latest: Mapping[str, int | None], disorder: Mapping[str, int]) -> None:
         """Take note of what has arrived: so many rows, and the ``latest`` time of each feed."""
 
@@ -83,10 +100,19 @@ def closing_panes(panes: DataFrame, window: SlidingWindow, step: Step, wait_ms:
 
 def closed_counts(panes: DataFrame, key: str, count: str, window: SlidingWindow, step: Step) -> DataFrame:
     """The spans of ``count`` per key over the windows that close in this step. A small step is not measured."""
-    volume = None if step.split_hot_keys else Volume()
+    volume = step.volume(window) if step.split_hot_keys else Volume()
     return sum_spans(closing_panes(panes, window, step), [key], window, volume, **{count: Share.of(count)})
 
 
+def closed_ranking(panes: DataFrame, key: str, count: str, n: int, window: SlidingWindow, step: Step) -> DataFrame:
+    """The ``n`` keys with the highest ``count`` in each window that closes in this step."""
+    spans = closed_counts(panes, key, count, window, step)
+    if window.per_event > FEW_WINDOWS:
+        # Such a ranking reads the spans once to find its bars, and again to hold them against those.
+        spans = step.store(spans)
+    return top_n_per_window(spans, key, count, n, window)
+
+
 def closed_sessions(parts: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str], step: Step) -> DataFrame:
     """The sessions that no row can prolong any more, from old and new parts of sessions."""
     sessions = step.reuse(merge_sessions(step.resume("sessions", parts), keys, gap, sums))
