@@ -25,7 +25,7 @@ from shopwatch.functions.parsing import check_error_policy, refuse_rejected
 from shopwatch.session import run_together
 from shopwatch.sources.console import print_labelled, print_lines
 from shopwatch.sources.files import Files
-from shopwatch.sources.tables import JobFolder
+from shopwatch.sources.tables import JobFolder, Table
 from shopwatch.streaming.buffers import Buffer
 from shopwatch.streaming.inputs import JobInput, stack
 from shopwatch.streaming.microbatches import StreamStep
@@ -33,6 +33,7 @@ from shopwatch.streaming.queries import check_interval, claim_folder, empty_like
 from shopwatch.streaming.steps import TIME, Step, before
 
 TRACE_TARGETS = (None, "console", "folder")
+_PRINTED_RESULTS = "printed/results"
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,7 @@ class _Run:
             claim_folder(self._files, target.path, {"job": job.name, "mode": "batch"})
             emptied = {f"quarantine/{feed.name}": feed.rejected().limit(0) for feed in job.inputs}
             tables = emptied | set_aside | self._outputs(arrived, job.rules(job.buffer.hold(events), step), step)
-            run_together(job.spark, lambda name: target.table(name).replace(tables[name]), tables)
+            self._write(tables, Table.replace)
             self._print(tables, tables)
 
     def start(self, every: str | None = None, finish: bool = False) -> StreamingQuery:
@@ -178,10 +179,8 @@ class _Run:
             if is_last:
                 step.until = math.inf
             tables = set_aside | self._outputs(arrived, self._decide(events, step), step)
-            is_new = run_together(
-                self.job.spark, lambda name: self.target.table(name).append(tables[name], step.number), tables
-            )
-            self._print(tables, compress(tables, is_new))
+            changed = self._write(tables, lambda table, rows: table.append(rows, step.number))
+            self._print(tables, changed)
             step.save(self._own_steps)
 
     def _sort_out(self, batch: DataFrame, step: StreamStep) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
@@ -228,11 +227,24 @@ class _Run:
         """The tables of a step's results and of its trace."""
         tables = {}
         if results is not None:
-            if len(self.job.outputs) > 1 or self._echo or self._trace:
+            if len(self.job.outputs) > 1 or self._echo or (self._trace and self.job.printed is not None):
                 step.cache(results)
             tables = {name: results.where(belongs) for name, belongs in self.job.outputs.items()}
         return tables | (self._traces(arrived, results) if self._trace else {})
 
+    def _write(self, tables: Mapping[str, DataFrame], write: Callable[[Table, DataFrame], bool]) -> list[str]:
+        """Write tables side by side, and return the names of those that changed.
+
+        Writers of the results would each compute them if they started together, so all but the first
+        wait until it has filled the cache.
+        """
+        waiting = [name for name in tables if name in (*self.job.outputs, _PRINTED_RESULTS)][1:]
+        changed = []
+        for names in ([name for name in tables if name not in waiting], waiting):
+            is_new = run_together(self.job.spark, lambda name: write(self.target.table(name), tables[name]), names)
+            changed += compress(names, is_new)
+        return changed
+
     def _print(self, tables: Mapping[str, DataFrame], names: Iterable[str]) -> None:
         for name in names:
             if self._echo and name in self.job.outputs:
@@ -242,7 +254,7 @@ class _Run:
         """The tables of labelled lines that go to the folder. Lines for the console are printed here."""
         lines = {"printed/input": arrived.where(F.col("_line").isNotNull()).select("_line.*")}
         if results is not None and self.job.printed is not None:
-            lines["printed/results"] = results.select(self.job.printed.alias("_line")).select("_line.*")
+            lines[_PRINTED_RESULTS] = results.select(self.job.printed.alias("_line")).select("_line.*")
         if self._trace == "folder":
             return lines
         for rows in lines.values():

@@ -7,8 +7,10 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from shopwatch.plans.items.jobs import hot_items
+from shopwatch.plans.logins.jobs import login_failures
 from shopwatch.plans.traffic.jobs import hot_urls
 from shopwatch.sources.feeds import read_stream, read_table
+from shopwatch.sources.tables import Table
 from shopwatch.streaming.steps import Step
 from tests.support import Inbox, rows_of, stored_rows
 
@@ -68,3 +70,44 @@ def test_a_step_stores_rows_only_on_disk_and_only_during_a_run(spark):
         step.events = rows
         assert step.store(rows).storageLevel == StorageLevel.DISK_ONLY
     assert rows.storageLevel == StorageLevel.NONE
+
+
+@in_both_modes
+def test_warnings_are_printed_only_once_their_output_has_computed_them(spark, tmp_path, monkeypatch, read):
+    # Attempts made up for the test: one comes twice, one has no user and one no time.
+    attempts = [(1, 7, "a", "fail", 100)] * 2 + [(2, None, "", "fail", 101), (3, 7, None, None, None)]
+    Inbox(tmp_path, "login_events").deliver(attempts)
+    stage, warnings_stored = Table._stage, {}
+
+    def watched(table, rows):
+        warnings_stored[table.path] = bool(Table(spark, f"{tmp_path}/out/warning").commits())
+        return stage(table, rows)
+
+    monkeypatch.setattr(Table, "_stage", watched)
+    job = login_failures(read(spark, str(tmp_path), "login_events"), message="twice")
+    written = job.run(f"{tmp_path}/out", finish=True, trace="folder")
+    assert warnings_stored[f"{tmp_path}/out/printed/results"]
+    assert rows_of(written.read(written.names("printed")), "line") == [
+        ("input> LoginEvent(7,a,fail,100)",),
+        ("input> LoginEvent(7,a,fail,100)",),
+        ("input> LoginEvent(7,null,null,null)",),
+        ("input> LoginEvent(null,,fail,101)",),
+        ("warning> Warning(7,100,100,twice)",),
+    ]
+    assert written.counts() == {"warning": 1, "quarantine/login_events": 2}
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "is_printed"), [(hot_items, "behavior_lines", False), (login_failures, "login_events", True)]
+)
+def test_a_trace_caches_only_the_results_that_it_prints(spark, data_dirs, tmp_path, monkeypatch, job, feed, is_printed):
+    cache, cached = Step.cache, []
+
+    def watched(step, rows):
+        cached.append(rows.columns)
+        return cache(step, rows)
+
+    monkeypatch.setattr(Step, "cache", watched)
+    written = job(read_table(spark, data_dirs["empty"], feed)).run(f"{tmp_path}/out", trace="folder")
+    assert (written.read().columns in cached) == is_printed
+    assert written.read(written.names("printed")).isEmpty()
